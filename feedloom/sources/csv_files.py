@@ -1,0 +1,29 @@
+"""CSV output that spreadsheets open and that reads back unchanged."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Quotes are doubled as in RFC 4180, outer white space is data, and times keep their microseconds.
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write the output `name` into an export folder, in place of an earlier one of that name.
+
+    Every part file has the header, even without rows. Sorted rows keep their order across the part
+    files, taken by name, so a large output isn't squeezed through one task.
+    """
+    rows.write.options(**_DIALECT).csv(f"{folder}/{name}", mode="overwrite")
+
+
+def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read an output of `write_csv`. Without a schema, the header names the columns and all are text."""
+    return spark.read.options(**_DIALECT).csv(f"{folder}/{name}", schema=schema, multiLine=True)
