@@ -4,7 +4,7 @@ Payloads are parsed into VARIANT, which keeps the JSON type of every value. Read
 fixed schema would not tell the number 5 from the string "5", and validation depends on that.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip
@@ -12,14 +12,16 @@ from feedloom.functions.text import strip
 _END_MARK = "end of the JSON text"
 
 
-def parse(text: Column) -> Column:
-    """The text as VARIANT, or null unless it is exactly one JSON value.
+def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the text as the VARIANT column `name`, which is null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. Here the text is parsed as the first
     element of an array, so that anything after it breaks the array or displaces its second element.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant"))
+    ends_there = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    # Two steps, because a single expression would parse the text once for each element.
+    return rows.withColumn(name, pair).withColumn(name, F.when(ends_there, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def opens_object(text: Column) -> Column:

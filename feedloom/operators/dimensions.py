@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import cached
+from feedloom.operators.frames import materialize_and_measure
 from feedloom.sources.table import Table
 
 
@@ -25,9 +25,12 @@ def _claim_keys(table: Table, claims: DataFrame, name_columns: Sequence[str]) ->
     name = F.struct(*name_columns)
     owners = table.read().select(key, name.alias("stored_owner"))
     owner = F.coalesce("stored_owner", F.min(name).over(Window.partitionBy(key)))
-    with cached(claims.join(owners, key, "left").withColumn("granted", owner == name)) as decided:
-        table.append(decided.where(F.col("granted") & F.col("stored_owner").isNull()))
-        return decided.where(~F.col("granted")).isEmpty()
+    decided, counts = materialize_and_measure(
+        claims.join(owners, key, "left").withColumn("granted", owner == name),
+        denied=F.count_if(~F.col("granted")),
+    )
+    table.append(decided.where("granted AND stored_owner IS NULL"))
+    return counts["denied"] == 0
 
 
 def load_dimension(table: Table, members: DataFrame, name_columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.session import scratch_dir
@@ -14,6 +14,11 @@ from feedloom.session import scratch_dir
 _BYTES_PER_TASK = 128 * 1024**2
 
 
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A frame of literal columns: one row, or one per element where a column explodes an array."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

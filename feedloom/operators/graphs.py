@@ -8,10 +8,11 @@ written to the shared scratch folder, which keeps plans short and survives lost
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import materialize, materialize_and_measure, union_all
+from feedloom.operators.frames import cached, materialize, materialize_and_measure, union_all
 
 # With three jumps between writes, each pass multiplies the distance covered by four.
 _JUMPS_PER_PASS = 3
+_SLOTS_PER_TASK = 2
 
 
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
@@ -35,9 +36,7 @@ def climb(links: DataFrame) -> DataFrame:
     last node before it; and `depth`, the number of links followed. Nodes whose path runs into a loop
     have no end and no row. Paths are joined to paths, so passes grow with the logarithm of the depth.
     """
-    paths = materialize(
-        links.selectExpr("node", "parent AS top", "node AS branch", "1L AS depth", "parent IS NULL AS finished")
-    )
+    paths = links.selectExpr("node", "parent AS top", "node AS branch", "1L AS depth", "parent IS NULL AS finished")
     finished = []
     while True:
         known = union_all([paths, *finished]).selectExpr("node AS probe", "struct(top, branch, depth, finished) AS onward")
@@ -124,35 +123,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(members.selectExpr("component AS node", "component").distinct())
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _flow_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of a node's rank that goes to each `target`, with a busy node's edges dealt into slots."""
+    outgoing = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source AS node", "pmod(xxhash64(target), slots) AS slot", "target", "weight / weight_out AS share", "0L AS slots"
+    )
+    # An empty edge to itself takes every node, with its number of slots, into the next iteration.
+    return outgoing.unionByName(nodes.selectExpr("node", "0L AS slot", "node AS target", "0D AS share", "slots"))
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slot: int = 100_000) -> DataFrame:
     """Weighted PageRank over distinct (`source`, `target`, `weight`) edges.
 
     Returns `node`, `weight_out`, `weight_in` and `rank`. Ranks start out equal and add up to 1; a node
-    without outgoing edges gives its rank to all nodes equally.
+    without outgoing edges gives its rank to all nodes equally. The edges are partitioned once, evenly
+    even if one node has most of them, and each iteration moves only ranks.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)")
+    ends = edges.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, sent, received)")
     nodes, counts = materialize_and_measure(
-        ends.groupBy("node").agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in")),
-        all=F.count("*"),
-        sinks=F.count_if(F.col("weight_out") == 0),
-    )
-    size = max(counts["all"], 1)
-    # An empty edge to itself keeps a node that nothing flows into in every iteration.
-    shares = materialize(
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .selectExpr("source AS node", "target", "weight / weight_out AS share")
-        .unionByName(nodes.where("weight_in = 0").selectExpr("node", "node AS target", "0D AS share"))
+        ends.groupBy("node").agg(
+            F.expr("coalesce(sum(sent), 0) AS weight_out"),
+            F.expr("coalesce(sum(received), 0) AS weight_in"),
+            F.expr("count(sent) AS edges_out"),
+            F.expr(f"count(sent) DIV {edges_per_slot} + 1 AS slots"),
+        ),
+        nodes=F.count("*"),
+        edges=F.sum("edges_out"),
     )
-    ranks = nodes.select("node", F.lit(1 / size).alias("rank"))
-    for _ in range(iterations):
-        inflows, totals = materialize_and_measure(
-            shares.join(ranks, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(share * rank) AS inflow")),
-            flowed=F.sum("inflow"),
-        )
-        # What didn't flow along an edge came from the sinks or was damped; all nodes share it.
-        common = (1 - damping * (totals["flowed"] or 0)) / size
-        ranks = inflows.select("node", (common + damping * F.col("inflow")).alias("rank"))
-    return nodes.join(ranks, "node")
+    size = max(counts["nodes"], 1)
+    tasks = (counts["edges"] or 0) // (_SLOTS_PER_TASK * edges_per_slot) + 1
+    ranks = nodes.select("node", "slots", F.lit(1 / size).alias("rank"))
+    shares = materialize(_flow_shares(edges, nodes)).repartition(tasks, "node", "slot").sortWithinPartitions("node", "slot")
+    with cached(shares):
+        for _ in range(iterations):
+            inflows, totals = materialize_and_measure(
+                shares.join(ranks.selectExpr("node", "explode(sequence(0, slots - 1)) AS slot", "rank"), ["node", "slot"])
+                .groupBy("target")
+                .agg(F.expr("sum(share * rank) AS inflow"), F.expr("max(slots) AS slots")),
+                flowed=F.sum("inflow"),
+            )
+            # What didn't flow along an edge came from a node without any, or was damped; all nodes share it.
+            common = (1 - damping * (totals["flowed"] or 0)) / size
+            ranks = inflows.selectExpr("target AS node", "slots", f"{common!r}D + {damping!r}D * inflow AS rank")
+    return nodes.join(ranks, "node").select("node", "weight_out", "weight_in", "rank")

@@ -1,37 +1,37 @@
 """The ids that feeds, list pages and items name. Only JSON integers are ids; other elements are skipped."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import as_id, elements, member, parse
+from feedloom.functions.json_values import as_id, elements, member
 from feedloom.functions.times import hour_start
 from feedloom.plans.ingest import envelopes as routes
 
 
-def _elements_of(envelopes: DataFrame, array: Column) -> DataFrame:
-    return envelopes.select("*", F.posexplode(elements(array)).alias("position", "element")).drop("payload")
-
-
-def _with_id(listed: DataFrame, name: str, value: Column) -> DataFrame:
-    return listed.withColumn(name, as_id(value)).where(F.col(name).isNotNull()).drop("element")
+def _entries(envelopes: DataFrame, name: str, values: Callable[[Column], Column]) -> DataFrame:
+    """Each envelope once for every id among the `values` of its parsed payload, with its `position` from 0."""
+    ids = F.transform(values(F.col("body")), as_id)
+    listed = routes.with_body(envelopes).select("*", F.posexplode(ids).alias("position", name))
+    return listed.where(F.col(name).isNotNull()).drop("payload", "body")
 
 
 def feed_entries(story_envelopes: DataFrame) -> DataFrame:
-    """A feed's envelope once for each `item_id` in it, with its `position` from 0."""
-    listed = _elements_of(story_envelopes.where(routes.is_feed()), parse(F.col("payload")))
-    return _with_id(listed, "item_id", F.col("element"))
+    """A feed's envelope once for each `item_id` in it."""
+    return _entries(story_envelopes.where(routes.is_feed()), "item_id", elements)
 
 
 def child_entries(story_envelopes: DataFrame) -> DataFrame:
     """An item's envelope once for each `item_id` among its kids, with its own id as `parent_id`."""
     items = story_envelopes.withColumn("parent_id", routes.requested_item_id()).where("parent_id IS NOT NULL")
-    return _with_id(_elements_of(items, member(parse(F.col("payload")), "kids")), "item_id", F.col("element"))
+    return _entries(items, "item_id", lambda item: elements(member(item, "kids")))
 
 
 def article_entries(article_envelopes: DataFrame) -> DataFrame:
     """A list page's envelope once for each `article_id` on it."""
-    listed = _elements_of(article_envelopes.where(routes.is_list_page()), parse(F.col("payload")))
-    return _with_id(listed, "article_id", member(F.col("element"), "id"))
+    pages = article_envelopes.where(routes.is_list_page())
+    return _entries(pages, "article_id", lambda page: page.try_cast("array<struct<id: variant>>")["id"])
 
 
 def rank_history(story_envelopes: DataFrame) -> DataFrame:

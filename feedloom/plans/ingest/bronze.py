@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import hour_start
-from feedloom.operators.frames import union_all
 from feedloom.operators.keyed import first_per_key
 from feedloom.operators.merge import insert_absent
 from feedloom.plans import quarantine
@@ -44,7 +43,7 @@ def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appe
     """
     table, index = warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_HOURS[source_name])
     is_whole = F.col("endpoint").isNotNull() & F.col("payload").isNotNull()
-    broken = quarantine.entries(envelopes.where(~is_whole), source_name, table.spec, "envelope_not_null", "ingested_at")
+    broken = quarantine.entries(envelopes.where(~is_whole), table.spec, "envelope_not_null", "ingested_at")
     landed = envelopes.where(is_whole).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
     hours = envelopes.select("batch_id", hour_start(F.col("ingested_at")).alias("hour")).distinct()
 
@@ -55,12 +54,4 @@ def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appe
         firsts = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
         return table.append(firsts.join(stored, list(table.spec.key), "left_anti"))
 
-    return Appended(*run_together(warehouse.spark, insert, lambda: quarantine.store(warehouse, broken)))
-
-
-def read_all(warehouse: Warehouse) -> DataFrame:
-    """The stored envelopes of both sources, with their `source_name`."""
-    return union_all(
-        warehouse.read(spec).select(F.lit(source_name).alias("source_name"), "*")
-        for source_name, spec in ENVELOPES.items()
-    )
+    return Appended(*run_together(warehouse.spark, insert, lambda: quarantine.store(warehouse, source_name, broken)))

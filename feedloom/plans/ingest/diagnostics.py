@@ -29,8 +29,9 @@ def rejection_summary(story_envelopes: DataFrame, article_envelopes: DataFrame)
     envelope = ["route", "ingest_date", "batch_id", "payload_key"]
     payload = F.col("payload")
     # Only payloads that can't be objects are parsed here; the cleaners parse the others.
-    other_json = F.when(~json_values.opens_object(payload), json_values.parse(payload).isNotNull())
-    landed = union_all(routes.values()).withColumns({"ingest_date": F.to_date("ingested_at"), "other_json": other_json})
+    landed = json_values.with_parsed(
+        union_all(routes.values()), "other", F.when(~json_values.opens_object(payload), payload)
+    ).withColumns({"ingest_date": F.to_date("ingested_at"), "other_json": F.col("other").isNotNull()})
     cleaned = union_all(
         cleaners[route](rows).select(
             F.lit(route).alias("route"),

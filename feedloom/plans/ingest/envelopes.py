@@ -58,11 +58,14 @@ def requested_article_id() -> Column:
     return _requested_id("articles/", "")
 
 
+def with_body(envelopes: DataFrame) -> DataFrame:
+    """The envelopes with their payload parsed as `body`, which is null if it isn't JSON."""
+    return json_values.with_parsed(envelopes, "body", F.col("payload"))
+
+
 def with_object_body(envelopes: DataFrame) -> DataFrame:
     """The envelopes whose payload is a JSON object, with that object parsed as `body`."""
-    parsed = envelopes.where(json_values.opens_object(F.col("payload"))).withColumn(
-        "body", json_values.parse(F.col("payload"))
-    )
+    parsed = with_body(envelopes.where(json_values.opens_object(F.col("payload"))))
     # A filter on `body` would be pushed below the projection and parse the payload again for every
     # field it mentions. Nothing is pushed below the output of a generator.
     return parsed.withColumn("body", F.explode(F.when(F.col("body").isNotNull(), F.array("body"))))

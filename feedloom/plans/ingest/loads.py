@@ -7,14 +7,13 @@ is enough to run the load again. Landed input is only ever read.
 """
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import cached, spread, union_all
+from feedloom.operators.frames import materialize, spread, union_all
 from feedloom.operators.merge import upsert
 from feedloom.plans import quarantine
 from feedloom.plans.ingest import batches, bronze, silver
@@ -55,75 +54,86 @@ ARTICLE_LOAD = Load(
 LOADS = {load.source_name: load for load in (STORY_LOAD, ARTICLE_LOAD)}
 
 
-def _runs(warehouse: Warehouse, load: Load) -> DataFrame:
-    return warehouse.read(LOAD_RUNS).where(F.col("source_name") == load.source_name)
-
-
 def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bronze.Appended:
     """Audit the landed batches as 'rejected' or 'running', and append the running ones to bronze.
 
     A batch that the audit knows is skipped unless more of its envelopes have landed since, so the
     input may keep old batches without their being loaded again.
     """
-    known = _runs(warehouse, load).select("batch_id", "landed_count")
-    due = (
+    audit = warehouse.table(LOAD_RUNS[load.source_name])
+    opened = (
         load.verdicts(envelopes)
-        .join(known, "batch_id", "left")
+        .join(audit.read().select("batch_id", "landed_count", *COUNTS), "batch_id", "left")
         .where("response_count > coalesce(landed_count, 0)")
+        .selectExpr(
+            "batch_id",
+            "IF(passed, 'running', 'rejected') AS status",
+            "failure",
+            "response_count AS landed_count",
+            *(f"coalesce({name}, 0) AS {name}" for name in COUNTS),
+            "current_timestamp() AS started_at",
+            "IF(passed, NULL, current_timestamp()) AS finished_at",
+        )
     )
-    opened = due.withColumns(
-        {
-            "source_name": F.lit(load.source_name),
-            "status": F.when(F.col("passed"), "running").otherwise("rejected"),
-            "landed_count": F.col("response_count"),
-            "started_at": F.current_timestamp(),
-            "finished_at": F.when(~F.col("passed"), F.current_timestamp()),
-            **dict.fromkeys(COUNTS, F.lit(0)),
-        }
-    )
-    upsert(warehouse.table(LOAD_RUNS), opened)
-    running = _runs(warehouse, load).where("status = 'running'")
+    upsert(audit, opened)
+    running = audit.read().where("status = 'running'")
     return bronze.append(warehouse, load.source_name, envelopes.join(running, "batch_id", "left_semi"))
 
 
-def finish_batches(warehouse: Warehouse, load: Load) -> None:
-    """Carry the running batches from bronze into silver and gold, and close their audit rows.
+class _RunningBatches:
+    """A source's running batches, read from bronze and parsed once for all the tables that they feed."""
 
-    A batch whose bronze write never happened stays running until `land_batches` sees it again.
-    """
-    running = _runs(warehouse, load).where("status = 'running'")
-    envelopes = bronze.read_batches(warehouse, load.source_name, running)
-    with ExitStack() as caches:
-        versions = {
-            table: caches.enter_context(cached(table.versions(spread(envelopes)))) for table in load.silver_tables
-        }
-        candidates = load.fact_candidates(versions[load.silver_tables[0]])
-        posts = facts.in_calendar(candidates)
-        refused = [table.refused(rows) for table, rows in versions.items()]
+    def __init__(self, warehouse: Warehouse, load: Load):
+        self.warehouse, self.load = warehouse, load
+        self.audit = warehouse.table(LOAD_RUNS[load.source_name])
+        self.runs = self.audit.read().where("status = 'running'")
+        self.envelopes = bronze.read_batches(warehouse, load.source_name, self.runs)
+        parsing = [partial(materialize, table.versions(spread(self.envelopes))) for table in load.silver_tables]
+        self.versions = dict(zip(load.silver_tables, run_together(warehouse.spark, *parsing)))
+        self.candidates = load.fact_candidates(self.versions[load.silver_tables[0]])
+        self.posts = facts.in_calendar(self.candidates)
+
+    def store_silver(self) -> None:
+        """Upsert the silver tables, and quarantine what they or the facts refuse."""
+        refused = [facts.refused(self.candidates), *(table.refused(rows) for table, rows in self.versions.items())]
         run_together(
-            warehouse.spark,
-            *(partial(table.upsert, warehouse, rows) for table, rows in versions.items()),
-            partial(facts.load_posts, warehouse, posts),
-            partial(snapshots.upsert_readings, warehouse, snapshots.readings_of(posts)),
-            partial(quarantine.store, warehouse, *refused, facts.refused(candidates, load.source_name)),
+            self.warehouse.spark,
+            *(partial(table.upsert, self.warehouse, rows) for table, rows in self.versions.items()),
+            partial(quarantine.store, self.warehouse, self.load.source_name, *refused),
+        )
+
+    def close(self) -> None:
+        """Record each batch's outcome and the rows that it brought to each layer."""
+        layers = (self.envelopes, union_all(rows.select("batch_id") for rows in self.versions.values()), self.posts)
+        counts = (
+            union_all(rows.select("batch_id", F.lit(name).alias("layer")) for name, rows in zip(COUNTS, layers))
+            .groupBy("batch_id")
+            .agg(*(F.count_if(F.col("layer") == name).alias(name) for name in COUNTS))
         )
-        layers = [("bronze_count", envelopes), *(("silver_count", rows) for rows in versions.values()), ("gold_count", posts)]
-        upsert(warehouse.table(LOAD_RUNS), _closed_runs(running, layers, load))
+        failed = F.lit(self.load.fails_without_silver) & (F.col("silver_count") == 0)
+        outcome = {
+            "status": F.when(failed, "failed").otherwise("success"),
+            "failure": F.when(failed, "no_silver_rows"),
+            "finished_at": F.current_timestamp(),
+        }
+        upsert(self.audit, self.runs.drop(*COUNTS).join(counts, "batch_id").withColumns(outcome))
 
 
-def _closed_runs(running: DataFrame, layers: list[tuple[str, DataFrame]], load: Load) -> DataFrame:
-    counts = (
-        union_all(rows.select("batch_id", F.lit(name).alias("layer")) for name, rows in layers)
-        .groupBy("batch_id")
-        .agg(*(F.count_if(F.col("layer") == name).alias(name) for name in COUNTS))
+def finish_batches(warehouse: Warehouse, *loads: Load) -> None:
+    """Carry the running batches of the loads from bronze into silver and gold, and close their audit rows.
+
+    A batch whose bronze write never happened stays running until `land_batches` sees it again.
+    """
+    spark = warehouse.spark
+    sources = run_together(spark, *(partial(_RunningBatches, warehouse, load) for load in loads))
+    posts = union_all(source.posts for source in sources)
+    run_together(
+        spark,
+        partial(facts.load_posts, warehouse, posts),
+        partial(snapshots.upsert_readings, warehouse, snapshots.readings_of(posts)),
+        *(source.store_silver for source in sources),
     )
-    failed = F.lit(load.fails_without_silver) & (F.col("silver_count") == 0)
-    outcome = {
-        "status": F.when(failed, "failed").otherwise("success"),
-        "failure": F.when(failed, "no_silver_rows"),
-        "finished_at": F.current_timestamp(),
-    }
-    return running.drop(*COUNTS).join(counts, "batch_id").withColumns(outcome)
+    run_together(spark, *(source.close for source in sources))
 
 
 def run_load(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bronze.Appended:

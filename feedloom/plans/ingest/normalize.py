@@ -6,7 +6,7 @@ fields never fail a job: they become null or zero, and those that matter are nam
 time as `processed_at`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,108 +22,125 @@ from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, with_o
 MISSING_ID = "None"
 
 
-def _field(path: str) -> Column:
-    return member(F.col("body"), path)
+def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
+    """Read each column from the member at a path, with the given reader.
 
+    Finding a member is the costly part. It has a step of its own, as has each later transformation, so
+    that it happens once however often the result is used.
+    """
+    slots = {path: f"member_{number}" for number, (path, _) in enumerate(columns.values())}
+    members = with_object_body(envelopes).withColumns({slot: member(F.col("body"), path) for path, slot in slots.items()})
+    values = [reader(F.col(slots[path])).alias(name) for name, (path, reader) in columns.items()]
+    return members.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
-def _extract(objects: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    values = [value.alias(name) for name, value in columns.items()]
-    return objects.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
+def _each(function: Callable[[Column], Column], *names: str) -> dict[str, Column]:
+    return {name: function(F.col(name)) for name in names}
 
-def _validate(rows: DataFrame, errors: Mapping[str, Column]) -> DataFrame:
-    found = F.array_remove(F.array(*(F.when(broken, error).otherwise("") for error, broken in errors.items())), "")
-    checked = rows.withColumn("validation_errors", found)
+
+def _validate(rows: DataFrame, errors: Mapping[str, str]) -> DataFrame:
+    """Add `is_valid` and `validation_errors`, which lists the errors whose SQL condition holds, in order."""
+    found = ", ".join(f"IF({condition}, '{error}', '')" for error, condition in errors.items())
+    # As the output of a generator, the list keeps a later filter on `is_valid` from repeating all the cleaning.
+    checked = rows.selectExpr("*", f"explode(array(array_remove(array({found}), ''))) AS validation_errors")
     return checked.selectExpr(*rows.columns, "size(validation_errors) = 0 AS is_valid", "validation_errors")
 
 
 def story_items(envelopes: DataFrame) -> DataFrame:
     """Stories, comments and jobs. Text is trimmed, and a story without a link points to its own page."""
-    items = _extract(
-        with_object_body(envelopes.where(is_item())),
+    items = _read(
+        envelopes.where(is_item()),
+        source_item_id=("id", as_text),
+        content_type=("type", as_string),
+        parent_item_id=("parent", as_text),
+        author_username=("by", as_string),
+        title=("title", as_string),
+        text=("text", as_string),
+        url=("url", as_string),
+        posted_at=("time", as_integer),
+        has_time=("time", is_present),
+        score=("score", as_integer),
+        comments_count=("descendants", as_integer),
+    ).withColumns(
         {
-            "source_item_id": as_text(_field("id")),
-            "content_type": F.coalesce(clean_text(as_string(_field("type"))), F.lit("story")),
-            "parent_item_id": as_text(_field("parent")),
-            "author_username": clean_text(as_string(_field("by"))),
-            "title": clean_text(as_string(_field("title"))),
-            "text": clean_text(as_string(_field("text"))),
-            "url": clean_text(as_string(_field("url"))),
-            "posted_at": from_epoch_seconds(as_integer(_field("time"))),
-            "score": int_or_zero(as_integer(_field("score"))),
-            "comments_count": int_or_zero(as_integer(_field("descendants"))),
-            "has_time": is_present(_field("time")),
-        },
+            "content_type": F.coalesce(clean_text(F.col("content_type")), F.lit("story")),
+            **_each(clean_text, "author_username", "title", "text", "url"),
+            **_each(from_epoch_seconds, "posted_at"),
+            **_each(int_or_zero, "score", "comments_count"),
+        }
     )
-    item_id, is_story = F.col("source_item_id"), F.col("content_type") == "story"
     errors = {
-        "time:invalid": F.col("has_time") & F.col("posted_at").isNull(),
-        "id:missing": item_id.isNull(),
-        "title:missing": is_story & F.col("title").isNull(),
+        "time:invalid": "has_time AND posted_at IS NULL",
+        "id:missing": "source_item_id IS NULL",
+        "title:missing": "content_type = 'story' AND title IS NULL",
     }
     defaults = {
-        "url": F.coalesce("url", F.when(is_story, item_page(item_id))),
-        "source_item_id": F.coalesce(item_id, F.lit(MISSING_ID)),
+        "url": F.coalesce("url", F.when(F.col("content_type") == "story", item_page(F.col("source_item_id")))),
+        "source_item_id": F.coalesce("source_item_id", F.lit(MISSING_ID)),
     }
     return _validate(items, errors).withColumns(defaults).drop("has_time")
 
 
 def user_profiles(envelopes: DataFrame) -> DataFrame:
     """Profiles of the story source's users."""
-    profiles = _extract(
-        with_object_body(envelopes.where(is_user())),
+    profiles = _read(
+        envelopes.where(is_user()),
+        username=("id", as_string),
+        about=("about", as_string),
+        karma=("karma", as_integer),
+        account_created_at=("created", as_integer),
+        has_time=("created", is_present),
+    ).withColumns(
         {
-            "username": clean_text(as_string(_field("id"))),
-            "about": clean_text(as_string(_field("about"))),
-            "karma": int_or_zero(as_integer(_field("karma"))),
-            "account_created_at": from_epoch_seconds(as_integer(_field("created"))),
-            "has_time": is_present(_field("created")),
-        },
+            **_each(clean_text, "username", "about"),
+            **_each(int_or_zero, "karma"),
+            **_each(from_epoch_seconds, "account_created_at"),
+        }
     )
-    errors = {
-        "id:missing": F.col("username").isNull(),
-        "created:invalid": F.col("has_time") & F.col("account_created_at").isNull(),
-    }
+    errors = {"id:missing": "username IS NULL", "created:invalid": "has_time AND account_created_at IS NULL"}
     return _validate(profiles, errors).drop("has_time")
 
 
 def articles(envelopes: DataFrame) -> DataFrame:
     """Article details. Text stays untrimmed, counts can't be negative, and tags may be a list or text."""
-    objects = with_object_body(envelopes.where(is_article())).withColumns(
+    given = _read(
+        envelopes.where(is_article()),
+        source_item_id=("id", as_text),
+        author_username=("user.username", as_string),
+        title=("title", as_string),
+        description=("description", as_text),
+        url=("url", as_string),
+        published_timestamp=("published_timestamp", non_empty),
+        published_at=("published_at", as_text),
+        comments_count=("comments_count", as_integer),
+        reactions_count=("public_reactions_count", as_integer),
+        reading_time=("reading_time_minutes", as_integer),
+        tag_list=("tag_list", non_empty),
+        tags=("tags", non_empty),
+    ).withColumns(
         {
-            "published": as_text(F.coalesce(non_empty(_field("published_timestamp")), _field("published_at"))),
-            "given_tags": F.coalesce(non_empty(_field("tag_list")), non_empty(_field("tags"))),
+            "given_time": F.coalesce(as_text(F.col("published_timestamp")), "published_at"),
+            "given_tags": F.coalesce("tag_list", "tags"),
         }
     )
-    given_tags = F.col("given_tags")
-    details = _extract(
-        objects,
+    tags = F.col("given_tags")
+    details = given.withColumns(
         {
-            "source_item_id": as_text(_field("id")),
-            "author_username": non_blank(as_string(_field("user.username"))),
-            "title": non_blank(as_string(_field("title"))),
-            "description": as_text(_field("description")),
-            "url": non_blank(as_string(_field("url"))),
-            "published_at": from_iso_text(F.col("published")),
-            "comments_count": count_or_zero(as_integer(_field("comments_count"))),
-            "reactions_count": count_or_zero(as_integer(_field("public_reactions_count"))),
-            "reading_time": count_or_zero(as_integer(_field("reading_time_minutes"))),
-            "tags": F.coalesce(split_list(as_string(given_tags)), given_tags.try_cast("array<string>")),
-            "has_time": F.col("published").isNotNull(),
-            "has_tags": given_tags.isNotNull(),
-        },
+            **_each(non_blank, "author_username", "title", "url"),
+            **_each(count_or_zero, "comments_count", "reactions_count", "reading_time"),
+            "published_at": from_iso_text(F.col("given_time")),
+            "tags": F.coalesce(tags.try_cast("array<string>"), split_list(as_string(tags))),
+        }
     )
     errors = {
-        "id:null": F.col("source_item_id").isNull(),
-        "title:null_or_invalid": F.col("title").isNull(),
-        "url:null_or_invalid": F.col("url").isNull(),
-        "user.username:null_or_invalid": F.col("author_username").isNull(),
-        "published_at:invalid_type": F.col("has_time") & F.col("published_at").isNull(),
-        "published_at:null": F.col("published_at").isNull(),
-        "tags:invalid_type": F.col("has_tags") & F.col("tags").isNull(),
-    }
-    defaults = {
-        "source_item_id": F.coalesce("source_item_id", F.lit(MISSING_ID)),
-        "tags": F.coalesce("tags", F.array()),
+        "id:null": "source_item_id IS NULL",
+        "title:null_or_invalid": "title IS NULL",
+        "url:null_or_invalid": "url IS NULL",
+        "user.username:null_or_invalid": "author_username IS NULL",
+        "published_at:invalid_type": "given_time IS NOT NULL AND published_at IS NULL",
+        "published_at:null": "published_at IS NULL",
+        "tags:invalid_type": "given_tags IS NOT NULL AND tags IS NULL",
     }
-    return _validate(details, errors).withColumns(defaults).drop("has_time", "has_tags")
+    defaults = {"source_item_id": F.coalesce("source_item_id", F.lit(MISSING_ID)), "tags": F.coalesce("tags", F.array())}
+    helpers = ["published_timestamp", "tag_list", "given_time", "given_tags"]
+    return _validate(details, errors).withColumns(defaults).drop(*helpers)

@@ -1,13 +1,15 @@
 """Ingestion over a dataset folder. Jobs that store rows do so in a new scratch warehouse."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import tables
 from feedloom.operators.frames import spread
 from feedloom.plans.ingest import batches, bronze, diagnostics, history, loads, normalize, silver
-from feedloom.plans.star import facts, seeds
+from feedloom.plans.star import facts
+from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.warehouse import Warehouse
@@ -27,10 +29,10 @@ def bronze_insert_ignore(spark: SparkSession, data_dir: str, deliveries: int = 2
     """Bronze after all landed envelopes were delivered repeatedly; only the first delivery adds rows."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, *LANDED.values())
+    appends = [partial(bronze.append, warehouse, name, data.read(landed)) for name, landed in LANDED.items()]
     for _ in range(deliveries):
-        for source_name, landed in LANDED.items():
-            bronze.append(warehouse, source_name, data.read(landed))
-    return bronze.read_all(warehouse)
+        run_together(spark, *appends)
+    return warehouse.read_sources(tables.ENVELOPES)
 
 
 def _cleaned_once(envelopes: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -113,7 +115,6 @@ def profile_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_facts(data: Dataset, source_name: str) -> DataFrame:
     warehouse = Warehouse.scratch(data, LANDED[source_name])
-    seeds.initialize(warehouse)
     loads.run_load(warehouse, loads.LOADS[source_name], data.read(LANDED[source_name]))
     return facts.read_posts(warehouse)
 
@@ -134,10 +135,9 @@ def load_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run audit after both loads stopped behind bronze and were finished from the warehouse alone."""
     data = Dataset(spark, data_dir)
     stopped = Warehouse.scratch(data, *LANDED.values())
-    seeds.initialize(stopped)
-    for source_name, landed in LANDED.items():
-        loads.land_batches(stopped, loads.LOADS[source_name], data.read(landed))
-    restarted = Warehouse(spark, stopped.root)
-    for load in loads.LOADS.values():
-        loads.finish_batches(restarted, load)
-    return restarted.read(tables.LOAD_RUNS).select("source_name", "batch_id", "status", *loads.COUNTS)
+    run_together(
+        spark, *(partial(loads.land_batches, stopped, load, data.read(LANDED[name])) for name, load in loads.LOADS.items())
+    )
+    restarted = Warehouse(spark, stopped.root, stopped.buckets)
+    loads.finish_batches(restarted, *loads.LOADS.values())
+    return restarted.read_sources(tables.LOAD_RUNS).select("source_name", "batch_id", "status", *loads.COUNTS)

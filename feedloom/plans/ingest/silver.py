@@ -40,7 +40,7 @@ class SilverTable:
     def refused(self, versions: DataFrame) -> DataFrame:
         """Quarantine entries for the versions that `upsert` leaves out."""
         broken = versions.where(f"NOT ({self.constraint})")
-        return quarantine.entries(broken, self.source_name, self.spec, self.constraint_name)
+        return quarantine.entries(broken, self.spec, self.constraint_name)
 
 
 ITEMS = SilverTable(
@@ -72,7 +72,7 @@ def merge_envelopes(warehouse: Warehouse, target: SilverTable, envelopes: DataFr
         run_together(
             warehouse.spark,
             lambda: target.upsert(warehouse, versions),
-            lambda: quarantine.store(warehouse, target.refused(versions)),
+            lambda: quarantine.store(warehouse, target.source_name, target.refused(versions)),
         )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import day_start, hour_start, is_weekend, on_days
+from feedloom.operators.frames import constants
 from feedloom.settings import SOURCE_NAMES
 
 
@@ -13,11 +14,8 @@ def hourly_counts(posts: DataFrame, first_day: date, last_day: date) -> DataFram
     """Each source's `actual_posts` in every hour of a range of days, empty hours included."""
     last_hour = day_start(last_day) + timedelta(hours=23)
     hours = F.sequence(F.lit(day_start(first_day)), F.lit(last_hour), F.expr("INTERVAL 1 HOUR"))
-    empty = (
-        posts.sparkSession.range(1)
-        .select(F.explode(F.lit(list(SOURCE_NAMES))).alias("source_name"))
-        .select("source_name", F.explode(hours).alias("hour_start"), F.lit(0).alias("posts"))
-    )
+    sources = constants(posts.sparkSession, F.explode(F.lit(list(SOURCE_NAMES))).alias("source_name"))
+    empty = sources.select("source_name", F.explode(hours).alias("hour_start"), F.lit(0).alias("posts"))
     posted = posts.where(on_days(F.col("posted_at"), first_day, last_day))
     return (
         empty.union(posted.select("source_name", hour_start(F.col("posted_at")), F.lit(1)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import day_start, each_day, hours_between, on_days, utc
-from feedloom.operators.frames import union_all
+from feedloom.operators.frames import constants, union_all
 from feedloom.settings import SOURCE_NAMES
 
 CHECK_NAMES = ("freshness_check", "row_count_anomaly_check", "null_rate_check")
@@ -83,11 +83,8 @@ def measure_days(posts: PostsBySource, first_day: date, as_of: datetime) -> Data
         "posted_at",
         _any_null().alias("has_null"),
     )
-    every_day = (
-        dated.sparkSession.range(1)
-        .select(F.explode(F.lit(list(posts))).alias("source_name"))
-        .withColumn("day", each_day(earliest, last_day))
-    )
+    sources = constants(dated.sparkSession, F.explode(F.lit(list(posts))).alias("source_name"))
+    every_day = sources.withColumn("day", each_day(earliest, last_day))
     daily = (
         dated.unionByName(every_day, allowMissingColumns=True)
         .groupBy("source_name", "day")

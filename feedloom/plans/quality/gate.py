@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import utc
+from feedloom.operators.frames import constants
 from feedloom.operators.merge import replace_where, upsert
 from feedloom.plans.posts import posts_by_source
 from feedloom.plans.quality import checks, runs
@@ -44,7 +45,7 @@ def load_statuses(given: GateInput, first_day: date, last_day: date) -> DataFram
     """One row per day with the `story_status` and `article_status` of the two load jobs."""
     job_ids = list(LOAD_JOBS.values())
     is_load = F.col("dag_id").isin(job_ids)
-    expected = given.scheduler_jobs.sparkSession.range(1).select(F.explode(F.lit(job_ids)).alias("dag_id"))
+    expected = constants(given.scheduler_jobs.sparkSession, F.explode(F.lit(job_ids)).alias("dag_id"))
     daily = runs.daily_status(
         given.scheduler_runs.where(is_load), given.scheduler_jobs.where(is_load), first_day, last_day, expected
     )
@@ -109,7 +110,7 @@ def run_gate(warehouse: Warehouse, given: GateInput, as_of: datetime, zone: str
         measures = checks.measure(given.posts, as_of).where(F.col("source_name").isin(loaded))
         table, is_today = warehouse.table(QUALITY_RESULTS), F.col("check_date") == today
         replace_where(table, is_today, checks.results(measures, given.limits))
-        statuses = warehouse.spark.range(1).select(*(F.lit(value).alias(name) for name, value in status.items()))
+        statuses = constants(warehouse.spark, *(F.lit(value).alias(name) for name, value in status.items()))
         _store_verdicts(warehouse, statuses, table.read().where(is_today), as_of)
 
     run_together(

@@ -10,13 +10,10 @@ from feedloom.tables import QUARANTINE
 from feedloom.warehouse import Warehouse
 
 
-def entries(
-    rows: DataFrame, source_name: str, target: TableSpec, reason: str, time_column: str = "processed_at"
-) -> DataFrame:
+def entries(rows: DataFrame, target: TableSpec, reason: str, time_column: str = "processed_at") -> DataFrame:
     """Describe rows that `target` refuses. Each is kept whole as JSON and identified by its digest."""
     record = F.to_json(F.struct(*sorted(rows.columns)), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return rows.select(
-        F.lit(source_name).alias("source_name"),
         F.lit(target.name).alias("target_table"),
         "batch_id",
         F.lit(reason).alias("reason"),
@@ -25,6 +22,6 @@ def entries(
     ).withColumn("record_key", F.sha2("record", 256))
 
 
-def store(warehouse: Warehouse, *refused: DataFrame) -> int:
-    """Keep the `entries` that aren't in quarantine yet and return their number."""
-    return insert_absent(warehouse.table(QUARANTINE), union_all(refused).distinct())
+def store(warehouse: Warehouse, source_name: str, *refused: DataFrame) -> int:
+    """Keep the `entries` that aren't in the source's quarantine yet and return their number."""
+    return insert_absent(warehouse.table(QUARANTINE[source_name]), union_all(refused).distinct())

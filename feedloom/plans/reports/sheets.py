@@ -15,6 +15,7 @@ from feedloom.functions.text import array_literal, empty_to_null
 from feedloom.functions.times import each_day, local_date, on_days
 from feedloom.functions.urls import item_page, report_domain
 from feedloom.operators.columns import ColumnChoice, choose_columns
+from feedloom.operators.frames import constants
 from feedloom.operators.keyed import Order
 from feedloom.operators.ordering import with_row_number
 from feedloom.plans.analytics.rankings import best_posts_first, domain_shares, most_shared_first
@@ -107,5 +108,5 @@ def past_summaries(story_table: DataFrame, first_date: date, last_date: date) ->
     """The summary of each date as its scheduled run at midnight UTC saw it: the stories of the day before."""
     covered = _stories(story_table).where(on_days(F.col("posted_at"), first_date - SPAN, last_date - SPAN))
     figures = covered.groupBy(F.date_add("posted_at", 1).alias("report_date")).agg(*_metrics())
-    dates = story_table.sparkSession.range(1).select(each_day(first_date, last_date).alias("report_date"))
+    dates = constants(story_table.sparkSession, each_day(first_date, last_date).alias("report_date"))
     return dates.join(figures, "report_date", "left").fillna(0, ["story_count", "unique_authors", "unique_domains"])

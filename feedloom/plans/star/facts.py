@@ -16,7 +16,7 @@ from feedloom.operators.dimensions import load_dimension
 from feedloom.operators.keyed import first_per_key
 from feedloom.operators.merge import insert_absent, upsert_latest
 from feedloom.plans import quarantine
-from feedloom.plans.star.seeds import source_key
+from feedloom.plans.star.seeds import seed_dimensions, source_key
 from feedloom.plans.versions import adopted, version_order
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, CALENDAR_END, CALENDAR_START, STORIES
@@ -78,9 +78,9 @@ def in_calendar(candidates: DataFrame) -> DataFrame:
     return candidates.where(_fits_calendar()).withColumns(keys)
 
 
-def refused(candidates: DataFrame, source_name: str) -> DataFrame:
+def refused(candidates: DataFrame) -> DataFrame:
     """Quarantine entries for the candidates dated outside the calendar."""
-    return quarantine.entries(candidates.where(~_fits_calendar()), source_name, tables.FACT_POST, "date_in_calendar")
+    return quarantine.entries(candidates.where(~_fits_calendar()), tables.FACT_POST, "date_in_calendar")
 
 
 def load_authors(warehouse: Warehouse, posts: DataFrame) -> AddKey:
@@ -109,8 +109,11 @@ def load_posts(warehouse: Warehouse, posts: DataFrame) -> None:
     """Upsert one fact per post from its latest version, after the dimension rows that it refers to."""
 
     def load_facts() -> None:
-        add_author_key, add_domain_key = run_together(
-            warehouse.spark, partial(load_authors, warehouse, posts), partial(load_domains, warehouse, posts)
+        add_author_key, add_domain_key, _ = run_together(
+            warehouse.spark,
+            partial(load_authors, warehouse, posts),
+            partial(load_domains, warehouse, posts),
+            partial(seed_dimensions, warehouse),
         )
         keyed = add_domain_key(add_author_key(posts)).withColumn("source_key", source_key(F.col("source_name")))
         upsert_latest(warehouse.table(tables.FACT_POST), keyed, version_order())
@@ -124,7 +127,8 @@ def backfill(warehouse: Warehouse, story_content: DataFrame, article_content: Da
     run_together(
         warehouse.spark,
         partial(load_posts, warehouse, in_calendar(stories.unionByName(articles))),
-        partial(quarantine.store, warehouse, refused(stories, STORIES), refused(articles, ARTICLES)),
+        partial(quarantine.store, warehouse, STORIES, refused(stories)),
+        partial(quarantine.store, warehouse, ARTICLES, refused(articles)),
     )
 
 

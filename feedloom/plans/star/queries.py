@@ -23,7 +23,6 @@ def star_schema_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts, with their dimension values, of a star schema built from all stored posts."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, "story_content", "article_content")
-    seeds.initialize(warehouse)
     facts.backfill(warehouse, data.story_content, data.article_content)
     return facts.read_posts(warehouse).drop("tags", "snapshot_count")
 

@@ -1,13 +1,17 @@
 """Creating the warehouse, with the dimensions that don't come from the data."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.functions import times
-from feedloom.operators.merge import insert_absent
+from feedloom.operators.frames import constants
 from feedloom.session import run_together
 from feedloom.settings import CALENDAR_END, CALENDAR_START, SOURCE_NAMES
+from feedloom.sources.table import TableSpec
 from feedloom.warehouse import Warehouse
 
 
@@ -18,19 +22,20 @@ def source_key(source_name: Column) -> Column:
 
 def sources(spark: SparkSession) -> DataFrame:
     """The known sources."""
-    names = spark.range(1).select(F.explode(F.lit(list(SOURCE_NAMES))).alias("source_name"))
+    names = constants(spark, F.explode(F.lit(list(SOURCE_NAMES))).alias("source_name"))
     return names.withColumn("source_key", source_key(F.col("source_name")))
 
 
 def hours(spark: SparkSession) -> DataFrame:
     """The hours of a day, and the part of the day that each belongs to."""
-    return spark.range(24).toDF("hour_key").withColumn("time_of_day", times.time_of_day(F.col("hour_key")))
+    numbers = constants(spark, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_key"))
+    return numbers.withColumn("time_of_day", times.time_of_day(F.col("hour_key")))
 
 
 def calendar(spark: SparkSession) -> DataFrame:
     """The days that facts may be dated on. `weekday` runs from 1, Monday, to 7."""
     day = F.col("calendar_day")
-    days = spark.range(1).select(times.each_day(CALENDAR_START, CALENDAR_END).alias("calendar_day"))
+    days = constants(spark, times.each_day(CALENDAR_START, CALENDAR_END).alias("calendar_day"))
     return days.select(
         times.date_key(day).alias("date_key"),
         F.year(day).alias("year"),
@@ -42,17 +47,23 @@ def calendar(spark: SparkSession) -> DataFrame:
     )
 
 
+def seed_dimensions(warehouse: Warehouse) -> None:
+    """Fill the source, hour and date dimensions, each unless it has been filled."""
+
+    def seed(spec: TableSpec, rows: Callable[[SparkSession], DataFrame]) -> None:
+        table = warehouse.table(spec)
+        if not table.partitions:
+            table.append(rows(warehouse.spark))
+
+    seeds = {tables.DIM_SOURCE: sources, tables.DIM_HOUR: hours, tables.DIM_DATE: calendar}
+    run_together(warehouse.spark, *(partial(seed, spec, rows) for spec, rows in seeds.items()))
+
+
 def initialize(warehouse: Warehouse) -> None:
-    """Create the tables that are absent and add the seed rows that are absent; stored data stays."""
+    """Create the tables of all four layers that are absent, and seed the dimensions; stored data stays."""
+    seed_dimensions(warehouse)
     for spec in tables.ALL_TABLES:
         warehouse.table(spec).create()
-    spark = warehouse.spark
-    run_together(
-        spark,
-        lambda: insert_absent(warehouse.table(tables.DIM_SOURCE), sources(spark)),
-        lambda: insert_absent(warehouse.table(tables.DIM_HOUR), hours(spark)),
-        lambda: insert_absent(warehouse.table(tables.DIM_DATE), calendar(spark)),
-    )
 
 
 def calendar_coverage(warehouse: Warehouse, posts: DataFrame) -> DataFrame:

@@ -25,15 +25,17 @@ def write_landing(envelopes: DataFrame, folder: str) -> None:
     payload = F.col("payload")
     header = F.to_json(F.struct("endpoint", "source_item_id"), {"ignoreNullFields": "false"})
     with_payload = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"payload":'), payload, F.lit("}"))
+    element = F.when(F.col("parsed").isNotNull(), with_payload).otherwise(header)
     in_file = Window.partitionBy(*BATCH).orderBy("payload_key")
     line = F.concat(
         F.when(F.lag("payload_key").over(in_file).isNull(), "[").otherwise(""),
-        F.when(json_values.parse(payload).isNotNull(), with_payload).otherwise(header),
+        "element",
         F.when(F.lead("payload_key").over(in_file).isNull(), "]").otherwise(","),
     )
+    once = envelopes.select(*BATCH, "payload_key", "endpoint", "source_item_id", "payload").distinct()
     (
-        envelopes.select(*BATCH, "payload_key", "endpoint", "source_item_id", "payload")
-        .distinct()
+        json_values.with_parsed(once, "parsed", payload)
+        .withColumn("element", element)
         .select(*BATCH, "payload_key", line.alias("value"))
         .sortWithinPartitions(*BATCH, "payload_key")
         .drop("payload_key")

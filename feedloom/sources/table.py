@@ -79,8 +79,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that can hold rows like these; they need the partitioning column."""
-        partitioning = self.spec.partitioning
-        if not self._writes or not partitioning or (partitioning.cluster and self.buckets == 1):
+        if not self._writes or not self._is_partitioned:
             return self.partitions
         labels = rows.select(self._label().alias("part")).distinct().collect()
         return sorted(row.part for row in labels if row.part in self._writes)
@@ -100,15 +99,12 @@ class Table:
         same step, which lets a restarted stream tell whether it has applied that micro-batch.
         """
         write, written = uuid.uuid4().hex, Observation()
-        (
-            self.conform(rows)
-            .withColumn("part", self._label())
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *self.spec.key)
-            .observe(written, F.count("*").alias("rows"))
-            .write.partitionBy("part")
-            .parquet(f"{self._folder.path}/data/{write}")
-        )
+        labelled = self.conform(rows).withColumn("part", self._label())
+        if self._is_partitioned:
+            # Without this, every task would write a small file into every partition. Large ones are split.
+            labelled = labelled.hint("rebalance", "part")
+        ordered = labelled.sortWithinPartitions("part", *self.spec.key).observe(written, F.count("*").alias("rows"))
+        ordered.write.partitionBy("part").parquet(f"{self._folder.path}/data/{write}")
         writes = self._without(partitions)
         for partition in self._written_partitions(write):
             writes[partition] = [*writes.get(partition, []), write]
@@ -143,8 +139,13 @@ class Table:
         }
         return sorted(stored - set(self.live_folders()))
 
+    @property
+    def _is_partitioned(self) -> bool:
+        partitioning = self.spec.partitioning
+        return partitioning is not None and (partitioning.cluster is None or self.buckets > 1)
+
     def _label(self) -> Column:
-        return self.spec.partitioning.label(self.buckets) if self.spec.partitioning else F.lit("0")
+        return self.spec.partitioning.label(self.buckets) if self._is_partitioned else F.lit("0")
 
     def _partition_folder(self, write: str, partition: str) -> str:
         return f"{self._folder.path}/data/{write}/part={partition}"

@@ -1,25 +1,24 @@
 """Bronze, silver and the snapshots, kept current by the same merges that the batch loads use."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom.operators.frames import spread
 from feedloom.plans.ingest import bronze, silver
 from feedloom.plans.star import snapshots
-from feedloom.settings import SOURCE_NAMES
 from feedloom.streaming.runner import for_each_increment
+from feedloom.tables import ENVELOPES
 from feedloom.warehouse import Warehouse
 
 
-def to_bronze(warehouse: Warehouse, envelopes: DataFrame) -> DataStreamWriter:
-    """Append envelopes that carry a `source_name` to that source's bronze table, each identity once."""
-
-    def append(increment: DataFrame, _: int) -> None:
-        for source_name in SOURCE_NAMES:
-            bronze.append(warehouse, source_name, increment.where(F.col("source_name") == source_name))
-
-    return for_each_increment(envelopes, warehouse, "bronze", append)
+def to_bronze(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> DataStreamWriter:
+    """Append a source's envelopes to its bronze table, each identity once however late it is repeated."""
+    return for_each_increment(
+        envelopes,
+        warehouse,
+        ENVELOPES[source_name].name,
+        lambda increment, _: bronze.append(warehouse, source_name, increment),
+    )
 
 
 def to_silver(warehouse: Warehouse, target: silver.SilverTable, envelopes: DataFrame) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from feedloom.operators.keyed import first_per_key
 from feedloom.operators.merge import merge
 from feedloom.plans.crawl.listings import article_entries
 from feedloom.plans.ingest.envelopes import requested_article_id
-from feedloom.settings import STORIES
+from feedloom.settings import ARTICLES, STORIES
 from feedloom.streaming.runner import for_each_increment
 from feedloom.warehouse import Warehouse
 
@@ -70,7 +70,9 @@ def missing_details(
     return for_each_increment(article_envelopes, warehouse, "missing_details", apply)
 
 
-def outages(warehouse: Warehouse, posts: DataFrame, max_hours: float = 2) -> DataStreamWriter:
+def outages(
+    warehouse: Warehouse, story_content: DataFrame, article_content: DataFrame, max_hours: float = 2
+) -> DataStreamWriter:
     """Keep the stretches of more than `max_hours` between two posts of a source, and by how much more.
 
     Such a gap can't lie inside a clock hour, so the first and last post of each hour are all the state
@@ -94,11 +96,9 @@ def outages(warehouse: Warehouse, posts: DataFrame, max_hours: float = 2) -> Dat
         )
         found.replace(found.partitions, gaps.where("stale_hours > 0"))
 
-    posted_at = F.col("posted_at")
-    moments = posts.where(posted_at.isNotNull()).select(
-        "source_name",
-        times.hour_start(posted_at).alias("hour"),
-        posted_at.alias("first_post_at"),
-        posted_at.alias("last_post_at"),
+    stories = story_content.where("content_type = 'story'").select(F.lit(STORIES).alias("source_name"), "posted_at")
+    posts = stories.union(article_content.select(F.lit(ARTICLES), "published_at")).dropna()
+    moments = posts.selectExpr(
+        "source_name", "date_trunc('hour', posted_at) AS hour", "posted_at AS first_post_at", "posted_at AS last_post_at"
     )
     return for_each_increment(moments, warehouse, "outages", apply)

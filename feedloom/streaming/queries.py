@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import tables
-from feedloom.operators.frames import union_all
-from feedloom.plans.ingest import bronze, silver
-from feedloom.plans.posts import all_posts, valid_stories
+from feedloom.plans.ingest import silver
+from feedloom.plans.posts import valid_stories
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.streaming import ingest, monitors, totals
 from feedloom.streaming.runner import replay, run_to_end
@@ -19,12 +18,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, increments: int = I
     """Bronze after streaming the envelopes of both sources into it."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, *LANDED.values())
-    envelopes = union_all(
-        replay(data, landed, increments).withColumn("source_name", F.lit(source_name))
-        for source_name, landed in LANDED.items()
-    )
-    run_to_end(ingest.to_bronze(warehouse, envelopes))
-    return bronze.read_all(warehouse)
+    run_to_end(*(ingest.to_bronze(warehouse, name, replay(data, landed, increments)) for name, landed in LANDED.items()))
+    return warehouse.read_sources(tables.ENVELOPES)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
@@ -56,7 +51,8 @@ def stream_rolling_domains(spark: SparkSession, data_dir: str, increments: int =
     """Each domain's shares and score in every 24-hour window after streaming the stored stories."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, "story_content")
-    run_to_end(totals.rolling_domains(warehouse, replay(data, "story_content", increments)))
+    stories = replay(data, "story_content", increments, "content_type", "posted_at", "url", "score")
+    run_to_end(totals.rolling_domains(warehouse, stories))
     return warehouse.read(tables.ROLLING_DOMAINS)
 
 
@@ -81,6 +77,7 @@ def stream_freshness_outages(spark: SparkSession, data_dir: str, increments: int
     """The times at which a source was silent for over two hours, after streaming all stored posts."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, "story_content")
-    posts = all_posts(replay(data, "story_content", increments), replay(data, "article_content", increments))
-    run_to_end(monitors.outages(warehouse, posts))
+    stories = replay(data, "story_content", increments, "content_type", "posted_at")
+    articles = replay(data, "article_content", increments, "published_at")
+    run_to_end(monitors.outages(warehouse, stories, articles))
     return warehouse.read(tables.OUTAGES)

@@ -31,12 +31,13 @@ def run_to_end(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def replay(data: Dataset, table: str, increments: int) -> DataFrame:
+def replay(data: Dataset, table: str, increments: int, *columns: str) -> DataFrame:
     """A stored table as a stream of about `increments` micro-batches, to bring a new job up to date.
 
-    A file stream can't divide a file, so a table of too few files is first copied into enough of them.
+    Only the named columns are read, or all if none are named. A file stream can't divide a file, so a
+    table of too few files is first copied into enough of them.
     """
-    rows, folder = data.read(table), data.path(table)
+    rows, folder = data.read(table).select(*columns or "*"), data.path(table)
     files = len(rows.inputFiles())
     if files < increments:
         folder = scratch_dir(data.spark, table)

@@ -12,7 +12,6 @@ from feedloom.operators.keyed import last_per_key
 from feedloom.operators.merge import add_to_totals, upsert_latest
 from feedloom.plans.analytics.rankings import domain_shares
 from feedloom.plans.ingest import normalize
-from feedloom.plans.posts import story_posts
 from feedloom.streaming.runner import for_each_increment
 from feedloom.warehouse import Warehouse
 
@@ -66,5 +65,5 @@ def rolling_domains(warehouse: Warehouse, story_content: DataFrame, hours: int =
         )
         add_to_totals(warehouse.table(tables.ROLLING_DOMAINS), windows, totals, name, number)
 
-    stories = story_posts(story_content).where("posted_at IS NOT NULL").select("posted_at", "url", "score")
+    stories = story_content.where("content_type = 'story' AND posted_at IS NOT NULL").select("posted_at", "url", "score")
     return for_each_increment(stories, warehouse, name, apply)

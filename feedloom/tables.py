@@ -2,32 +2,31 @@
 
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.dataset import SCHEMAS
-from feedloom.sources.partitioning import by_date, by_hash, by_hour, by_id_block
+from feedloom.sources.partitioning import Partitioning, by_date, by_hash, by_hour, by_id_block
 from feedloom.sources.table import TableSpec
 
-# Bronze: responses as they landed, never changed. They lie in order of arrival, so a load only
-# touches recent partitions, and a small index tells in which hours each batch's envelopes arrived.
-
 
-def _envelopes(name: str) -> TableSpec:
-    return TableSpec(
-        name,
-        "batch_id string, endpoint string, item_key string, payload_key bigint, payload string, "
-        "ingested_at timestamp",
-        key=("batch_id", "endpoint", "item_key"),
-        partitioning=by_hour("ingested_at"),
-    )
+def _per_source(name: str, ddl: str, key: tuple[str, ...], partitioning: Partitioning) -> dict[str, TableSpec]:
+    """A table for each source, so that the two loads don't get in each other's way."""
+    nouns = {STORIES: "story", ARTICLES: "article"}
+    return {source_name: TableSpec(name.format(noun), ddl, key, partitioning) for source_name, noun in nouns.items()}
 
 
-def _batch_hours(name: str) -> TableSpec:
-    return TableSpec(name, "batch_id string, hour timestamp", ("batch_id", "hour"), by_hash("batch_id"))
-
+# Bronze: responses as they landed, never changed. They lie in order of arrival, so a load only
+# touches recent partitions, and a small index tells in which hours each batch's envelopes arrived.
 
-ENVELOPES = {STORIES: _envelopes("bronze.story_envelopes"), ARTICLES: _envelopes("bronze.article_envelopes")}
-BATCH_HOURS = {
-    STORIES: _batch_hours("bronze.story_batch_hours"),
-    ARTICLES: _batch_hours("bronze.article_batch_hours"),
-}
+ENVELOPES = _per_source(
+    "bronze.{}_envelopes",
+    "batch_id string, endpoint string, item_key string, payload_key bigint, payload string, ingested_at timestamp",
+    key=("batch_id", "endpoint", "item_key"),
+    partitioning=by_hour("ingested_at"),
+)
+BATCH_HOURS = _per_source(
+    "bronze.{}_batch_hours",
+    "batch_id string, hour timestamp",
+    key=("batch_id", "hour"),
+    partitioning=by_hash("batch_id"),
+)
 
 # Silver: the latest cleaned version of everything. `payload_key` leads back to the envelope; it is
 # null in rows that were adopted from an earlier store.
@@ -79,20 +78,20 @@ FACT_POST = TableSpec(
     "source_name string, source_item_id string, source_key int, author_key bigint, domain_key bigint, "
     "date_key int, hour_key int, score int, comments_count int, reactions_count int, reading_time int, "
     "processed_at timestamp, payload_key bigint",
-    key=("source_name", "source_item_id"),
+    key=("source_item_id", "source_name"),
     partitioning=by_id_block("source_item_id"),
 )
 FACT_SNAPSHOT = TableSpec(
     "gold.fact_snapshot",
     "source_name string, source_item_id string, snapshot_at timestamp, score int, comments_count int, "
     "observed_at timestamp, reading_key bigint",
-    key=("source_name", "source_item_id", "snapshot_at"),
+    key=("source_item_id", "source_name", "snapshot_at"),
     partitioning=by_hour("snapshot_at"),
 )
 BRIDGE_POST_TAG = TableSpec(
     "gold.bridge_post_tag",
     "source_name string, source_item_id string, tag_key bigint",
-    key=("source_name", "source_item_id", "tag_key"),
+    key=("source_item_id", "source_name", "tag_key"),
     partitioning=by_id_block("source_item_id"),
 )
 
@@ -156,18 +155,17 @@ VELOCITY_ALERTS = TableSpec(
 
 # Audit: what was loaded, what was refused, and how healthy the sources are.
 
-LOAD_RUNS = TableSpec(
-    "audit.load_runs",
-    "source_name string, batch_id string, status string, failure string, landed_count bigint, "
-    "bronze_count bigint, silver_count bigint, gold_count bigint, started_at timestamp, finished_at timestamp",
-    key=("source_name", "batch_id"),
+LOAD_RUNS = _per_source(
+    "audit.{}_load_runs",
+    "batch_id string, status string, failure string, landed_count bigint, bronze_count bigint, "
+    "silver_count bigint, gold_count bigint, started_at timestamp, finished_at timestamp",
+    key=("batch_id",),
     partitioning=by_hash("batch_id"),
 )
-QUARANTINE = TableSpec(
-    "audit.quarantine",
-    "source_name string, target_table string, batch_id string, record_key string, reason string, "
-    "record string, received_at timestamp",
-    key=("source_name", "target_table", "batch_id", "record_key"),
+QUARANTINE = _per_source(
+    "audit.{}_quarantine",
+    "target_table string, batch_id string, record_key string, reason string, record string, received_at timestamp",
+    key=("target_table", "batch_id", "record_key"),
     partitioning=by_hour("received_at"),
 )
 QUALITY_RESULTS = TableSpec(
@@ -206,5 +204,7 @@ ALL_TABLES = (
     *(DIM_SOURCE, DIM_HOUR, DIM_DATE, DIM_AUTHOR, DIM_DOMAIN, DIM_TAG, FACT_POST, FACT_SNAPSHOT, BRIDGE_POST_TAG),
     *(REPORT_STORIES, REPORT_DOMAINS, REPORT_ARTICLES, REPORT_SUMMARY),
     *(CURRENT_ARTICLE_TAGS, TAG_TOTALS, ROLLING_DOMAINS, VELOCITY_ALERTS),
-    *(LOAD_RUNS, QUARANTINE, QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES),
+    *LOAD_RUNS.values(),
+    *QUARANTINE.values(),
+    *(QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES),
 )

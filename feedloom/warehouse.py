@@ -1,7 +1,11 @@
 """The folder that holds the bronze, silver, gold and audit tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedloom.operators.frames import union_all
 from feedloom.session import configure, scratch_dir
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.partitioning import buckets_for
@@ -33,6 +37,10 @@ class Warehouse:
         """A table's rows as they are now; later writes don't change the frame."""
         return self.table(spec).read()
 
+    def read_sources(self, specs: Mapping[str, TableSpec]) -> DataFrame:
+        """The rows of a table that exists once per source, each with its `source_name`."""
+        return union_all(self.read(spec).select(F.lit(name).alias("source_name"), "*") for name, spec in specs.items())
+
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its position: beside its tables, so that they are moved together."""
         return f"{self.root}/checkpoints/{stream}"
