@@ -161,7 +161,7 @@ def run_sql(data_dir, statement):
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(result, expected):
