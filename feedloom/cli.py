@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom import catalog, tables
 from feedloom.functions.times import utc
+from feedloom.operators.columns import catalog_table
 from feedloom.operators.frames import materialize
 from feedloom.plans.analytics.export import ANALYSES, AnalysisInput, export_analyses
 from feedloom.plans.ingest import loads, silver
@@ -115,9 +116,12 @@ def _check_star(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """Build one date's report tables."""
+    """Build one date's report tables, from silver or from tables of the session's catalog."""
     warehouse = _warehouse(spark, args)
-    content = map(warehouse.read, (tables.STORY_CONTENT, tables.ARTICLE_CONTENT))
+    content = [
+        catalog_table(spark, name) if name else warehouse.read(spec)
+        for name, spec in ((args.stories, tables.STORY_CONTENT), (args.articles, tables.ARTICLE_CONTENT))
+    ]
     _show(daily.read_overview(warehouse, daily.build_report(warehouse, *content, args.as_of, args.zone)))
 
 
@@ -203,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_quality_gate, in_warehouse, on_data, at_time)
     command(_check_star, in_warehouse)
-    command(_report, in_warehouse, at_time)
+    report = command(_report, in_warehouse, at_time)
+    report.add_argument("--stories", help="a catalog table to read in place of the silver stories")
+    report.add_argument("--articles", help="a catalog table to read in place of the silver articles")
     backfill = command(_backfill_report, in_warehouse)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import cached, materialize, materialize_and_measure, union_all
+from feedloom.operators.keyed import look_up
 
 # With three jumps between writes, each pass multiplies the distance covered by four.
 _JUMPS_PER_PASS = 3
@@ -50,10 +51,9 @@ def climb(links: DataFrame) -> DataFrame:
         paths = paths.where("NOT finished")
 
 
-def _relax(distances: DataFrame, edges: DataFrame) -> DataFrame:
+def _relax(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Shortest distances (`node`, `depth`) from the given ones along `parent`, `node`, `length` edges."""
-    start, improved = distances, distances
-    reached = distances.limit(0)
+    improved, reached = start, start.limit(0)
     while True:
         offers = edges.join(improved.withColumnRenamed("node", "parent"), "parent").selectExpr(
             "node", "depth + length AS depth", "CAST(NULL AS bigint) AS before"
@@ -77,7 +77,7 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     would take one pass per level. Threads are nearly trees, so nodes with a single parent are hung on
     their nearest other ancestor by `climb`, and only the few nodes with several parents are searched.
     """
-    marked = edges.join(seeds.distinct().selectExpr("node AS parent", "true AS seeded"), "parent", "left")
+    marked = look_up(edges, seeds.distinct().selectExpr("node AS parent", "true AS seeded"), ["parent"], "left")
     nodes, counts = materialize_and_measure(
         marked.groupBy("node").agg(
             F.min("parent").alias("parent"),
@@ -113,7 +113,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, count = settle(edges)
     pointers = [remaining.limit(0).selectExpr("a AS node", "b AS parent")]
     while count:
-        trees = climb(remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
+        trees = climb(materialize(remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))))
         pointers.append(trees.selectExpr("node", "top AS parent"))
         for end in ("a", "b"):
             roots = trees.selectExpr(f"node AS {end}", "top")

@@ -1,4 +1,4 @@
-"""Picking rows per key. Each task reduces its own rows first, so a hot key shuffles few of them."""
+"""Picking and looking up rows by key, in ways that a key with a third of all rows doesn't upset."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,6 +9,7 @@ Order = Sequence[Column | str]
 
 
 def _pick(rows: DataFrame, key: Sequence[str], order: Order, chooser: Callable[..., Column]) -> DataFrame:
+    # As an aggregate, this leaves one row per key in each task before the shuffle.
     columns = rows.columns
     values = F.struct(*(name for name in columns if name not in key))
     picked = rows.groupBy(*key).agg(chooser(values, F.struct(*order)).alias("picked"))
@@ -32,3 +33,13 @@ def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int) -
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with skewed keys to an aggregate that has one row per key.
+
+    Adaptive execution broadcasts the aggregate if it turns out small, and otherwise splits the
+    partitions of hot keys. It can only split them if both sides come straight from a shuffle, and an
+    aggregate would bring its own partitioning along, so that is undone first.
+    """
+    return rows.join(per_key.hint("rebalance"), list(key), how)

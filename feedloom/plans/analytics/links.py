@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import hours_between
 from feedloom.functions.urls import link_key
+from feedloom.operators.keyed import look_up
 
 
 def _with_link_key(posts: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def shared_articles(stories: DataFrame, articles: DataFrame) -> DataFrame:
             F.min(undated_last).alias("first_story"),
         )
     )
-    return _with_link_key(articles).join(shares, "link_key").select(
+    return look_up(_with_link_key(articles), shares, ["link_key"]).select(
         F.col("source_item_id").alias("article_id"),
         *("link_key", "story_count", "total_score"),
         F.col("first_story.source_item_id").alias("first_story_id"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import fold_tag, tag_set
 from feedloom.functions.times import utc, week_start
 from feedloom.operators.frames import materialize
+from feedloom.operators.keyed import look_up
 from feedloom.plans.posts import recent
 
 _WEEKS = ("current_week", "previous_week", "two_weeks_ago", "three_weeks_ago", "four_weeks_ago")
@@ -38,12 +39,11 @@ def pair_affinity(article_content: DataFrame) -> DataFrame:
     Pairs come from the few tags within one article, after articles with equal tags were summed.
     Articles are never joined to each other, so a tag on a third of them costs no more than a rare one.
     """
-    tag_sets = (
+    tag_sets = materialize(
         article_content.where("is_valid")
         .groupBy(tag_set(F.col("tags")).alias("tags"))
         .agg(F.count("*").alias("articles"), F.sum("reactions_count").alias("reactions"))
     )
-    tag_sets = materialize(tag_sets)
     tagged_articles = tag_sets.where("size(tags) > 0").agg(F.sum("articles").cast("double")).scalar()
     uses = tag_sets.select("*", F.posexplode("tags").alias("position", "tag_a"))
     per_tag = uses.groupBy("tag_a").agg(F.sum("articles").cast("double"))
@@ -53,8 +53,5 @@ def pair_affinity(article_content: DataFrame) -> DataFrame:
         .agg(F.sum("articles").alias("article_count"), F.sum("reactions").alias("total_reactions"))
     )
     lift = F.col("article_count") * tagged_articles / (F.col("with_a") * F.col("with_b"))
-    return (
-        pairs.join(per_tag.toDF("tag_a", "with_a"), "tag_a")
-        .join(per_tag.toDF("tag_b", "with_b"), "tag_b")
-        .select(*pairs.columns, lift.alias("lift"))
-    )
+    with_a = look_up(pairs, per_tag.toDF("tag_a", "with_a"), ["tag_a"])
+    return look_up(with_a, per_tag.toDF("tag_b", "with_b"), ["tag_b"]).select(*pairs.columns, lift.alias("lift"))

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import as_string, member
 from feedloom.operators.graphs import reachable
+from feedloom.operators.keyed import look_up
 from feedloom.operators.ordering import with_row_number
 from feedloom.plans.crawl.listings import article_entries, child_entries, feed_entries
 from feedloom.plans.ingest import envelopes as routes
 
 
-def _flag_found(wanted: DataFrame, found: DataFrame, flag: str) -> DataFrame:
-    """Add a flag that says whether `found` has a row with the same values in all its columns."""
-    marks = found.distinct().withColumn(flag, F.lit(True))
-    return wanted.join(marks, found.columns, "left").fillna({flag: False}).select(*wanted.columns, flag)
+def _flagged(found: DataFrame, flag: str) -> DataFrame:
+    return found.distinct().withColumn(flag, F.lit(True))
 
 
 def _flag_landed(items: DataFrame, story_envelopes: DataFrame) -> DataFrame:
     landed = story_envelopes.select("batch_id", routes.requested_item_id().alias("item_id"))
-    return _flag_found(items, landed, "landed")
+    return items.join(_flagged(landed, "landed"), ["batch_id", "item_id"], "left").fillna({"landed": False})
 
 
 def feed_items(story_envelopes: DataFrame) -> DataFrame:
@@ -49,7 +48,12 @@ def article_details(article_envelopes: DataFrame) -> DataFrame:
         .agg(F.count_distinct("endpoint").alias("page_count"))
     )
     details = article_envelopes.select("batch_id", routes.requested_article_id().alias("article_id"))
-    return _flag_found(_flag_found(listed, details, "has_detail"), details.drop("batch_id"), "ever_detailed")
+    in_batch = listed.join(_flagged(details, "has_detail"), ["batch_id", "article_id"], "left")
+    return (
+        look_up(in_batch, _flagged(details.drop("batch_id"), "ever_detailed"), ["article_id"], "left")
+        .fillna(False)
+        .select(*in_batch.columns, "ever_detailed")
+    )
 
 
 def missing_profiles(story_envelopes: DataFrame, user_profiles: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize
 from feedloom.operators.graphs import connected_components, page_rank
+from feedloom.operators.keyed import look_up
 
 
 def reply_counts(story_content: DataFrame) -> DataFrame:
@@ -41,8 +42,4 @@ def circles(story_content: DataFrame) -> DataFrame:
     )
     members = connected_components(partners).selectExpr("node AS author", "component AS circle_id")
     sizes = members.groupBy("circle_id").agg(F.count("*").alias("circle_size"))
-    return (
-        partner_counts.join(members, "author")
-        .join(sizes, "circle_id")
-        .select("author", "partner_count", "circle_id", "circle_size")
-    )
+    return partner_counts.join(look_up(members, sizes, ["circle_id"]), "author")

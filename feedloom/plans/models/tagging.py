@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import distinct_keywords, tag_set
-from feedloom.operators.keyed import top_per_key
+from feedloom.operators.frames import materialize
+from feedloom.operators.keyed import look_up, top_per_key
 
 # Counted as further articles with the word and without the tag, so that a rare word proves little.
 SMOOTHING = 5
@@ -49,11 +50,9 @@ def fit(articles: DataFrame, suggestions: int = 3) -> TagModel:
     tagged = articles.select("title", "description", tag_set(F.col("tags")).alias("tags")).where("size(tags) > 0")
     occurrences = _with_words(tagged)
     with_word = occurrences.groupBy("word").agg(F.count("*").alias("with_word"))
-    evidence = (
-        occurrences.select("word", F.explode("tags").alias("tag_name"))
-        .groupBy("word", "tag_name")
-        .count()
-        .join(with_word, "word")
+    with_both = occurrences.select("word", F.explode("tags").alias("tag_name")).groupBy("word", "tag_name").count()
+    evidence = materialize(
+        look_up(with_both, with_word, ["word"])
         .select("word", "tag_name", (F.col("count") / (F.col("with_word") + SMOOTHING)).alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )

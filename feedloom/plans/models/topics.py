@@ -1,73 +1,113 @@
-"""Topics learned from titles, which find common ground between the sources where the words differ."""
+"""Topics learned from titles, which find common ground between the sources where the words differ.
+
+A title is too short to show a mixture of topics, so they are learned from which keywords stand near
+each other in all titles together (Yan et al., "Learning topics in short texts by non-negative matrix
+factorization on term correlation matrix", 2013). Spark counts those neighbours and later places the
+posts. Only the counts are factorized, and their size is set by the vocabulary, not by the data.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import distinct_keywords
 from feedloom.functions.times import week_start
-from feedloom.operators.frames import spread
+from feedloom.operators.frames import materialize, spread
 from feedloom.plans.posts import count_by_source
 
 TERMS_PER_TOPIC = 8
-
-
-def _with_keywords(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("keywords", distinct_keywords(F.col("title")))
+# A keyword is paired with this many that follow it, so the work grows with a title's length, not its square.
+NEIGHBOURS = 3
+# A keyword stands for a topic if it weighs at least this share of the topic's heaviest keyword.
+MIN_RELATIVE_WEIGHT = 0.2
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A fitted model, with the most telling `terms` of each topic."""
+    """`weights` holds `keyword`, `topic` and `weight`; `terms` lists each topic's heaviest keywords."""
 
-    vectorizer: CountVectorizerModel
-    lda: LDAModel
+    weights: DataFrame
     terms: list[list[str]]
 
     def assign(self, posts: DataFrame) -> DataFrame:
-        """Add each post's strongest `topic`; null if its title has no keyword that the model knows."""
-        weights = F.col("weights")
-        mixed = self.lda.transform(self.vectorizer.transform(_with_keywords(spread(posts))))
-        strongest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1)
-        return mixed.withColumn("weights", vector_to_array(F.col("topicDistribution"))).select(
-            *posts.columns, strongest.cast("int").alias("topic")
+        """Each post's source, id and time with the `topic` its keywords weigh most in; null if in none."""
+        post = ["source_item_id", "source_name", "posted_at"]
+        return (
+            posts.select(*post, F.explode_outer(distinct_keywords(F.col("title"))).alias("keyword"))
+            .join(self.weights, "keyword", "left")
+            .groupBy(*post, "topic")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy(*post)
+            .agg(F.max(F.struct("weight", "topic"))["topic"].alias("topic"))
         )
 
 
-def fit(posts: DataFrame, topics: int = 12, vocabulary_size: int = 20_000, seed: int = 0) -> TopicModel | None:
-    """Learn topics by latent Dirichlet allocation; None if the titles have no keywords at all.
-
-    The model holds one weight per topic and word of the vocabulary, so its size doesn't follow the data.
-    """
-    titles = _with_keywords(spread(posts.select("title")))
+def _neighbour_counts(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How often each two keywords of the vocabulary stand near each other."""
+    numbers = titles.sparkSession.createDataFrame(pa.table({"keyword": vocabulary, "number": range(len(vocabulary))}))
+    pairs = (
+        titles.selectExpr("keywords", "posexplode(keywords) AS (position, first)")
+        .selectExpr("first", f"explode(slice(keywords, position + 2, {NEIGHBOURS})) AS second")
+        .join(numbers.toDF("first", "row"), "first")
+        .join(numbers.toDF("second", "column"), "second")
+        .groupBy("row", "column")
+        .count()
+        .toArrow()
+    )
+    counts = np.zeros((len(vocabulary), len(vocabulary)))
+    counts[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = pairs["count"].to_numpy()
+    return counts + counts.T
+
+
+def _factorize(counts: np.ndarray, topics: int, seed: int, iterations: int = 150) -> np.ndarray:
+    """Non-negative weights per keyword and topic that explain the counts beyond chance, largest topic first."""
+    totals = np.maximum(counts.sum(axis=0), 1)
+    by_chance = np.outer(totals, totals) / totals.sum()
+    # Taking off one more keeps a single meeting of two rare keywords from looking like a topic.
+    affinity = np.maximum(counts - by_chance - 1, 0) / np.sqrt(np.outer(totals, totals))
+    affinity = affinity.astype(np.float32)
+    weights = np.random.default_rng(seed).random((len(counts), topics), np.float32) / len(counts)
+    for _ in range(iterations):
+        weights *= 0.5 + 0.5 * (affinity @ weights) / (weights @ (weights.T @ weights) + 1e-9)
+        np.maximum(weights, 1e-9, out=weights)
+    weights[affinity.sum(axis=0) == 0] = 0
+    return weights[:, np.argsort(-(totals @ weights))]
+
+
+def fit(posts: DataFrame, topics: int = 24, vocabulary_size: int = 2000, seed: int = 0) -> TopicModel:
+    """Learn topics over the most frequent keywords from the titles of all posts."""
+    titles = materialize(spread(posts.select("title")).select(distinct_keywords(F.col("title")).alias("keywords")))
     uses = titles.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
     vocabulary = [row.keyword for row in uses.orderBy(F.desc("count"), "keyword").take(vocabulary_size)]
-    if not vocabulary:
-        return None
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="keywords", outputCol="features")
-    learner = LDA(k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, seed=seed)
-    lda = learner.fit(vectorizer.transform(titles))
-    described = lda.describeTopics(TERMS_PER_TOPIC).orderBy("topic").take(topics)
-    return TopicModel(vectorizer, lda, [[vocabulary[index] for index in row.termIndices] for row in described])
+    per_topic = _factorize(_neighbour_counts(titles, vocabulary), topics, seed).T if vocabulary else []
+
+    entries, terms = [], []
+    for topic, weights in enumerate(per_topic):
+        heavy = sorted(np.flatnonzero(weights > MIN_RELATIVE_WEIGHT * weights.max()), key=lambda index: -weights[index])
+        entries += [{"keyword": vocabulary[index], "topic": topic, "weight": float(weights[index])} for index in heavy]
+        terms.append([vocabulary[index] for index in heavy[:TERMS_PER_TOPIC]])
+    schema = pa.schema({"keyword": pa.string(), "topic": pa.int32(), "weight": pa.float64()})
+    return TopicModel(posts.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema)), terms)
 
 
-def shared_topics(posts: DataFrame, model: TopicModel | None) -> DataFrame:
+def shared_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
     """The topics that both sources wrote about in each week, with their share of each source's posts.
 
     `overlap` is the smaller of the two shares; summed over a week it says how alike the sources were.
     """
-    dated = posts.where("posted_at IS NOT NULL").select("source_name", "title", week_start(F.col("posted_at")).alias("week_start"))
-    assigned = model.assign(dated) if model else dated.withColumn("topic", F.lit(None).cast("int"))
-    terms = F.lit(model.terms if model else None).cast("array<array<string>>")
+    terms = F.get(F.lit([" ".join(keywords) for keywords in model.terms]).cast("array<string>"), "topic")
     week = Window.partitionBy("week_start")
-    shares = {f"{kind}_share": F.try_divide(f"{kind}_posts", F.sum(f"{kind}_posts").over(week)) for kind in ("story", "article")}
+    shares = {
+        f"{kind}_share": F.try_divide(f"{kind}_posts", F.sum(f"{kind}_posts").over(week))
+        for kind in ("story", "article")
+    }
     return (
-        assigned.groupBy("week_start", "topic")
-        .agg(terms[F.col("topic")].alias("terms"), *count_by_source("posts"))
+        model.assign(posts.where("posted_at IS NOT NULL"))
+        .groupBy(week_start(F.col("posted_at")).alias("week_start"), "topic")
+        .agg(F.split(terms, " ").alias("terms"), *count_by_source("posts"))
         .withColumns(shares)
         .withColumn("overlap", F.least(*shares))
         .where("topic IS NOT NULL AND story_posts > 0 AND article_posts > 0")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import day_start, each_day, hours_between, on_days, utc
 from feedloom.operators.frames import constants, union_all
+from feedloom.operators.profiling import BASELINE_DAYS, any_null, profile
 from feedloom.settings import SOURCE_NAMES
 
 CHECK_NAMES = ("freshness_check", "row_count_anomaly_check", "null_rate_check")
 REQUIRED_COLUMNS = ("title", "url", "score")
-BASELINE_DAYS = 7
 
 PostsBySource = Mapping[str, DataFrame]
 
@@ -38,30 +38,12 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
-def _any_null() -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
-
-
 def measure(posts: PostsBySource, as_of: datetime) -> DataFrame:
-    """One row per source, even an empty one, from a single pass over all its posts.
-
-    `seven_day_average` covers those of the seven days before today that have posts.
-    """
-    today = utc(as_of).date()
-    days_ago = F.datediff(F.lit(today), "posted_at")
-    in_baseline = days_ago.between(1, BASELINE_DAYS)
-    # One bit per day counts the days present without the second shuffle of a distinct count.
-    days_present = F.bit_count(F.bit_or(F.when(in_baseline, F.call_function("shiftleft", F.lit(1), days_ago))))
-    aggregates = [
-        F.lit(utc(as_of)).alias("checked_at"),
-        F.max("posted_at").alias("latest_at"),
-        F.count_if(days_ago == 0).alias("today_count"),
-        F.coalesce(F.try_divide(F.count_if(in_baseline), days_present), F.lit(0.0)).alias("seven_day_average"),
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.col(name).isNull()).alias(f"null_{name}s") for name in REQUIRED_COLUMNS),
-        F.count_if(_any_null()).alias("null_rows"),
-    ]
-    return union_all(rows.agg(F.lit(name).alias("source_name"), *aggregates) for name, rows in posts.items())
+    """The profile of each source, even an empty one, over all its posts."""
+    return union_all(
+        profile(rows, "posted_at", REQUIRED_COLUMNS, utc(as_of).date()).withColumn("source_name", F.lit(name))
+        for name, rows in posts.items()
+    ).withColumn("checked_at", F.lit(utc(as_of)))
 
 
 def measure_days(posts: PostsBySource, first_day: date, as_of: datetime) -> DataFrame:
@@ -81,7 +63,7 @@ def measure_days(posts: PostsBySource, first_day: date, as_of: datetime) -> Data
         "source_name",
         F.greatest(F.to_date("posted_at"), F.lit(earliest)).alias("day"),
         "posted_at",
-        _any_null().alias("has_null"),
+        any_null(REQUIRED_COLUMNS).alias("has_null"),
     )
     sources = constants(dated.sparkSession, F.explode(F.lit(list(posts))).alias("source_name"))
     every_day = sources.withColumn("day", each_day(earliest, last_day))
@@ -166,7 +148,10 @@ def row_counts(posts: PostsBySource, as_of: datetime, limits: Limits = DEFAULT_L
 def required_nulls(posts: PostsBySource, as_of: datetime) -> DataFrame:
     """Each source's nulls per required column, and the number and share of rows that have any."""
     return judge(measure(posts, as_of)).selectExpr(
-        *("source_name", "row_count", *(f"null_{name}s" for name in REQUIRED_COLUMNS), "null_rows"),
+        "source_name",
+        "row_count",
+        *(f"null_counts.{name} AS null_{name}s" for name in REQUIRED_COLUMNS),
+        "null_rows",
         "try_divide(null_rows, row_count) AS null_rate",
         "is_filled AS passed",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom import tables
 from feedloom.functions.times import utc
 from feedloom.plans.posts import posts_by_source
-from feedloom.plans.quality import checks, domains, gate, integrity, runs
+from feedloom.plans.quality import checks, domains, gate, health, integrity, runs
 from feedloom.plans.star import facts, snapshots
 from feedloom.settings import DEFAULT_AS_OF, HISTORY_START
 from feedloom.sources.dataset import Dataset
@@ -33,6 +33,11 @@ def required_null_check(spark: SparkSession, data_dir: str, as_of: datetime = DE
     return checks.required_nulls(_posts(Dataset(spark, data_dir)), as_of)
 
 
+def table_health(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The size, latest arrival, recent daily volume and nulls of every input table that grows."""
+    return health.input_health(Dataset(spark, data_dir), utc(as_of).date())
+
+
 def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each scheduled job's latest run went."""
     data = Dataset(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.numbers import TWO_DECIMALS
 from feedloom.functions.times import local_date, utc
 from feedloom.operators.frames import union_all
-from feedloom.plans.reports.daily import read_date
+from feedloom.plans.reports.daily import read_date, read_overview
 from feedloom.session import run_together
 from feedloom.settings import REPORT_ZONE
 from feedloom.sources.csv_files import read_csv, write_csv
@@ -34,8 +34,11 @@ def check_ready(warehouse: Warehouse, status_date: date, report_date: date) -> N
     """Refuse a day without a verdict or without a summary. A failed verdict is no reason to refuse."""
     if warehouse.read(DAILY_STATUS).where(F.col("status_date") == status_date).isEmpty():
         raise ReportNotReady(f"{DAILY_STATUS.name} has no row for {status_date}; run the quality gate first.")
-    if report_date.isoformat() not in warehouse.table(REPORT_SUMMARY).partitions:
-        raise ReportNotReady(f"{REPORT_SUMMARY.name} has no row for {report_date}; the report is missing or unfinished.")
+    overview = read_overview(warehouse, report_date).select("story_count", "top_story_count").first()
+    if overview is None:
+        raise ReportNotReady(f"{REPORT_SUMMARY.name} has no row for {report_date}; its report is missing or unfinished.")
+    if overview.story_count != overview.top_story_count:
+        raise ReportNotReady(f"The summary of {report_date} was backfilled without its sheets; build the report first.")
 
 
 def _in_metric_order(metrics: DataFrame) -> DataFrame:

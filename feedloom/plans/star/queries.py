@@ -43,6 +43,15 @@ def dim_author_load(spark: SparkSession, data_dir: str, increments: int = 2) ->
     )
 
 
+def dim_domain_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain dimension that both sources share, after loading first one's domains and then the other's."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(data, "story_content", "article_content")
+    for candidates in (facts.story_candidates(data.story_content), facts.article_candidates(data.article_content)):
+        facts.load_domains(warehouse, facts.in_calendar(candidates))
+    return warehouse.read(tables.DIM_DOMAIN)
+
+
 def tag_bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between the stored articles and the tag dimension, after loading both."""
     data = Dataset(spark, data_dir)

@@ -9,17 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results depend on these: days and hours are UTC, and of a repeated JSON member the last one counts.
 REQUIRED_SETTINGS = {
+    # Results depend on these: days and hours are UTC, and of a repeated JSON member the last one counts.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One author or story can hold much of a table. Split its join partition even at the cost of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # These only make jobs cheaper, so they are left alone in a session that the caller built.
 TUNING_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split the partition of a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to an existing session."""
+    """Apply the required settings to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

@@ -6,7 +6,7 @@ A file is an array of envelopes `{"endpoint": ..., "source_item_id": ..., "paylo
 payload may be any JSON value. A JSON array can't be split, so work is spread file by file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import json_values
@@ -15,6 +15,9 @@ from feedloom.session import configure
 FILE_SCHEMA = "array<struct<endpoint: string, source_item_id: string, payload: variant>>"
 BATCH = ["source_name", "batch_id"]
 
+# What Spark names a folder whose value is the empty string.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_landing(envelopes: DataFrame, folder: str) -> None:
     """Write envelopes that carry a `source_name` as landing files, for example to replay bronze elsewhere.
@@ -45,6 +48,17 @@ def write_landing(envelopes: DataFrame, folder: str) -> None:
     )
 
 
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _from_path(name: str) -> Column:
+    """The value in a file's folder `<name>=<value>`. Partition discovery would fail on an empty folder."""
+    value = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+    # The path is a URI, and within it Spark has escaped what a folder name can't hold.
+    return F.replace(_unescaped(_unescaped(value)), F.lit(_EMPTY_FOLDER_VALUE)).alias(name)
+
+
 def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The envelopes of all files in the folder, with source and batch taken from their paths.
 
@@ -53,12 +67,11 @@ def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
     and payload, so that validation rejects its batch instead of overlooking it.
     """
     reader = configure(spark).readStream if streaming else configure(spark).read
-    files = reader.schema("value string, source_name string, batch_id string").text(folder, wholetext=True)
-    return files.select(
-        *BATCH,
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
-        F.posexplode_outer(F.from_json("value", FILE_SCHEMA)).alias("position", "envelope"),
-    ).select(
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        *map(_from_path, BATCH), F.col("_metadata.file_modification_time").alias("ingested_at"), "value"
+    )
+    elements = F.posexplode_outer(F.from_json("value", FILE_SCHEMA)).alias("position", "envelope")
+    return files.select("*", elements).select(
         *BATCH,
         F.coalesce("position", F.lit(0)).cast("bigint").alias("payload_key"),
         "envelope.endpoint",

@@ -48,7 +48,7 @@ def test_an_empty_csv_replaces_the_earlier_one_and_has_its_header(spark, tmp_pat
 
 def test_landing_files_keep_every_payload(spark, tmp_path):
     bodies = [{"a": ["é😀", {"b": None}], "c": '"}\n'}, [1, 2.5], "text", 7, False, None]
-    envelopes = [envelope(f"item/{n}}}", body, "a/b=c") for n, body in enumerate(bodies)]
+    envelopes = [envelope(f"item/{n}}}", body, "a/b=c +%é") for n, body in enumerate(bodies)]
     envelopes += [envelope(None, None, "007", payload=text, source_item_id="1") for text in ('{"cut', "{} {}", None)]
     folder = str(tmp_path / "landing")
     write_landing(frame("story_payloads", envelopes * 2).withColumn("source_name", F.lit("stories")), folder)
@@ -58,13 +58,13 @@ def test_landing_files_keep_every_payload(spark, tmp_path):
     assert [element["payload"] for element in files[1]] == bodies
 
     landed = read_landing(spark, folder)
-    assert [json.loads(text) for _, text in rows(landed.where("batch_id = 'a/b=c'"), "payload_key", "payload")] == bodies
+    assert [json.loads(text) for _, text in rows(landed.where("batch_id = 'a/b=c +%é'"), "payload_key", "payload")] == bodies
     assert rows(landing_inventory(landed).drop("source_name")) == [
         ("007", "none", 3, 0, 3),
-        ("a/b=c", "array", 1, 1, 0),
-        ("a/b=c", "none", 1, 1, 0),
-        ("a/b=c", "object", 1, 1, 0),
-        ("a/b=c", "scalar", 3, 3, 0),
+        ("a/b=c +%é", "array", 1, 1, 0),
+        ("a/b=c +%é", "none", 1, 1, 0),
+        ("a/b=c +%é", "object", 1, 1, 0),
+        ("a/b=c +%é", "scalar", 3, 3, 0),
     ]
 
 
@@ -73,3 +73,7 @@ def test_a_cut_off_landing_file_shows_as_a_malformed_envelope(spark, tmp_path):
     batch.mkdir(parents=True)
     (batch / "batch.json").write_text('[{"endpoint": "articles/1", "payload": {}}, {"endpoint": "artic')
     assert rows(read_landing(spark, str(tmp_path)), "batch_id", "endpoint", "payload") == [("b1", None, None)]
+
+
+def test_an_empty_landing_folder_has_no_envelopes(spark, tmp_path):
+    assert rows(landing_inventory(read_landing(spark, str(tmp_path)))) == []

@@ -11,6 +11,7 @@ QUERIES = catalog.named_queries()
 # Queries with a column that SQL can't state, and the statement that covers their other columns.
 PARTLY_STATED = {
     "dim_author_load": "authors_without_keys",
+    "dim_domain_load": "domains_without_keys",
     "tag_bridge_load": "tag_links_without_keys",
     "quality_gate_daily": "gate_outcome_without_message",
 }

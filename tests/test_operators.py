@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from feedloom.operators import columns, constraints, graphs, ordering
 from feedloom.operators.frames import split_by_range
-from tests.support import frame, rows
+from feedloom.operators.keyed import look_up
+from tests.support import frame, plan, rows
 
 
 @pytest.fixture
@@ -47,6 +48,16 @@ def test_previous_values_cross_blocks(skewed):
     assert rows(paired, "time", "before") == sorted(expected.items())
 
 
+def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    given = spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id < 20000, 0, id) AS key")
+    joined = look_up(given, given.groupBy("key").count(), ["key"])
+    assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 10_000}
+    assert "skew=true" in plan(joined)
+
+
 def test_split_by_range_keeps_every_row_in_order():
     numbers = [(n // 3,) for n in range(90)]
     parts = [rows(part) for part in split_by_range(frame("n bigint", numbers), F.col("n"), 3)]

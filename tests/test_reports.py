@@ -39,6 +39,13 @@ def test_only_a_whole_report_with_a_verdict_is_exported(warehouse, stop_once_at,
         export.export_report(warehouse, str(tmp_path), AS_OF)
 
 
+def test_a_backfilled_summary_alone_is_not_exported(warehouse, tmp_path):
+    store_verdict(warehouse)
+    daily.backfill_summaries(warehouse, frame("story_content", [story(1, posted_at=ago(days=1))]), AS_OF.date(), AS_OF.date())
+    with pytest.raises(export.ReportNotReady, match="backfilled"):
+        export.export_report(warehouse, str(tmp_path), AS_OF)
+
+
 def test_the_export_has_four_sheets_and_a_digest(warehouse, tmp_path):
     after_local_midnight = later(minutes=30)
     build(warehouse, [story(n, score=n, title=None if n == 11 else f"Story {n}") for n in range(12)], after_local_midnight)
