@@ -1,6 +1,7 @@
 """The command line: one command per job that a scheduler or a person would start."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -228,4 +229,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("feedloom").setLevel(logging.INFO)
     return 1 if args.run(build_session(), args) is False else 0

@@ -64,17 +64,19 @@ def is_present(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string unchanged, any other value as JSON text, and null for null."""
-    return value.try_cast("string")
+    # VARIANT prints 5.0 as 5, which would turn it into the id of another item.
+    lost_its_point = F.schema_of_variant(value).endswith(",0)") & value.try_cast("bigint").isNotNull()
+    return F.concat(value.try_cast("string"), F.when(lost_its_point, ".0").otherwise(""))
 
 
 def as_string(value: Column) -> Column:
     """A string unchanged; null for any other value."""
-    return F.when(is_string(value), as_text(value))
+    return F.when(is_string(value), value.try_cast("string"))
 
 
 def as_integer(value: Column) -> Column:
     """A 64-bit integer from a number (truncated), a boolean or a padded digit string; else null."""
-    digits = F.regexp_extract(strip(as_text(value)), r"\A[+-]?[0-9]+\z", 0)
+    digits = F.regexp_extract(strip(value.try_cast("string")), r"\A[+-]?[0-9]+\z", 0)
     return F.when(is_string(value), digits.try_cast("bigint")).otherwise(value.try_cast("bigint"))
 
 
@@ -85,6 +87,6 @@ def as_id(value: Column) -> Column:
 
 def non_empty(value: Column) -> Column:
     """The value, or null if it is absent, null, false, zero, '', [] or {}."""
-    text = as_text(value)
+    text = value.try_cast("string")
     empty = F.when(is_string(value), text == "").otherwise(text.isin("false", "0", "0.0", "-0.0", "[]", "{}"))
     return F.when(~empty, value)

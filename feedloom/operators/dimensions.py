@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import materialize_and_measure
+from feedloom.operators.frames import materialize, materialize_and_measure
 from feedloom.sources.table import Table
 
 
@@ -23,7 +23,10 @@ def _claim_keys(table: Table, claims: DataFrame, name_columns: Sequence[str]) ->
     """Store the first claim to each free key, and tell whether every claim now has its key."""
     (key,) = table.spec.key
     name = F.struct(*name_columns)
-    owners = table.read().select(key, name.alias("stored_owner"))
+    if table.partitions:
+        # With their size known, a few claims are broadcast and the dimension is scanned without a shuffle.
+        claims = materialize(claims)
+    owners = table.read().join(claims, key, "left_semi").select(key, name.alias("stored_owner"))
     owner = F.coalesce("stored_owner", F.min(name).over(Window.partitionBy(key)))
     decided, counts = materialize_and_measure(
         claims.join(owners, key, "left").withColumn("granted", owner == name),

@@ -40,7 +40,9 @@ def climb(links: DataFrame) -> DataFrame:
     paths = links.selectExpr("node", "parent AS top", "node AS branch", "1L AS depth", "parent IS NULL AS finished")
     finished = []
     while True:
-        known = union_all([paths, *finished]).selectExpr("node AS probe", "struct(top, branch, depth, finished) AS onward")
+        known = union_all([paths, *finished]).selectExpr(
+            "node AS probe", "struct(top, branch, depth, finished) AS onward"
+        )
         for _ in range(_JUMPS_PER_PASS):
             paths = _jump(paths, known)
         paths, counts = materialize_and_measure(paths, all=F.count("*"), finished=F.count_if("finished"))
@@ -126,7 +128,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _flow_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `share` of a node's rank that goes to each `target`, with a busy node's edges dealt into slots."""
     outgoing = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source AS node", "pmod(xxhash64(target), slots) AS slot", "target", "weight / weight_out AS share", "0L AS slots"
+        "source AS node",
+        "pmod(xxhash64(target), slots) AS slot",
+        "target",
+        "weight / weight_out AS share",
+        "0L AS slots",
     )
     # An empty edge to itself takes every node, with its number of slots, into the next iteration.
     return outgoing.unionByName(nodes.selectExpr("node", "0L AS slot", "node AS target", "0D AS share", "slots"))
@@ -154,13 +160,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slot:
     size = max(counts["nodes"], 1)
     tasks = (counts["edges"] or 0) // (_SLOTS_PER_TASK * edges_per_slot) + 1
     ranks = nodes.select("node", "slots", F.lit(1 / size).alias("rank"))
-    shares = materialize(_flow_shares(edges, nodes)).repartition(tasks, "node", "slot").sortWithinPartitions("node", "slot")
-    with cached(shares):
+    slot = ["node", "slot"]
+    with cached(materialize(_flow_shares(edges, nodes)).repartition(tasks, *slot).sortWithinPartitions(slot)) as shares:
         for _ in range(iterations):
+            flows = shares.join(ranks.selectExpr("node", "explode(sequence(0, slots - 1)) AS slot", "rank"), slot)
             inflows, totals = materialize_and_measure(
-                shares.join(ranks.selectExpr("node", "explode(sequence(0, slots - 1)) AS slot", "rank"), ["node", "slot"])
-                .groupBy("target")
-                .agg(F.expr("sum(share * rank) AS inflow"), F.expr("max(slots) AS slots")),
+                flows.groupBy("target").agg(F.expr("sum(share * rank) AS inflow"), F.expr("max(slots) AS slots")),
                 flowed=F.sum("inflow"),
             )
             # What didn't flow along an edge came from a node without any, or was damped; all nodes share it.

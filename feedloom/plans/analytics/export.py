@@ -12,7 +12,7 @@ from feedloom.operators.frames import union_all
 from feedloom.plans.analytics import activity, anomalies, keywords, rankings, tags, velocity
 from feedloom.plans.posts import valid_posts, valid_stories
 from feedloom.session import run_together
-from feedloom.sources.csv_files import read_csv, write_csv
+from feedloom.sources.exports import read_csv, write_csv
 
 
 @dataclass(frozen=True)

@@ -63,7 +63,9 @@ def author_leaderboard(posts: DataFrame, count: int = 20) -> DataFrame:
             *count_by_source("posts"),
         )
     )
-    platforms = F.concat_ws(", ", F.when(F.col("article_posts") > 0, ARTICLES), F.when(F.col("story_posts") > 0, STORIES))
+    platforms = F.concat_ws(
+        ", ", F.when(F.col("article_posts") > 0, ARTICLES), F.when(F.col("story_posts") > 0, STORIES)
+    )
     return (
         totals.withColumn("platforms", platforms)
         .orderBy(F.desc("engagement_score"), F.desc("total_posts"), "author")

@@ -28,7 +28,9 @@ def roots(story_content: DataFrame) -> DataFrame:
     return (
         _comments(story_content)
         .join(placed, "source_item_id", "left")
-        .select("source_item_id", outcome.alias("outcome"), "root_item_id", F.when(is_rooted, F.col("depth")).alias("depth"))
+        .select(
+            "source_item_id", outcome.alias("outcome"), "root_item_id", F.when(is_rooted, F.col("depth")).alias("depth")
+        )
     )
 
 

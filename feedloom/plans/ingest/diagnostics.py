@@ -62,7 +62,9 @@ def rejection_summary(story_envelopes: DataFrame, article_envelopes: DataFrame)
 def schema_drift(story_envelopes: DataFrame, article_envelopes: DataFrame) -> DataFrame:
     """Per route, top-level field and JSON type: how many object payloads hold it, and from when to when."""
     envelopes = union_all(_routes(story_envelopes, article_envelopes).values())
-    objects = with_object_body(envelopes.select("route", "batch_id", "payload_key", "payload", "ingested_at").distinct())
+    objects = with_object_body(
+        envelopes.select("route", "batch_id", "payload_key", "payload", "ingested_at").distinct()
+    )
     members = objects.select(
         "route",
         "ingested_at",

@@ -29,7 +29,9 @@ def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]
     that it happens once however often the result is used.
     """
     slots = {path: f"member_{number}" for number, (path, _) in enumerate(columns.values())}
-    members = with_object_body(envelopes).withColumns({slot: member(F.col("body"), path) for path, slot in slots.items()})
+    members = with_object_body(envelopes).withColumns(
+        {slot: member(F.col("body"), path) for path, slot in slots.items()}
+    )
     values = [reader(F.col(slots[path])).alias(name) for name, (path, reader) in columns.items()]
     return members.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
@@ -141,6 +143,9 @@ def articles(envelopes: DataFrame) -> DataFrame:
         "published_at:null": "published_at IS NULL",
         "tags:invalid_type": "given_tags IS NOT NULL AND tags IS NULL",
     }
-    defaults = {"source_item_id": F.coalesce("source_item_id", F.lit(MISSING_ID)), "tags": F.coalesce("tags", F.array())}
+    defaults = {
+        "source_item_id": F.coalesce("source_item_id", F.lit(MISSING_ID)),
+        "tags": F.coalesce("tags", F.array()),
+    }
     helpers = ["published_timestamp", "tag_list", "given_time", "given_tags"]
     return _validate(details, errors).withColumns(defaults).drop(*helpers)

@@ -135,9 +135,10 @@ def load_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run audit after both loads stopped behind bronze and were finished from the warehouse alone."""
     data = Dataset(spark, data_dir)
     stopped = Warehouse.scratch(data, *LANDED.values())
-    run_together(
-        spark, *(partial(loads.land_batches, stopped, load, data.read(LANDED[name])) for name, load in loads.LOADS.items())
-    )
+    first_halves = [
+        partial(loads.land_batches, stopped, load, data.read(LANDED[name])) for name, load in loads.LOADS.items()
+    ]
+    run_together(spark, *first_halves)
     restarted = Warehouse(spark, stopped.root, stopped.buckets)
     loads.finish_batches(restarted, *loads.LOADS.values())
     return restarted.read_sources(tables.LOAD_RUNS).select("source_name", "batch_id", "status", *loads.COUNTS)

@@ -35,7 +35,8 @@ class TagModel:
         """As many ranked tags per article as there are `common_tags`, from title and description alone."""
         # Squaring lets one telling word outweigh many vague ones. Whole numbers add up the same in any order.
         vote = (F.col("confidence") * F.col("confidence") * 1e9).cast("bigint")
-        votes = _with_words(articles).join(self.evidence, "word").select("source_item_id", "tag_name", vote.alias("vote"))
+        pointers = _with_words(articles).join(self.evidence, "word")
+        votes = pointers.select("source_item_id", "tag_name", vote.alias("vote"))
         common = F.posexplode(F.lit(self.common_tags).cast("array<string>")).alias("position", "tag_name")
         fallback = articles.select("source_item_id", common).selectExpr(
             "source_item_id", "tag_name", f"{len(self.common_tags)} - position AS vote"

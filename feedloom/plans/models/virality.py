@@ -46,7 +46,9 @@ def fit(training: DataFrame) -> Column:
 
     Without examples of both kinds there is nothing to tell apart, and the answer is the share seen.
     """
-    labelled = training.select(array_to_vector(F.array(*_features())).alias("features"), F.col("is_viral").cast("double").alias("label"))
+    labelled = training.select(
+        array_to_vector(F.array(*_features())).alias("features"), F.col("is_viral").cast("double").alias("label")
+    )
     viral_share = labelled.agg(F.avg("label")).first()[0] or 0.0
     if viral_share in (0, 1):
         return F.lit(viral_share)
@@ -60,4 +62,6 @@ def predict(rows: DataFrame, learn_before: datetime) -> DataFrame:
     rows = materialize(rows)
     is_training = F.col("posted_at") < utc(learn_before)
     probability = fit(rows.where(is_training))
-    return rows.where(~is_training).select("source_item_id", "early_score", "is_viral", probability.alias("probability"))
+    return rows.where(~is_training).select(
+        "source_item_id", "early_score", "is_viral", probability.alias("probability")
+    )

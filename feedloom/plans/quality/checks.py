@@ -123,7 +123,9 @@ def results(measures: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     filled = F.lit(f"no null in {', '.join(REQUIRED_COLUMNS)}")
     checks = F.array(
         result(freshness_name, "age_hours", "is_fresh", fresh, "latest_at", "checked_at"),
-        result(volume_name, "today_count", "has_volume", volume, "today_count", "seven_day_average", "minimum_expected"),
+        result(
+            volume_name, "today_count", "has_volume", volume, "today_count", "seven_day_average", "minimum_expected"
+        ),
         result(nulls_name, "null_rows", "is_filled", filled, F.lit(list(REQUIRED_COLUMNS)).alias("required_columns")),
     )
     return judge(measures, limits).select(
@@ -142,7 +144,9 @@ def row_counts(posts: PostsBySource, as_of: datetime, limits: Limits = DEFAULT_L
     today = utc(as_of).date()
     in_reach = on_days(F.col("posted_at"), today - timedelta(days=BASELINE_DAYS), today)
     judged = judge(measure({name: rows.where(in_reach) for name, rows in posts.items()}, as_of), limits)
-    return judged.selectExpr("source_name", "today_count", "seven_day_average", "minimum_expected", "has_volume AS passed")
+    return judged.selectExpr(
+        "source_name", "today_count", "seven_day_average", "minimum_expected", "has_volume AS passed"
+    )
 
 
 def required_nulls(posts: PostsBySource, as_of: datetime) -> DataFrame:

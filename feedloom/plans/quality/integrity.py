@@ -19,8 +19,12 @@ def _in_calendar(column: str) -> Column:
 
 def input_violations(data: Dataset) -> DataFrame:
     """Count the input rows that break each of eight rules. A row delivered twice counts once."""
-    articles = data.article_payloads.selectExpr("payload_key", "endpoint IS NOT NULL AND payload IS NOT NULL AS is_whole")
-    envelopes = data.story_payloads.selectExpr("payload_key", "batch_id", "endpoint", "coalesce(source_item_id, '') AS item_key")
+    articles = data.article_payloads.selectExpr(
+        "payload_key", "endpoint IS NOT NULL AND payload IS NOT NULL AS is_whole"
+    )
+    envelopes = data.story_payloads.selectExpr(
+        "payload_key", "batch_id", "endpoint", "coalesce(source_item_id, '') AS item_key"
+    )
     items = silver.ITEMS.versions(data.story_payloads).select("payload_key", "content_type")
     readings = data.metric_readings.select("reading_key", *POST, "observed_at").distinct()
     stored_items = data.story_content.select(F.lit(STORIES).alias("source_name"), "source_item_id").union(
@@ -33,7 +37,9 @@ def input_violations(data: Dataset) -> DataFrame:
             "envelope_unique": unique(envelopes.distinct(), tables.ENVELOPES[STORIES].key),
             "content_type_allowed": check(items.distinct(), F.expr(silver.ITEMS.constraint)),
             "parent_exists": foreign_key(data.story_content, ["parent_item_id"], possible_parents),
-            "story_date_in_calendar": check(data.story_content.where("content_type = 'story'"), _in_calendar("posted_at")),
+            "story_date_in_calendar": check(
+                data.story_content.where("content_type = 'story'"), _in_calendar("posted_at")
+            ),
             "article_date_in_calendar": check(data.article_content, _in_calendar("published_at")),
             "snapshot_unique": unique(readings, [*POST, hour_start(F.col("observed_at"))]),
             "snapshot_item_exists": foreign_key(readings, POST, stored_items),
@@ -53,7 +59,11 @@ def star_violations(warehouse: Warehouse) -> DataFrame:
     }
     for dimension in (tables.DIM_SOURCE, tables.DIM_AUTHOR, tables.DIM_DOMAIN, tables.DIM_DATE, tables.DIM_HOUR):
         counts[f"fact_{dimension.key[0]}_exists"] = foreign_key(facts, dimension.key, warehouse.read(dimension))
-    names = {tables.DIM_AUTHOR: ["source_name", "username"], tables.DIM_DOMAIN: ["domain"], tables.DIM_TAG: ["tag_name"]}
+    names = {
+        tables.DIM_AUTHOR: ["source_name", "username"],
+        tables.DIM_DOMAIN: ["domain"],
+        tables.DIM_TAG: ["tag_name"],
+    }
     for dimension, name in names.items():
         counts[f"{dimension.key[0]}_unique"] = unique(warehouse.read(dimension), dimension.key)
         counts[f"{name[-1]}_unique"] = unique(warehouse.read(dimension), name)

@@ -51,7 +51,9 @@ def daily_status(
     """
     run_days = F.array_distinct(F.array(F.to_date("run_after"), F.to_date("logical_date")))
     latest = (
-        runs.where(on_days(F.col("run_after"), first_day, last_day) | on_days(F.col("logical_date"), first_day, last_day))
+        runs.where(
+            on_days(F.col("run_after"), first_day, last_day) | on_days(F.col("logical_date"), first_day, last_day)
+        )
         .withColumn("status_date", F.explode(run_days))
         .groupBy("dag_id", "status_date")
         .agg(F.count("*").alias("run_count"), _latest_run())

@@ -55,6 +55,12 @@ def read_date(warehouse: Warehouse, spec: TableSpec, report_date: date) -> DataF
 
 def read_overview(warehouse: Warehouse, report_date: date) -> DataFrame:
     """A date's stored summary with the row counts of its other three tables."""
-    counted = {"top_story_count": REPORT_STORIES, "top_domain_count": REPORT_DOMAINS, "top_article_count": REPORT_ARTICLES}
-    counts = {name: read_date(warehouse, spec, report_date).agg(F.count("*")).scalar() for name, spec in counted.items()}
+    counted = {
+        "top_story_count": REPORT_STORIES,
+        "top_domain_count": REPORT_DOMAINS,
+        "top_article_count": REPORT_ARTICLES,
+    }
+    counts = {
+        name: read_date(warehouse, spec, report_date).agg(F.count("*")).scalar() for name, spec in counted.items()
+    }
     return read_date(warehouse, REPORT_SUMMARY, report_date).withColumns(counts)

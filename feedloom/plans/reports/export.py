@@ -12,7 +12,7 @@ from feedloom.operators.frames import union_all
 from feedloom.plans.reports.daily import read_date, read_overview
 from feedloom.session import run_together
 from feedloom.settings import REPORT_ZONE
-from feedloom.sources.csv_files import read_csv, write_csv
+from feedloom.sources.exports import read_csv, write_csv, write_lines
 from feedloom.tables import DAILY_STATUS, REPORT_ARTICLES, REPORT_DOMAINS, REPORT_STORIES, REPORT_SUMMARY
 from feedloom.warehouse import Warehouse
 
@@ -36,7 +36,9 @@ def check_ready(warehouse: Warehouse, status_date: date, report_date: date) -> N
         raise ReportNotReady(f"{DAILY_STATUS.name} has no row for {status_date}; run the quality gate first.")
     overview = read_overview(warehouse, report_date).select("story_count", "top_story_count").first()
     if overview is None:
-        raise ReportNotReady(f"{REPORT_SUMMARY.name} has no row for {report_date}; its report is missing or unfinished.")
+        raise ReportNotReady(
+            f"{REPORT_SUMMARY.name} has no row for {report_date}; its report is missing or unfinished."
+        )
     if overview.story_count != overview.top_story_count:
         raise ReportNotReady(f"The summary of {report_date} was backfilled without its sheets; build the report first.")
 
@@ -83,11 +85,12 @@ def export_report(warehouse: Warehouse, folder: str, as_of: datetime, zone: str
     ordered = {
         name: read_date(warehouse, spec, report_date).orderBy("rank") for name, (spec, _, _) in RANKED_SHEETS.items()
     }
-    ordered["summary"] = metric_rows(read_date(warehouse, REPORT_SUMMARY, report_date)).orderBy("position").drop("position")
+    metrics = metric_rows(read_date(warehouse, REPORT_SUMMARY, report_date))
+    ordered["summary"] = metrics.orderBy("position").drop("position")
     run_together(
         warehouse.spark,
         *(partial(write_csv, rows, target, name) for name, rows in ordered.items()),
-        lambda: digest(warehouse, report_date).write.mode("overwrite").text(f"{target}/digest"),
+        partial(write_lines, digest(warehouse, report_date), target, "digest"),
     )
     return target
 

@@ -64,7 +64,8 @@ def _dated(rows: DataFrame, as_of: datetime, zone: str) -> DataFrame:
 
 def _ranked_top(rows: DataFrame, order: Order) -> DataFrame:
     # The limit comes first, so the window sees only the rows that are kept.
-    return rows.orderBy(*order).limit(TOP_COUNT).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    top = rows.orderBy(*order).limit(TOP_COUNT)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def top_stories(story_table: DataFrame, as_of: datetime, zone: str = REPORT_ZONE) -> DataFrame:

@@ -1,8 +1,12 @@
-"""CSV output that spreadsheets open and that reads back unchanged."""
+"""Files for people: CSV that spreadsheets open and that reads back unchanged, and plain text."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedloom.sources.files import Folder
+
 # Quotes are doubled as in RFC 4180, outer white space is data, and times keep their microseconds.
 _DIALECT = {
     "header": "true",
@@ -15,13 +19,27 @@ _DIALECT = {
 }
 
 
+def _replaceable(spark: SparkSession, folder: str, name: str, extension: str) -> str:
+    """The path of an output, provided that it holds nothing but an earlier export's files."""
+    exported = re.compile(rf"part-\d+-.*\.{extension}|_SUCCESS|_temporary")
+    foreign = [entry for entry in Folder(spark, folder).names(name) if not exported.fullmatch(entry)]
+    if foreign:
+        raise FileExistsError(f"{folder}/{name} holds {foreign[0]}, which no export wrote, so it won't be replaced.")
+    return f"{folder}/{name}"
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Write the output `name` into an export folder, in place of an earlier one of that name.
 
     Every part file has the header, even without rows. Sorted rows keep their order across the part
     files, taken by name, so a large output isn't squeezed through one task.
     """
-    rows.write.options(**_DIALECT).csv(f"{folder}/{name}", mode="overwrite")
+    rows.write.options(**_DIALECT).csv(_replaceable(rows.sparkSession, folder, name, "csv"), mode="overwrite")
+
+
+def write_lines(lines: DataFrame, folder: str, name: str) -> None:
+    """Write a single string column as the text output `name`, in place of an earlier one of that name."""
+    lines.write.mode("overwrite").text(_replaceable(lines.sparkSession, folder, name, "txt"))
 
 
 def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:

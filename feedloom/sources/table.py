@@ -11,6 +11,7 @@ Readers therefore see a write completely or not at all, and nothing is ever dele
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from feedloom.sources.files import Folder
 from feedloom.sources.partitioning import Partitioning
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table first. Nothing was lost; run the job again."""
@@ -109,7 +112,9 @@ class Table:
         for partition in self._written_partitions(write):
             writes[partition] = [*writes.get(partition, []), write]
         self._publish(writes, progress or {})
-        return written.get["rows"]
+        count = written.get["rows"]
+        logger.info("Wrote %d rows to %s, which is at version %d.", count, self.spec.name, self.version)
+        return count
 
     def drop(self, partitions: Iterable[str]) -> None:
         """Take partitions out of the table."""

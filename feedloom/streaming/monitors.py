@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom import tables
 from feedloom.functions import times
+from feedloom.operators.frames import spread
 from feedloom.operators.keyed import first_per_key
 from feedloom.operators.merge import merge
 from feedloom.plans.crawl.listings import article_entries
@@ -27,9 +28,15 @@ def velocity_alerts(
     """
 
     def apply(increment: DataFrame, _: int) -> None:
+        earliest, latest = increment.agg(F.unix_micros(F.min("alert_at")), F.unix_micros(F.max("alert_at"))).first()
+        if earliest is None:
+            return
+        # Only stories from the hours before these readings can be hit, which spares the scan all others.
+        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (earliest - hours * times.MICROS_PER_HOUR, latest))
+        young = stories().where(F.col("posted_at").between(*bounds))
         age = times.micros_between(F.col("posted_at"), F.col("alert_at"))
         hits = (
-            increment.join(stories().select("source_item_id", "title", "posted_at"), "source_item_id")
+            increment.join(young.select("source_item_id", "title", "posted_at"), "source_item_id")
             .where(times.within_hours_after(F.col("alert_at"), F.col("posted_at"), hours))
             .withColumn("minutes_after_posting", F.floor(age / times.MICROS_PER_MINUTE))
         )
@@ -62,8 +69,10 @@ def missing_details(
         return firsts.withColumn("outcome", outcome)
 
     def apply(increment: DataFrame, _: int) -> None:
-        listed = article_entries(increment).selectExpr("batch_id", "article_id", "ingested_at AS listed_at")
-        detailed = increment.select("batch_id", requested_article_id().alias("article_id"), F.col("ingested_at").alias("detail_at"))
+        listed = article_entries(spread(increment)).selectExpr("batch_id", "article_id", "ingested_at AS listed_at")
+        detailed = increment.select(
+            "batch_id", requested_article_id().alias("article_id"), F.col("ingested_at").alias("detail_at")
+        )
         arrivals = listed.unionByName(detailed.dropna(), allowMissingColumns=True).withColumn("outcome", outcome)
         merge(warehouse.table(tables.DETAIL_ARRIVALS), arrivals, earliest)
 
@@ -99,6 +108,9 @@ def outages(
     stories = story_content.where("content_type = 'story'").select(F.lit(STORIES).alias("source_name"), "posted_at")
     posts = stories.union(article_content.select(F.lit(ARTICLES), "published_at")).dropna()
     moments = posts.selectExpr(
-        "source_name", "date_trunc('hour', posted_at) AS hour", "posted_at AS first_post_at", "posted_at AS last_post_at"
+        "source_name",
+        "date_trunc('hour', posted_at) AS hour",
+        "posted_at AS first_post_at",
+        "posted_at AS last_post_at",
     )
     return for_each_increment(moments, warehouse, "outages", apply)

@@ -18,7 +18,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str, increments: int = I
     """Bronze after streaming the envelopes of both sources into it."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, *LANDED.values())
-    run_to_end(*(ingest.to_bronze(warehouse, name, replay(data, landed, increments)) for name, landed in LANDED.items()))
+    run_to_end(
+        *(ingest.to_bronze(warehouse, name, replay(data, landed, increments)) for name, landed in LANDED.items())
+    )
     return warehouse.read_sources(tables.ENVELOPES)
 
 

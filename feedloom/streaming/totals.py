@@ -65,5 +65,5 @@ def rolling_domains(warehouse: Warehouse, story_content: DataFrame, hours: int =
         )
         add_to_totals(warehouse.table(tables.ROLLING_DOMAINS), windows, totals, name, number)
 
-    stories = story_content.where("content_type = 'story' AND posted_at IS NOT NULL").select("posted_at", "url", "score")
-    return for_each_increment(stories, warehouse, name, apply)
+    stories = story_content.where("content_type = 'story' AND posted_at IS NOT NULL")
+    return for_each_increment(stories.select("posted_at", "url", "score"), warehouse, name, apply)

@@ -144,11 +144,26 @@ def _story_payloads():
     ]
     first = story_batch("b1", items[:30] + others + users[:2])
     incomplete = [{**row, "batch_id": "no feeds"} for row in items[80:]]
-    return [*first, *first[::3], *story_batch("b2", items[30:80] + users[2:]), *incomplete, *story_batch("no items", [])]
+    return [
+        *first,
+        *first[::3],
+        *story_batch("b2", items[30:80] + users[2:]),
+        *incomplete,
+        *story_batch("no items", []),
+    ]
 
 
 def _article_payloads():
-    times = ["2026-01-08", "", None, "2026-01-08 05:33:50", "2026-01-08T06:33:19.250-08:00", "2026-02-30", 5, "2019-01-01"]
+    times = [
+        "2026-01-08",
+        "",
+        None,
+        "2026-01-08 05:33:50",
+        "2026-01-08T06:33:19.250-08:00",
+        "2026-02-30",
+        5,
+        "2019-01-01",
+    ]
     details = [
         article_envelope(
             n % 15,
@@ -186,7 +201,13 @@ def tables():
     return {
         "story_content": _story_content(),
         "article_content": [
-            article(n, published_at=_pick(TIMES, n), reactions_count=_pick(COUNTS, n // 2), tags=_pick(TAGS, n), **_post_columns(n))
+            article(
+                n,
+                published_at=_pick(TIMES, n),
+                reactions_count=_pick(COUNTS, n // 2),
+                tags=_pick(TAGS, n),
+                **_post_columns(n),
+            )
             for n in range(80)
         ],
         "user_profiles": [profile("ada"), profile("Ada", karma=None), profile("padded", is_valid=False)],

@@ -14,7 +14,9 @@ from tests.support import AS_OF, ago, frame, rows, run_sql, story
 
 def stories_per_day(counts):
     """Stories in the given numbers on today, yesterday and so on."""
-    records = [story(f"{days}-{n}", posted_at=ago(days=days)) for days, count in enumerate(counts) for n in range(count)]
+    records = [
+        story(f"{days}-{n}", posted_at=ago(days=days)) for days, count in enumerate(counts) for n in range(count)
+    ]
     return story_posts(frame("story_content", records))
 
 
@@ -65,14 +67,17 @@ def test_rolling_uniques_count_empty_names_but_not_nulls():
 def test_frequent_keywords_keep_both_bounds_when_the_sketch_overflows(many_posts):
     found = sketches.frequent_keywords(many_posts)
     assert rows(found, "keyword", "total_mentions") == [("above", 600_000), ("common", 600_000)]
-    assert dict(rows(found, "keyword", "estimated_mentions")) == pytest.approx({"above": 1200, "common": 298_210}, abs=600)
+    assert dict(
+        rows(found, "keyword", "estimated_mentions")
+    ) == pytest.approx({"above": 1200, "common": 298_210}, abs=600)
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, large_sample_dir):
     exact = run_sql(
         large_sample_dir,
         f"""SELECT source_name, hour(posted_at) AS hour, list_sort(list(score + 2 * comments_count)) AS sorted
-            FROM ({catalog.sql_statement("posts")}) WHERE is_valid AND posted_at IS NOT NULL GROUP BY ALL ORDER BY ALL""",
+            FROM ({catalog.sql_statement("posts")}) WHERE is_valid AND posted_at IS NOT NULL
+            GROUP BY ALL ORDER BY ALL""",
     ).to_pylist()
     estimates = rows(queries.approx_engagement_quantiles(spark, large_sample_dir))
     for (source_name, hour, count, *quantiles), group in zip(estimates, exact, strict=True):

@@ -4,20 +4,35 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedloom.sources.csv_files import read_csv, write_csv
+from feedloom.sources.exports import read_csv, write_csv
 from feedloom.sources.landing import landing_inventory, read_landing, write_landing
 from tests.support import at, envelope, frame, rows
 
-AWKWARD = [" outer ", 'a "b", c', "line\nbreak", "crlf\r\nand cr\r", "\\", '\\"', '"', "#hash", "é😀", "NULL", "\t", None]
+AWKWARD = [
+    " outer ",
+    'a "b", c',
+    "line\nbreak",
+    "crlf\r\nand cr\r",
+    "\\",
+    '\\"',
+    '"',
+    "#hash",
+    "é😀",
+    "NULL",
+    "\t",
+    None,
+]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.text(min_size=1), min_size=20))
 @example(texts=AWKWARD)
+@example(texts=['""', "\0", "a\0,b", "\r", "\n", "\r\n", " ", "\N{ZERO WIDTH NO-BREAK SPACE}", "long " * 50_000])
 def test_csv_keeps_text(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("csv"))
     records = [(text, n, at("2026-01-15T01:02:03.000004")) for n, text in enumerate(texts)]
@@ -46,6 +61,14 @@ def test_an_empty_csv_replaces_the_earlier_one_and_has_its_header(spark, tmp_pat
     assert (found.columns, found.count()) == (["n", "text"], 0)
 
 
+def test_a_folder_with_other_files_is_not_replaced(tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.csv").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.csv"):
+        write_csv(frame("n int", [(1,)]), str(tmp_path), "out")
+    assert (tmp_path / "out" / "notes.csv").read_text() == "kept"
+
+
 def test_landing_files_keep_every_payload(spark, tmp_path):
     bodies = [{"a": ["é😀", {"b": None}], "c": '"}\n'}, [1, 2.5], "text", 7, False, None]
     envelopes = [envelope(f"item/{n}}}", body, "a/b=c +%é") for n, body in enumerate(bodies)]
@@ -58,7 +81,9 @@ def test_landing_files_keep_every_payload(spark, tmp_path):
     assert [element["payload"] for element in files[1]] == bodies
 
     landed = read_landing(spark, folder)
-    assert [json.loads(text) for _, text in rows(landed.where("batch_id = 'a/b=c +%é'"), "payload_key", "payload")] == bodies
+    assert [
+        json.loads(text) for _, text in rows(landed.where("batch_id = 'a/b=c +%é'"), "payload_key", "payload")
+    ] == bodies
     assert rows(landing_inventory(landed).drop("source_name")) == [
         ("007", "none", 3, 0, 3),
         ("a/b=c +%é", "array", 1, 1, 0),

@@ -113,8 +113,22 @@ def test_the_last_of_a_repeated_member_counts():
     check_json(lambda value: json_values.as_text(json_values.member(value, "a")), {'{"a":1,"a":"b"}': "b", "[]": None})
 
 
+def test_values_as_text():
+    unchanged = ["5", "5.0", "-50.0", "0.0", "5.5", str(10**30), "true", '[1,"a"]', '{"a":null}']
+    check_json(json_values.as_text, {**{text: text for text in unchanged}, '" 5 "': " 5 ", "null": None})
+
+
 def test_integers_and_ids():
-    integers = {"-5.7": -5, "1e3": 1000, "true": 1, '" +12\\n"': 12, '"1e3"': None, '"4.5"': None, "1e30": None, "[]": None}
+    integers = {
+        "-5.7": -5,
+        "1e3": 1000,
+        "true": 1,
+        '" +12\\n"': 12,
+        '"1e3"': None,
+        '"4.5"': None,
+        "1e30": None,
+        "[]": None,
+    }
     check_json(json_values.as_integer, integers)
     check_json(json_values.as_id, {"-7": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None, '"7"': None})
 

@@ -30,7 +30,12 @@ from tests.support import (
 
 EARLY = story_batch(
     "early",
-    [item_envelope(1, {"score": 5}), item_envelope(2, {"type": "poll"}), user_envelope("ada"), user_envelope("x", {"id": 4})],
+    [
+        item_envelope(1, {"score": 5}),
+        item_envelope(2, {"type": "poll"}),
+        user_envelope("ada"),
+        user_envelope("x", {"id": 4}),
+    ],
 )
 LATE = story_batch(
     "late",
@@ -72,7 +77,9 @@ def test_a_load_fills_every_layer(loaded):
         ("late", "success", None, 5, 3, 2),
         ("spoiled", "success", None, 3, 1, 0),
     ]
-    assert rows(loaded.read(tables.STORY_CONTENT), "source_item_id", "is_valid") == [("1", False), ("3", True), ("70000", True)]
+    assert rows(
+        loaded.read(tables.STORY_CONTENT), "source_item_id", "is_valid"
+    ) == [("1", False), ("3", True), ("70000", True)]
     assert rows(loaded.read(tables.USER_PROFILES), "username") == [("ada",)]
     posts = rows(facts.read_posts(loaded), "source_item_id", "author", "score", "snapshot_count")
     assert posts == [("1", "eve", 9, 2), ("70000", "ada", 0, 1)]
@@ -124,7 +131,9 @@ def test_a_rejected_batch_loads_once_the_rest_of_it_has_landed(warehouse):
 def test_article_links_accumulate_and_a_batch_without_articles_fails(warehouse):
     envelopes = [
         *article_batch("b1", [article_envelope(1, {"tag_list": ["go", None, "go"]})]),
-        *article_batch("b2", [article_envelope(1, {"tag_list": "Go", "public_reactions_count": 4})], ingested_at=later(days=1)),
+        *article_batch(
+            "b2", [article_envelope(1, {"tag_list": "Go", "public_reactions_count": 4})], ingested_at=later(days=1)
+        ),
         *article_batch("b3", []),
     ]
     loads.run_load(warehouse, loads.ARTICLE_LOAD, frame("article_payloads", envelopes))
@@ -152,7 +161,9 @@ def test_profile_history_reopens_earlier_values_and_a_rerun_adds_nothing(warehou
     karmas = [(1, 1), (2, 5), (3, 5), (4, 1)]
     envelopes = [user_envelope("ada", {"karma": karma}, ingested_at=later(hours=hours)) for hours, karma in karmas]
     for _ in range(2):
-        history.rebuild_profile_versions(warehouse, frame("user_profiles", [profile("ada")]), frame("story_payloads", envelopes))
+        history.rebuild_profile_versions(
+            warehouse, frame("user_profiles", [profile("ada")]), frame("story_payloads", envelopes)
+        )
     assert rows(warehouse.read(tables.PROFILE_VERSIONS), "valid_from", "valid_to", "is_current", "karma") == [
         (later(), later(hours=2), False, 1),
         (later(hours=2), later(hours=4), False, 5),
@@ -176,7 +187,9 @@ def test_backfill_and_initialization_can_be_repeated(warehouse):
 
 
 def test_the_integrity_check_finds_a_lost_dimension(warehouse):
-    facts.backfill(warehouse, frame("story_content", [story(1), story(2)]), frame("article_content", [article(1, tags=["go"])]))
+    facts.backfill(
+        warehouse, frame("story_content", [story(1), story(2)]), frame("article_content", [article(1, tags=["go"])])
+    )
     domains = warehouse.table(tables.DIM_DOMAIN)
     domains.drop(domains.partitions)
     assert rows(star_violations(warehouse).where("NOT passed")) == [("fact_domain_key_exists", 3, False)]

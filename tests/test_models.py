@@ -31,7 +31,9 @@ def predict_virality(training_scores, held_out_score):
     records = [story(n, posted_at=ago(days=9), score=score) for n, score in enumerate(training_scores)]
     readings = [reading(n, ago(days=9), score // 4) for n, score in enumerate(training_scores)]
     readings += [reading("new", ago(hours=hours), score) for hours, score in [(5, -2), (4, 30), (4, 30), (3, 999)]]
-    stories = story_posts(frame("story_content", [*records, story("new", posted_at=ago(hours=5), score=held_out_score)]))
+    stories = story_posts(
+        frame("story_content", [*records, story("new", posted_at=ago(hours=5), score=held_out_score)])
+    )
     (row,) = rows(virality.predict(virality.examples(stories, frame("metric_readings", readings)), ago(days=1)))
     return row
 
@@ -51,7 +53,8 @@ def test_suggested_tags_beat_the_most_common_ones(spark, sample_dir):
     uses = run_sql(
         sample_dir,
         """SELECT * FROM (SELECT DISTINCT source_item_id, lower(trim(unnest(tags))) AS tag,
-                  published_at < '2026-01-08' AS training FROM article_content WHERE is_valid AND published_at IS NOT NULL)
+                  published_at < '2026-01-08' AS training
+           FROM article_content WHERE is_valid AND published_at IS NOT NULL)
            WHERE tag != ''""",
     ).to_pylist()
     common = dict(Counter(use["tag"] for use in uses if use["training"]).most_common(3))
@@ -62,7 +65,10 @@ def test_suggested_tags_beat_the_most_common_ones(spark, sample_dir):
 
 
 def test_articles_without_known_words_get_the_common_tags_there_are():
-    training = [article(1, title="borrow checker", tags=[" Rust"]), *(article(n, title=None, tags=["go", ""]) for n in (2, 3))]
+    training = [
+        article(1, title="borrow checker", tags=[" Rust"]),
+        *(article(n, title=None, tags=["go", ""]) for n in (2, 3)),
+    ]
     unseen = frame("article_content", [article("a", title="The Borrow rules"), article("b", title=None, tags=["rust"])])
     suggested = tagging.fit(frame("article_content", training)).suggest(unseen)
     assert rows(suggested) == [("a", 1, "rust"), ("a", 2, "go"), ("b", 1, "go"), ("b", 2, "rust")]
@@ -107,5 +113,7 @@ def test_topics_join_sources_that_use_different_words():
 
 
 def test_titles_without_keywords_share_no_topic():
-    posts = all_posts(frame("story_content", [story(1, title="the")]), frame("article_content", [article(1, title=None)]))
+    posts = all_posts(
+        frame("story_content", [story(1, title="the")]), frame("article_content", [article(1, title=None)])
+    )
     assert rows(topics.shared_topics(posts, topics.fit(posts))) == []

@@ -26,7 +26,11 @@ def test_story_items():
         ({"time": 1768400000000}, {"posted_at": None, "validation_errors": ["time:invalid"]}),
         (
             {"id": None, "title": 5, "time": []},
-            {"source_item_id": "None", "url": None, "validation_errors": ["time:invalid", "id:missing", "title:missing"]},
+            {
+                "source_item_id": "None",
+                "url": None,
+                "validation_errors": ["time:invalid", "id:missing", "title:missing"],
+            },
         ),
     ]
     check(normalize.story_items, lambda fields: item_envelope(7, fields), cases)
@@ -36,7 +40,10 @@ def test_user_profiles():
     cases = [
         ({"id": " Ada ", "about": 12, "karma": "-8"}, {"username": "Ada", "about": None, "karma": -8}),
         ({"karma": None, "created": True}, {"karma": 0, "account_created_at": at("1970-01-01T00:00:01")}),
-        ({"id": 404, "created": "long ago"}, {"username": None, "validation_errors": ["id:missing", "created:invalid"]}),
+        (
+            {"id": 404, "created": "long ago"},
+            {"username": None, "validation_errors": ["id:missing", "created:invalid"]},
+        ),
     ]
     check(normalize.user_profiles, lambda fields: user_envelope("ada", fields), cases)
 
@@ -58,7 +65,12 @@ def test_articles():
             {"id": None, "title": 5, "url": "\t", "user": "someone"},
             {
                 "source_item_id": "None",
-                "validation_errors": ["id:null", "title:null_or_invalid", "url:null_or_invalid", "user.username:null_or_invalid"],
+                "validation_errors": [
+                    "id:null",
+                    "title:null_or_invalid",
+                    "url:null_or_invalid",
+                    "user.username:null_or_invalid",
+                ],
             },
         ),
     ]
@@ -66,7 +78,9 @@ def test_articles():
 
 
 def test_only_objects_on_the_right_endpoint_give_rows():
-    skipped = [envelope(endpoint, {}) for endpoint in ("articles/latest", "articles/", "articles/1x", "articles/1\n", None)]
+    skipped = [
+        envelope(endpoint, {}) for endpoint in ("articles/latest", "articles/", "articles/1x", "articles/1\n", None)
+    ]
     skipped += [article_envelope(1, payload=text) for text in ("null", "[]", '"text"', '{"id": 1', None)]
     envelopes = frame("article_payloads", [*skipped, article_envelope(2)])
     assert rows(normalize.articles(envelopes), "source_item_id") == [("2",)]

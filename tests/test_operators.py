@@ -43,7 +43,9 @@ def test_previous_values_cross_blocks(skewed):
     given = frame("g string, time int, v int", skewed)
     paired = ordering.with_previous(given, "before", F.col("v"), ["g"], [F.desc("time")])
     expected = {
-        record[1]: before for group in by_group(skewed) for record, before in zip(group, [None, *(row[2] for row in group)])
+        record[1]: before for group in by_group(skewed) for record, before in zip(
+            group, [None, *(row[2] for row in group)]
+        )
     }
     assert rows(paired, "time", "before") == sorted(expected.items())
 
@@ -84,7 +86,9 @@ def test_climb_equals_walking_up():
 def test_reachable_equals_a_search_by_levels(extra_edges):
     dice = random.Random(3)
     edges = {(dice.randrange(max(node - 4, 0), node), node) for node in range(1, 120) if node != 100}
-    edges |= {(dice.randrange(120), dice.randrange(120)) for _ in range(extra_edges)} | {(200, 201), (201, 200), (30, 0)}
+    edges |= {
+        (dice.randrange(120), dice.randrange(120)) for _ in range(extra_edges)
+    } | {(200, 201), (201, 200), (30, 0)}
     seeds = {0, 60, 999}
 
     depths, level = {}, seeds

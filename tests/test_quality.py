@@ -29,7 +29,9 @@ def test_exactly_two_hours_is_fresh():
 def test_each_source_can_have_its_own_age_limit():
     given = posts([story(1, posted_at=ago(hours=20))], [article(1, published_at=ago(hours=20))])
     limits = checks.Limits(max_age_hours={"stories": 2, "articles": 26})
-    assert rows(checks.freshness(given, AS_OF, limits), "source_name", "passed") == [("articles", True), ("stories", False)]
+    assert rows(
+        checks.freshness(given, AS_OF, limits), "source_name", "passed"
+    ) == [("articles", True), ("stories", False)]
 
 
 def test_the_baseline_averages_over_days_with_posts():
@@ -56,7 +58,10 @@ def test_verdict_and_severity(statuses, passed, expected):
     day = AS_OF.date()
     verdict = gate.verdicts(
         frame("status_date date, story_status string, article_status string", [(day, *statuses)]),
-        frame("check_date date, source_name string, check_name string, passed boolean", [(day, "stories", "freshness_check", passed)]),
+        frame(
+            "check_date date, source_name string, check_name string, passed boolean",
+            [(day, "stories", "freshness_check", passed)],
+        ),
     )
     assert rows(verdict, "failed_checks", "quality_status", "severity") == [expected]
 

@@ -59,6 +59,8 @@ def test_tops_per_group_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["normalize_articles", "normalize_story_items", "profile_worklist", "feed_rank_history"])
+@pytest.mark.parametrize(
+    "name", ["normalize_articles", "normalize_story_items", "profile_worklist", "feed_rank_history"]
+)
 def test_payloads_are_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1

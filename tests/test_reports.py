@@ -41,14 +41,18 @@ def test_only_a_whole_report_with_a_verdict_is_exported(warehouse, stop_once_at,
 
 def test_a_backfilled_summary_alone_is_not_exported(warehouse, tmp_path):
     store_verdict(warehouse)
-    daily.backfill_summaries(warehouse, frame("story_content", [story(1, posted_at=ago(days=1))]), AS_OF.date(), AS_OF.date())
+    daily.backfill_summaries(
+        warehouse, frame("story_content", [story(1, posted_at=ago(days=1))]), AS_OF.date(), AS_OF.date()
+    )
     with pytest.raises(export.ReportNotReady, match="backfilled"):
         export.export_report(warehouse, str(tmp_path), AS_OF)
 
 
 def test_the_export_has_four_sheets_and_a_digest(warehouse, tmp_path):
     after_local_midnight = later(minutes=30)
-    build(warehouse, [story(n, score=n, title=None if n == 11 else f"Story {n}") for n in range(12)], after_local_midnight)
+    build(
+        warehouse, [story(n, score=n, title=None if n == 11 else f"Story {n}") for n in range(12)], after_local_midnight
+    )
     store_verdict(warehouse)
     target = Path(export.export_report(warehouse, str(tmp_path / "out"), after_local_midnight))
 
@@ -72,7 +76,9 @@ def test_rewriting_one_summary_leaves_the_files_of_the_others(warehouse):
     before = warehouse.table(tables.REPORT_SUMMARY).live_folders()
     daily.backfill_summaries(warehouse, frame("story_content", [story(2, posted_at=ago(days=1))]), last, last)
     assert warehouse.table(tables.REPORT_SUMMARY).live_folders()[:2] == before[:2]
-    assert [count for _, count in rows(warehouse.read(tables.REPORT_SUMMARY), "report_date", "story_count")] == [0, 1, 1]
+    assert [
+        count for _, count in rows(warehouse.read(tables.REPORT_SUMMARY), "report_date", "story_count")
+    ] == [0, 1, 1]
 
 
 def test_stories_in_another_layout_need_no_content_type():
@@ -83,7 +89,9 @@ def test_stories_in_another_layout_need_no_content_type():
 
 def test_articles_in_a_minimal_layout_get_defaults():
     minimal = frame("id int, title string, created_at timestamp, tag_list string", [(7, "T", AS_OF, "a, b")])
-    assert rows(sheets.top_articles(minimal, AS_OF), "article_id", "tags", "reactions", "url") == [("7", "a, b", 0, None)]
+    assert rows(
+        sheets.top_articles(minimal, AS_OF), "article_id", "tags", "reactions", "url"
+    ) == [("7", "a, b", 0, None)]
 
 
 def test_a_missing_required_column_names_the_candidates():

@@ -133,7 +133,10 @@ def test_window_totals_are_not_doubled_by_a_restart(warehouse, inbox, run_with_a
 def test_a_late_but_earlier_hit_corrects_the_alert(warehouse, inbox):
     landed = inbox("metric_readings")
     stories = story_posts(frame("story_content", [story(1, posted_at=ago(hours=2))]))
-    for readings in ([reading(1, ago(minutes=1), 80)], [reading(1, ago(seconds=3601), 50), reading(1, ago(hours=2), 49)]):
+    for readings in (
+        [reading(1, ago(minutes=1), 80)],
+        [reading(1, ago(seconds=3601), 50), reading(1, ago(hours=2), 49)],
+    ):
         landed.land(*readings)
         run_to_end(monitors.velocity_alerts(warehouse, landed.stream, lambda: stories))
     assert rows(warehouse.read(tables.VELOCITY_ALERTS), "score", "minutes_after_posting") == [(50, 59)]
