@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import as_string, member
+from feedloom.operators.frames import spread
 from feedloom.operators.graphs import reachable
 from feedloom.operators.keyed import look_up
 from feedloom.operators.ordering import with_row_number
@@ -32,11 +33,16 @@ def comment_closure(story_envelopes: DataFrame) -> DataFrame:
     """Everything below each batch's feed items, however deep, with its depth and whether it landed."""
 
     def node(id_column: str) -> Column:
-        return F.struct("batch_id", F.col(id_column).alias("item_id"))
+        return F.concat_ws(" ", id_column, "batch_id")
 
-    edges = child_entries(story_envelopes).select(node("parent_id").alias("parent"), node("item_id").alias("node"))
+    children = child_entries(spread(story_envelopes))
+    edges = children.select(node("parent_id").alias("parent"), node("item_id").alias("node"))
     seeds = feed_entries(story_envelopes).select(node("item_id").alias("node"))
-    found = reachable(edges.distinct(), seeds).selectExpr("node.*", "CAST(depth AS int) AS depth")
+    found = reachable(edges.distinct(), seeds).selectExpr(
+        "substring(node, instr(node, ' ') + 1) AS batch_id",
+        "CAST(substring_index(node, ' ', 1) AS bigint) AS item_id",
+        "CAST(depth AS int) AS depth",
+    )
     return _flag_landed(found, story_envelopes)
 
 

@@ -7,6 +7,7 @@ time as `processed_at`.
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, with_o
 MISSING_ID = "None"
 
 
+@cache
+def _applied(function: Callable[[Column], Column], name: str) -> Column:
+    # Building these expressions takes about a second, which a stream shouldn't pay for every micro-batch.
+    return function(F.col(name))
+
+
 def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
     """Read each column from the member at a path, with the given reader.
 
@@ -32,12 +39,12 @@ def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]
     members = with_object_body(envelopes).withColumns(
         {slot: member(F.col("body"), path) for path, slot in slots.items()}
     )
-    values = [reader(F.col(slots[path])).alias(name) for name, (path, reader) in columns.items()]
+    values = [_applied(reader, slots[path]).alias(name) for name, (path, reader) in columns.items()]
     return members.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
 
 def _each(function: Callable[[Column], Column], *names: str) -> dict[str, Column]:
-    return {name: function(F.col(name)) for name in names}
+    return {name: _applied(function, name) for name in names}
 
 
 def _validate(rows: DataFrame, errors: Mapping[str, str]) -> DataFrame:
@@ -103,6 +110,10 @@ def user_profiles(envelopes: DataFrame) -> DataFrame:
     return _validate(profiles, errors).drop("has_time")
 
 
+def _as_tags(value: Column) -> Column:
+    return F.coalesce(value.try_cast("array<string>"), split_list(as_string(value)))
+
+
 def articles(envelopes: DataFrame) -> DataFrame:
     """Article details. Text stays untrimmed, counts can't be negative, and tags may be a list or text."""
     given = _read(
@@ -121,17 +132,16 @@ def articles(envelopes: DataFrame) -> DataFrame:
         tags=("tags", non_empty),
     ).withColumns(
         {
-            "given_time": F.coalesce(as_text(F.col("published_timestamp")), "published_at"),
+            "given_time": F.coalesce(_applied(as_text, "published_timestamp"), "published_at"),
             "given_tags": F.coalesce("tag_list", "tags"),
         }
     )
-    tags = F.col("given_tags")
     details = given.withColumns(
         {
             **_each(non_blank, "author_username", "title", "url"),
             **_each(count_or_zero, "comments_count", "reactions_count", "reading_time"),
-            "published_at": from_iso_text(F.col("given_time")),
-            "tags": F.coalesce(tags.try_cast("array<string>"), split_list(as_string(tags))),
+            "published_at": _applied(from_iso_text, "given_time"),
+            "tags": _applied(_as_tags, "given_tags"),
         }
     )
     errors = {
