@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize, materialize_and_measure
+from feedloom.operators.merge import redone_on_conflict
 from feedloom.sources.table import Table
 
 
@@ -19,6 +20,7 @@ def _hashed_key(name_columns: Sequence[str], attempt: int) -> Column:
     return F.xxhash64(F.lit(attempt), *name_columns)
 
 
+@redone_on_conflict
 def _claim_keys(table: Table, claims: DataFrame, name_columns: Sequence[str]) -> bool:
     """Store the first claim to each free key, and tell whether every claim now has its key."""
     (key,) = table.spec.key

@@ -4,48 +4,64 @@ Each operator reads only the partitions that the incoming rows fall into, and ch
 one step, so a job can stop anywhere and be run again.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import cached
 from feedloom.operators.keyed import Order, last_per_key
-from feedloom.sources.table import Table
+from feedloom.sources.table import ConcurrentWriteError, Table
+
+_RETRIES = 3
+
+
+def redone_on_conflict(operator: Callable) -> Callable:
+    """Make an operator start over from the newest version of its table if another job wrote it first."""
+
+    @wraps(operator)
+    def run(table: Table, *args, **kwargs):
+        for _ in range(_RETRIES):
+            try:
+                return operator(table, *args, **kwargs)
+            except ConcurrentWriteError:
+                table.refresh()
+        return operator(table, *args, **kwargs)
+
+    return run
 
 
 @contextmanager
-def touched_partitions(table: Table, rows: DataFrame) -> Iterator[list[str]]:
+def _touched_partitions(table: Table, rows: DataFrame) -> Iterator[list[str]]:
     """The stored partitions that the rows fall into. If finding them takes a pass, it fills a cache."""
     with cached(rows) if len(table.partitions) > 1 else nullcontext():
         yield table.partitions_of(rows)
 
 
+@redone_on_conflict
 def insert_absent(table: Table, rows: DataFrame) -> int:
     """Append the rows whose key the table lacks and return their number. Keys must not repeat."""
-    with touched_partitions(table, rows) as partitions:
+    with _touched_partitions(table, rows) as partitions:
         return table.append(rows.join(table.read(partitions), list(table.spec.key), "left_anti"))
 
 
+@redone_on_conflict
 def upsert(table: Table, rows: DataFrame) -> None:
     """Insert the rows, replacing stored rows of the same key. Keys must not repeat."""
     rows = table.conform(rows)
-    with touched_partitions(table, rows) as partitions:
+    with _touched_partitions(table, rows) as partitions:
         kept = table.read(partitions).join(rows, list(table.spec.key), "left_anti")
         table.replace(partitions, kept.unionByName(rows))
 
 
-def merge(
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    progress: Mapping[str, int] | None = None,
-) -> None:
+@redone_on_conflict
+def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Store what `combine` makes of the stored and incoming rows together: at most one row per key."""
     rows = table.conform(rows)
-    with touched_partitions(table, rows) as partitions:
-        table.replace(partitions, combine(table.read(partitions).unionByName(rows)), progress)
+    with _touched_partitions(table, rows) as partitions:
+        table.replace(partitions, combine(table.read(partitions).unionByName(rows)))
 
 
 def upsert_latest(table: Table, versions: DataFrame, order: Order) -> None:
@@ -53,6 +69,7 @@ def upsert_latest(table: Table, versions: DataFrame, order: Order) -> None:
     merge(table, versions, lambda rows: last_per_key(rows, table.spec.key, order))
 
 
+@redone_on_conflict
 def update_columns(table: Table, changes: DataFrame, only_if: Column) -> None:
     """Overwrite some columns of stored rows and leave the others; changes of unknown keys are ignored.
 
@@ -63,11 +80,12 @@ def update_columns(table: Table, changes: DataFrame, only_if: Column) -> None:
     columns = [name for name in changes.columns if name not in key]
     applies = F.col("new").isNotNull() & only_if
     updated = {name: F.when(applies, F.col(f"new.{name}")).otherwise(F.col(name)) for name in columns}
-    with touched_partitions(table, changes) as partitions:
+    with _touched_partitions(table, changes) as partitions:
         incoming = changes.select(*key, F.struct(*columns).alias("new"))
         table.replace(partitions, table.read(partitions).join(incoming, key, "left").withColumns(updated))
 
 
+@redone_on_conflict
 def add_to_totals(table: Table, deltas: DataFrame, totals: Sequence[str], stream: str, batch_number: int) -> None:
     """Add signed deltas to running totals, once per micro-batch even if the stream repeats it.
 
@@ -75,16 +93,15 @@ def add_to_totals(table: Table, deltas: DataFrame, totals: Sequence[str], stream
     """
     if table.progress.get(stream, -1) >= batch_number:
         return
-    labels = [name for name in table.spec.schema.names if name not in totals]
-    sums = [F.sum(name).alias(name) for name in totals]
-    merge(
-        table,
-        deltas,
-        lambda rows: rows.groupBy(*labels).agg(*sums).where(F.col(totals[0]) != 0),
-        progress={stream: batch_number},
-    )
+    deltas = table.conform(deltas)
+    labels = [name for name in deltas.columns if name not in totals]
+    with _touched_partitions(table, deltas) as partitions:
+        rows = table.read(partitions).unionByName(deltas)
+        sums = rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals))
+        table.replace(partitions, sums.where(F.col(totals[0]) != 0), progress={stream: batch_number})
 
 
+@redone_on_conflict
 def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
     """Swap the stored rows that meet a condition for `rows`, even for none. This rewrites the whole table."""
     kept = table.read().where(~condition.eqNullSafe(True))

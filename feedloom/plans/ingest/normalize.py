@@ -9,6 +9,7 @@ time as `processed_at`.
 from collections.abc import Callable, Mapping
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +25,15 @@ MISSING_ID = "None"
 
 
 @cache
-def _applied(function: Callable[[Column], Column], name: str) -> Column:
-    # Building these expressions takes about a second, which a stream shouldn't pay for every micro-batch.
+def _built(context: SparkContext, function: Callable[[Column], Column], name: str) -> Column:
     return function(F.col(name))
 
 
+def _applied(function: Callable[[Column], Column], name: str) -> Column:
+    # Building all expressions takes about a second. A stream pays that once, not for every micro-batch.
+    return _built(SparkContext.getOrCreate(), function, name)
+
+
 def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
     """Read each column from the member at a path, with the given reader.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedloom import tables
 from feedloom.functions import times
 from feedloom.operators.frames import constants
+from feedloom.operators.merge import insert_absent
 from feedloom.session import run_together
 from feedloom.settings import CALENDAR_END, CALENDAR_START, SOURCE_NAMES
 from feedloom.sources.table import TableSpec
@@ -53,7 +54,7 @@ def seed_dimensions(warehouse: Warehouse) -> None:
     def seed(spec: TableSpec, rows: Callable[[SparkSession], DataFrame]) -> None:
         table = warehouse.table(spec)
         if not table.partitions:
-            table.append(rows(warehouse.spark))
+            insert_absent(table, rows(warehouse.spark))
 
     seeds = {tables.DIM_SOURCE: sources, tables.DIM_HOUR: hours, tables.DIM_DATE: calendar}
     run_together(warehouse.spark, *(partial(seed, spec, rows) for spec, rows in seeds.items()))

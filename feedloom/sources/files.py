@@ -22,6 +22,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that sorts last among those matching a glob. Unlike `names`, it is quick for many."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self, name: str) -> int:
         """The bytes in a file or subfolder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

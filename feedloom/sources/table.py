@@ -54,11 +54,16 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 1):
         self.spark = spark
         self.spec = spec
+        self.buckets = buckets
         self._folder = Folder(spark, path)
-        versions = [name for name in self._folder.names("versions") if name.endswith(".json")]
-        stored = json.loads(self._folder.read_text(f"versions/{versions[-1]}")) if versions else {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest version."""
+        newest = self._folder.last_match("versions/*.json")
+        stored = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
         self.version: int = stored.get("version", 0)
-        self.buckets: int = stored.get("buckets", buckets)
+        self.buckets = stored.get("buckets", self.buckets)
         self.progress: dict[str, int] = stored.get("progress", {})
         self._writes: dict[str, list[str]] = stored.get("partitions", {})
 

@@ -39,7 +39,7 @@ def replay(data: Dataset, table: str, increments: int, *columns: str) -> DataFra
     """
     rows, folder = data.read(table).select(*columns or "*"), data.path(table)
     files = len(rows.inputFiles())
-    if files < increments:
+    if files < increments or files == 1:
         folder = scratch_dir(data.spark, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / increments)).parquet(folder)
         files = len(data.spark.read.schema(rows.schema).parquet(folder).inputFiles())

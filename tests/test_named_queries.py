@@ -1,4 +1,7 @@
-"""The named queries against their DuckDB statements, on the sample data and on edge cases."""
+"""The named queries against their DuckDB statements, on sample data, on edge cases and on empty tables."""
+
+import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,24 +18,32 @@ PARTLY_STATED = {
     "tag_bridge_load": "tag_links_without_keys",
     "quality_gate_daily": "gate_outcome_without_message",
 }
+CASES = list(itertools.product(["sample", "odd", "empty"], [*catalog.sql_statements(), *PARTLY_STATED]))
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def data_dir(request, sample_dir, tmp_path_factory):
-    if request.param == "sample":
-        return sample_dir
-    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+def compare(spark, data_dir, name):
+    expected = run_sql(data_dir, catalog.sql_statement(PARTLY_STATED.get(name, name)))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result.select(*expected.column_names) if name in PARTLY_STATED else result, expected)
 
 
-@pytest.mark.parametrize("name", catalog.sql_statements())
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, catalog.sql_statement(name)))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The selected comparisons, running a few at a time: one small query keeps only one core busy."""
+    folders = {
+        "sample": sample_dir,
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_rows.tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(dataset, name): pool.submit(compare, spark, folders[dataset], name) for dataset, name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PARTLY_STATED)
-def test_stated_columns_equal_their_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, catalog.sql_statement(PARTLY_STATED[name]))
-    assert_same_rows(QUERIES[name](spark, data_dir).select(*expected.column_names), expected)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_equals_its_statement(comparisons, case):
+    comparisons[case].result()
 
 
 def test_every_query_says_what_it_returns():

@@ -79,13 +79,25 @@ def test_a_reader_keeps_its_version(table):
     assert rows(earlier, "value") == [("far",), ("one",)]
 
 
-def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(warehouse, table):
+def test_a_write_from_an_old_version_fails_instead_of_undoing_a_newer_one(warehouse, table):
     merge.upsert(warehouse.table(SPEC), things(("2", 1, "first")))
     with pytest.raises(ConcurrentWriteError):
-        merge.upsert(table, things(("3", 1, "second")))
+        table.append(things(("3", 1, "second")))
     assert rows(warehouse.read(SPEC), "value") == [("far",), ("first",), ("one",)]
 
 
+def test_a_merge_that_another_job_overtook_is_redone(warehouse, table):
+    merge.upsert(warehouse.table(SPEC), things(("2", 1, "first")))
+    merge.upsert(table, things(("3", 1, "second")))
+    assert rows(warehouse.read(SPEC), "value") == [("far",), ("first",), ("one",), ("second",)]
+
+
+def test_the_newest_of_many_versions_is_opened(warehouse, table):
+    for number in range(12):
+        table._publish({}, {"stream": number})
+    assert warehouse.table(SPEC).progress == {"stream": 11}
+
+
 def test_a_stored_table_keeps_its_bucket_count(spark, warehouse, table):
     reopened = Warehouse(spark, warehouse.root, buckets=1).table(SPEC)
     assert reopened.buckets == 4
