@@ -1,6 +1,7 @@
 """The command line: one command per job that a scheduler or a person would start."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -13,12 +14,13 @@ from feedloom import catalog, tables
 from feedloom.functions.times import utc
 from feedloom.operators.columns import catalog_table
 from feedloom.operators.frames import materialize
+from feedloom.plans import transfer
 from feedloom.plans.analytics.export import ANALYSES, AnalysisInput, export_analyses
 from feedloom.plans.ingest import loads, silver
 from feedloom.plans.quality import gate, integrity
 from feedloom.plans.reports import daily
 from feedloom.plans.reports.export import ReportNotReady, export_report
-from feedloom.plans.star import facts, seeds, snapshots
+from feedloom.plans.star import seeds
 from feedloom.session import build_session
 from feedloom.settings import ARTICLES, REPORT_ZONE, SOURCE_NAMES, STORIES
 from feedloom.sources.dataset import LANDED, Dataset
@@ -56,13 +58,12 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Take over a dataset's cleaned tables and readings, and build the star schema from them."""
-    warehouse, data = _warehouse(spark, args), Dataset(spark, args.data)
-    silver.ITEMS.adopt(warehouse, data.story_content)
-    silver.PROFILES.adopt(warehouse, data.user_profiles)
-    silver.ARTICLE_DETAILS.adopt(warehouse, data.article_content)
-    facts.backfill(warehouse, warehouse.read(tables.STORY_CONTENT), warehouse.read(tables.ARTICLE_CONTENT))
-    readings = data.metric_readings.join(warehouse.read(tables.FACT_POST), facts.POST, "left_semi")
-    snapshots.upsert_readings(warehouse, readings)
+    transfer.adopt_dataset(_warehouse(spark, args), Dataset(spark, args.data))
+
+
+def _export_tables(spark: SparkSession, args: Arguments) -> None:
+    """Write bronze, silver and the snapshots as a new dataset folder of plain Parquet."""
+    transfer.export_dataset(_warehouse(spark, args), Dataset(spark, args.out))
 
 
 def _load(spark: SparkSession, args: Arguments) -> bool:
@@ -165,7 +166,9 @@ def _maintain(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a dataset folder, and show its first rows or write all as Parquet."""
-    result = catalog.named_queries()[args.name](spark, args.data)
+    query = catalog.named_queries()[args.name]
+    takes_time = args.as_of and "as_of" in inspect.signature(query).parameters
+    result = query(spark, args.data, as_of=args.as_of) if takes_time else query(spark, args.data)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -192,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init, in_warehouse)
     command(_adopt, in_warehouse, on_data)
+    command(_export_tables, in_warehouse, to_folder)
 
     load = command(_load, in_warehouse)
     load.add_argument("source", choices=SOURCE_NAMES)
@@ -222,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_maintain, in_warehouse)
     query = command(_query, on_data)
     query.add_argument("name", choices=sorted(catalog.named_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="for queries that report on an instant")
     query.add_argument("--out", help="a folder that doesn't exist yet")
     return parser
 

@@ -1,4 +1,4 @@
-"""The figures by which the health of any table is judged."""
+"""The figures that tell whether a table is healthy."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -5,7 +5,7 @@ WITH errors AS (
     UNION ALL
     SELECT 'article', payload_key, validation_errors FROM (${normalize_articles})
 ),
-judged AS (
+explained AS (
     SELECT route, ingested_at::DATE AS ingest_date, batch_id,
            count(*) OVER (PARTITION BY route, ingested_at::DATE) AS route_total,
            CASE WHEN body IS NULL THEN ['unparsable'] WHEN json_type(body) != 'OBJECT' THEN ['not_object']
@@ -14,5 +14,5 @@ judged AS (
     WHERE route IS NOT NULL
 )
 SELECT route, ingest_date, reason, count(*) AS envelope_count, count(DISTINCT batch_id) AS batch_count, route_total
-FROM (SELECT *, unnest(reasons) AS reason FROM judged)
+FROM (SELECT *, unnest(reasons) AS reason FROM explained)
 GROUP BY ALL

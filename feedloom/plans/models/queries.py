@@ -12,7 +12,7 @@ from feedloom.sources.dataset import Dataset
 
 
 def viral_story_prediction(spark: SparkSession, data_dir: str, first_day: date = date(2026, 1, 1)) -> DataFrame:
-    """For stories from `first_day` on, the chance of reaching a score of 100, judged by their first two hours."""
+    """For stories from `first_day` on, the chance of reaching a score of 100, going by their first two hours."""
     data = Dataset(spark, data_dir)
     examples = virality.examples(valid_stories(data.story_content), data.metric_readings)
     return virality.predict(examples, day_start(first_day))

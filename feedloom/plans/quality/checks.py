@@ -1,6 +1,6 @@
 """The three checks of a source: is it fresh, is today's volume normal, are required columns filled.
 
-Measuring is separate from judging. `measure` looks at one instant and `measure_days` at many; both
+Measuring is separate from assessing. `measure` looks at one instant and `measure_days` at many; both
 give one row per source and `checked_at`, to which the same rules apply.
 """
 
@@ -91,7 +91,7 @@ def measure_days(posts: PostsBySource, first_day: date, as_of: datetime) -> Data
     ).where(F.col("checked_at") >= day_start(first_day))
 
 
-def judge(measures: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def assess(measures: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Add `age_hours`, `minimum_expected` and the verdicts `is_fresh`, `has_volume` and `is_filled`."""
     derived = {
         "age_hours": hours_between(F.col("latest_at"), F.col("checked_at")),
@@ -128,30 +128,30 @@ def results(measures: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         ),
         result(nulls_name, "null_rows", "is_filled", filled, F.lit(list(REQUIRED_COLUMNS)).alias("required_columns")),
     )
-    return judge(measures, limits).select(
+    return assess(measures, limits).select(
         F.to_date("checked_at").alias("check_date"), "source_name", F.inline(checks), "checked_at"
     )
 
 
 def freshness(posts: PostsBySource, as_of: datetime, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each source's newest post, its age, and whether that is within the limit."""
-    judged = judge(measure(posts, as_of), limits)
-    return judged.selectExpr("source_name", "latest_at", "age_hours", "is_fresh AS passed")
+    assessed = assess(measure(posts, as_of), limits)
+    return assessed.selectExpr("source_name", "latest_at", "age_hours", "is_fresh AS passed")
 
 
 def row_counts(posts: PostsBySource, as_of: datetime, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each source's posts of today against its recent average. Only those eight days are read."""
     today = utc(as_of).date()
     in_reach = on_days(F.col("posted_at"), today - timedelta(days=BASELINE_DAYS), today)
-    judged = judge(measure({name: rows.where(in_reach) for name, rows in posts.items()}, as_of), limits)
-    return judged.selectExpr(
+    assessed = assess(measure({name: rows.where(in_reach) for name, rows in posts.items()}, as_of), limits)
+    return assessed.selectExpr(
         "source_name", "today_count", "seven_day_average", "minimum_expected", "has_volume AS passed"
     )
 
 
 def required_nulls(posts: PostsBySource, as_of: datetime) -> DataFrame:
     """Each source's nulls per required column, and the number and share of rows that have any."""
-    return judge(measure(posts, as_of)).selectExpr(
+    return assess(measure(posts, as_of)).selectExpr(
         "source_name",
         "row_count",
         *(f"null_counts.{name} AS null_{name}s" for name in REQUIRED_COLUMNS),

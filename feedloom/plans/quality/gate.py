@@ -91,8 +91,8 @@ def verdicts(statuses: DataFrame, results: DataFrame) -> DataFrame:
         "severity": F.when(nothing_loaded, "CRITICAL").when(~is_healthy, "WARNING"),
         "message": F.when(is_healthy, "Success: both sources loaded and passed every check.").otherwise(problems),
     }
-    judged = statuses.join(failures, "status_date", "left").withColumn("failed_checks", failed_checks)
-    return judged.drop("failures").withColumns(outcome)
+    days = statuses.join(failures, "status_date", "left").withColumn("failed_checks", failed_checks)
+    return days.drop("failures").withColumns(outcome)
 
 
 def _store_verdicts(warehouse: Warehouse, statuses: DataFrame, results: DataFrame, as_of: datetime) -> None:

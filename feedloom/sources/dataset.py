@@ -1,6 +1,7 @@
 """The input tables, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedloom.session import configure
 from feedloom.settings import ARTICLES, STORIES
@@ -66,6 +67,10 @@ class Dataset:
         """A table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a table that doesn't exist yet, from those columns of the rows that it declares."""
+        rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self.path(name))
+
     def size(self, name: str) -> int:
         """A table's bytes on storage."""
         return Folder(self.spark, self.folder).size(f"{name}.parquet")

@@ -3,7 +3,8 @@
     <folder>/source_name=<source>/batch_id=<batch>/<any name>
 
 A file is an array of envelopes `{"endpoint": ..., "source_item_id": ..., "payload": ...}`, and a
-payload may be any JSON value. A JSON array can't be split, so work is spread file by file.
+payload may be any JSON value. A JSON array can't be split, so work is spread file by file, and a
+file must fit in a task's memory, as it did in its collector's. Land larger batches as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_landing(envelopes: DataFrame, folder: str) -> None:
-    """Write envelopes that carry a `source_name` as landing files, for example to replay bronze elsewhere.
+    """Add envelopes that carry a `source_name` to a landing folder, as one new file per batch.
 
     Payload text is embedded as it is, and left out if it isn't JSON. Files are written line by line
     from a sort that can spill, so no batch has to fit in memory.
@@ -42,7 +43,8 @@ def write_landing(envelopes: DataFrame, folder: str) -> None:
         .select(*BATCH, "payload_key", line.alias("value"))
         .sortWithinPartitions(*BATCH, "payload_key")
         .drop("payload_key")
-        .write.partitionBy(*BATCH)
+        .write.mode("append")
+        .partitionBy(*BATCH)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
@@ -62,18 +64,22 @@ def _from_path(name: str) -> Column:
 def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The envelopes of all files in the folder, with source and batch taken from their paths.
 
-    `payload` is JSON text, `payload_key` the envelope's position in its file, and `ingested_at` the
-    time the file was written. A file that is empty or no JSON gives one envelope without endpoint
-    and payload, so that validation rejects its batch instead of overlooking it.
+    `payload` is JSON text, and `ingested_at` the time the file was written. `payload_key` counts up through
+    each file from a hash of its name, so it is the same in every read. A file that is cut off or no JSON
+    gives one envelope without endpoint and payload, so that its batch is rejected instead of overlooked.
     """
     reader = configure(spark).readStream if streaming else configure(spark).read
     files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        *map(_from_path, BATCH), F.col("_metadata.file_modification_time").alias("ingested_at"), "value"
+        *map(_from_path, BATCH),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        "value",
     )
+    first_key = F.shiftrightunsigned(F.xxhash64(*BATCH, "file_name"), 2)
     elements = F.posexplode_outer(F.from_json("value", FILE_SCHEMA)).alias("position", "envelope")
     return files.select("*", elements).select(
         *BATCH,
-        F.coalesce("position", F.lit(0)).cast("bigint").alias("payload_key"),
+        (first_key + F.coalesce("position", F.lit(0))).alias("payload_key"),
         "envelope.endpoint",
         "envelope.source_item_id",
         F.to_json("envelope.payload").alias("payload"),

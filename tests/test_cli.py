@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.cli import main
+from feedloom.sources.dataset import Dataset
 from feedloom.sources.landing import write_landing
 from tests.support import (
     AS_OF,
@@ -60,6 +61,11 @@ def test_from_adoption_to_export(warehouse, data_dir, tmp_path, capsys):
     assert sorted(path.name for path in out.iterdir()) == ["2026-01-15", "score_velocity"]
     assert rows(warehouse.read(tables.REPORT_STORIES), "rank", "source_item_id") == [(1, "2"), (2, "1")]
 
+    assert feedloom("export-tables", "--out", tmp_path / "tables") == 0
+    exported = Dataset(warehouse.spark, str(tmp_path / "tables"))
+    assert rows(exported.story_content, "source_item_id", "score") == [("1", 1), ("2", 40)]
+    assert rows(exported.story_payloads, "source_item_id") == [(None,), (None,), ("2",)]
+
     capsys.readouterr()
     assert feedloom("sql", "SELECT sum(score) AS total FROM gold_fact_post") == 0
     assert "|41" in capsys.readouterr().out
@@ -76,3 +82,14 @@ def test_a_stream_over_the_landing_folder(warehouse, tmp_path):
 def test_a_named_query_to_parquet(spark, data_dir, tmp_path):
     assert main(["query", "trending_domains_7d", "--data", data_dir, "--out", str(tmp_path / "out")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "out")), "domain") == [("a.example",)]
+
+
+def test_a_named_query_as_of_another_instant(data_dir, capsys):
+    assert main(["query", "top_stories_24h", "--data", data_dir, "--as-of", "2026-01-16T00:30+01:00"]) == 0
+    assert "|7.50" in capsys.readouterr().out
+
+
+def test_a_report_from_a_catalog_table(warehouse):
+    frame("id int, title string, created_at timestamp", [(7, "T", AS_OF)]).createOrReplaceTempView("old_articles")
+    assert main(["report", "--warehouse", warehouse.root, "--articles", "old_articles", "--as-of", "2026-01-15"]) == 0
+    assert rows(warehouse.read(tables.REPORT_ARTICLES), "article_id") == [("7",)]
