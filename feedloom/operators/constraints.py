@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_all
+from feedloom.operators.profiling import any_null
 
 
 def _total(rows: DataFrame, violations: Column) -> DataFrame:
@@ -28,8 +29,8 @@ def unique(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
 
 def foreign_key(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
     """Count the rows whose key has no null and isn't in `parents`, which names its columns alike."""
-    uses = rows.dropna(subset=list(key)).groupBy(*key).count()
-    return _total(uses.join(parents.select(*key), list(key), "left_anti"), F.col("count"))
+    unmatched = rows.groupBy(*key).count().join(parents.select(*key), list(key), "left_anti")
+    return _total(unmatched, F.when(~any_null(key), F.col("count")))
 
 
 def summarize(counts: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,6 +16,9 @@ from feedloom.operators.keyed import Order, last_per_key
 from feedloom.sources.table import ConcurrentWriteError, Table
 
 _RETRIES = 3
+_FEW_ROWS = 100_000
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def redone_on_conflict(operator: Callable) -> Callable:
@@ -56,12 +59,20 @@ def upsert(table: Table, rows: DataFrame) -> None:
         table.replace(partitions, kept.unionByName(rows))
 
 
+def _merged(stored: DataFrame, rows: DataFrame, key: list[str], combine: Combine) -> DataFrame:
+    if rows.is_cached and rows.count() <= _FEW_ROWS:
+        # Spark can broadcast this few keys, so the stored rows that don't change skip the shuffle by key.
+        changed = combine(stored.join(rows, key, "left_semi").unionByName(rows))
+        return stored.join(rows, key, "left_anti").unionByName(changed)
+    return combine(stored.unionByName(rows))
+
+
 @redone_on_conflict
-def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+def merge(table: Table, rows: DataFrame, combine: Combine) -> None:
     """Store what `combine` makes of the stored and incoming rows together: at most one row per key."""
     rows = table.conform(rows)
     with _touched_partitions(table, rows) as partitions:
-        table.replace(partitions, combine(table.read(partitions).unionByName(rows)))
+        table.replace(partitions, _merged(table.read(partitions), rows, list(table.spec.key), combine))
 
 
 def upsert_latest(table: Table, versions: DataFrame, order: Order) -> None:
@@ -95,10 +106,13 @@ def add_to_totals(table: Table, deltas: DataFrame, totals: Sequence[str], stream
         return
     deltas = table.conform(deltas)
     labels = [name for name in deltas.columns if name not in totals]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals)).where(F.col(totals[0]) != 0)
+
     with _touched_partitions(table, deltas) as partitions:
-        rows = table.read(partitions).unionByName(deltas)
-        sums = rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals))
-        table.replace(partitions, sums.where(F.col(totals[0]) != 0), progress={stream: batch_number})
+        merged = _merged(table.read(partitions), deltas, list(table.spec.key), add_up)
+        table.replace(partitions, merged, progress={stream: batch_number})
 
 
 @redone_on_conflict

@@ -1,5 +1,6 @@
 """Bronze: every landed response once, exactly as it came, so that later layers can be rebuilt."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,11 +36,14 @@ def read_batches(warehouse: Warehouse, source_name: str, batches: DataFrame) ->
     )
 
 
-def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appended:
+def append(
+    warehouse: Warehouse, source_name: str, envelopes: DataFrame, progress: Mapping[str, int] | None = None
+) -> Appended:
     """Add the envelopes that bronze doesn't hold yet; stored rows never change.
 
     An envelope is identified by its batch, endpoint and item. Of several new ones with one identity,
-    the first to have landed stays. Those without endpoint or payload go to quarantine.
+    the first to have landed stays. Those without endpoint or payload go to quarantine. `progress` is
+    recorded in the bronze table together with the rows.
     """
     table, index = warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_HOURS[source_name])
     is_whole = F.col("endpoint").isNotNull() & F.col("payload").isNotNull()
@@ -52,6 +56,6 @@ def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appe
         # The index goes first: an hour too many is harmless, a missing one would hide stored envelopes.
         insert_absent(index, hours)
         firsts = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
-        return table.append(firsts.join(stored, list(table.spec.key), "left_anti"))
+        return table.append(firsts.join(stored, list(table.spec.key), "left_anti"), progress)
 
     return Appended(*run_together(warehouse.spark, insert, lambda: quarantine.store(warehouse, source_name, broken)))

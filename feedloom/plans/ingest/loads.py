@@ -20,7 +20,7 @@ from feedloom.plans.ingest import batches, bronze, silver
 from feedloom.plans.star import facts, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
-from feedloom.tables import LOAD_RUNS
+from feedloom.tables import ENVELOPES, LOAD_RUNS
 from feedloom.warehouse import Warehouse
 
 COUNTS = ("bronze_count", "silver_count", "gold_count")
@@ -77,7 +77,14 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
     )
     upsert(audit, opened)
     running = audit.read().where("status = 'running'")
-    return bronze.append(warehouse, load.source_name, envelopes.join(running, "batch_id", "left_semi"))
+    accepted = envelopes.join(running, "batch_id", "left_semi")
+    return bronze.append(warehouse, load.source_name, accepted, progress={audit.spec.name: audit.version})
+
+
+def _is_half_done(warehouse: Warehouse, load: Load) -> bool:
+    """Whether bronze was written for the audit as it stands: batches were opened, and not closed since."""
+    audit = warehouse.table(LOAD_RUNS[load.source_name])
+    return warehouse.table(ENVELOPES[load.source_name]).progress.get(audit.spec.name) == audit.version
 
 
 class _RunningBatches:
@@ -122,10 +129,12 @@ class _RunningBatches:
 def finish_batches(warehouse: Warehouse, *loads: Load) -> None:
     """Carry the running batches of the loads from bronze into silver and gold, and close their audit rows.
 
-    A batch whose bronze write never happened stays running until `land_batches` sees it again.
+    If a load stopped before its bronze write, its batches stay running until `land_batches` runs again.
     """
-    spark = warehouse.spark
-    sources = run_together(spark, *(partial(_RunningBatches, warehouse, load) for load in loads))
+    spark, half_done = warehouse.spark, [load for load in loads if _is_half_done(warehouse, load)]
+    if not half_done:
+        return
+    sources = run_together(spark, *(partial(_RunningBatches, warehouse, load) for load in half_done))
     posts = union_all(source.posts for source in sources)
     run_together(
         spark,

@@ -96,15 +96,15 @@ class Table:
         """The table's columns of `rows`, in its order and types."""
         return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Add rows in one step and return their number."""
-        return self.replace([], rows)
+        return self.replace([], rows, progress)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Drop the partitions and add the rows, in one step; return the number of rows written.
 
-        `progress` maps a stream's name to the micro-batch that the rows include. It is stored in the
-        same step, which lets a restarted stream tell whether it has applied that micro-batch.
+        `progress` maps a job's name to how far the rows take it, such as a stream's micro-batch. It is stored
+        in the same step, which lets a restarted job tell whether that write happened.
         """
         write, written = uuid.uuid4().hex, Observation()
         labelled = self.conform(rows).withColumn("part", self._label())

@@ -128,6 +128,15 @@ def test_a_rejected_batch_loads_once_the_rest_of_it_has_landed(warehouse):
     assert warehouse.read(tables.ENVELOPES[STORIES]).count() == len(EARLY)
 
 
+def test_resuming_does_not_close_a_batch_whose_late_envelopes_never_reached_bronze(warehouse, stop_once_at):
+    loads.land_batches(warehouse, loads.STORY_LOAD, frame("story_payloads", EARLY[:-1]))
+    stop_once_at(tables.ENVELOPES[STORIES])
+    with pytest.raises(Stopped):
+        load_stories(warehouse, EARLY)
+    loads.finish_batches(warehouse, *loads.LOADS.values())
+    assert loads.land_batches(warehouse, loads.STORY_LOAD, frame("story_payloads", EARLY)).inserted == 1
+
+
 def test_article_links_accumulate_and_a_batch_without_articles_fails(warehouse):
     envelopes = [
         *article_batch("b1", [article_envelope(1, {"tag_list": ["go", None, "go"]})]),

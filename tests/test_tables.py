@@ -42,7 +42,9 @@ def test_upsert_replaces_rows_whole(table):
     assert rows(table.read()) == [("1", 1, None), ("2", 1, "two"), (FAR_ID, 5, "far")]
 
 
-def test_upsert_latest_ignores_older_versions(table):
+@pytest.mark.parametrize("few_rows", [0, 100], ids=["large increment", "small increment"])
+def test_upsert_latest_ignores_older_versions(table, monkeypatch, few_rows):
+    monkeypatch.setattr(merge, "_FEW_ROWS", few_rows)
     merge.upsert_latest(table, things(("1", 4, "older"), (FAR_ID, 7, None), (FAR_ID, 6, "between")), ["version"])
     assert rows(table.read()) == [("1", 5, "one"), (FAR_ID, 7, None)]
 
