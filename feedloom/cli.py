@@ -69,12 +69,13 @@ def _export_tables(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load a source's landed batches into all layers. Exits with 1 if one was rejected or failed."""
     warehouse, started = _warehouse(spark, args), datetime.now(UTC)
-    is_wanted = F.col("ingested_at") >= utc(args.since) if args.since else F.lit(True)
     if args.landing:
         landed = read_landing(spark, args.landing).where(F.col("source_name") == args.source)
-        envelopes = materialize(landed.where(is_wanted).drop("source_name"))
+        if args.since:
+            landed = landed.where(F.col("ingested_at") >= utc(args.since))
+        envelopes = materialize(landed.drop("source_name"))
     else:
-        envelopes = Dataset(spark, args.data).read(LANDED[args.source]).where(is_wanted)
+        envelopes = Dataset(spark, args.data).read(LANDED[args.source])
     appended = loads.run_load(warehouse, loads.LOADS[args.source], envelopes)
     print(f"{appended.inserted} envelopes were new to bronze.")
     runs = warehouse.read(tables.LOAD_RUNS[args.source]).where(F.col("finished_at") >= started)
@@ -199,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, in_warehouse)
     load.add_argument("source", choices=SOURCE_NAMES)
-    load.add_argument("--since", type=datetime.fromisoformat, help="don't read what landed before this time")
+    load.add_argument("--since", type=datetime.fromisoformat, help="with --landing: skip files older than this")
     landed = load.add_mutually_exclusive_group(required=True)
     landed.add_argument("--landing", help="a landing folder of JSON files")
     landed.add_argument("--data", help="a folder of input tables")

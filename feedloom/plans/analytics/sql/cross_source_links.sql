@@ -1,5 +1,6 @@
 WITH keyed AS (
-    SELECT *, rtrim(regexp_replace(split_part(split_part(lower(url), '?', 1), '#', 1), '^(https?://)?(www\.)?', ''), '/') AS link_key
+    SELECT *, rtrim(regexp_replace(split_part(split_part(lower(url), '?', 1), '#', 1), '^(https?://)?(www\.)?', ''),
+        '/') AS link_key
     FROM (${posts})
     WHERE is_valid AND link_key != ''
 )

@@ -1,7 +1,9 @@
-WITH shared AS (SELECT domain, posted_at::DATE AS post_date, score FROM (${stories}) WHERE is_valid AND domain IS NOT NULL),
+WITH shared AS (SELECT domain, posted_at::DATE AS post_date, score
+    FROM (${stories}) WHERE is_valid AND domain IS NOT NULL),
 daily AS (
     SELECT domain, post_date, count(score) AS story_count
-    FROM (SELECT domain, (${as_of})::DATE - unnest(range(31))::INT AS post_date FROM (SELECT DISTINCT domain FROM shared))
+    FROM (SELECT domain, (${as_of})::DATE - unnest(range(31))::INT AS post_date
+        FROM (SELECT DISTINCT domain FROM shared))
     LEFT JOIN shared USING (domain, post_date)
     GROUP BY ALL
 )

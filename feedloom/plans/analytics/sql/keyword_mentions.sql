@@ -7,6 +7,8 @@ SELECT * FROM (
 )
 WHERE length(keyword) >= 3 AND keyword NOT IN (
     -- The stop words.
-    'and', 'are', 'for', 'from', 'has', 'have', 'how', 'its', 'new', 'that', 'the', 'this', 'was', 'what', 'when', 'with',
-    'you', 'your', 'using', 'use', 'into', 'over', 'under', 'after', 'before', 'about', 'more', 'less', 'not', 'can', 'will'
+    'and', 'are', 'for', 'from', 'has', 'have', 'how', 'its', 'new', 'that', 'the', 'this', 'was', 'what', 'when',
+        'with',
+    'you', 'your', 'using', 'use', 'into', 'over', 'under', 'after', 'before', 'about', 'more', 'less', 'not', 'can',
+        'will'
 )

@@ -11,7 +11,8 @@ scored AS (
            (round(stddev_samp(100 * story_count) OVER ()) / 100)::DECIMAL(18, 2) AS stddev_story_count_30d
     FROM daily
 )
-SELECT *, (round(10000 * (story_count - mean_story_count_30d) / nullif(100 * stddev_story_count_30d, 0)) / 100)::DECIMAL(18, 2)
+SELECT *, (round(10000 * (story_count - mean_story_count_30d) / nullif(100 * stddev_story_count_30d,
+    0)) / 100)::DECIMAL(18, 2)
            AS z_score
 FROM scored
 WHERE story_count > mean_story_count_30d + 2 * stddev_story_count_30d

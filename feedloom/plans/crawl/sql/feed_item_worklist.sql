@@ -1,6 +1,7 @@
 WITH appearances AS (
     SELECT batch_id, id AS item_id,
-           row_number() OVER (PARTITION BY batch_id ORDER BY endpoint != 'topstories.json', payload_key, position) AS number
+           row_number() OVER (PARTITION BY batch_id
+               ORDER BY endpoint != 'topstories.json', payload_key, position) AS number
     FROM (${listed_ids})
     WHERE kind = 'feed'
 )

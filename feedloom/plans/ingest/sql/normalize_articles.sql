@@ -2,7 +2,8 @@ WITH chosen AS (
     SELECT payload_key, field,
            CASE WHEN field['published_timestamp'].filled THEN field['published_timestamp'].text
                 ELSE field['published_at'].text END AS published,
-           CASE WHEN field['tag_list'].filled THEN field['tag_list'] WHEN field['tags'].filled THEN field['tags'] END AS given
+           CASE WHEN field['tag_list'].filled THEN field['tag_list'] WHEN field['tags'].filled
+               THEN field['tags'] END AS given
     FROM (${payload_fields})
     WHERE route = 'article'
 ),
@@ -12,7 +13,8 @@ typed AS (
            CASE WHEN field['title'].clean IS NOT NULL THEN field['title'].text END AS title,
            field['description'].text AS description,
            CASE WHEN field['url'].clean IS NOT NULL THEN field['url'].text END AS url,
-           CASE WHEN regexp_full_match(published, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?')
+           CASE WHEN regexp_full_match(published,
+               '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?')
                THEN try_cast(published AS TIMESTAMPTZ)
            END AS published_at,
            greatest(try_cast(field['comments_count'].whole AS INT), 0) AS comments_count,

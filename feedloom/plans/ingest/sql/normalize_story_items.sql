@@ -2,7 +2,8 @@ WITH typed AS (
     SELECT payload_key, field['id'].text AS id, coalesce(id, 'None') AS source_item_id,
            coalesce(field['type'].clean, 'story') AS content_type, field['parent'].text AS parent_item_id,
            field['by'].clean AS author_username, field['title'].clean AS title, field['text'].clean AS text,
-           coalesce(field['url'].clean, CASE WHEN content_type = 'story' THEN 'https://stories.example/item?id=' || id END) AS url,
+           coalesce(field['url'].clean, CASE WHEN content_type = 'story'
+               THEN 'https://stories.example/item?id=' || id END) AS url,
            CASE WHEN field['time'].whole BETWEEN -62135596800 AND 253402300799
                THEN make_timestamptz(field['time'].whole * 1000000)
            END AS posted_at,

@@ -3,7 +3,8 @@ counts AS (
     SELECT 'envelope_not_null' AS constraint_name, count(DISTINCT payload_key) AS violation_count
     FROM article_payloads WHERE endpoint IS NULL OR payload IS NULL
     UNION ALL
-    SELECT 'envelope_unique', count(DISTINCT payload_key) - count(DISTINCT (batch_id, endpoint, coalesce(source_item_id, '')))
+    SELECT 'envelope_unique',
+        count(DISTINCT payload_key) - count(DISTINCT (batch_id, endpoint, coalesce(source_item_id, '')))
     FROM story_payloads
     UNION ALL
     SELECT 'content_type_allowed', count(*)

@@ -1,4 +1,5 @@
-SELECT dag_id, status_date, count(run_key) OVER (PARTITION BY dag_id, status_date) AS run_count, run_key, ${run_status} AS status
+SELECT dag_id, status_date, count(run_key) OVER (PARTITION BY dag_id, status_date) AS run_count, run_key, ${run_status}
+    AS status
 FROM (
     SELECT dag_id, DATE '2025-12-01' + unnest(range(46))::INT AS status_date
     FROM (SELECT dag_id FROM scheduler_jobs UNION SELECT dag_id FROM scheduler_runs)

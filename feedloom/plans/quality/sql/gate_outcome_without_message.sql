@@ -9,7 +9,8 @@ WITH today AS (
 SELECT check_date AS status_date, source_name, check_name, load_status,
        if(load_status = 'success', ok, NULL) AS passed, if(load_status = 'success', observed, NULL) AS observed_value,
        if(bool_and(load_status = 'success' AND ok) OVER (), 'success', 'failed') AS quality_status,
-       CASE WHEN bool_and(load_status != 'success') OVER () THEN 'CRITICAL' WHEN quality_status = 'failed' THEN 'WARNING' END
+       CASE WHEN bool_and(load_status != 'success') OVER () THEN 'CRITICAL' WHEN quality_status = 'failed'
+           THEN 'WARNING' END
            AS severity
 FROM (${gated_results}) JOIN today USING (source_name, check_name)
 WHERE check_date = (${as_of})::DATE

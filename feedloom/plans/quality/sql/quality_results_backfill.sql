@@ -2,7 +2,8 @@ WITH seen AS (
     SELECT check_date, check_date::TIMESTAMPTZ + INTERVAL 17 HOURS AS checked_at, days.source_name,
            check_date - posted_at::DATE AS days_ago, count(posted_at) AS posts, max(posted_at) AS latest,
            count(posted_at) FILTER (title IS NULL OR url IS NULL) AS with_null
-    FROM (SELECT DATE '2025-12-01' + range::INT AS check_date, unnest(['stories', 'articles']) AS source_name FROM range(46)) AS days
+    FROM (SELECT DATE '2025-12-01' + range::INT AS check_date, unnest(['stories', 'articles']) AS source_name
+        FROM range(46)) AS days
     LEFT JOIN (${posts}) AS posts
         ON posts.source_name = days.source_name AND posted_at <= check_date::TIMESTAMPTZ + INTERVAL 17 HOURS
     GROUP BY ALL

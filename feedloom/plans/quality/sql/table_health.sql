@@ -2,7 +2,8 @@ WITH watched(table_name, time, missing) AS (
     SELECT 'story_payloads', ingested_at, [endpoint IS NULL, payload IS NULL] FROM story_payloads
     UNION ALL SELECT 'article_payloads', ingested_at, [endpoint IS NULL, payload IS NULL] FROM article_payloads
     UNION ALL SELECT 'story_content', processed_at, [author_username IS NULL, posted_at IS NULL] FROM story_content
-    UNION ALL SELECT 'article_content', processed_at, [author_username IS NULL, published_at IS NULL] FROM article_content
+    UNION ALL SELECT 'article_content', processed_at, [author_username IS NULL, published_at IS NULL]
+        FROM article_content
     UNION ALL SELECT 'user_profiles', processed_at, [karma IS NULL, account_created_at IS NULL] FROM user_profiles
     UNION ALL SELECT 'metric_readings', observed_at, [score IS NULL, comments_count IS NULL] FROM metric_readings
     UNION ALL SELECT 'scheduler_runs', run_after, [state IS NULL, run_after IS NULL] FROM scheduler_runs
@@ -17,6 +18,7 @@ SELECT table_name, count(missing) AS row_count, max(time) AS latest_at, count(*)
        count(*) FILTER (days_ago BETWEEN 1 AND 7)
            / greatest(count(DISTINCT days_ago) FILTER (days_ago BETWEEN 1 AND 7), 1) AS seven_day_average,
        count(*) FILTER (missing[1] OR missing[2]) AS null_rows,
-       printf('{"%s":%d,"%s":%d}', one, count(*) FILTER (missing[1]), other, count(*) FILTER (missing[2])) AS null_counts
+       printf('{"%s":%d,"%s":%d}', one, count(*) FILTER (missing[1]), other, count(*) FILTER (missing[2]))
+           AS null_counts
 FROM required LEFT JOIN (SELECT *, (${as_of})::DATE - time::DATE AS days_ago FROM watched) USING (table_name)
 GROUP BY table_name, one, other

@@ -1,5 +1,6 @@
 WITH urls AS (
-    SELECT url, count(*) AS row_count, nullif(regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)', 2), '') AS authority
+    SELECT url, count(*) AS row_count, nullif(regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)', 2), '')
+        AS authority
     FROM (SELECT url FROM story_content UNION ALL SELECT url FROM article_content)
     WHERE url IS NOT NULL
     GROUP BY url

@@ -1,5 +1,6 @@
 -- Stories and articles in one shape, valid or not, with the domain that reports count.
-SELECT *, nullif(regexp_replace(split_part(regexp_replace(lower(url), '^https?://', ''), '/', 1), '^www\.', ''), '') AS domain
+SELECT *, nullif(regexp_replace(split_part(regexp_replace(lower(url), '^https?://', ''), '/', 1), '^www\.', ''), '')
+    AS domain
 FROM (
     SELECT 'stories' AS source_name, source_item_id, author_username AS author, title, url, posted_at,
            score, comments_count, is_valid

@@ -5,6 +5,7 @@ WITH latest AS (
 )
 SELECT tag_name, count(*) AS article_count, sum(reactions_count)::BIGINT AS total_reactions,
        sum(comments_count)::BIGINT AS total_comments
-FROM (SELECT DISTINCT source_item_id, reactions_count, comments_count, lower(trim(unnest(tags), ' ')) AS tag_name FROM latest)
+FROM (SELECT DISTINCT source_item_id, reactions_count, comments_count, lower(trim(unnest(tags), ' ')) AS tag_name
+    FROM latest)
 WHERE tag_name != ''
 GROUP BY tag_name

@@ -19,7 +19,10 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Tests run many small plans once each, which the quick compiler alone serves best.
+            # Tests run many tiny plans once each: few tasks, small memory pages and the quick compiler alone.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
