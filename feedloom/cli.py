@@ -17,7 +17,7 @@ from feedloom.operators.frames import materialize
 from feedloom.plans import transfer
 from feedloom.plans.analytics.export import ANALYSES, AnalysisInput, export_analyses
 from feedloom.plans.ingest import loads, silver
-from feedloom.plans.quality import gate, integrity
+from feedloom.plans.quality import checks, gate, integrity
 from feedloom.plans.reports import daily
 from feedloom.plans.reports.export import ReportNotReady, export_report
 from feedloom.plans.star import seeds
@@ -99,11 +99,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         run_to_end(writer)
 
 
+def _gate_input(warehouse: Warehouse, args: Arguments) -> gate.GateInput:
+    data = Dataset(warehouse.spark, args.data)
+    content = map(warehouse.read, (tables.STORY_CONTENT, tables.ARTICLE_CONTENT))
+    limits = checks.Limits({STORIES: args.max_story_age, ARTICLES: args.max_article_age})
+    return gate.GateInput(*content, data.scheduler_runs, data.scheduler_jobs, limits)
+
+
 def _quality_gate(spark: SparkSession, args: Arguments) -> bool:
     """Check both sources, store the verdict and build the report. Exits with 1 if the gate failed."""
-    warehouse, data = _warehouse(spark, args), Dataset(spark, args.data)
-    content = map(warehouse.read, (tables.STORY_CONTENT, tables.ARTICLE_CONTENT))
-    gate.run_gate(warehouse, gate.GateInput(*content, data.scheduler_runs, data.scheduler_jobs), args.as_of, args.zone)
+    warehouse = _warehouse(spark, args)
+    gate.run_gate(warehouse, _gate_input(warehouse, args), args.as_of, args.zone)
     outcome = gate.read_outcome(warehouse, utc(args.as_of).date())
     _show(outcome.drop("quality_status", "severity", "message"))
     verdict = outcome.first()
@@ -111,6 +117,14 @@ def _quality_gate(spark: SparkSession, args: Arguments) -> bool:
     return verdict.quality_status == "success"
 
 
+def _backfill_quality(spark: SparkSession, args: Arguments) -> None:
+    """Store the check results and verdicts of past days."""
+    warehouse = _warehouse(spark, args)
+    given = _gate_input(warehouse, args)
+    gate.backfill_results(warehouse, given, args.first, args.as_of)
+    gate.replay_gate(warehouse, given, args.first, args.as_of)
+
+
 def _check_star(spark: SparkSession, args: Arguments) -> bool:
     """Look for repeated and unresolved keys in the star schema. Exits with 1 if there are any."""
     violations = materialize(integrity.star_violations(_warehouse(spark, args)))
@@ -180,13 +194,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    in_warehouse, on_data, at_time, to_folder = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    in_warehouse, on_data, at_time, to_folder, with_limits = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     in_warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
     in_warehouse.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions per new table")
     on_data.add_argument("--data", required=True, help="a folder of input tables")
     at_time.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     at_time.add_argument("--zone", default=REPORT_ZONE, help="the time zone that dates the report")
     to_folder.add_argument("--out", required=True, help="the export folder")
+    for option, source_name in (("--max-story-age", STORIES), ("--max-article-age", ARTICLES)):
+        hours = checks.DEFAULT_LIMITS.max_age_hours[source_name]
+        with_limits.add_argument(option, type=float, default=hours, help="hours since the newest post")
 
     def command(run: Callable[..., bool | None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -211,7 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="a landing folder of JSON files")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and end")
 
-    command(_quality_gate, in_warehouse, on_data, at_time)
+    command(_quality_gate, in_warehouse, on_data, at_time, with_limits)
+    past_gates = command(_backfill_quality, in_warehouse, on_data, at_time, with_limits)
+    past_gates.add_argument("first", type=date.fromisoformat)
     command(_check_star, in_warehouse)
     report = command(_report, in_warehouse, at_time)
     report.add_argument("--stories", help="a catalog table to read in place of the silver stories")

@@ -32,9 +32,9 @@ def heatmap(posts: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     return (
         _cells(posts, as_of, days)
         .select(
-            *("day_of_week_number", _weekday_name(), "hour_utc"),
-            *("post_count", "total_engagement", average.alias("avg_engagement")),
-            *("story_posts", "article_posts"),
+            "day_of_week_number", _weekday_name(), "hour_utc",
+            "post_count", "total_engagement", average.alias("avg_engagement"),
+            "story_posts", "article_posts",
         )
         .orderBy("day_of_week_number", "hour_utc")
     )

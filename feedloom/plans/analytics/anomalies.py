@@ -68,7 +68,7 @@ def domain_anomalies(stories: DataFrame, as_of: datetime, days: int = 30, min_st
     is_unusual = (excess > 0) & (excess * excess * (span - 1) > DEVIATIONS**2 * span * scatter)
     deviation = F.sqrt(scatter.cast("double") / (span * (span - 1)))
     return sums.where((count >= min_stories) & is_unusual).select(
-        *("domain", "post_date", "story_count"),
+        "domain", "post_date", "story_count",
         F.when(F.col("post_date") > first_day, F.col("day_before")).alias("previous_day_count"),
         (F.col("total").cast("double") / span).alias("mean_count"),
         deviation.alias("stddev_count"),

@@ -29,7 +29,7 @@ def shared_articles(stories: DataFrame, articles: DataFrame) -> DataFrame:
     )
     return look_up(_with_link_key(articles), shares, ["link_key"]).select(
         F.col("source_item_id").alias("article_id"),
-        *("link_key", "story_count", "total_score"),
+        "link_key", "story_count", "total_score",
         F.col("first_story.source_item_id").alias("first_story_id"),
         hours_between(F.col("posted_at"), F.col("first_story.posted_at")).alias("hours_to_first_story"),
     )

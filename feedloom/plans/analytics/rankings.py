@@ -78,10 +78,10 @@ def daily_top_posts(posts: DataFrame, zone: str = REPORT_ZONE, count: int = 10,
     dated = posts.where("posted_at IS NOT NULL").select(
         "source_name",
         F.to_date(F.from_utc_timestamp("posted_at", zone)).alias("local_date"),
-        *("source_item_id", "title", "score", "comments_count"),
+        "source_item_id", "title", "score", "comments_count",
     )
     return top_per_key(dated, ["source_name", "local_date"], best_posts_first(), count).select(
-        *("source_name", "local_date", "rank", "source_item_id"),
+        "source_name", "local_date", "rank", "source_item_id",
         shorten(F.col("title"), label_width).alias("label"),
-        *("score", "comments_count"),
+        "score", "comments_count",
     )

@@ -45,6 +45,9 @@ def profile_versions(stored_profiles: DataFrame, envelopes: DataFrame) -> DataFr
 
 
 def rebuild_profile_versions(warehouse: Warehouse, stored_profiles: DataFrame, envelopes: DataFrame) -> None:
-    """Replace the stored history. It is rebuilt because a late envelope can split or move any version."""
+    """Replace the stored history, from the profiles as they were adopted and all envelopes since.
+
+    It is rebuilt, not extended, because a late envelope can split or move any version.
+    """
     table = warehouse.table(PROFILE_VERSIONS)
     table.replace(table.partitions, profile_versions(stored_profiles, envelopes))

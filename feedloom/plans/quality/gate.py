@@ -129,18 +129,22 @@ def read_outcome(warehouse: Warehouse, day: date) -> DataFrame:
         .withColumn("check_name", F.explode(F.lit(list(checks.CHECK_NAMES))))
         .join(results, ["source_name", "check_name"], "left")
         .select(
-            *("status_date", "source_name", "check_name", "load_status", "passed", "observed_value"),
-            *("quality_status", "severity", "message"),
+            "status_date", "source_name", "check_name", "load_status", "passed", "observed_value",
+            "quality_status", "severity", "message",
         )
     )
 
 
-def backfill_results(warehouse: Warehouse, posts: checks.PostsBySource, first_day: date, as_of: datetime) -> None:
+def _past_results(given: GateInput, first_day: date, as_of: datetime) -> DataFrame:
+    return checks.results(checks.measure_days(given.posts, first_day, as_of), given.limits)
+
+
+def backfill_results(warehouse: Warehouse, given: GateInput, first_day: date, as_of: datetime) -> None:
     """Store all checks of every day from `first_day` on, as they stood at `as_of`'s time of day."""
-    upsert(warehouse.table(QUALITY_RESULTS), checks.results(checks.measure_days(posts, first_day, as_of)))
+    upsert(warehouse.table(QUALITY_RESULTS), _past_results(given, first_day, as_of))
 
 
 def replay_gate(warehouse: Warehouse, given: GateInput, first_day: date, as_of: datetime) -> None:
     """Store the verdict that the gate would have given on every day from `first_day` on."""
-    results = checks.results(checks.measure_days(given.posts, first_day, as_of), given.limits)
-    _store_verdicts(warehouse, load_statuses(given, first_day, utc(as_of).date()), results, as_of)
+    statuses = load_statuses(given, first_day, utc(as_of).date())
+    _store_verdicts(warehouse, statuses, _past_results(given, first_day, as_of), as_of)

@@ -66,7 +66,7 @@ def quality_results_backfill(
     """The audit table after filling in all checks of both sources for every past day."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(data, "story_content")
-    gate.backfill_results(warehouse, _posts(data), first_day, as_of)
+    gate.backfill_results(warehouse, gate.GateInput.of(data), first_day, as_of)
     return warehouse.read(tables.QUALITY_RESULTS).drop("expectation", "details", "checked_at")
 
 

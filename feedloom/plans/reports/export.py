@@ -62,7 +62,7 @@ def digest(warehouse: Warehouse, report_date: date) -> DataFrame:
         "rank",
         F.coalesce(F.regexp_replace("title", r"\s+", " "), F.lit("Untitled")),
         F.coalesce("author", F.lit("unknown")),
-        *("score", "comments_count", "url"),
+        "score", "comments_count", "url",
     )
     figure = F.concat_ws(": ", "metric", F.coalesce("value", F.lit("none")))
     sections = [

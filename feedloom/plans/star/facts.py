@@ -148,8 +148,8 @@ def read_posts(warehouse: Warehouse) -> DataFrame:
         .join(warehouse.read(tables.DIM_DOMAIN), "domain_key")
         .select(
             *POST,
-            *("author", "domain", "date_key", "hour_key"),
-            *("score", "comments_count", "reactions_count", "reading_time"),
+            "author", "domain", "date_key", "hour_key",
+            "score", "comments_count", "reactions_count", "reading_time",
             F.coalesce("tags", F.array()).alias("tags"),
             F.coalesce("snapshot_count", F.lit(0)).alias("snapshot_count"),
         )

@@ -1,9 +1,12 @@
 """The few file operations that tables need, on whichever Hadoop file system holds them."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on a local, HDFS or object-store file system. Names are relative to it."""
@@ -47,5 +50,7 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        # HDFS refuses to rename onto a file. Other file systems don't, so threads take turns checking.
+        with _RENAMING:
+            if self._fs.exists(target) or not self._fs.rename(draft, target):
+                raise FileExistsError(f"{self.path}/{name}")

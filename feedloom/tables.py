@@ -200,11 +200,11 @@ OUTAGES = TableSpec(
 ALL_TABLES = (
     *ENVELOPES.values(),
     *BATCH_HOURS.values(),
-    *(STORY_CONTENT, ARTICLE_CONTENT, USER_PROFILES, PROFILE_VERSIONS),
-    *(DIM_SOURCE, DIM_HOUR, DIM_DATE, DIM_AUTHOR, DIM_DOMAIN, DIM_TAG, FACT_POST, FACT_SNAPSHOT, BRIDGE_POST_TAG),
-    *(REPORT_STORIES, REPORT_DOMAINS, REPORT_ARTICLES, REPORT_SUMMARY),
-    *(CURRENT_ARTICLE_TAGS, TAG_TOTALS, ROLLING_DOMAINS, VELOCITY_ALERTS),
+    STORY_CONTENT, ARTICLE_CONTENT, USER_PROFILES, PROFILE_VERSIONS,
+    DIM_SOURCE, DIM_HOUR, DIM_DATE, DIM_AUTHOR, DIM_DOMAIN, DIM_TAG, FACT_POST, FACT_SNAPSHOT, BRIDGE_POST_TAG,
+    REPORT_STORIES, REPORT_DOMAINS, REPORT_ARTICLES, REPORT_SUMMARY,
+    CURRENT_ARTICLE_TAGS, TAG_TOTALS, ROLLING_DOMAINS, VELOCITY_ALERTS,
     *LOAD_RUNS.values(),
     *QUARANTINE.values(),
-    *(QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES),
+    QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES,
 )

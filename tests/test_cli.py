@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.cli import main
+from feedloom.plans.ingest import silver
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.landing import write_landing
 from tests.support import (
@@ -93,3 +94,12 @@ def test_a_report_from_a_catalog_table(warehouse):
     frame("id int, title string, created_at timestamp", [(7, "T", AS_OF)]).createOrReplaceTempView("old_articles")
     assert main(["report", "--warehouse", warehouse.root, "--articles", "old_articles", "--as-of", "2026-01-15"]) == 0
     assert rows(warehouse.read(tables.REPORT_ARTICLES), "article_id") == [("7",)]
+
+
+def test_past_verdicts_follow_the_given_limits(warehouse, data_dir):
+    silver.ITEMS.adopt(warehouse, frame("story_content", [story(1)]))
+    silver.ARTICLE_DETAILS.adopt(warehouse, frame("article_content", [article(1)]))
+    options = ["--warehouse", warehouse.root, "--data", data_dir, "--as-of", AS_OF.isoformat()]
+    assert main(["backfill-quality", "2026-01-15", "--max-article-age", "0.5", *options]) == 0
+    assert rows(warehouse.read(tables.DAILY_STATUS), "failed_checks") == [("articles freshness_check",)]
+    assert warehouse.read(tables.QUALITY_RESULTS).count() == 6

@@ -8,6 +8,7 @@ from feedloom import tables
 from feedloom.plans.ingest import bronze, history, loads, silver
 from feedloom.plans.quality.integrity import star_violations
 from feedloom.plans.star import facts, seeds
+from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.warehouse import Warehouse
 from tests.support import (
@@ -151,6 +152,17 @@ def test_article_links_accumulate_and_a_batch_without_articles_fails(warehouse):
     assert statuses == [("b1", "success"), ("b2", "success"), ("b3", "failed")]
 
 
+def test_both_loads_can_run_at_once(spark, warehouse):
+    articles = frame("article_payloads", article_batch("b1", [article_envelope(1)]))
+    run_together(
+        spark, lambda: load_stories(warehouse, EARLY), lambda: loads.run_load(warehouse, loads.ARTICLE_LOAD, articles)
+    )
+    assert rows(facts.read_posts(warehouse), "source_name", "author", "snapshot_count") == [
+        ("articles", "bo", 1),
+        ("stories", "ada", 1),
+    ]
+
+
 def test_bronze_ignores_a_repeat_that_arrives_hours_later(warehouse):
     repeat = envelope("articles?tag=a", "second", source_item_id="", ingested_at=later(hours=6))
     first = [envelope("articles?tag=a", "first"), envelope(None, {}), envelope("articles/1", None, payload=None)]

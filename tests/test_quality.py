@@ -92,5 +92,5 @@ def test_the_report_is_built_even_if_nothing_loaded(warehouse):
 
 def test_a_second_backfill_adds_no_row(warehouse):
     for _ in range(2):
-        gate.backfill_results(warehouse, posts([story(1)]), ago(days=2).date(), AS_OF)
+        gate.backfill_results(warehouse, gate_input([]), ago(days=2).date(), AS_OF)
     assert warehouse.read(tables.QUALITY_RESULTS).count() == 3 * 2 * 3
