@@ -9,7 +9,8 @@ import pytest
 from feedloom import catalog
 from feedloom.plans.analytics import anomalies, export, queries, sketches
 from feedloom.plans.posts import story_posts
-from tests.support import AS_OF, ago, frame, rows, run_sql, story
+from tests import odd_rows
+from tests.support import AS_OF, ago, assert_same_rows, frame, rows, run_sql, story, write_dataset
 
 
 def stories_per_day(counts):
@@ -72,6 +73,23 @@ def test_frequent_keywords_keep_both_bounds_when_the_sketch_overflows(many_posts
     ) == pytest.approx({"above": 1200, "common": 298_210}, abs=600)
 
 
+def test_sketches_are_exact_on_a_few_odd_rows(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, **odd_rows.tables())
+    uniques = f"""
+        WITH stories AS (SELECT *, posted_at::DATE AS day FROM ({catalog.sql_statement("stories")}))
+        SELECT post_date, count(*) AS story_count, count(DISTINCT author) AS unique_authors,
+               count(DISTINCT domain) AS unique_domains
+        FROM (SELECT DISTINCT day AS post_date FROM stories) JOIN stories ON day BETWEEN post_date - 6 AND post_date
+        GROUP BY post_date"""
+    keywords = f"""
+        SELECT source_name, keyword, count(*) AS estimated_mentions,
+               sum(count(*)) OVER (PARTITION BY source_name)::BIGINT AS total_mentions
+        FROM ({catalog.sql_statement("keyword_mentions")})
+        GROUP BY source_name, keyword"""
+    assert_same_rows(queries.approx_rolling_uniques(spark, data_dir), run_sql(data_dir, uniques))
+    assert_same_rows(queries.approx_frequent_keywords(spark, data_dir), run_sql(data_dir, keywords))
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, large_sample_dir):
     exact = run_sql(
         large_sample_dir,

@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 from datetime import date
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 
 from feedloom import catalog
 from feedloom.plans.models import queries, tagging, topics, virality, volume
-from feedloom.plans.posts import all_posts, story_posts
+from feedloom.plans.posts import all_posts, story_posts, valid_posts
+from feedloom.sources.dataset import Dataset
 from tests.support import ago, article, frame, reading, rows, run_sql, story
 
 
@@ -112,6 +113,28 @@ def test_topics_join_sources_that_use_different_words():
     ]
 
 
+def test_a_topics_leading_terms_meet_in_held_out_titles(spark, large_sample_dir):
+    data = Dataset(spark, large_sample_dir)
+    model = topics.fit(valid_posts(data.story_content, data.article_content).where("posted_at < '2026-01-01'"))
+    held_out = run_sql(
+        large_sample_dir,
+        f"""SELECT list(keyword) AS keywords FROM ({catalog.sql_statement("keyword_mentions")})
+            WHERE posted_at >= '2026-01-01' GROUP BY source_name, source_item_id""",
+    )["keywords"].to_pylist()
+
+    def share(*terms):
+        return fmean(all(term in title for term in terms) for title in held_out)
+
+    lifts = [share(a, b) / (share(a) * share(b) or 1) for a, b, *_ in model.terms]
+    assert median(lifts) > 5
+
+
+def test_topic_shares_stay_within_each_weeks_posts(spark, sample_dir):
+    weekly = queries.cross_source_topics(spark, sample_dir).groupBy("week_start").sum("story_share", "article_share")
+    assert all(0 < share <= 1 + 1e-9 for _, *shares in rows(weekly) for share in shares)
+    assert weekly.count() > 1
+
+
 def test_titles_without_keywords_share_no_topic():
     posts = all_posts(
         frame("story_content", [story(1, title="the")]), frame("article_content", [article(1, title=None)])

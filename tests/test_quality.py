@@ -6,8 +6,9 @@ import pytest
 
 from feedloom import tables
 from feedloom.plans.posts import posts_by_source
-from feedloom.plans.quality import checks, gate
-from tests.support import AS_OF, ago, article, frame, rows, run, story
+from feedloom.plans.quality import checks, gate, queries
+from tests import odd_rows
+from tests.support import AS_OF, ago, article, frame, rows, run, story, write_dataset
 
 JOBS = [("story_load", "hourly"), ("article_load", "daily")]
 
@@ -94,3 +95,8 @@ def test_a_second_backfill_adds_no_row(warehouse):
     for _ in range(2):
         gate.backfill_results(warehouse, gate_input([]), ago(days=2).date(), AS_OF)
     assert warehouse.read(tables.QUALITY_RESULTS).count() == 3 * 2 * 3
+
+
+def test_a_star_built_from_odd_rows_breaks_no_rule(spark, tmp_path):
+    found = queries.star_integrity_check(spark, write_dataset(tmp_path, **odd_rows.tables()))
+    assert rows(found, "violation_count") == [(0,)] * 16
