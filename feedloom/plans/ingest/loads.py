@@ -20,6 +20,7 @@ from feedloom.plans.ingest import batches, bronze, silver
 from feedloom.plans.star import facts, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
+from feedloom.sources.table import Table
 from feedloom.tables import ENVELOPES, LOAD_RUNS
 from feedloom.warehouse import Warehouse
 
@@ -54,6 +55,12 @@ ARTICLE_LOAD = Load(
 LOADS = {load.source_name: load for load in (STORY_LOAD, ARTICLE_LOAD)}
 
 
+def _running(audit: Table) -> DataFrame:
+    # Written out, they are sized by themselves and not by the whole audit, so a usual load can broadcast
+    # them instead of shuffling its payloads by batch.
+    return materialize(audit.read().where("status = 'running'"))
+
+
 def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bronze.Appended:
     """Audit the landed batches as 'rejected' or 'running', and append the running ones to bronze.
 
@@ -76,8 +83,7 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
         )
     )
     upsert(audit, opened)
-    running = audit.read().where("status = 'running'")
-    accepted = envelopes.join(running, "batch_id", "left_semi")
+    accepted = envelopes.join(_running(audit), "batch_id", "left_semi")
     return bronze.append(warehouse, load.source_name, accepted, progress={audit.spec.name: audit.version})
 
 
@@ -93,7 +99,7 @@ class _RunningBatches:
     def __init__(self, warehouse: Warehouse, load: Load):
         self.warehouse, self.load = warehouse, load
         self.audit = warehouse.table(LOAD_RUNS[load.source_name])
-        self.runs = self.audit.read().where("status = 'running'")
+        self.runs = _running(self.audit)
         self.envelopes = bronze.read_batches(warehouse, load.source_name, self.runs)
         parsing = [partial(materialize, table.versions(spread(self.envelopes))) for table in load.silver_tables]
         self.versions = dict(zip(load.silver_tables, run_together(warehouse.spark, *parsing)))
