@@ -1,9 +1,8 @@
 """SentencePiece encoding that keeps every piece's place in the original text, and decoding.
 
 Texts are normalized here, through the model's compiled character map, which records where each byte came
-from (see `piece_normalizer`). The sentencepiece library then only cuts normalized words into pieces, each
-distinct word of a slice of documents once, and the pieces' boundaries are projected back through that
-alignment. Nothing is shuffled.
+from (see `piece_normalizer`). The sentencepiece library then only cuts normalized words into pieces, which a
+task remembers, and the pieces' boundaries are projected back through that alignment. Nothing is shuffled.
 """
 
 import os
@@ -23,7 +22,10 @@ from feedloom.llm.steps import list_array, text_slices, utf8_texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_BYTES = 2 * 1024**2
+_SLICE_BYTES = 512 * 1024
+_MAX_KNOWN_WORDS = 600_000
+# A byte that UTF-8 never has.
+_CUT = b"\xff"
 
 # Field numbers and values of the model file's protocol buffer: of the model, its trainer and its normalizer.
 _TRAINER, _NORMALIZER = 2, 3
@@ -84,44 +86,49 @@ class _Encoder:
         ids = list(range(self.segmenter.vocab_size()))
         pieces = self.segmenter.id_to_piece(ids)
         self.piece_bytes = np.where(self.segmenter.is_byte(ids), 1, [len(piece.encode()) for piece in pieces])
-        # Merges never join two words unless some piece has a space mark after another character.
+        # Merges never join two words unless some piece has a space mark after another character, and never reach
+        # over a character that no piece has.
         spans_words = re.compile(f"[^{SPACE_MARK.decode()}]{SPACE_MARK.decode()}")
-        self.by_word = trainer.get(_MODEL_TYPE) == _BPE and not any(map(spans_words.search, pieces))
-
-    def _segment(self, normalized: bytes, text_starts: np.ndarray) -> np.ndarray:
-        """The ids of normalized texts that lie end to end; the last of `text_starts` is their end."""
-        data = np.frombuffer(normalized, np.uint8)
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[text_starts] = True
-        if self.by_word:
-            marks = np.flatnonzero(data == SPACE_MARK[0])
-            marks = marks[(data[marks + 1] == SPACE_MARK[1]) & (data[marks + 2] == SPACE_MARK[2])]
-            is_start[marks[1:][np.diff(marks) != len(SPACE_MARK)]] = True
-        starts = np.flatnonzero(is_start).astype(np.int32)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(normalized)]
-        words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
-        word_ids = pa.array(self.segmenter.encode(words.dictionary.to_numpy(False).tolist(), num_threads=1), pa.list_(pa.int32()))
-        return word_ids.take(words.indices).flatten().to_numpy()
-
-    def encode(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each text's ids, and the offsets in the text of their boundaries."""
-        normalized, origins = zip(*map(self.normalizer.normalize, texts))
-        text_starts = np.cumsum([0, *map(len, normalized)])
-        ids = self._segment(b"".join(normalized), text_starts)
-        bounds = np.append(0, np.cumsum(self.piece_bytes[ids]))
-        firsts = np.searchsorted(bounds, text_starts)
-        offsets = [
-            origin[bounds[first : end + 1] - start]
-            for origin, start, first, end in zip(origins, text_starts, firsts, firsts[1:])
-        ]
-        return np.split(ids, firsts[1:-1]), offsets
+        self.barrier = bytes(sorted(set(range(ord(" "))) - set("".join(pieces).encode()))[:1])
+        self.by_word = trainer.get(_MODEL_TYPE) == _BPE and self.barrier and not any(map(spans_words.search, pieces))
+        self.known_words: dict[bytes, bytes] = {}
+
+    def _ids(self, normalized: bytes) -> np.ndarray:
+        return np.array(self.segmenter.encode(normalized), np.int32)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the words' ids. They are segmented in one call, which costs far more than a word does."""
+        ids = self._ids(self.barrier.join([*words, b""]))
+        barriers = np.searchsorted(self.piece_bytes.take(ids).cumsum(), np.cumsum([len(word) + 1 for word in words]))
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, (barriers * ids.itemsize).tolist()):
+            self.known_words[word], start = packed[start:end], end + ids.itemsize
+
+    def _segment(self, normalized: bytes) -> np.ndarray:
+        if not self.by_word:
+            return self._ids(normalized)
+        # A run of space marks belongs to the word after it.
+        words = normalized.replace(SPACE_MARK, _CUT + SPACE_MARK).replace(SPACE_MARK + _CUT, SPACE_MARK).split(_CUT)
+        if len(self.known_words) > _MAX_KNOWN_WORDS:
+            self.known_words.clear()
+        if new_words := list(set(words).difference(self.known_words)):
+            self._learn(new_words)
+        return np.frombuffer(b"".join(map(self.known_words.get, words)), np.int32)
+
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """A text's ids, and the offsets in the text of their boundaries."""
+        normalized, origins = self.normalizer.normalize(text)
+        ids = self._segment(normalized)
+        bounds = np.zeros(len(ids) + 1, np.intp)
+        self.piece_bytes.take(ids).cumsum(out=bounds[1:])
+        return ids, origins.take(bounds)
 
 
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: _Encoder, decoder: SentencePieceProcessor | None
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        ids, offsets = encoder.encode(utf8_texts(batch))
+        ids, offsets = zip(*map(encoder.encode, utf8_texts(batch)))
         columns = {"doc_id": batch["doc_id"], "ids": list_array(ids), "offsets": list_array(offsets)}
         if decoder is not None:
             columns["decoded"] = pa.array([decoder.decode(row) for row in ids], pa.string())

@@ -41,8 +41,11 @@ class CharacterMap:
             consumed[starts[ends]], replacement[starts[ends]] = depth, self._values[nodes[ends]]
         return consumed, replacement
 
-    def rewrite(self, source: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each position, from left to right. A replacement originates where its rule began."""
+    def rewrite(self, source: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Apply the longest rules from left to right. A replacement originates where its rule began.
+
+        Also returns the source's indent: how many of its first bytes are characters that become one space each.
+        """
         consumed, replacement = self._longest_rules(source)
         applied, free_from = [], 0
         for start in np.flatnonzero(consumed).tolist():
@@ -50,13 +53,15 @@ class CharacterMap:
                 applied.append(start)
                 free_from = start + consumed[start]
         applied = np.array(applied, np.int64)
-        # Every source byte yields a stretch of the source followed by the replacements: itself, one of those, or nothing.
+        # Each source byte yields a stretch of the pool: itself, a replacement, or nothing if it is inside a rule.
+        pool = np.concatenate([source, self._replacements])
         starts, lengths = np.arange(len(source)), np.ones(len(source), np.int64)
-        lengths[_ranges(applied, consumed[applied])] = 0
-        begins = replacement[applied]
+        lengths[_ranges(applied + 1, consumed[applied] - 1)] = 0
+        is_inside, begins = lengths == 0, replacement[applied]
         starts[applied] = len(source) + begins
         lengths[applied] = self._replacement_ends[np.searchsorted(self._replacement_ends, begins)] - begins
-        return np.concatenate([source, self._replacements])[_ranges(starts, lengths)], np.repeat(origins, lengths)
+        indent = np.append(is_inside | ((lengths == 1) & (pool[starts] == _SPACE)), False).argmin()
+        return pool[_ranges(starts, lengths)], np.repeat(origins, lengths), int(indent)
 
 
 class AligningNormalizer:
@@ -68,18 +73,18 @@ class AligningNormalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalized text, and the offset in `text` of each of its bytes and of its end."""
-        data, end = np.frombuffer(text, np.uint8), len(text)
+        data, indent = np.frombuffer(text, np.uint8), len(text) - len(text.lstrip(b" "))
         origins = np.arange(len(text), dtype=np.int32)
         if not text.isascii():
             origins = np.maximum.accumulate(origins * (data & 0xC0 != 0x80))
         if self._map:
-            data, origins = self._map.rewrite(data, origins)
+            data, origins, indent = self._map.rewrite(data, origins)
         if self._remove_extra_spaces:
             needed = (data != _SPACE) | (np.append(_SPACE, data)[:-1] != _SPACE)
             data, origins = data[needed], origins[needed]
-        normalized, origins = data.tobytes(), np.append(origins, np.int32(end))
+        normalized, origins = data.tobytes(), np.append(origins, np.int32(len(text)))
         if self._add_dummy_prefix and text:
-            normalized, origins = b" " + normalized, np.append(origins[0], origins)
+            normalized, origins = b" " + normalized, np.append(np.int32(indent * self._remove_extra_spaces), origins)
         widths = np.ones(len(origins), np.intp)
         widths[:-1][np.frombuffer(normalized, np.uint8) == _SPACE] = len(SPACE_MARK)
         normalized, origins = normalized.replace(b" ", SPACE_MARK), np.repeat(origins, widths)
