@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 from feedloom.llm.corpus import texts_of
 from feedloom.llm.pii_examples import with_mentions
 from feedloom.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, is_card_number, pattern_spans
-from feedloom.llm.skip_chain import CHAIN, FEATURE_SLOTS, SKIP, Graph, SkipChainField
+from feedloom.llm.skip_chain import CHAIN, SKIP, Graph, SkipChainField
 from feedloom.llm.steps import text_slices
 
 KINDS = (*PATTERN_KINDS, "name")
 LABELS = (None, *KINDS)
-MAX_EXAMPLES = 1000
+MAX_EXAMPLES = 600
 MAX_EXAMPLE_CHARS = 2000
 
 _SLICE_BYTES = 1024**2
-_FEATURES_PER_NODE = 6
+_FEATURES_PER_NODE = 7
 # Numbers are similar if they end in this many equal digits, whatever precedes and separates them.
 _SIMILAR_DIGITS = 7
+_MIN_LOCAL_EVIDENCE = 0.4
 _TRIMMED = "".join(sign for sign in string.punctuation if sign not in "+(")
 _WORD = re.compile(r"\S+")
 _HAS_DIGIT_OR_AT = re.compile(r"[0-9@]").search
@@ -55,10 +56,11 @@ def _describe(word: str) -> tuple[str, str, str] | None:
 
 
 def _graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
-    """The graph of some documents, and a row (document number, word number) for each node."""
+    """The graph of some documents, and for each node: its document's number, its word's, and its first mention."""
     features, edges, places = [], [], []
     for number, text in enumerate(texts):
         words, mentions = ["", "", *text.split()], {}
+        vocabulary = set(words)
         for at in [at for at, word in enumerate(words) if not (word.islower() and word.isalpha())]:
             if not (described := _describe(words[at])):
                 continue
@@ -72,18 +74,31 @@ def _graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
                 f"{group == 'word'} after {second_before} {cue}",
                 f"{group} after sign {before != cue}",
                 f"{shape} after number {cue[-1:].isdigit()}",
+                f"{group} also in lower case {group == 'word' and key.lower() in vocabulary}",
             )
-            if places and places[-1] == (number, at - 3) and before[-1] not in ".,;:!?":
+            earlier = mentions.setdefault(key, [])
+            follows_node = places and places[-1][:2] == (number, at - 3) and before[-1] not in ".,;:!?"
+            if follows_node and earlier[-1:] != [node - 1]:
                 edges.append((node - 1, node, CHAIN))
             # The n-th mention is joined to mention n / 2, so edges stay few and paths between mentions short.
-            earlier = mentions.setdefault(key, [])
             if earlier:
                 edges.append((earlier[(len(earlier) - 1) // 2], node, SKIP))
             earlier.append(node)
-            places.append((number, at - 2))
-    slots = np.fromiter(map(crc32, map(str.encode, features)), np.int64, len(features)) % FEATURE_SLOTS
-    graph = Graph(slots.reshape(-1, _FEATURES_PER_NODE), np.array(edges, np.int64).reshape(-1, 3))
-    return graph, np.array(places, np.int64).reshape(-1, 2)
+            places.append((number, at - 2, earlier[0]))
+    hashed = np.fromiter(map(crc32, map(str.encode, features)), np.int64, len(features))
+    graph = Graph(hashed.reshape(-1, _FEATURES_PER_NODE), np.array(edges, np.int64).reshape(-1, 3))
+    return graph, np.array(places, np.int64).reshape(-1, 3)
+
+
+def _marginals(field: SkipChainField, graph: Graph, first_mentions: np.ndarray) -> np.ndarray:
+    """Label probabilities, with skip edges only among mentions of which one looks personal where it stands.
+
+    Otherwise the mentions of a word that is merely frequent could talk each other into being a name.
+    """
+    is_chain = graph.edges[:, 2] == CHAIN
+    is_suspect = 1 - field.marginals(Graph(graph.features, graph.edges[is_chain]))[0] > _MIN_LOCAL_EVIDENCE
+    is_anchored = np.isin(first_mentions[graph.edges[:, 0]], first_mentions[is_suspect])
+    return field.marginals(Graph(graph.features, graph.edges[is_chain | is_anchored]))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +108,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def distant_examples(docs: DataFrame, count: int = MAX_EXAMPLES) -> DataFrame:
-    """Label up to `count` distinct lines of a corpus, chosen by hash, for `fit`; see `pii_examples`."""
-    lines = texts_of(docs).select(F.explode(F.split("text", "\n")).alias("text"), "doc_id")
-    fitting = lines.where(F.octet_length("text").between(1, MAX_EXAMPLE_CHARS // 2))
-    chosen = fitting.orderBy(F.xxhash64("doc_id", "text")).limit(count).select("text").distinct()
-    return chosen.mapInArrow(_examples, f"text string, spans {_SPANS}")
+    """Examples for `fit`: the passages of about `count` documents, chosen by hash and labelled by `pii_examples`."""
+    chosen = texts_of(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < count)
+    # Passages end at white space where they can, and leave room for the mentions that are added to them.
+    passages = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{MAX_EXAMPLE_CHARS * 3 // 4}}}\S{{0,50}}"), 0)
+    return chosen.select(F.explode(passages).alias("text")).mapInArrow(_examples, f"text string, spans {_SPANS}")
 
 
 def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS) -> SkipChainField:
@@ -116,7 +131,7 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int =
             if span and span.kind in KINDS:
                 labels[span.start : span.end] = LABELS.index(span.kind)
         word_labels.append([labels[word.start() : word.end()].max() for word in _WORD.finditer(text)])
-    labels = np.array([word_labels[number][word] for number, word in places], np.int64)
+    labels = np.array([word_labels[number][word] for number, word, _ in places], np.int64)
     return SkipChainField.fit(graph, labels, len(LABELS))
 
 
@@ -150,15 +165,20 @@ def _tag(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = batch["text"].to_pylist()
-        proven, added = [pattern_spans(text) for text in texts], [[] for _ in texts]
+        proven = [pattern_spans(text) for text in texts]
+        spans = list(proven)
         graph, places = _graph(texts)
-        marginals = field.marginals(graph)
+        marginals = _marginals(field, graph, places[:, 2])
         nodes = np.flatnonzero(marginals[1:].max(axis=0) > min_probability)
-        tagged = np.column_stack([places[nodes], marginals[1:, nodes].argmax(axis=0) + 1]).tolist()
+        tagged = np.column_stack([places[nodes, :2], marginals[1:, nodes].argmax(axis=0) + 1]).tolist()
         for number, rows in groupby(tagged, key=lambda row: row[0]):
-            added[number] = _added_spans(texts[number], [row[1:] for row in rows], proven[number])
-        spans = [sorted(one + other, key=lambda span: (KINDS.index(span[0]), span[1])) for one, other in zip(proven, added)]
-        columns = {"doc_id": batch["doc_id"], "proven": pa.array(proven, _SPAN_LISTS), "spans": pa.array(spans, _SPAN_LISTS)}
+            added = _added_spans(texts[number], [row[1:] for row in rows], proven[number])
+            spans[number] = sorted(proven[number] + added, key=lambda span: (KINDS.index(span[0]), span[1]))
+        columns = {
+            "doc_id": batch["doc_id"],
+            "proven": pa.array(proven, _SPAN_LISTS),
+            "spans": pa.array(spans, _SPAN_LISTS),
+        }
         if with_redacted:
             columns["redacted"] = pa.array(map(_redact, texts, spans), pa.string())
         yield pa.record_batch(columns)

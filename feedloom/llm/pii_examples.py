@@ -12,13 +12,13 @@ from feedloom.llm.pii_patterns import Span, passes_luhn, pattern_spans
 
 # Words that introduce a mention of each kind, and a number that is not personal.
 CUES = {
-    "name": ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "my name is", "signed by", "Herr", "Frau", "Mme", "Sr.", "Sra."),
+    "name": ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "name is", "signed by", "Herr", "Frau", "Mme", "Sra."),
     "phone": ("phone", "Tel.", "telephone:", "call", "mobile:", "fax", "call me at"),
     "card": ("card", "Visa", "Mastercard", "card number"),
     None: ("order", "invoice", "ticket", "page", "version", "ISBN", "serial", "in", ""),
 }
 # How numbers that are not personal look; '#' is any digit.
-PLAIN_NUMBERS = ("####", "#.#.", "#.#.#", "####-##-##", "###-####", "###-###-####", "##,###", "#" * 16, "#### ####", "##")
+PLAIN_NUMBERS = ("##", "####", "##,###", "#.#", "#.#.#", "###-####", "###-###-####", "####-##-##", "#" * 16)
 
 _WORD = re.compile(r"[^\W\d_]{3,12}")
 
@@ -35,13 +35,15 @@ def _forms(kind: str | None, words: list[str], chance: random.Random) -> list[st
     if kind == "phone":
         area, exchange, line = _fill("### ### ####", chance).split()
         forms = [f"+1 ({area}) {exchange}-{line}", f"({area}) {exchange}-{line}", f"{area}-{exchange}-{line}"]
-        return [chance.choice([*forms, f"+44{area}{exchange}{line}"]), *forms, f"{exchange}-{line}", f"{area}.{exchange}.{line}"]
+        full = chance.choice([*forms, f"+44{area}{exchange}{line}"])
+        return [full, *forms, f"{exchange}-{line}", f"{area}.{exchange}.{line}"]
     if kind == "card":
         start = _fill("#" * 15, chance)
         number = next(start + digit for digit in "0123456789" if passes_luhn(start + digit))
         groups = [number[at : at + 4] for at in range(0, 16, 4)]
         return [number, number, *(separator.join(groups) for separator in "-./")]
-    return [_fill(chance.choice(PLAIN_NUMBERS), chance) if chance.random() < 0.6 else chance.choice([given, f"{given} {family}"])] * 2
+    number = _fill(chance.choice(PLAIN_NUMBERS), chance)
+    return 2 * chance.choices([number, given, f"{given} {family}"], weights=(3, 1, 1))
 
 
 def with_mentions(text: str, entities: int = 4) -> tuple[str, list[Span]]:

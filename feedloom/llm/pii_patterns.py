@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     Per kind, matches are leftmost and don't overlap. One that fails its check is dropped, not tried shorter.
     """
     checked = (("ip", _IP, _is_address), ("card", _CARD, is_card_number), ("phone", _PHONE, _is_phone_number))
-    return [
-        *_emails(text),
-        *((kind, *match.span()) for kind, pattern, check in checked for match in pattern.finditer(text) if check(match[0])),
-    ]
+    spans = list(_emails(text))
+    for kind, pattern, check in checked:
+        spans += [(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
+    return spans

@@ -8,16 +8,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-FEATURE_SLOTS = 2**16
 CHAIN, SKIP = 0, 1
 
 _MAX_SWEEPS = 30
+_TRAINING_SWEEPS = 6
 _TOLERANCE = 1e-2
+# Rarer features would only learn the training nodes by heart.
+_MIN_FEATURE_COUNT = 3
 
 
 @dataclass(frozen=True)
 class Graph:
-    """A row of feature slots per node, and a row (first node, second node, `CHAIN` or `SKIP`) per edge."""
+    """A row of feature numbers per node, and a row (first node, second node, `CHAIN` or `SKIP`) per edge."""
 
     features: np.ndarray
     edges: np.ndarray
@@ -29,28 +31,35 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, row, count) for row in values])
+    return np.stack([np.bincount(groups, row, count) for row in values], dtype=float)
 
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Log-potentials: `weights[label, feature slot]` and `couplings[kind of edge, first label, second label]`."""
+    """Log-potentials: `weights[label, known feature]` and `couplings[kind of edge, first label, second label]`."""
 
+    known_features: np.ndarray
     weights: np.ndarray
     couplings: np.ndarray
 
-    def _propagate(self, graph: Graph, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    def _columns(self, features: np.ndarray) -> np.ndarray:
+        """Where each feature's weights are; one past the last for a feature that training didn't see."""
+        columns = np.searchsorted(self.known_features, features)
+        return np.where(np.append(self.known_features, -1)[columns] == features, columns, len(self.known_features))
+
+    def _propagate(self, columns: np.ndarray, edges: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
         """Log-beliefs `[label, node]`, and those of each edge's ends without that edge: `[label, end, edge]`.
 
         A message is sent again only while its sender's belief moves, so each document settles as it would alone.
         """
-        first, second, kinds = graph.edges.T
+        first, second, kinds = edges.T
         senders, receivers = np.concatenate([first, second]), np.concatenate([second, first])
         replies = np.roll(np.arange(len(senders)), len(kinds))
         # Forward messages use an edge's table of potentials transposed, and backward ones as it is.
         tables = np.exp(np.concatenate([self.couplings.transpose(0, 2, 1), self.couplings]))
         table_of = np.concatenate([kinds, kinds + len(self.couplings)])
-        beliefs = sum(self.weights.take(slots, axis=1) for slots in graph.features.T)
+        weights = np.pad(self.weights, ((0, 0), (0, 1)))
+        beliefs = sum(weights.take(column, axis=1) for column in columns.T)
         messages, due = np.zeros((len(self.weights), len(senders))), np.arange(len(senders))
         for _ in range(sweeps):
             sent = _softmax(beliefs[:, senders[due]] - messages[:, replies[due]])
@@ -59,8 +68,8 @@ class SkipChainField:
                 sent[:, uses] = table @ sent[:, uses]
             changes = np.log(sent / sent.max(axis=0)) - messages[:, due]
             messages[:, due] += changes
-            beliefs += _sum_by(receivers[due], changes, len(graph.features))
-            moved = np.zeros(len(graph.features), bool)
+            beliefs += _sum_by(receivers[due], changes, len(columns))
+            moved = np.zeros(len(columns), bool)
             moved[receivers[due[np.abs(changes).max(axis=0) > _TOLERANCE]]] = True
             if not len(due := np.flatnonzero(moved[senders])):
                 break
@@ -68,15 +77,15 @@ class SkipChainField:
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (row) at each node (column)."""
-        return _softmax(self._propagate(graph, _MAX_SWEEPS)[0])
+        return _softmax(self._propagate(self._columns(graph.features), graph.edges, _MAX_SWEEPS)[0])
 
-    def _gradients(self, graph: Graph, labels: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+    def _gradients(self, columns: np.ndarray, edges: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log-likelihood's gradient: what the labels show, less what the beliefs expect."""
-        beliefs, ends = self._propagate(graph, sweeps)
+        beliefs, ends = self._propagate(columns, edges, _TRAINING_SWEEPS)
         surprise = np.eye(len(self.weights))[:, labels] - _softmax(beliefs)
-        by_weight = sum(_sum_by(slots, surprise, self.weights.shape[1]) for slots in graph.features.T)
+        by_weight = sum(_sum_by(column, surprise, len(self.known_features)) for column in columns.T)
         by_coupling = np.zeros_like(self.couplings)
-        first, second, kinds = graph.edges.T
+        first, second, kinds = edges.T
         np.add.at(by_coupling, (kinds, labels[first], labels[second]), 1)
         for kind, table in enumerate(np.exp(self.couplings)):
             left, right = (_softmax(ends[:, end, kinds == kind]) for end in (0, 1))
@@ -88,17 +97,16 @@ class SkipChainField:
         cls, graph: Graph, labels: np.ndarray, label_count: int, steps: int = 120, penalty: float = 0.3
     ) -> "SkipChainField":
         """Maximize the likelihood of the nodes' labels under an L2 `penalty`, by Adam with a falling step size."""
-        used, compact = np.unique(graph.features, return_inverse=True)
-        graph = Graph(compact.reshape(graph.features.shape), graph.edges)
-        field = cls(np.zeros((label_count, len(used))), np.zeros((2, label_count, label_count)))
+        seen, counts = np.unique(graph.features, return_counts=True)
+        known = seen[counts >= _MIN_FEATURE_COUNT]
+        field = cls(known, np.zeros((label_count, len(known))), np.zeros((2, label_count, label_count)))
+        columns = field._columns(graph.features)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (field.weights, field.couplings)]
         for step in range(steps):
-            gradients = field._gradients(graph, labels, sweeps=6)
+            gradients = field._gradients(columns, graph.edges, labels)
             for values, gradient, (mean, square) in zip((field.weights, field.couplings), gradients, moments):
                 gradient -= penalty * values
                 mean += 0.2 * (gradient - mean)
                 square += 0.1 * (gradient**2 - square)
                 values += 0.3 * (1 - step / steps) * mean / np.sqrt(square + 1e-8)
-        weights = np.zeros((label_count, FEATURE_SLOTS))
-        weights[:, used] = field.weights
-        return cls(weights, field.couplings)
+        return field
