@@ -5,18 +5,17 @@ each grade. From those follow the expected grade, for ranking, and the probabili
 for selection. The model is fitted on a bounded sample of rated documents and applied without a shuffle.
 """
 
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import eq
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from feedloom.llm.corpus import one_per_id, texts_of, without
 from feedloom.llm.ordinal import fit_cumulative_link, sigmoid
@@ -27,7 +26,10 @@ from feedloom.operators.frames import materialize
 MAX_RATED_ROWS = 10_000
 MAX_FEATURES = 500
 
-_WORD_SLOTS = 2**22
+# Enough slots that the thousands of words of a long text don't stray into those of a few telling ones.
+_WORD_SLOTS = 2**48
+# A word's first 4, 5 and 6 bytes stand for its stem, which carries what is learned over to its other forms.
+_STEM_MASKS = np.array([[2 ** (8 * length) - 1] for length in (4, 5, 6)])
 _SLICE_BYTES = 2 * 1024**2
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -43,13 +45,14 @@ _SHAPE_SCALE = 10
 
 
 def features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A text's feature slots and their values.
+    """A text's feature slots, ascending, and their values.
 
-    Each distinct word is hashed to a slot of value 1, so that one word can matter in a text of any length.
+    Each distinct word and stem has a slot of value 1, so that one word can matter in a text of any length.
     Further slots tell how much of the text is made of each pair of byte kinds, and of words said twice in a row.
     """
     words = text.lower().translate(_PUNCTUATION_TO_SPACE).split()
-    word_slots = distinct(np.fromiter(map(crc32, words), np.int64, len(words)) % _WORD_SLOTS)
+    hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) & (_WORD_SLOTS - 1)
+    word_slots = distinct(np.append(hashed, np.array(words, "S8").view("<i8") & _STEM_MASKS))
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
     pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=_KINDS**2) / max(len(text) - 1, 1)
     shares = np.append(pairs, sum(map(eq, words, words[1:])) / max(len(words), 1))
@@ -65,6 +68,12 @@ class QualityModel:
     thresholds: np.ndarray
     grades: np.ndarray
 
+    def score(self, text: bytes) -> float:
+        """Where a text lies on the scale that the thresholds divide."""
+        slots, values = features_of(text)
+        places = np.searchsorted(slots, self.slots)
+        return self.weights @ (values[places] * (slots[places] == self.slots))
+
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         """For each score, a row with the probability of each grade."""
         return -np.diff(sigmoid(scores[:, None] - self.thresholds), prepend=1, append=0)
@@ -72,8 +81,8 @@ class QualityModel:
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        slots, values = zip(*map(features_of, utf8_texts(batch)))
-        yield batch.drop_columns("text").append_column("slots", list_array(slots)).append_column("values", list_array(values))
+        slots, values = map(list_array, zip(*map(features_of, utf8_texts(batch))))
+        yield batch.drop_columns("text").append_column("slots", slots).append_column("values", values)
 
 
 def _telling_slots(sample: DataFrame, rows_per_grade: dict[int, int], max_features: int) -> list[int]:
@@ -88,7 +97,7 @@ def _telling_slots(sample: DataFrame, rows_per_grade: dict[int, int], max_featur
     from_mean = F.sum("sum") ** 2 / rows
     explained = F.sum(F.col("sum") ** 2 / grade_rows[F.col("grade")]) - from_mean
     chi_square = F.round(rows * explained / (F.sum("squares") - from_mean + 1e-6), 6)
-    telling = per_grade.groupBy("slot").agg(chi_square.alias("chi_square")).where(F.col("chi_square") > 2 * math.log(rows))
+    telling = per_grade.groupBy("slot").agg(chi_square.alias("chi_square")).where(f"chi_square > 2 * ln({rows})")
     return sorted(row.slot for row in telling.orderBy(F.desc("chi_square"), "slot").take(max_features))
 
 
@@ -134,18 +143,16 @@ def fit(
     if len(grades) < 2:
         return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), grades)
     slots = np.array(_telling_slots(sample, rows_per_grade, max_features), np.int64)
-    rows = sorted(sample.mapInArrow(partial(_densify, chosen=slots), "doc_id bigint, grade bigint, row binary").collect())
+    dense = sample.mapInArrow(partial(_densify, chosen=slots), "doc_id bigint, grade bigint, row binary")
+    rows = sorted(dense.collect())
     features = np.frombuffer(b"".join(row.row for row in rows), np.float32).reshape(len(rows), len(slots))
     levels = np.searchsorted(grades, [row.grade for row in rows])
     return QualityModel(slots, *fit_cumulative_link(features, levels, penalty), grades)
 
 
 def _grade(batches: Iterator[pa.RecordBatch], model: QualityModel, min_grade: int) -> Iterator[pa.RecordBatch]:
-    weights = np.zeros(_SHAPE_SLOTS[-1] + 1, np.float32)
-    weights[model.slots] = model.weights
     for batch in text_slices(batches, _SLICE_BYTES):
-        scores = np.array([weights[slots] @ values for slots, values in map(features_of, utf8_texts(batch))])
-        probabilities = model.probabilities(scores)
+        probabilities = model.probabilities(np.array([model.score(text) for text in utf8_texts(batch)]))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -169,8 +176,9 @@ def grade(docs: DataFrame, model: QualityModel, min_grade: int, min_probability:
             "doc_id bigint, expected_grade double, tail_probability double, has_text boolean",
         )
     else:
-        graded = texts.selectExpr("doc_id", "CAST(NULL AS double) AS expected_grade", "1D AS tail_probability", "has_text")
-    return graded.withColumn("kept", F.col("has_text") & (F.col("tail_probability") >= min_probability)).drop("has_text")
+        graded = texts.selectExpr("doc_id", "double(NULL) AS expected_grade", "1D AS tail_probability", "has_text")
+    kept = F.col("has_text") & (F.col("tail_probability") >= min_probability)
+    return graded.withColumn("kept", kept).drop("has_text")
 
 
 def drop_rejected(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
