@@ -47,7 +47,9 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
         can_link = (sizes > 0) & (100 * (sizes - batch["private"].fill_null(0).to_numpy()) >= percent * sizes)
         sets = [shingles if keep else shingles[:0] for shingles, keep in zip(sets, can_link)]
         digests = pa.array([xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets], pa.binary())
-        yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "digest": digests, "shingles": list_array(sets)})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "size": sizes, "digest": digests, "shingles": list_array(sets)}
+        )
 
 
 def _paths(sets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ class _Sets:
     def __init__(self, rows: pa.Table):
         self.ids, self.sizes, self.copies = (rows[name].to_numpy() for name in ("doc_id", "size", "copies"))
         paths = rows["path"].combine_chunks()
-        self.paths = np.split(paths.flatten().to_numpy(), np.cumsum(paths.value_lengths().to_numpy())[:-1])
+        self.paths = np.split(paths.flatten().to_numpy(), np.cumsum(paths.value_lengths().to_numpy()))[:-1]
         self.links = np.zeros(len(self.ids), np.int64)
 
 
@@ -183,7 +185,8 @@ def find_similar(
     per_class = (
         classes.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .selectExpr("digest", "coalesce(component, doc_id) AS component_id", "coalesce(links, 0) + copies - 1 AS n_links")
+        .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+        .selectExpr("digest", "coalesce(component, doc_id) AS component_id", "n_links")
     )
     alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L AS n_links")
     grouped = linkable.join(per_class, "digest").select(*alone.columns)

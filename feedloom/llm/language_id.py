@@ -68,13 +68,14 @@ def suffix_automaton(text: bytes) -> np.ndarray:
             while state >= 0 and moves[state][byte] == target:
                 moves[state][byte], state = clone, links[state]
             links[target] = links[last] = clone
-    return np.array([(state, *move) for state, out in enumerate(moves) for move in out.items()], np.int32).reshape(-1, 3)
+    rows = [(state, *move) for state, outgoing in enumerate(moves) for move in outgoing.items()]
+    return np.array(rows, np.int32).reshape(-1, 3)
 
 
 def count_phrases(automaton: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Into how many longest matches each passage falls; a byte that the automaton lacks is a phrase by itself.
 
-    `passages` has one non-empty passage per column, padded with zeros.
+    `passages` has one passage per column, padded with zeros.
     """
     states, known, targets = automaton.T
     symbols = np.ones(256, np.int32)
@@ -86,7 +87,8 @@ def count_phrases(automaton: np.ndarray, passages: np.ndarray) -> np.ndarray:
     restarts[0], restarts[symbols[known[states == 0]]] = 0, 2 * width * targets[states == 0] + 1
     table = np.tile(restarts, dead_end + 1)
     table[states * width + symbols[known]] = 2 * width * targets
-    entries, phrases = np.zeros(passages.shape[1], np.int32), np.ones(passages.shape[1], np.int32)
+    entries = np.full(passages.shape[1], 2 * width * dead_end, np.int32)
+    phrases = np.zeros_like(entries)
     for next_bytes in passages:
         entries = table.take((entries >> 1) + symbols.take(next_bytes))
         phrases += entries & 1

@@ -46,8 +46,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of pieces, digests of its ids and of what they decode to, and the bytes they span."""
-    encoded = piece_encoding.encode(read_table(spark, data_dir, "documents"), piece_encoding.model_path(), with_decoded=True)
-    return encoded.select(
+    documents = read_table(spark, data_dir, "documents")
+    return piece_encoding.encode(documents, piece_encoding.model_path(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
@@ -70,8 +70,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """A model of the labelled documents, in which junk ranks below toxic prose and that below clean prose."""
-    is_prose = F.col("quality") == 1
-    grade = F.when(~is_prose, JUNK).when(is_prose & (F.col("toxic") == 1), TOXIC).when(is_prose & (F.col("toxic") == 0), CLEAN)
+    is_prose, is_toxic = F.col("quality") == 1, F.col("toxic") == 1
+    grade = F.when(~is_prose, JUNK).when(is_prose & is_toxic, TOXIC).when(is_prose & ~is_toxic, CLEAN)
     ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return quality.fit(read_table(spark, data_dir, "documents"), ratings)
 
@@ -103,9 +103,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is quoted from the benchmark, where, and a digest of the quoted items."""
-    overlap = decontamination.find_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return overlap.select(
+    """How much of every document is quoted from the benchmark, and a digest of the quoted items."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_overlap(documents, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

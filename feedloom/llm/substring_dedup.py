@@ -80,7 +80,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
 
 def chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
     """Every text's chunks: `doc_id`, their `start` and `end` in bytes of UTF-8, and a 64-bit `digest`."""
-    return texts_of(docs).mapInArrow(partial(_chunks, radius=radius), "doc_id bigint, start int, end int, digest bigint")
+    schema = "doc_id bigint, start int, end int, digest bigint"
+    return texts_of(docs).mapInArrow(partial(_chunks, radius=radius), schema)
 
 
 def _run_ends(texts: DataFrame, radius: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _run_ends(texts: DataFrame, radius: int) -> DataFrame:
         )
     )
     end = F.expr("struct(start, end, IF(opens, before, NULL) AS before, IF(closes, after, NULL) AS after)")
-    return materialize(ends.join(contexts, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_list(end)).alias("ends")))
+    return ends.join(contexts, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_list(end)).alias("ends"))
 
 
 def _known_stretches(text: bytes, ends: list[dict]) -> list[list[int]]:
@@ -175,7 +176,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CU
     """
     texts = one_per_id(texts_of(docs))
     with short_lived_shuffles(docs.sparkSession):
-        ends = _run_ends(texts, radius)
+        ends = materialize(_run_ends(texts, radius))
     return texts.join(ends, "doc_id", "left").mapInArrow(
         partial(_remove, min_words=max(min_words, 1)),
         "doc_id bigint, removed_words bigint, spans array<struct<start: int, end: int>>, text string",

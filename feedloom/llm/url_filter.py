@@ -74,17 +74,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
         "verdict", ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
     max_labels, path_lengths = rules.agg(F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
-    url = F.coalesce("url", F.lit(""))
-    parsed = pages.select(
-        "page_id", ascii_lower(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path")
-    ).select(
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _URL, group) for group in (1, 2))
+    parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path")).select(
         "*",
         _possible_rules(max_labels or 1, path_lengths).alias("possible"),
         F.transform(F.split("host", "[.-]"), _word_key).alias("word_keys"),
     )
     words = constants(pages.sparkSession, F.explode(F.lit(list(blocked_words)).cast("array<string>")).alias("word"))
+    rule_keys = rules.select(_key(*map(F.col, rules.columns)).alias("key"))
     cascade = BloomCascade.build(
-        listed=rules.select(_key(*map(F.col, rules.columns)).alias("key")).union(words.select(_word_key(F.col("word")))),
+        listed=rule_keys.union(words.select(_word_key(F.col("word")))),
         universe=parsed.select(F.explode(F.concat("possible.key", "word_keys")).alias("key")),
     )
     winner = F.array_max(F.filter("possible", lambda rule: cascade.contains(rule["key"])))
