@@ -24,15 +24,15 @@ from xxhash import xxh3_128_digest
 
 from feedloom.llm.corpus import one_per_id, texts_of, without
 from feedloom.llm.prefix_tree import PrefixTree
-from feedloom.llm.shingles import HASH_BITS, distinct, private_shingle_counts, shingle_set
+from feedloom.llm.shingles import distinct, private_shingle_counts, shared_in_global_order, shingle_set
 from feedloom.llm.steps import list_array, short_lived_shuffles, text_slices, utf8_texts
-from feedloom.operators.frames import materialize
+from feedloom.operators.frames import materialize, materialize_and_measure
 from feedloom.operators.graphs import connected_components
 from feedloom.operators.keyed import look_up
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-TREE_SHINGLES = 1_000_000
+TASK_SHINGLES = 1_000_000
 
 _SLICE_BYTES = 2 * 1024**2
 # What a set costs a task apart from its shingles, in shingles.
@@ -52,20 +52,6 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterat
         )
 
 
-def _paths(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The representatives of `classes`, each with the `path` of its shared shingles in the global order."""
-    postings = sets.join(classes, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where("count > 1")
-    ranked = F.shiftleft(F.ceil(F.log2("count")), HASH_BITS) + F.col("shingle")
-    return (
-        look_up(postings, frequencies, ["shingle"])
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(ranked)).alias("path"))
-        .join(classes.drop("digest"), "doc_id")
-        .withColumn("load", F.size("path") + _SET_OVERHEAD)
-    )
-
-
 def _first_shingles(paths: DataFrame, numerator: int, denominator: int) -> DataFrame:
     """The start of each path: a set that has this fraction of its shingles has one of these."""
     length = F.expr(f"size(path) - (size * {numerator} + {denominator - 1}) DIV {denominator} + 1")
@@ -73,11 +59,11 @@ def _first_shingles(paths: DataFrame, numerator: int, denominator: int) -> DataF
     return paths.select("doc_id", "load", F.explode(start).alias("shingle"))
 
 
-def _parts_needed(tree_shingles: int) -> Column:
-    return F.ceil(F.sum("load") / tree_shingles).alias("parts")
+def _parts_needed(task_shingles: int) -> Column:
+    return F.ceil(F.sum("load") / task_shingles).alias("parts")
 
 
-def _homes(stored_starts: DataFrame, tree_shingles: int) -> DataFrame:
+def _homes(stored_starts: DataFrame, task_shingles: int) -> DataFrame:
     """The `tree` that stores each set. Sets gather at the commonest of their first shingles; crowds are split."""
     popularity = stored_starts.groupBy("shingle").count()
     gathered = materialize(
@@ -85,23 +71,23 @@ def _homes(stored_starts: DataFrame, tree_shingles: int) -> DataFrame:
         .groupBy("doc_id", "load")
         .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("shingle"))
     )
-    crowds = gathered.groupBy("shingle").agg(_parts_needed(tree_shingles))
+    crowds = gathered.groupBy("shingle").agg(_parts_needed(task_shingles))
     return look_up(gathered, crowds, ["shingle"]).selectExpr(
         "doc_id", "xxhash64(shingle, pmod(xxhash64(doc_id), parts)) AS tree"
     )
 
 
-def _meetings(paths: DataFrame, percent: int, tree_shingles: int) -> DataFrame:
+def _meetings(paths: DataFrame, percent: int, task_shingles: int) -> DataFrame:
     """Which sets go to each task (`tree`, `party`), to be `stored` in its tree or to visit it."""
     # The larger set of a pair is the visitor. The stored one must then share more, so less of its start matters.
     stored_starts = _first_shingles(paths, 2 * percent, 100 + percent)
-    homes = materialize(_homes(stored_starts, tree_shingles))
+    homes = materialize(_homes(stored_starts, task_shingles))
     entrances = stored_starts.join(homes, "doc_id").select("shingle", "tree").distinct()
     visits = materialize(
         _first_shingles(paths, percent, 100).join(entrances, "shingle").select("doc_id", "load", "tree").distinct()
     )
     # A tree with many visitors is built in several tasks, for one party of them each.
-    parties = visits.groupBy("tree").agg(_parts_needed(tree_shingles))
+    parties = visits.groupBy("tree").agg(_parts_needed(task_shingles))
     visitors = look_up(visits, parties, ["tree"]).selectExpr(
         "doc_id", "tree", "pmod(xxhash64(doc_id, tree), parts) AS party", "false AS stored"
     )
@@ -149,12 +135,12 @@ def find_similar(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
-    tree_shingles: int = TREE_SHINGLES,
+    task_shingles: int = TASK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose shingle sets (see `shingle_set`) have a Jaccard similarity of `percent` or more.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the least id reachable by links) and `n_links`.
-    `tree_shingles` sizes the tasks and has no effect on the result.
+    `task_shingles` sizes the tasks and has no effect on the result.
 
     A null or blank text has an empty set and links with nothing; long texts are compared whole. Rows without
     an id are ignored, rows that share an id are one document (see `one_per_id`), and no documents give no rows.
@@ -171,12 +157,19 @@ def find_similar(
             )
         )
         linkable = sets.where("digest IS NOT NULL")
-        classes = materialize(
-            linkable.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        classes, totals = materialize_and_measure(
+            linkable.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
+            shingles=F.sum("size"),
+        )
+        representatives = linkable.select("doc_id", "shingles").join(classes, "doc_id", "left_semi")
+        paths = materialize(
+            shared_in_global_order(representatives, totals["shingles"] or 0, task_shingles)
+            .join(classes.drop("digest"), "doc_id")
+            .where(f"100L * size(path) >= {percent} * size")
+            .withColumn("load", F.size("path") + _SET_OVERHEAD)
         )
-        paths = materialize(_paths(linkable, classes).where(f"100 * size(path) >= {percent} * size"))
         found = materialize(
-            _meetings(paths, percent, tree_shingles)
+            _meetings(paths, percent, task_shingles)
             .join(paths, "doc_id")
             .groupBy("tree", "party")
             .applyInArrow(lambda rows: _meet(rows, percent), "doc_id bigint, partner bigint, links bigint")

@@ -1,4 +1,9 @@
-"""Documents as sets of hashed word shingles, and how many of those no other document has."""
+"""Documents as sets of hashed word shingles, and how often the corpus has each shingle.
+
+A corpus has as many shingles as words, too many to shuffle as a row each. They are dealt into buckets by their
+hash, and a row carries all that a slice of documents has for one bucket. The number of buckets grows with the
+corpus, so their size doesn't.
+"""
 
 from collections.abc import Iterator
 from functools import partial
@@ -9,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from feedloom.llm.steps import text_slices, utf8_texts
+from feedloom.llm.steps import list_array, slices, text_slices, utf8_texts
+from feedloom.operators.frames import materialize
 
 # Shingles are compared by hashes of this width, which leaves room for a rank in a 64-bit integer. The chance
 # that two texts of 20,000 words get their overlap wrong by one is about one in a hundred million.
@@ -41,8 +47,19 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return distinct((shingles >> np.uint64(64 - HASH_BITS)).view(np.int64))
 
 
-def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal shingles with their owners into buckets, packed as one row per bucket and slice of documents."""
+def _packed(key_name: str, keys: np.ndarray, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal keys, with the other columns as lists."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    offsets = np.append(starts, len(keys)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.record_batch({key_name: keys[starts], **lists})
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
+def _witnesses(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         sets = [shingle_set(text, width) for text in utf8_texts(batch)]
         # A bucket and 32 bits stand for a shingle. A collision can only make a private shingle look shared.
@@ -52,20 +69,12 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> It
         # Two owners prove a shingle shared, so a frequent one sends no more than that.
         needed = np.ones(len(keys), bool)
         needed[2:] = keys[2:] != keys[:-2]
-        keys, owners = keys[needed], owners[needed]
-        starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-        offsets = np.append(starts, len(keys)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "bucket": keys[starts] >> 32,
-                "keys": pa.ListArray.from_arrays(offsets, keys.astype(np.int32)),
-                "owners": pa.ListArray.from_arrays(offsets, owners),
-            }
-        )
+        keys = keys[needed]
+        yield _packed("bucket", keys >> 32, keys=keys.astype(np.int32), owners=owners[needed])
 
 
 def _count_private(bucket: pa.Table) -> pa.Table:
-    keys, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
+    keys, owners = _unpacked(bucket, "keys", "owners")
     order = np.argsort(keys)
     keys = keys[order]
     changes = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
@@ -76,11 +85,79 @@ def _count_private(bucket: pa.Table) -> pa.Table:
 def private_shingle_counts(texts: DataFrame, width: int) -> DataFrame:
     """Per `doc_id`, a close lower bound on its `private` shingles, which occur in no other document.
 
-    Documents without any have no row. The number of buckets grows with the corpus, so their size doesn't.
+    Documents without any have no row.
     """
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
-    postings = texts.mapInArrow(
-        partial(_postings, width=width, buckets=buckets), "bucket bigint, keys array<int>, owners array<bigint>"
+    witnesses = texts.mapInArrow(
+        partial(_witnesses, width=width, buckets=buckets), "bucket bigint, keys array<int>, owners array<bigint>"
     )
-    counts = postings.groupBy("bucket").applyInArrow(_count_private, "doc_id bigint, private bigint")
+    counts = witnesses.groupBy("bucket").applyInArrow(_count_private, "doc_id bigint, private bigint")
     return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+
+
+def _sorted_postings(batches: Iterator[pa.RecordBatch], task_shingles: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ascending shingles of each slice of sets, and the owner of each."""
+    for batch in batches:
+        for sets in slices(batch, batch["shingles"].value_lengths(), task_shingles // 2):
+            shingles = sets["shingles"].flatten().to_numpy()
+            order = np.argsort(shingles)
+            yield shingles[order], np.repeat(sets["doc_id"].to_numpy(), sets["shingles"].value_lengths())[order]
+
+
+def _add_counts(bucket: pa.Table, task_shingles: int) -> pa.Table:
+    """A bucket's shared shingles with their counts, and among how many tasks its postings must be divided."""
+    shingles, counts = _unpacked(bucket, "shingles", "counts")
+    shingles, places = np.unique(shingles, return_inverse=True)
+    totals = np.bincount(places, counts)
+    columns = {"shingles": list_array([shingles[totals > 1]]), "counts": list_array([totals[totals > 1]])}
+    return pa.table({"bucket": bucket["bucket"][:1], **columns, "tasks": [-(-counts.sum() // task_shingles)]})
+
+
+def _rank(postings: pa.Table, frequencies: pa.Table) -> pa.Table:
+    shingles, owners = _unpacked(postings, "shingles", "owners")
+    shared, counts = _unpacked(frequencies, "shingles", "counts")
+    places = np.searchsorted(shared, shingles)
+    found = np.flatnonzero(np.append(shared, -1)[places] == shingles)
+    found = found[np.argsort(owners[found])]
+    ranks = np.ceil(np.log2(counts)).astype(np.int64) << HASH_BITS
+    return pa.Table.from_batches([_packed("doc_id", owners[found], path=(ranks + shared)[places[found]])])
+
+
+def shared_in_global_order(sets: DataFrame, total_shingles: int, task_shingles: int) -> DataFrame:
+    """For `sets` (`doc_id`, `shingles`), the ascending `path` of the shingles that another of them has too.
+
+    Each shingle gets the logarithm of its frequency as its highest bits, so that rare ones come first. They are
+    counted before the shuffle, and a bucket with a frequent shingle is divided among tasks to be looked up.
+    """
+    bucket_width = 2**HASH_BITS // (2 * total_shingles // task_shingles + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, _ in _sorted_postings(batches, task_shingles):
+            shingles, counts = np.unique(shingles, return_counts=True)
+            yield _packed("bucket", shingles // bucket_width, shingles=shingles, counts=counts)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, owners in _sorted_postings(batches, task_shingles):
+            yield _packed("bucket", shingles // bucket_width, shingles=shingles, owners=owners)
+
+    frequencies = materialize(
+        sets.mapInArrow(count, "bucket bigint, shingles array<bigint>, counts array<bigint>")
+        .groupBy("bucket")
+        .applyInArrow(
+            lambda bucket: _add_counts(bucket, task_shingles),
+            "bucket bigint, shingles array<bigint>, counts array<double>, tasks bigint",
+        )
+    )
+    postings = (
+        sets.mapInArrow(post, "bucket bigint, shingles array<bigint>, owners array<bigint>")
+        .join(frequencies.select("bucket", "tasks"), "bucket")
+        .selectExpr("bucket", "pmod(xxhash64(owners), tasks) AS task", "shingles", "owners")
+    )
+    copies = frequencies.selectExpr("bucket", "explode(sequence(0, tasks - 1)) AS task", "shingles", "counts")
+    return (
+        postings.groupBy("bucket", "task")
+        .cogroup(copies.groupBy("bucket", "task"))
+        .applyInArrow(_rank, "doc_id bigint, path array<bigint>")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("path"))).alias("path"))
+    )

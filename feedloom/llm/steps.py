@@ -27,13 +27,17 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def slices(batch: pa.RecordBatch, weights: pa.Array, max_weight: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows so that each slice weighs about `max_weight`, apart from one heavy row."""
+    starts = np.flatnonzero(np.diff(np.cumsum(weights.to_numpy()) // max_weight, prepend=-1))
+    for start, end in pairwise([*starts, batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each holds about `max_bytes` of `text`, or one longer text."""
+    """The batches in slices of about `max_bytes` of `text`."""
     for batch in batches:
-        slice_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes
-        starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]), max_bytes)
 
 
 def utf8_texts(batch: pa.RecordBatch) -> list[bytes]:

@@ -64,7 +64,7 @@ def similar():
     docs = documents(RECORDS)
     usual, small_trees, empty = together(
         lambda: jaccard_join.find_similar(docs),
-        lambda: jaccard_join.find_similar(docs, tree_shingles=2000),
+        lambda: jaccard_join.find_similar(docs, task_shingles=2000),
         lambda: jaccard_join.find_similar(docs.limit(0)),
     )
     return {"usual": usual, "small trees": small_trees, "empty": empty}
