@@ -27,9 +27,9 @@ MAX_RATED_ROWS = 10_000
 MAX_FEATURES = 500
 
 # Enough slots that the thousands of words of a long text don't stray into those of a few telling ones.
-_WORD_SLOTS = 2**48
-# A word's first 4, 5 and 6 bytes stand for its stem, which carries what is learned over to its other forms.
-_STEM_MASKS = np.array([[2 ** (8 * length) - 1] for length in (4, 5, 6)])
+_WORD_SLOTS = 2**56
+# The first 4 to 7 bytes of a longer word stand for its stem, which carries what is learned over to other forms.
+_STEM_MASKS = np.array([[2 ** (8 * length) - 1] for length in range(4, 8)])
 _SLICE_BYTES = 2 * 1024**2
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -41,7 +41,7 @@ _KIND_OF_BYTE = bytes(
 )
 _SHAPE_SLOTS = _WORD_SLOTS + np.arange(_KINDS**2 + 1)
 # Shares of a text are small numbers. This lets them compete with words under the same penalty.
-_SHAPE_SCALE = 10
+_SHAPE_SCALE = 100
 
 
 def features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +52,8 @@ def features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """
     words = text.lower().translate(_PUNCTUATION_TO_SPACE).split()
     hashed = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64) & (_WORD_SLOTS - 1)
-    word_slots = distinct(np.append(hashed, np.array(words, "S8").view("<i8") & _STEM_MASKS))
+    starts = np.array(words, "S8").view("<i8")
+    word_slots = distinct(np.append(hashed, (starts & _STEM_MASKS)[starts & ~_STEM_MASKS != 0]))
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)
     pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=_KINDS**2) / max(len(text) - 1, 1)
     shares = np.append(pairs, sum(map(eq, words, words[1:])) / max(len(words), 1))
@@ -115,7 +116,7 @@ def fit(
     ratings: DataFrame,
     max_rows: int = MAX_RATED_ROWS,
     max_features: int = MAX_FEATURES,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> QualityModel:
     """Fit a model to `ratings` (`doc_id`, an integer `grade`; higher is better) of the documents.
 

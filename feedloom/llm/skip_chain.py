@@ -83,7 +83,7 @@ class SkipChainField:
         """The log-likelihood's gradient: what the labels show, less what the beliefs expect."""
         beliefs, ends = self._propagate(columns, edges, _TRAINING_SWEEPS)
         surprise = np.eye(len(self.weights))[:, labels] - _softmax(beliefs)
-        by_weight = sum(_sum_by(column, surprise, len(self.known_features)) for column in columns.T)
+        by_weight = sum(_sum_by(column, surprise, len(self.known_features) + 1) for column in columns.T)[:, :-1]
         by_coupling = np.zeros_like(self.couplings)
         first, second, kinds = edges.T
         np.add.at(by_coupling, (kinds, labels[first], labels[second]), 1)
