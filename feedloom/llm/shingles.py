@@ -41,8 +41,20 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     return distinct((shingles >> np.uint64(64 - HASH_BITS)).view(np.int64))
 
 
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the ascending buckets, with its part of the columns as lists."""
+    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    offsets = np.append(starts, len(buckets)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[starts], **lists})
+
+
+def _unpacked(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
 def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal shingles with their owners into buckets, packed as one row per bucket and slice of documents."""
+    """Deal the shingles of each slice of documents, with their owners, into buckets."""
     for batch in text_slices(batches, _SLICE_BYTES):
         sets = [shingle_set(text, width) for text in utf8_texts(batch)]
         # A bucket and 32 bits stand for a shingle. A collision can only make a private shingle look shared.
@@ -52,35 +64,39 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> It
         # Two owners prove a shingle shared, so a frequent one sends no more than that.
         needed = np.ones(len(keys), bool)
         needed[2:] = keys[2:] != keys[:-2]
-        keys, owners = keys[needed], owners[needed]
-        starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-        offsets = np.append(starts, len(keys)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "bucket": keys[starts] >> 32,
-                "keys": pa.ListArray.from_arrays(offsets, keys.astype(np.int32)),
-                "owners": pa.ListArray.from_arrays(offsets, owners),
-            }
-        )
-
-
-def _count_private(bucket: pa.Table) -> pa.Table:
-    keys, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
+        keys = keys[needed]
+        yield _packed(keys >> 32, keys=keys.astype(np.int32), owners=owners[needed])
+
+
+def _count_private(postings: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's shingles each owner has to itself, dealt into buckets by owner."""
+    keys, owners = _unpacked(postings, "keys", "owners")
     order = np.argsort(keys)
     keys = keys[order]
     changes = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-    doc_ids, counts = np.unique(owners[order[changes[:-1] & changes[1:]]], return_counts=True)
-    return pa.table({"doc_id": doc_ids, "private": counts})
+    owners, counts = np.unique(owners[order[changes[:-1] & changes[1:]]], return_counts=True)
+    homes = (owners.view(np.uint64) * _MULTIPLIER >> np.uint64(32)).view(np.int64) % buckets
+    order = np.argsort(homes, stable=True)
+    return pa.Table.from_batches([_packed(homes[order], owners=owners[order], counts=counts[order].astype(np.int32))])
+
+
+def _add_counts(partial_counts: pa.Table) -> pa.Table:
+    owners, counts = _unpacked(partial_counts, "owners", "counts")
+    doc_ids, places = np.unique(owners, return_inverse=True)
+    return pa.table({"doc_id": doc_ids, "private": np.bincount(places, counts).astype(np.int64)})
 
 
 def private_shingle_counts(texts: DataFrame, width: int) -> DataFrame:
     """Per `doc_id`, a close lower bound on its `private` shingles, which occur in no other document.
 
-    Documents without any have no row. The number of buckets grows with the corpus, so their size doesn't.
+    Documents without any have no row. A corpus has too many shingles to shuffle as a row each, so they travel
+    packed in buckets. The number of buckets grows with the corpus, so their size doesn't.
     """
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES + 1
     postings = texts.mapInArrow(
         partial(_postings, width=width, buckets=buckets), "bucket bigint, keys array<int>, owners array<bigint>"
     )
-    counts = postings.groupBy("bucket").applyInArrow(_count_private, "doc_id bigint, private bigint")
-    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    counts = postings.groupBy("bucket").applyInArrow(
+        lambda rows: _count_private(rows, buckets), "bucket bigint, owners array<bigint>, counts array<int>"
+    )
+    return counts.groupBy("bucket").applyInArrow(_add_counts, "doc_id bigint, private bigint")
