@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.session import configure
+from feedloom import session
 
 # Characters that `lower` may see: it changes A-Z among them and nothing else.
 _SAFE_TO_LOWER = r"\x00-\x7F\p{Ll}"
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and keep the batches that Python workers get small however long the rows are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return session.configure(spark)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
     return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

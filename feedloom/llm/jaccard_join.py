@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,9 +32,9 @@ from feedloom.operators.keyed import look_up
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-TREE_SHINGLES = 1_000_000
+TREE_SHINGLES = 400_000
 
-_SLICE_BYTES = 2 * 1024**2
+_SLICE_BYTES = 1024**2
 # What a set costs a task apart from its shingles, in shingles.
 _SET_OVERHEAD = 100
 
@@ -73,42 +73,34 @@ def _first_shingles(paths: DataFrame, numerator: int, denominator: int) -> DataF
     return paths.select("doc_id", "load", F.explode(start).alias("shingle"))
 
 
-def _parts_needed(tree_shingles: int) -> Column:
-    return F.ceil(F.sum("load") / tree_shingles).alias("parts")
-
-
-def _homes(stored_starts: DataFrame, tree_shingles: int) -> DataFrame:
-    """The `tree` that stores each set. Sets gather at the commonest of their first shingles; crowds are split."""
-    popularity = stored_starts.groupBy("shingle").count()
-    gathered = materialize(
-        look_up(stored_starts, popularity, ["shingle"])
-        .groupBy("doc_id", "load")
-        .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("shingle"))
-    )
-    crowds = gathered.groupBy("shingle").agg(_parts_needed(tree_shingles))
-    return look_up(gathered, crowds, ["shingle"]).selectExpr(
-        "doc_id", "xxhash64(shingle, pmod(xxhash64(doc_id), parts)) AS tree"
-    )
+def _divided(members: DataFrame, name: str, tree_shingles: int) -> DataFrame:
+    """Deal each `crowd` into parts of bounded load: `<name>s` says into how many, and `<name>` into which."""
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("load") / tree_shingles).alias(f"{name}s"))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(name)), f"{name}s")
+    return look_up(members, sizes, ["crowd"]).withColumn(name, part)
 
 
 def _meetings(paths: DataFrame, percent: int, tree_shingles: int) -> DataFrame:
-    """Which sets go to each task (`tree`, `party`), to be `stored` in its tree or to visit it."""
+    """Which sets go to each task (`crowd`, `tree`, `shift`), to be `stored` in its tree or to visit it.
+
+    Sets are stored with the crowd at the commonest of their first shingles. A large crowd gets several trees,
+    and if it has many visitors, each tree is built in several tasks, for one shift of them each.
+    """
     # The larger set of a pair is the visitor. The stored one must then share more, so less of its start matters.
     stored_starts = _first_shingles(paths, 2 * percent, 100 + percent)
-    homes = materialize(_homes(stored_starts, tree_shingles))
-    entrances = stored_starts.join(homes, "doc_id").select("shingle", "tree").distinct()
-    visits = materialize(
-        _first_shingles(paths, percent, 100).join(entrances, "shingle").select("doc_id", "load", "tree").distinct()
-    )
-    # A tree with many visitors is built in several tasks, for one party of them each.
-    parties = visits.groupBy("tree").agg(_parts_needed(tree_shingles))
-    visitors = look_up(visits, parties, ["tree"]).selectExpr(
-        "doc_id", "tree", "pmod(xxhash64(doc_id, tree), parts) AS party", "false AS stored"
+    crowds = (
+        look_up(stored_starts, stored_starts.groupBy("shingle").count(), ["shingle"])
+        .groupBy("doc_id", "load")
+        .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("crowd"))
     )
-    members = look_up(homes, parties, ["tree"]).selectExpr(
-        "doc_id", "tree", "explode(sequence(0, parts - 1)) AS party", "true AS stored"
+    members = materialize(_divided(materialize(crowds), "tree", tree_shingles))
+    entrances = stored_starts.join(members.drop("load"), "doc_id").select("shingle", "crowd", "trees").distinct()
+    visits = _first_shingles(paths, percent, 100).join(entrances, "shingle").drop("shingle").distinct()
+    visitors = _divided(materialize(visits), "shift", tree_shingles)
+    stored = look_up(members, visitors.select("crowd", "shift").distinct(), ["crowd"])
+    return stored.selectExpr("doc_id", "crowd", "tree", "shift", "true AS stored").union(
+        visitors.selectExpr("doc_id", "crowd", "explode(sequence(0, trees - 1))", "shift", "false")
     )
-    return visitors.unionByName(members)
 
 
 class _Sets:
@@ -124,6 +116,8 @@ class _Sets:
 def _meet(rows: pa.Table, percent: int) -> pa.Table:
     """For each set that has links in this task: their number, and a `partner` that connected sets share."""
     stored = rows["stored"].to_numpy()
+    if not stored.any():
+        return pa.table(dict.fromkeys(["doc_id", "partner", "links"], np.zeros(0, np.int64)))
     members, visitors = _Sets(rows.filter(stored)), _Sets(rows.filter(~stored))
     partners = members.ids.copy()
     last_met = np.full(len(visitors.ids), -1)
@@ -178,7 +172,7 @@ def find_similar(
         found = materialize(
             _meetings(paths, percent, tree_shingles)
             .join(paths, "doc_id")
-            .groupBy("tree", "party")
+            .groupBy("crowd", "tree", "shift")
             .applyInArrow(lambda rows: _meet(rows, percent), "doc_id bigint, partner bigint, links bigint")
         )
         components = connected_components(found.selectExpr("doc_id AS a", "partner AS b"))

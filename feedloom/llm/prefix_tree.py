@@ -8,7 +8,7 @@ import numpy as np
 from feedloom.llm.shingles import distinct
 
 # Probes walk the tree together, as many as keep their table of (shingle, probe) cells within this size.
-_MAX_CELLS = 16 * 1024**2
+_MAX_CELLS = 8 * 1024**2
 
 
 def _common_length(first: np.ndarray, second: np.ndarray) -> int:

@@ -17,8 +17,8 @@ HASH_BITS = 57
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The text whose shingles a task sorts at once, before the shuffle and after it.
-_SLICE_BYTES = 4 * 1024**2
-_BUCKET_BYTES = 6 * 1024**2
+_SLICE_BYTES = 2 * 1024**2
+_BUCKET_BYTES = 3 * 1024**2
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
