@@ -40,7 +40,8 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the dropped."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
+    # A partition's ids are tiny beside its texts. Hashing them spares the texts a sort.
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).hint("shuffle_hash")
     return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 

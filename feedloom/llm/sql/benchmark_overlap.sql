@@ -7,7 +7,7 @@ WITH worded AS (
 ),
 windows AS (
     SELECT item_id, least(len(words), 10) AS width,
-           unnest([array_to_string(words[at_word:at_word + 9], ' ') FOR at_word IN range(1, len(words) - width + 2)]) AS phrase
+           unnest([array_to_string(words[n:n + 9], ' ') FOR n IN range(1, len(words) - width + 2)]) AS phrase
     FROM worded
     WHERE item_id IS NOT NULL AND words != []
 ),
@@ -19,7 +19,8 @@ phrases AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM phrases JOIN windows USING (width, phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
+          FROM phrases JOIN windows USING (width, phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -6,7 +6,7 @@ WITH RECURSIVE worded AS (
 ),
 sets AS (
     SELECT doc_id, list_distinct(
-        [array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 4, 1) + 1) IF words != []]
+        [array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 4, 1) + 1) IF words != []]
     ) AS shingles
     FROM worded
 ),
