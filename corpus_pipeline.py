@@ -9,10 +9,9 @@ through. Null and blank texts go in the first stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.llm import decontamination, exact_dedup, jaccard_join, piece_encoding, quality, queries
-from feedloom.llm.corpus import read_table
+from feedloom.llm.corpus import configure, read_table
 from feedloom.llm.steps import short_lived_shuffles
 from feedloom.operators.frames import materialize
-from feedloom.session import configure
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's `doc_id`, its piece `ids`, and their `offsets` in its text."""
+    configure(spark)
     return piece_encoding.encode(docs, piece_encoding.model_path())
 
 
