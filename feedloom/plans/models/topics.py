@@ -1,36 +1,36 @@
 """Topics learned from titles, which find common ground between the sources where the words differ.
 
-A title is too short to show a mixture of topics, so they are learned from which keywords stand near
-each other in all titles together (Yan et al., "Learning topics in short texts by non-negative matrix
-factorization on term correlation matrix", 2013). Spark counts those neighbours and later places the
-posts. Only the counts are factorized, and their size is set by the vocabulary, not by the data.
+The table of which title has which keyword is factorized into non-negative topics by alternating least
+squares. Every keyword of every title takes part, and the factors stay distributed.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import distinct_keywords
 from feedloom.functions.times import week_start
-from feedloom.operators.frames import materialize, spread
+from feedloom.operators.frames import materialize, materialize_and_measure
+from feedloom.operators.keyed import look_up, top_per_key
+from feedloom.operators.ordering import with_row_number
 from feedloom.plans.posts import count_by_source
 
 TERMS_PER_TOPIC = 8
-# A keyword is paired with this many that follow it, so the work grows with a title's length, not its square.
-NEIGHBOURS = 3
+# The penalty on a keyword's weights grows with its uses. At this strength, a frequent keyword doesn't get a topic
+# to itself; it takes several that occur together.
+PENALTY = 0.3
 # A keyword stands for a topic if it weighs at least this share of the topic's heaviest keyword.
 MIN_RELATIVE_WEIGHT = 0.2
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """`weights` holds `keyword`, `topic` and `weight`; `terms` lists each topic's heaviest keywords."""
+    """`weights` holds `keyword`, `topic` and `weight`; `terms` each `topic`'s heaviest keywords as `terms`."""
 
     weights: DataFrame
-    terms: list[list[str]]
+    terms: DataFrame
 
     def assign(self, posts: DataFrame) -> DataFrame:
         """Each post's source, id and time with the `topic` its keywords weigh most in; null if in none."""
@@ -45,52 +45,49 @@ class TopicModel:
         )
 
 
-def _neighbour_counts(titles: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two keywords of the vocabulary stand near each other."""
-    numbers = titles.sparkSession.createDataFrame(pa.table({"keyword": vocabulary, "number": range(len(vocabulary))}))
-    pairs = (
-        titles.selectExpr("keywords", "posexplode(keywords) AS (position, first)")
-        .selectExpr("first", f"explode(slice(keywords, position + 2, {NEIGHBOURS})) AS second")
-        .join(numbers.toDF("first", "row"), "first")
-        .join(numbers.toDF("second", "column"), "second")
-        .groupBy("row", "column")
-        .count()
-        .toArrow()
+def _numbered(rows: DataFrame, name: str, column: str) -> DataFrame:
+    """The rows numbered without gaps, as the factorization takes 32-bit ids."""
+    return materialize(with_row_number(rows, name, [], [column]).withColumn(name, F.col(name).cast("int")))
+
+
+def _keyword_weights(titles: DataFrame, topics: int, iterations: int, seed: int) -> DataFrame:
+    uses = _numbered(titles, "title", "title_hash").select("title", F.explode("keywords").alias("keyword"))
+    vocabulary = _numbered(uses.select("keyword").distinct(), "id", "keyword")
+    blocks = titles.sparkSession.sparkContext.defaultParallelism
+    factorization = ALS(
+        userCol="title",
+        itemCol="id",
+        rank=topics,
+        maxIter=iterations,
+        regParam=PENALTY,
+        implicitPrefs=True,
+        alpha=0.0,
+        nonnegative=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=seed,
+    ).fit(uses.join(vocabulary, "keyword").withColumn("rating", F.lit(1.0)))
+    factors = factorization.itemFactors.join(vocabulary, "id")
+    return materialize(factors.select("keyword", F.posexplode("features").alias("topic", "weight")).where("weight > 0"))
+
+
+def fit(posts: DataFrame, topics: int = 24, iterations: int = 10, seed: int = 0) -> TopicModel:
+    """Learn topics from the titles of all posts; one that is posted again counts once."""
+    keywords = F.sort_array(distinct_keywords(F.col("title"))).alias("keywords")
+    titles, counts = materialize_and_measure(
+        posts.select(keywords).distinct().withColumn("title_hash", F.xxhash64("keywords")),
+        uses=F.sum(F.size("keywords")),
     )
-    counts = np.zeros((len(vocabulary), len(vocabulary)))
-    counts[pairs["row"].to_numpy(), pairs["column"].to_numpy()] = pairs["count"].to_numpy()
-    return counts + counts.T
-
-
-def _factorize(counts: np.ndarray, topics: int, seed: int, iterations: int = 150) -> np.ndarray:
-    """Non-negative weights per keyword and topic that explain the counts beyond chance, largest topic first."""
-    totals = np.maximum(counts.sum(axis=0), 1)
-    by_chance = np.outer(totals, totals) / totals.sum()
-    # Taking off one more keeps a single meeting of two rare keywords from looking like a topic.
-    affinity = np.maximum(counts - by_chance - 1, 0) / np.sqrt(np.outer(totals, totals))
-    affinity = affinity.astype(np.float32)
-    weights = np.random.default_rng(seed).random((len(counts), topics), np.float32) / len(counts)
-    for _ in range(iterations):
-        weights *= 0.5 + 0.5 * (affinity @ weights) / (weights @ (weights.T @ weights) + 1e-9)
-        np.maximum(weights, 1e-9, out=weights)
-    weights[affinity.sum(axis=0) == 0] = 0
-    return weights[:, np.argsort(-(totals @ weights))]
-
-
-def fit(posts: DataFrame, topics: int = 24, vocabulary_size: int = 2000, seed: int = 0) -> TopicModel:
-    """Learn topics over the most frequent keywords from the titles of all posts."""
-    titles = materialize(spread(posts.select("title")).select(distinct_keywords(F.col("title")).alias("keywords")))
-    uses = titles.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
-    vocabulary = [row.keyword for row in uses.orderBy(F.desc("count"), "keyword").take(vocabulary_size)]
-    per_topic = _factorize(_neighbour_counts(titles, vocabulary), topics, seed).T if vocabulary else []
-
-    entries, terms = [], []
-    for topic, weights in enumerate(per_topic):
-        heavy = sorted(np.flatnonzero(weights > MIN_RELATIVE_WEIGHT * weights.max()), key=lambda index: -weights[index])
-        entries += [{"keyword": vocabulary[index], "topic": topic, "weight": float(weights[index])} for index in heavy]
-        terms.append([vocabulary[index] for index in heavy[:TERMS_PER_TOPIC]])
-    schema = pa.schema({"keyword": pa.string(), "topic": pa.int32(), "weight": pa.float64()})
-    return TopicModel(posts.sparkSession.createDataFrame(pa.Table.from_pylist(entries, schema)), terms)
+    if counts["uses"]:
+        weights = _keyword_weights(titles, topics, iterations, seed)
+    else:
+        weights = titles.limit(0).selectExpr("'' AS keyword", "0 AS topic", "0F AS weight")
+    heaviest = weights.groupBy("topic").agg(F.max("weight").alias("heaviest"))
+    is_heavy = F.col("weight") > MIN_RELATIVE_WEIGHT * F.col("heaviest")
+    weights = materialize(look_up(weights, heaviest, ["topic"]).where(is_heavy).drop("heaviest"))
+    leading = top_per_key(weights, ["topic"], [F.desc("weight"), "keyword"], TERMS_PER_TOPIC)
+    terms = F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"]
+    return TopicModel(weights, leading.groupBy("topic").agg(terms.alias("terms")))
 
 
 def shared_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
@@ -98,7 +95,6 @@ def shared_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
 
     `overlap` is the smaller of the two shares; summed over a week it says how alike the sources were.
     """
-    terms = F.get(F.lit([" ".join(keywords) for keywords in model.terms]).cast("array<string>"), "topic")
     week = Window.partitionBy("week_start")
     shares = {
         f"{kind}_share": F.try_divide(f"{kind}_posts", F.sum(f"{kind}_posts").over(week))
@@ -107,8 +103,10 @@ def shared_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
     return (
         model.assign(posts.where("posted_at IS NOT NULL"))
         .groupBy(week_start(F.col("posted_at")).alias("week_start"), "topic")
-        .agg(F.split(terms, " ").alias("terms"), *count_by_source("posts"))
+        .agg(*count_by_source("posts"))
         .withColumns(shares)
         .withColumn("overlap", F.least(*shares))
-        .where("topic IS NOT NULL AND story_posts > 0 AND article_posts > 0")
+        .where("story_posts > 0 AND article_posts > 0")
+        .join(model.terms, "topic")
+        .select("week_start", "topic", "terms", "story_posts", "article_posts", *shares, "overlap")
     )

@@ -113,6 +113,16 @@ def test_topics_join_sources_that_use_different_words():
     ]
 
 
+def test_a_topic_of_rare_keywords_that_stand_far_apart_is_found():
+    # Made-up titles. Each of 2,100 ordinary keywords is used 12 times, and each of the topic's only 10 times.
+    dice, ordinary, subject = random.Random(7), [f"word{n}" for n in range(2100)], [f"rare{n}" for n in range(8)]
+    shuffled = [word for _ in range(12) for word in dice.sample(ordinary, len(ordinary))]
+    titles = [" ".join(shuffled[start : start + 3]) for start in range(0, len(shuffled), 3)]
+    titles += [" ".join([*subject[:4], *dice.sample(ordinary, 4), *subject[4:]]) for _ in range(10)]
+    posts = story_posts(frame("story_content", [story(n, title=title) for n, title in enumerate(titles)]))
+    assert subject in [sorted(terms) for _, terms in rows(topics.fit(posts, topics=4).terms)]
+
+
 def test_a_topics_leading_terms_meet_in_held_out_titles(spark, large_sample_dir):
     data = Dataset(spark, large_sample_dir)
     model = topics.fit(valid_posts(data.story_content, data.article_content).where("posted_at < '2026-01-01'"))
@@ -125,7 +135,7 @@ def test_a_topics_leading_terms_meet_in_held_out_titles(spark, large_sample_dir)
     def share(*terms):
         return fmean(all(term in title for term in terms) for title in held_out)
 
-    lifts = [share(a, b) / (share(a) * share(b) or 1) for a, b, *_ in model.terms]
+    lifts = [share(a, b) / (share(a) * share(b) or 1) for _, (a, b, *_) in rows(model.terms)]
     assert median(lifts) > 5
 
 
