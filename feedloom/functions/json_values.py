@@ -4,12 +4,15 @@ Payloads are parsed into VARIANT, which keeps the JSON type of every value. Read
 fixed schema would not tell the number 5 from the string "5", and validation depends on that.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import strip
 
-_END_MARK = "end of the JSON text"
+# Random, so that no payload can bring its own.
+_END_MARK = uuid.uuid4().hex
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:

@@ -21,6 +21,11 @@ _ISO_8601 = r"""(?x)
         (?<zone> Z | [+-]\d\d (?: :?\d\d )? )?
     )? \z"""
 
+# Groups: year; dash, week and weekday, or month and day; time of day; and the offset's sign, hours and minutes.
+_ISO_8601_PARTS = r"""(?x)
+    \A ((?!0000)\d{4}) (?: (-?) W(\d\d) (?: \2 ([1-7]) )? | (-?\d\d-?\d\d) )
+    (?: ([T\x20][0-9:.,]+) (?: Z | ([+-]) ([01]\d|2[0-3]) (?: :?([0-5]\d) )? )? )? \z"""
+
 
 def utc(moment: datetime) -> datetime:
     """The moment in UTC; one without a zone is taken to be in UTC already."""
@@ -42,8 +47,8 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.timestamp_seconds(F.when(seconds.between(*_EPOCH_RANGE), seconds))
 
 
-def from_iso_text(text: Column) -> Column:
-    """An ISO-8601 calendar date or date-time as an instant, else null; without a zone it is UTC.
+def _from_calendar_text(text: Column) -> Column:
+    """An ISO-8601 calendar date or date-time as an instant, else null.
 
     Spark's cast takes text that isn't ISO ('2026', '2026-1-8') and refuses some that is
     ('2026-01-08T05:00Z'), so the text is checked and spelled out in full first.
@@ -55,6 +60,26 @@ def from_iso_text(text: Column) -> Column:
     return F.when(text.rlike(_ISO_8601), zero_filled.try_cast("timestamp"))
 
 
+def from_iso_text(text: Column) -> Column:
+    """An ISO-8601 date or date-time as an instant, else null; without a zone it is UTC.
+
+    Spark knows neither week dates nor offsets beyond 18 hours, so those rare texts are worked out from their parts.
+    """
+    year, week, weekday, month_and_day, clock, sign, hours, minutes = (
+        F.regexp_extract(text, _ISO_8601_PARTS, group) for group in (1, 3, 4, 5, 6, 7, 8, 9)
+    )
+
+    def number(digits: Column, default: int | None = None) -> Column:
+        return F.coalesce(digits.try_cast("int"), F.lit(default))
+
+    # A week belongs to the year of its Thursday, and the first has the 4th of January.
+    monday = F.date_add(F.trunc(F.make_date(number(year), F.lit(1), F.lit(4)), "week"), (number(week) - 1) * 7)
+    week_date = F.when(F.year(F.date_add(monday, 3)) == number(year), F.date_add(monday, number(weekday, 1) - 1))
+    local = F.concat(F.when(week != "", week_date.cast("string")).otherwise(F.concat(year, month_and_day)), clock)
+    offset = (60 * number(hours, 0) + number(minutes, 0)) * F.when(sign == "-", -1).otherwise(1)
+    return F.coalesce(_from_calendar_text(text), _from_calendar_text(local) - F.make_dt_interval(mins=offset))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is earlier."""
     return F.unix_micros(end) - F.unix_micros(start)

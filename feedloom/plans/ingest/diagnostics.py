@@ -27,30 +27,19 @@ def rejection_summary(story_envelopes: DataFrame, article_envelopes: DataFrame)
     routes = _routes(story_envelopes, article_envelopes)
     cleaners = {"item": normalize.story_items, "user": normalize.user_profiles, "article": normalize.articles}
     envelope = ["route", "ingest_date", "batch_id", "payload_key"]
-    payload = F.col("payload")
-    # Only payloads that can't be objects are parsed here; the cleaners parse the others.
-    landed = json_values.with_parsed(
-        union_all(routes.values()), "other", F.when(~json_values.opens_object(payload), payload)
-    ).withColumns({"ingest_date": F.to_date("ingested_at"), "other_json": F.col("other").isNotNull()})
     cleaned = union_all(
-        cleaners[route](rows).select(
-            F.lit(route).alias("route"),
-            F.to_date("processed_at").alias("ingest_date"),
+        cleaners[route](rows, keep_unfit=True).selectExpr(
+            f"'{route}' AS route",
+            "to_date(processed_at) AS ingest_date",
             "batch_id",
             "payload_key",
-            "validation_errors",
+            "IF(unfit IS NULL, validation_errors, array(unfit)) AS reasons",
         )
         for route, rows in routes.items()
     )
-    reasons = F.coalesce(
-        F.max("validation_errors"), F.array(F.when(F.max("other_json"), "not_object").otherwise("unparsable"))
-    )
     # A null reason stands for the envelope itself, so the same pass also counts the route's total.
     counts = (
-        landed.select(*envelope, "other_json")
-        .unionByName(cleaned, allowMissingColumns=True)
-        .groupBy(*envelope)
-        .agg(reasons.alias("reasons"))
+        cleaned.distinct()
         .select(*envelope, F.explode(F.array_append("reasons", F.lit(None).cast("string"))).alias("reason"))
         .groupBy("route", "ingest_date", "reason")
         .agg(F.count("*").alias("envelope_count"), F.count_distinct("batch_id").alias("batch_count"))
@@ -62,15 +51,16 @@ def rejection_summary(story_envelopes: DataFrame, article_envelopes: DataFrame)
 def schema_drift(story_envelopes: DataFrame, article_envelopes: DataFrame) -> DataFrame:
     """Per route, top-level field and JSON type: how many object payloads hold it, and from when to when."""
     envelopes = union_all(_routes(story_envelopes, article_envelopes).values())
-    objects = with_object_body(
-        envelopes.select("route", "batch_id", "payload_key", "payload", "ingested_at").distinct()
-    )
-    members = objects.select(
-        "route",
-        "ingested_at",
-        F.posexplode_outer(F.col("body").cast("map<string, variant>")).alias("position", "field_name", "value"),
+    values = F.col("body").cast("map<string, variant>")
+    types = F.transform_values(values, lambda _, value: json_values.json_type(value))
+    # Repeated deliveries are dropped once each payload is down to its fields' types, so no payload is shuffled.
+    members = (
+        with_object_body(envelopes)
+        .select("route", "payload_key", "ingested_at", F.map_entries(types).alias("types"))
+        .distinct()
+        .select("route", "ingested_at", F.posexplode_outer("types").alias("position", "field"))
     )
-    fields = members.groupBy("route", "field_name", json_values.json_type(F.col("value")).alias("json_type")).agg(
+    fields = members.groupBy("route", F.expr("field.key AS field_name"), F.expr("field.value AS json_type")).agg(
         F.count("*").alias("payload_count"),
         F.min("ingested_at").alias("first_seen_at"),
         F.max("ingested_at").alias("last_seen_at"),

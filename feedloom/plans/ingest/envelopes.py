@@ -63,6 +63,11 @@ def with_body(envelopes: DataFrame) -> DataFrame:
     return json_values.with_parsed(envelopes, "body", F.col("payload"))
 
 
+def why_unfit() -> Column:
+    """After `with_body`: 'unparsable' or 'not_object', or null for a payload that is a JSON object."""
+    return F.when(F.col("body").isNull(), "unparsable").when(~json_values.opens_object(F.col("payload")), "not_object")
+
+
 def with_object_body(envelopes: DataFrame) -> DataFrame:
     """The envelopes whose payload is a JSON object, with that object parsed as `body`."""
     parsed = with_body(envelopes.where(json_values.opens_object(F.col("payload"))))

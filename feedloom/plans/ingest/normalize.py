@@ -3,7 +3,8 @@
 Each function gives one row, a version, per envelope of its kind whose payload is a JSON object. Bad
 fields never fail a job: they become null or zero, and those that matter are named in
 `validation_errors`. A version keeps its envelope's `batch_id` and `payload_key`, and the envelope's
-time as `processed_at`.
+time as `processed_at`. With `keep_unfit`, other payloads give a row too, which says in `unfit` whether it is
+'unparsable' or 'not_object'.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,12 +14,12 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import as_integer, as_string, as_text, is_present, member, non_empty
+from feedloom.functions.json_values import as_integer, as_string, as_text, elements, is_present, member, non_empty
 from feedloom.functions.numbers import count_or_zero, int_or_zero
 from feedloom.functions.text import clean_text, non_blank, split_list
 from feedloom.functions.times import from_epoch_seconds, from_iso_text
 from feedloom.functions.urls import item_page
-from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, with_object_body
+from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, why_unfit, with_body, with_object_body
 
 # The key under which stored tables hold a row whose payload had no id.
 MISSING_ID = "None"
@@ -34,17 +35,18 @@ def _applied(function: Callable[[Column], Column], name: str) -> Column:
     return _built(SparkContext.getOrCreate(), function, name)
 
 
-def _read(envelopes: DataFrame, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
+def _read(envelopes: DataFrame, keep_unfit: bool, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
     """Read each column from the member at a path, with the given reader.
 
     Finding a member is the costly part. It has a step of its own, as has each later transformation, so
     that it happens once however often the result is used.
     """
     slots = {path: f"member_{number}" for number, (path, _) in enumerate(columns.values())}
-    members = with_object_body(envelopes).withColumns(
-        {slot: member(F.col("body"), path) for path, slot in slots.items()}
-    )
+    parsed = with_body(envelopes) if keep_unfit else with_object_body(envelopes)
+    members = parsed.withColumns({slot: member(F.col("body"), path) for path, slot in slots.items()})
     values = [_applied(reader, slots[path]).alias(name) for name, (path, reader) in columns.items()]
+    if keep_unfit:
+        values.append(why_unfit().alias("unfit"))
     return members.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
 
@@ -60,10 +62,11 @@ def _validate(rows: DataFrame, errors: Mapping[str, str]) -> DataFrame:
     return checked.selectExpr(*rows.columns, "size(validation_errors) = 0 AS is_valid", "validation_errors")
 
 
-def story_items(envelopes: DataFrame) -> DataFrame:
+def story_items(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     """Stories, comments and jobs. Text is trimmed, and a story without a link points to its own page."""
     items = _read(
         envelopes.where(is_item()),
+        keep_unfit,
         source_item_id=("id", as_text),
         content_type=("type", as_string),
         parent_item_id=("parent", as_text),
@@ -95,10 +98,11 @@ def story_items(envelopes: DataFrame) -> DataFrame:
     return _validate(items, errors).withColumns(defaults).drop("has_time")
 
 
-def user_profiles(envelopes: DataFrame) -> DataFrame:
+def user_profiles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     """Profiles of the story source's users."""
     profiles = _read(
         envelopes.where(is_user()),
+        keep_unfit,
         username=("id", as_string),
         about=("about", as_string),
         karma=("karma", as_integer),
@@ -116,13 +120,14 @@ def user_profiles(envelopes: DataFrame) -> DataFrame:
 
 
 def _as_tags(value: Column) -> Column:
-    return F.coalesce(value.try_cast("array<string>"), split_list(as_string(value)))
+    return F.coalesce(F.transform(elements(value), as_text), split_list(as_string(value)))
 
 
-def articles(envelopes: DataFrame) -> DataFrame:
+def articles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     """Article details. Text stays untrimmed, counts can't be negative, and tags may be a list or text."""
     given = _read(
         envelopes.where(is_article()),
+        keep_unfit,
         source_item_id=("id", as_text),
         author_username=("user.username", as_string),
         title=("title", as_string),

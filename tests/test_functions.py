@@ -77,8 +77,14 @@ def test_iso_times():
         "2026-01-08T06:33:19,25-08:00": "2026-01-08T14:33:19.250",
         "2026-01-08T00:00:00.1234567+0630": "2026-01-07T17:30:00.123456",
         "20260108T05": "2026-01-08T05:00",
+        "2026-W02-4": "2026-01-08T00:00",
+        "2026W01": "2025-12-29T00:00",
+        "2026-W53-7T05:30-01": "2027-01-03T06:30",
+        "2026-01-08T05:00:00+19:00": "2026-01-07T10:00",
+        "2026-01-08 00:00:00.5-2359": "2026-01-08T23:59:00.5",
     }
     bad = ["2026", "2026-1-8", "2026-02-30", "2026-01-08T24:00", " 2026-01-08", "2026-01-08\n", "0000-01-01", "now", ""]
+    bad += ["2025-W53-1", "2026-W00", "2026-W02-8", "2026-W024", "2026-01-08T05:00+24:00", "2026-01-08+19:00"]
     cases = [*((given, at(instant)) for given, instant in good.items()), *((given, None) for given in bad)]
     check(times.from_iso_text, "string", cases)
 

@@ -90,3 +90,14 @@ def test_a_long_text_is_kept_whole():
     long_text = "word " * 200_000 + "end"
     envelopes = frame("story_payloads", [item_envelope(1, {"text": long_text})])
     assert rows(normalize.story_items(envelopes), "text") == [(long_text,)]
+
+
+def test_text_after_the_first_value_makes_a_payload_unparsable():
+    endings = [',"end of the JSON text"', ',"end of the JSON text"]', "]", " {}"]
+    envelopes = [envelope("item/1.json", None, payload='{"id":1,"title":"t"}' + ending) for ending in endings]
+    assert rows(normalize.story_items(frame("story_payloads", envelopes))) == []
+
+
+def test_a_tag_that_is_a_decimal_keeps_its_point():
+    envelopes = frame("article_payloads", [article_envelope(1, {"tag_list": [5.0, 5, None, "5.0"]})])
+    assert rows(normalize.articles(envelopes), "tags") == [(["5.0", "5", None, "5.0"],)]
