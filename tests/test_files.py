@@ -9,6 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedloom.plans.ingest import normalize
 from feedloom.sources.exports import read_csv, write_csv
 from feedloom.sources.landing import landing_inventory, read_landing, write_landing
 from tests.support import at, envelope, frame, rows
@@ -77,7 +78,9 @@ def test_landing_files_keep_every_payload(spark, tmp_path):
     write_landing(frame("story_payloads", envelopes * 2).withColumn("source_name", F.lit("stories")), folder)
 
     files = [json.loads(file.read_text(encoding="utf-8")) for file in sorted(Path(folder).glob("*/*/part-*"))]
-    assert files[0] == [{"endpoint": None, "source_item_id": "1"}] * 3
+    assert files[0] == [
+        {"endpoint": None, "source_item_id": "1", "payload_key": row["payload_key"]} for row in envelopes[-3:]
+    ]
     assert [element["payload"] for element in files[1]] == bodies
 
     landed = read_landing(spark, folder)
@@ -93,6 +96,42 @@ def test_landing_files_keep_every_payload(spark, tmp_path):
     ]
 
 
+VERBATIM = [
+    '{"title": "t",  "id":5.0, "payload": 1}',
+    "[1, 5.0, 7.00, 1e3]",
+    "-0.0",
+    r'"a \"]}\\"',
+    r'{"id": "\u00e9"}',
+]
+
+
+def test_payloads_are_read_as_they_were_written_and_cleaned_alike(spark, tmp_path):
+    envelopes = frame("story_payloads", [envelope("item/5.json", None, payload=text) for text in VERBATIM])
+    write_landing(envelopes.withColumn("source_name", F.lit("stories")), str(tmp_path))
+    landed = read_landing(spark, str(tmp_path))
+    assert rows(landed, "payload_key", "payload") == rows(envelopes, "payload_key", "payload")
+    from_files, direct = (rows(normalize.story_items(given).drop("processed_at")) for given in (landed, envelopes))
+    assert from_files == direct
+
+
+@pytest.mark.parametrize("payloads", [VERBATIM, ["[" * 99 + "]" * 99]], ids=["usual", "deeply nested"])
+def test_a_collectors_file_keeps_its_payloads_in_any_layout(spark, tmp_path, payloads):
+    batch = tmp_path / "source_name=stories" / "batch_id=b1"
+    batch.mkdir(parents=True)
+    elements = [f'{{\n "note": {{"payload": [0]}}, "payload" :\n {text} , "endpoint": "e"\n}}' for text in payloads]
+    (batch / "batch.json").write_text(f" [ {' , '.join(elements)} ]\n")
+    found = rows(read_landing(spark, str(tmp_path)), "payload_key", "endpoint", "payload")
+    assert [row[1:] for row in found] == [("e", text) for text in payloads]
+
+
+def test_a_large_batch_is_read_by_many_tasks(spark, tmp_path, set_conf):
+    envelopes = frame("story_payloads", [envelope(f"item/{n}.json", "text " * 50) for n in range(400)])
+    write_landing(envelopes.withColumn("source_name", F.lit("stories")), str(tmp_path))
+    set_conf("spark.sql.files.maxPartitionBytes", "16k")
+    per_task = [count for _, count in rows(read_landing(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 400 and max(per_task) < 100
+
+
 def test_a_cut_off_landing_file_shows_as_a_malformed_envelope(spark, tmp_path):
     batch = tmp_path / "source_name=articles" / "batch_id=b1"
     batch.mkdir(parents=True)
