@@ -21,7 +21,7 @@ class AnalysisInput:
 
     story_content: DataFrame
     article_content: DataFrame
-    snapshots: DataFrame
+    readings: DataFrame
     as_of: datetime
 
     @property
@@ -36,7 +36,7 @@ class AnalysisInput:
 ANALYSES: dict[str, Callable[[AnalysisInput], DataFrame]] = {
     "top_stories_24h": lambda given: rankings.top_stories(given.stories, given.as_of),
     "trending_domains_7d": lambda given: rankings.trending_domains(given.stories, given.as_of),
-    "score_velocity": lambda given: velocity.fastest_risers(given.stories, given.snapshots),
+    "score_velocity": lambda given: velocity.fastest_risers(given.stories, given.readings),
     "tag_popularity_weekly": lambda given: tags.popularity_by_week(given.article_content, given.as_of),
     "author_leaderboard": lambda given: rankings.author_leaderboard(given.posts),
     "activity_heatmap": lambda given: activity.heatmap(given.posts, given.as_of),

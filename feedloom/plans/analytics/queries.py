@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.plans.analytics import activity, anomalies, export, keywords, links, rankings, sketches, tags, velocity
 from feedloom.plans.posts import article_posts, story_posts, valid_posts, valid_stories
-from feedloom.plans.star import snapshots
 from feedloom.session import scratch_dir
 from feedloom.settings import DEFAULT_AS_OF
 from feedloom.sources.dataset import Dataset
@@ -21,8 +20,8 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_posts(data.story_content, data.article_content)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.hourly(Dataset(spark, data_dir).metric_readings)
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).metric_readings
 
 
 def top_stories_24h(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -47,12 +46,12 @@ def local_day_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 stories that gained score fastest within two hours of posting."""
-    return velocity.fastest_risers(_stories(spark, data_dir), _snapshots(spark, data_dir))
+    return velocity.fastest_risers(_stories(spark, data_dir), _readings(spark, data_dir))
 
 
 def story_growth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every story's score hour by hour for six hours, placed among the stories of the same age."""
-    return velocity.growth_curves(_stories(spark, data_dir), _snapshots(spark, data_dir))
+    return velocity.growth_curves(_stories(spark, data_dir), _readings(spark, data_dir))
 
 
 def tag_popularity_weekly(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -126,5 +125,5 @@ def analytics_export(
 ) -> DataFrame:
     """The header and row count of each standing analysis after exporting all eight as CSV."""
     data = Dataset(spark, data_dir)
-    given = export.AnalysisInput(data.story_content, data.article_content, _snapshots(spark, data_dir), as_of)
+    given = export.AnalysisInput(data.story_content, data.article_content, _readings(spark, data_dir), as_of)
     return export.export_analyses(given, folder or scratch_dir(spark, "analyses"))

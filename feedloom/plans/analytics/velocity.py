@@ -1,29 +1,39 @@
-"""How fast stories gain score, measured on hourly snapshots."""
+"""How fast stories gain score, measured on hourly snapshots. Stored snapshots can serve as the readings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import two_decimal_ratio
-from feedloom.functions.times import hours_between, within_hours_after
+from feedloom.functions.times import hour_start, hours_between, within_hours_after
+from feedloom.operators.frames import materialize
 from feedloom.settings import STORIES
 
 
-def _early_snapshots(stories: DataFrame, snapshots: DataFrame, hours: int) -> DataFrame:
-    scores = snapshots.where(F.col("source_name") == STORIES).select("source_item_id", "snapshot_at", "score")
+def _early_snapshots(stories: DataFrame, readings: DataFrame, hours: int) -> DataFrame:
+    """The score of each story's last reading in each of its first hours. Later readings go before any is compared."""
+    story = ["source_item_id", "title", "author", "posted_at"]
+    scores = readings.where(F.col("source_name") == STORIES).select(
+        "source_item_id", hour_start(F.col("observed_at")).alias("snapshot_at"), "observed_at", "reading_key", "score"
+    )
     return (
-        stories.select("source_item_id", "title", "author", "posted_at")
+        stories.select(*story)
         .join(scores, "source_item_id")
         .where(within_hours_after(F.col("snapshot_at"), F.col("posted_at"), hours))
+        .groupBy("source_item_id", "snapshot_at")
+        .agg(
+            *(F.first(name).alias(name) for name in story[1:]),
+            F.max_by("score", F.struct("observed_at", "reading_key")).alias("score"),
+        )
     )
 
 
-def fastest_risers(stories: DataFrame, snapshots: DataFrame, hours: int = 2, count: int = 10) -> DataFrame:
+def fastest_risers(stories: DataFrame, readings: DataFrame, hours: int = 2, count: int = 10) -> DataFrame:
     """The stories whose score grew fastest between the first and last snapshot of their first hours."""
     first_at, latest_at = F.min("snapshot_at"), F.max("snapshot_at")
     first_score, latest_score = F.min_by("score", "snapshot_at"), F.max_by("score", "snapshot_at")
     growth = latest_score.cast("bigint") - first_score
     return (
-        _early_snapshots(stories, snapshots, hours)
+        _early_snapshots(stories, readings, hours)
         .groupBy("source_item_id", "title", "author")
         .agg(
             F.count("*").alias("snapshot_count"),
@@ -40,18 +50,19 @@ def fastest_risers(stories: DataFrame, snapshots: DataFrame, hours: int = 2, cou
     )
 
 
-def growth_curves(stories: DataFrame, snapshots: DataFrame, hours: int = 6) -> DataFrame:
+def growth_curves(stories: DataFrame, readings: DataFrame, hours: int = 6) -> DataFrame:
     """Each story's score in its first hours, and the share of stories of that age that had less."""
     # A story has at most `hours` rows here.
     story = Window.partitionBy("source_item_id").orderBy("snapshot_at")
     gained = F.col("score").cast("bigint") - F.lag("score").over(story)
-    points = _early_snapshots(stories, snapshots, hours).select(
+    points = _early_snapshots(stories, readings, hours).select(
         "source_item_id",
         F.floor(hours_between(F.col("posted_at"), F.col("snapshot_at"))).cast("int").alias("age_hour"),
         "snapshot_at",
         "score",
         (gained / hours_between(F.lag("snapshot_at").over(story), F.col("snapshot_at"))).alias("growth_per_hour"),
     )
+    points = materialize(points)
     # Ranking the points would put all stories of an age in one task; their histogram is tiny.
     age = Window.partitionBy("age_hour")
     below = F.sum("count").over(age.orderBy("score")) - F.col("count")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import materialize
 from feedloom.operators.graphs import climb
 
 
@@ -16,7 +17,7 @@ def comment_paths(story_content: DataFrame) -> DataFrame:
     That ancestor's id is `top`, the direct reply to it is `branch`, and `depth` counts the links.
     """
     links = _comments(story_content).selectExpr("source_item_id AS node", "parent_item_id AS parent")
-    return climb(links).selectExpr("node AS source_item_id", "top", "branch", "CAST(depth AS int) AS depth")
+    return climb(materialize(links)).selectExpr("node AS source_item_id", "top", "branch", "int(depth) AS depth")
 
 
 def roots(story_content: DataFrame) -> DataFrame:
