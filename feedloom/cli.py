@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from feedloom import catalog, tables
 from feedloom.functions.times import utc
 from feedloom.operators.columns import catalog_table
-from feedloom.operators.frames import materialize
-from feedloom.plans import transfer
+from feedloom.operators.frames import constants, materialize
+from feedloom.plans import cycle, transfer
 from feedloom.plans.analytics.export import ANALYSES, AnalysisInput, export_analyses
 from feedloom.plans.ingest import loads, silver
 from feedloom.plans.quality import checks, gate, integrity
@@ -27,12 +27,14 @@ from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.sources.landing import read_landing
 from feedloom.streaming import ingest, monitors, totals
 from feedloom.streaming.runner import run_to_end
-from feedloom.warehouse import DEFAULT_BUCKETS, Warehouse
+from feedloom.warehouse import Warehouse
 
 Arguments = argparse.Namespace
 
 # The streaming jobs that a landing folder can feed, each with the source whose envelopes it takes.
 LANDING_STREAMS = {
+    "story-load": (STORIES, lambda warehouse, rows: ingest.to_star(warehouse, STORIES, rows)),
+    "article-load": (ARTICLES, lambda warehouse, rows: ingest.to_star(warehouse, ARTICLES, rows)),
     "story-bronze": (STORIES, lambda warehouse, rows: ingest.to_bronze(warehouse, STORIES, rows)),
     "article-bronze": (ARTICLES, lambda warehouse, rows: ingest.to_bronze(warehouse, ARTICLES, rows)),
     "story-silver": (STORIES, lambda warehouse, rows: ingest.to_silver(warehouse, silver.ITEMS, rows)),
@@ -44,13 +46,29 @@ LANDING_STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.buckets)
+    return Warehouse(spark, args.warehouse)
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(100, truncate=False)
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.out:
+        rows.write.parquet(args.out)
+    else:
+        _show(rows)
+
+
+def _landed(spark: SparkSession, args: Arguments, source_name: str) -> DataFrame:
+    if args.data:
+        return Dataset(spark, args.data).read(LANDED[source_name])
+    landed = read_landing(spark, args.landing).where(F.col("source_name") == source_name)
+    if args.since:
+        landed = landed.where(F.col("ingested_at") >= utc(args.since))
+    return materialize(landed.drop("source_name"))
+
+
 def _init(spark: SparkSession, args: Arguments) -> None:
     """Create the tables that are absent and seed the dimensions."""
     seeds.initialize(_warehouse(spark, args))
@@ -58,7 +76,8 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Take over a dataset's cleaned tables and readings, and build the star schema from them."""
-    transfer.adopt_dataset(_warehouse(spark, args), Dataset(spark, args.data))
+    for adopt in (transfer.adopt_content, transfer.adopt_readings):
+        adopt(_warehouse(spark, args), Dataset(spark, args.data))
 
 
 def _export_tables(spark: SparkSession, args: Arguments) -> None:
@@ -69,14 +88,7 @@ def _export_tables(spark: SparkSession, args: Arguments) -> None:
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load a source's landed batches into all layers. Exits with 1 if one was rejected or failed."""
     warehouse, started = _warehouse(spark, args), datetime.now(UTC)
-    if args.landing:
-        landed = read_landing(spark, args.landing).where(F.col("source_name") == args.source)
-        if args.since:
-            landed = landed.where(F.col("ingested_at") >= utc(args.since))
-        envelopes = materialize(landed.drop("source_name"))
-    else:
-        envelopes = Dataset(spark, args.data).read(LANDED[args.source])
-    appended = loads.run_load(warehouse, loads.LOADS[args.source], envelopes)
+    appended = loads.run_load(warehouse, loads.LOADS[args.source], _landed(spark, args, args.source))
     print(f"{appended.inserted} envelopes were new to bronze.")
     runs = warehouse.read(tables.LOAD_RUNS[args.source]).where(F.col("finished_at") >= started)
     _show(runs.groupBy("status", "failure").agg(F.count("*").alias("batches")))
@@ -88,6 +100,20 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
     loads.finish_batches(_warehouse(spark, args), *loads.LOADS.values())
 
 
+def _reprocess(spark: SparkSession, args: Arguments) -> bool:
+    """Clean batches again from bronze, after a fix to the rules. Exits with 1 if one is unknown or was rejected."""
+    named = constants(spark, F.explode(F.lit(args.batch)).alias("batch_id"))
+    count = loads.reprocess(_warehouse(spark, args), loads.LOADS[args.source], named)
+    print(f"{count} batches were reprocessed.")
+    return count == len(set(args.batch))
+
+
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Load both sources, check them and build the report."""
+    landed = {source_name: _landed(spark, args, source_name) for source_name in SOURCE_NAMES}
+    cycle.run_cycle(_warehouse(spark, args), landed, args.as_of, args.zone)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
     source_name, job = LANDING_STREAMS[args.job]
@@ -165,9 +191,9 @@ def _analyses(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run Spark SQL on the warehouse, whose tables are named like gold_fact_post."""
+    """Run Spark SQL on tables named like gold_fact_post. Shows the first rows, or writes all."""
     _warehouse(spark, args).register_views()
-    _show(spark.sql(args.statement))
+    _deliver(spark.sql(args.statement), args)
 
 
 def _maintain(spark: SparkSession, args: Arguments) -> None:
@@ -184,10 +210,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     query = catalog.named_queries()[args.name]
     takes_time = args.as_of and "as_of" in inspect.signature(query).parameters
     result = query(spark, args.data, as_of=args.as_of) if takes_time else query(spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        _show(result)
+    _deliver(result, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,7 +219,6 @@ def _parser() -> argparse.ArgumentParser:
 
     in_warehouse, on_data, at_time, to_folder, with_limits = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     in_warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
-    in_warehouse.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="partitions per new table")
     on_data.add_argument("--data", required=True, help="a folder of input tables")
     at_time.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     at_time.add_argument("--zone", default=REPORT_ZONE, help="the time zone that dates the report")
@@ -204,6 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     for option, source_name in (("--max-story-age", STORIES), ("--max-article-age", ARTICLES)):
         hours = checks.DEFAULT_LIMITS.max_age_hours[source_name]
         with_limits.add_argument(option, type=float, default=hours, help="hours since the newest post")
+    of_landed, to_parquet = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    of_landed.add_argument("--since", type=datetime.fromisoformat, help="with --landing: skip files older than this")
+    landed = of_landed.add_mutually_exclusive_group(required=True)
+    landed.add_argument("--landing", help="a landing folder of JSON files")
+    landed.add_argument("--data", help="a folder of input tables")
+    to_parquet.add_argument("--out", help="write all rows as Parquet to this folder, which must not exist yet")
 
     def command(run: Callable[..., bool | None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -215,13 +243,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_adopt, in_warehouse, on_data)
     command(_export_tables, in_warehouse, to_folder)
 
-    load = command(_load, in_warehouse)
-    load.add_argument("source", choices=SOURCE_NAMES)
-    load.add_argument("--since", type=datetime.fromisoformat, help="with --landing: skip files older than this")
-    landed = load.add_mutually_exclusive_group(required=True)
-    landed.add_argument("--landing", help="a landing folder of JSON files")
-    landed.add_argument("--data", help="a folder of input tables")
+    command(_load, in_warehouse, of_landed).add_argument("source", choices=SOURCE_NAMES)
     command(_resume, in_warehouse)
+    reprocess = command(_reprocess, in_warehouse)
+    reprocess.add_argument("source", choices=SOURCE_NAMES)
+    reprocess.add_argument("--batch", action="append", required=True, help="a batch id; may be given several times")
+    command(_cycle, in_warehouse, of_landed, at_time)
 
     stream = command(_stream, in_warehouse)
     stream.add_argument("job", choices=LANDING_STREAMS)
@@ -242,12 +269,11 @@ def _parser() -> argparse.ArgumentParser:
     analyses = command(_analyses, in_warehouse, at_time, to_folder)
     analyses.add_argument("--only", action="append", default=[], choices=ANALYSES, help="default: all")
 
-    command(_sql, in_warehouse).add_argument("statement")
+    command(_sql, in_warehouse, to_parquet).add_argument("statement")
     command(_maintain, in_warehouse)
-    query = command(_query, on_data)
+    query = command(_query, on_data, to_parquet)
     query.add_argument("name", choices=sorted(catalog.named_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("--as-of", type=datetime.fromisoformat, help="for queries that report on an instant")
-    query.add_argument("--out", help="a folder that doesn't exist yet")
     return parser
 
 

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from feedloom.session import scratch_dir
 
-# Less input than the first isn't worth a task. The second is Spark's default size of a file split.
-_LEAST_TASK_BYTES = 128 * 1024
-_SPLIT_BYTES = 128 * 1024**2
-
 
 def constants(spark: SparkSession, *columns: Column) -> DataFrame:
     """A frame of literal columns: one row, or one per element where a column explodes an array."""
@@ -53,17 +49,6 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores before costly work per row; a large one is left as it is.
-
-    An hourly batch is often a single file, which would otherwise be parsed by a single task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(estimated_bytes // _LEAST_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _SPLIT_BYTES else rows
-
-
 def split_by_range(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:
     """Cut rows into consecutive parts of similar size along a non-null number; ties stay together."""
     if parts == 1:

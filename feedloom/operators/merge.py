@@ -4,19 +4,17 @@ Each operator reads only the partitions that the incoming rows fall into, and ch
 one step, so a job can stop anywhere and be run again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import cached
+from feedloom.operators.frames import materialize_and_measure
 from feedloom.operators.keyed import Order, last_per_key
 from feedloom.sources.table import ConcurrentWriteError, Table
 
-_RETRIES = 3
-_FEW_ROWS = 100_000
+_RETRIES = 8
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -36,48 +34,72 @@ def redone_on_conflict(operator: Callable) -> Callable:
     return run
 
 
-@contextmanager
-def _touched_partitions(table: Table, rows: DataFrame) -> Iterator[list[str]]:
-    """The stored partitions that the rows fall into. If finding them takes a pass, it fills a cache."""
-    with cached(rows) if len(table.partitions) > 1 else nullcontext():
-        yield table.partitions_of(rows)
+def staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The incoming rows, computed once, and the stored partitions that they fall into.
+
+    Written out, their size is known, so Spark broadcasts their keys whenever it can and the stored rows
+    needn't be shuffled to meet them.
+    """
+    if not table.partitions:
+        return rows, []
+    rows, found = materialize_and_measure(rows, partitions=F.collect_set(table.spec.partitioning()))
+    return rows, sorted(set(found["partitions"]) & set(table.partitions))
 
 
 @redone_on_conflict
 def insert_absent(table: Table, rows: DataFrame) -> int:
     """Append the rows whose key the table lacks and return their number. Keys must not repeat."""
-    with _touched_partitions(table, rows) as partitions:
-        return table.append(rows.join(table.read(partitions), list(table.spec.key), "left_anti"))
+    rows, partitions = staged(table, table.conform(rows))
+    return table.append(rows.join(table.read(partitions), list(table.spec.key), "left_anti"))
 
 
 @redone_on_conflict
 def upsert(table: Table, rows: DataFrame) -> None:
     """Insert the rows, replacing stored rows of the same key. Keys must not repeat."""
-    rows = table.conform(rows)
-    with _touched_partitions(table, rows) as partitions:
-        kept = table.read(partitions).join(rows, list(table.spec.key), "left_anti")
-        table.replace(partitions, kept.unionByName(rows))
+    rows, partitions = staged(table, table.conform(rows))
+    kept = table.read(partitions).join(rows, list(table.spec.key), "left_anti")
+    table.replace(partitions, kept.unionByName(rows))
+
+
+@redone_on_conflict
+def delete_matching(table: Table, rows: DataFrame) -> None:
+    """Take out the stored rows that have the key of one of these rows."""
+    rows, partitions = staged(table, rows)
+    if partitions:
+        table.replace(partitions, table.read(partitions).join(rows, list(table.spec.key), "left_anti"))
+
 
+def _merge(
+    table: Table, rows: DataFrame, combine: Combine, keep: str = "true", progress: Mapping[str, int] | None = None
+) -> None:
+    def marked(some: DataFrame, incoming: bool) -> DataFrame:
+        return table.conform(some).withColumn("incoming", F.lit(incoming))
 
-def _merged(stored: DataFrame, rows: DataFrame, key: list[str], combine: Combine) -> DataFrame:
-    if rows.is_cached and rows.count() <= _FEW_ROWS:
-        # Spark can broadcast this few keys, so the stored rows that don't change skip the shuffle by key.
-        changed = combine(stored.join(rows, key, "left_semi").unionByName(rows))
-        return stored.join(rows, key, "left_anti").unionByName(changed)
-    return combine(stored.unionByName(rows))
+    rows, partitions = staged(table, table.conform(combine(marked(rows, True))))
+    if partitions:
+        # Only the stored rows that an incoming key matches are combined; the others are just copied.
+        stored, key = table.read(partitions), list(table.spec.key)
+        matched = marked(stored.join(rows, key, "left_semi"), False)
+        changed = table.conform(combine(matched.unionByName(marked(rows, True))))
+        rows = stored.join(rows, key, "left_anti").unionByName(changed)
+    table.replace(partitions, rows.where(keep), progress)
 
 
 @redone_on_conflict
 def merge(table: Table, rows: DataFrame, combine: Combine) -> None:
-    """Store what `combine` makes of the stored and incoming rows together: at most one row per key."""
-    rows = table.conform(rows)
-    with _touched_partitions(table, rows) as partitions:
-        table.replace(partitions, _merged(table.read(partitions), rows, list(table.spec.key), combine))
+    """Store what `combine` makes of each key's stored and incoming rows, which a column `incoming` tells apart.
+
+    It must give one row per key. It is applied to the incoming rows first, and then to that result and the stored.
+    """
+    _merge(table, rows, combine)
 
 
 def upsert_latest(table: Table, versions: DataFrame, order: Order) -> None:
-    """Keep the last version of each key by `order`, stored or incoming, so arrival order is irrelevant."""
-    merge(table, versions, lambda rows: last_per_key(rows, table.spec.key, order))
+    """Keep the last version of each key by `order`, so arrival order is irrelevant. In a tie, the incoming wins."""
+    if table.spec.latest_by:
+        redone_on_conflict(Table.append)(table, last_per_key(versions, table.spec.key, order))
+    else:
+        merge(table, versions, lambda rows: last_per_key(rows, table.spec.key, [*order, "incoming"]))
 
 
 @redone_on_conflict
@@ -91,9 +113,9 @@ def update_columns(table: Table, changes: DataFrame, only_if: Column) -> None:
     columns = [name for name in changes.columns if name not in key]
     applies = F.col("new").isNotNull() & only_if
     updated = {name: F.when(applies, F.col(f"new.{name}")).otherwise(F.col(name)) for name in columns}
-    with _touched_partitions(table, changes) as partitions:
-        incoming = changes.select(*key, F.struct(*columns).alias("new"))
-        table.replace(partitions, table.read(partitions).join(incoming, key, "left").withColumns(updated))
+    changes, partitions = staged(table, changes)
+    incoming = changes.select(*key, F.struct(*columns).alias("new"))
+    table.replace(partitions, table.read(partitions).join(incoming, key, "left").withColumns(updated))
 
 
 @redone_on_conflict
@@ -102,17 +124,13 @@ def add_to_totals(table: Table, deltas: DataFrame, totals: Sequence[str], stream
 
     The first of `totals` counts what a row stands for; the row goes when that count falls to zero.
     """
-    if table.progress.get(stream, -1) >= batch_number:
-        return
-    deltas = table.conform(deltas)
-    labels = [name for name in deltas.columns if name not in totals]
+    labels = [name for name in table.spec.schema.names if name not in totals]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals)).where(F.col(totals[0]) != 0)
+        return rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals))
 
-    with _touched_partitions(table, deltas) as partitions:
-        merged = _merged(table.read(partitions), deltas, list(table.spec.key), add_up)
-        table.replace(partitions, merged, progress={stream: batch_number})
+    if table.progress.get(stream, -1) < batch_number:
+        _merge(table, deltas, add_up, keep=f"{totals[0]} != 0", progress={stream: batch_number})
 
 
 @redone_on_conflict

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import as_string, member
-from feedloom.operators.frames import spread
 from feedloom.operators.graphs import reachable
 from feedloom.operators.keyed import look_up
 from feedloom.operators.ordering import with_row_number
@@ -35,7 +34,7 @@ def comment_closure(story_envelopes: DataFrame) -> DataFrame:
     def node(id_column: str) -> Column:
         return F.concat_ws(" ", id_column, "batch_id")
 
-    children = child_entries(spread(story_envelopes))
+    children = child_entries(story_envelopes)
     edges = children.select(node("parent_id").alias("parent"), node("item_id").alias("node"))
     seeds = feed_entries(story_envelopes).select(node("item_id").alias("node"))
     found = reachable(edges.distinct(), seeds).selectExpr(

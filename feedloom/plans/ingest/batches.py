@@ -1,8 +1,12 @@
 """Whether a landed batch is a complete extraction. Loading half of one would look like a quiet day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.operators.frames import materialize
+from feedloom.operators.keyed import look_up, top_per_key
 from feedloom.plans.ingest import envelopes as routes
 
 # What the article collectors ask for in every run, and the least number of details that this yields.
@@ -11,43 +15,70 @@ MIN_LATEST_PAGES = 5
 MIN_DETAILS = 500
 
 
+def _flagged(envelopes: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
+    """Each envelope once, with a flag for each kind. One that was read while half written is whole once read again."""
+    is_malformed = F.col("endpoint").isNull() | F.col("payload").isNull()
+    return envelopes.groupBy("batch_id", "payload_key").agg(
+        F.bool_and(is_malformed).alias("malformed"), *(F.bool_or(flag).alias(kind) for kind, flag in kinds.items())
+    )
+
+
+def _counted(flagged: DataFrame) -> DataFrame:
+    counts = (F.count_if(kind).alias(f"{kind}_count") for kind in flagged.columns[2:])
+    return flagged.groupBy("batch_id").agg(F.count("*").alias("response_count"), *counts)
+
+
+def _with_verdict(counts: DataFrame, failure: Column) -> DataFrame:
+    return counts.withColumns({"passed": failure.isNull(), "failure": failure})
+
+
 def story_verdicts(envelopes: DataFrame) -> DataFrame:
     """Per batch: its counts, whether it `passed`, and the first `failure`: 'feeds' or 'items'."""
-    counts = (
-        envelopes.select("batch_id", "payload_key", routes.is_feed().alias("feed"), routes.is_item().alias("item"))
-        .distinct()
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("response_count"),
-            F.count_if("feed").alias("feed_count"),
-            F.count_if("item").alias("item_count"),
-        )
-    )
     failure = F.when(F.col("feed_count") < len(routes.FEEDS), "feeds").when(F.col("item_count") == 0, "items")
-    return counts.withColumns({"passed": failure.isNull(), "failure": failure})
+    return _with_verdict(_counted(_flagged(envelopes, {"feed": routes.is_feed(), "item": routes.is_item()})), failure)
 
 
-def article_verdicts(envelopes: DataFrame) -> DataFrame:
-    """Per batch: its counts, whether it `passed`, and the first `failure`, named after its count."""
+def _article_kinds() -> dict[str, Column]:
     endpoint = F.col("endpoint")
-    kinds = {
-        "malformed_count": endpoint.isNull() | F.col("payload").isNull(),
-        "top_count": endpoint.startswith(routes.TOP_PAGE),
-        "tag_count": endpoint.startswith(routes.TAG_PAGE),
-        "latest_page_count": endpoint.startswith(routes.LATEST_PAGE),
-        "detail_count": endpoint.startswith("articles/") & F.col("source_item_id").isNotNull(),
+    return {
+        "top": endpoint.startswith(routes.TOP_PAGE),
+        "tag": endpoint.startswith(routes.TAG_PAGE),
+        "latest_page": endpoint.startswith(routes.LATEST_PAGE),
+        "detail": endpoint.startswith("articles/") & F.col("source_item_id").isNotNull(),
     }
-    counts = (
-        envelopes.select("batch_id", "payload_key", *(flag.alias(name) for name, flag in kinds.items()))
-        .distinct()
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("response_count"), *(F.count_if(name).alias(name) for name in kinds))
-    )
-    failure = (
-        F.when(F.col("malformed_count") > 0, "malformed")
-        .when(F.col("top_count") != 1, "top")
+
+
+def _what_articles_lack() -> Column:
+    return (
+        F.when(F.col("top_count") != 1, "top")
         .when(F.col("tag_count") != TAG_PAGES, "tag")
         .when(F.col("latest_page_count") < MIN_LATEST_PAGES, "latest")
         .when(F.col("detail_count") < MIN_DETAILS, "detail")
     )
-    return counts.withColumns({"passed": failure.isNull(), "failure": failure})
+
+
+def article_verdicts(envelopes: DataFrame) -> DataFrame:
+    """Per batch: its counts, whether it `passed`, and the first `failure`, named after its count."""
+    failure = F.when(F.col("malformed_count") > 0, "malformed").otherwise(_what_articles_lack())
+    return _with_verdict(_counted(_flagged(envelopes, _article_kinds())), failure)
+
+
+def article_verdicts_so_far(envelopes: DataFrame) -> DataFrame:
+    """Like `article_verdicts`, but a batch passes if it did at any point of its arrival, whatever followed.
+
+    A malformed envelope or a list page too many spoils a batch for good, so what came before the first decides.
+    """
+    kinds = _article_kinds()
+    flagged = materialize(_flagged(envelopes, kinds))
+    allowed = F.when(F.col("malformed"), 0).when(F.col("top"), 1).when(F.col("tag"), TAG_PAGES)
+    limited = flagged.withColumn("allowed", allowed).where("allowed IS NOT NULL")
+    spoilers = (
+        top_per_key(limited, ["batch_id", "allowed"], ["payload_key"], TAG_PAGES + 1)
+        .where("rank > allowed")
+        .groupBy("batch_id")
+        .agg(F.min("payload_key").alias("spoiled_at"))
+    )
+    in_time = look_up(flagged, spoilers, ["batch_id"], "left").withColumns(
+        {kind: F.col(kind) & F.expr("spoiled_at IS NULL OR payload_key < spoiled_at") for kind in kinds}
+    )
+    return _with_verdict(_counted(in_time.drop("spoiled_at")), _what_articles_lack())

@@ -1,18 +1,19 @@
-"""Bronze: every landed response once, exactly as it came, so that later layers can be rebuilt."""
+"""Bronze: every landed response once, exactly as it came, so that later layers can be rebuilt.
+
+Envelopes lie in order of arrival. An index tells on which days and in which writes each batch has any.
+"""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import hour_start
+from feedloom.operators.frames import materialize
 from feedloom.operators.keyed import first_per_key
-from feedloom.operators.merge import insert_absent
 from feedloom.plans import quarantine
 from feedloom.session import run_together
 from feedloom.sources.table import Table
-from feedloom.tables import BATCH_HOURS, ENVELOPES
+from feedloom.tables import BATCH_INDEX, ENVELOPES
 from feedloom.warehouse import Warehouse
 
 
@@ -23,39 +24,61 @@ class Appended(NamedTuple):
     set_aside: int
 
 
+def _is_whole() -> Column:
+    return F.col("endpoint").isNotNull() & F.col("payload").isNotNull()
+
+
+def current_index(warehouse: Warehouse, source_name: str) -> tuple[Table, int]:
+    """The batch index, brought up to date with bronze, and the version of bronze that it covers."""
+    table, index = warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_INDEX[source_name])
+    covered = index.progress.get(table.spec.name, 0)
+    if table.live_folders(since=covered + 1):
+        places = table.read(since=covered + 1).groupBy(
+            "batch_id", F.col("revision").alias("revision_added"), F.to_date("ingested_at").alias("day")
+        )
+        index.append(places.agg(F.count("*").alias("envelope_count")), {table.spec.name: table.version})
+    return index, table.version
+
+
 def _stored_batches(table: Table, index: Table, batches: DataFrame) -> DataFrame:
-    hours = index.read(index.partitions_of(batches)).join(batches, "batch_id", "left_semi")
-    partitions = table.partitions_of(hours.withColumnRenamed("hour", "ingested_at"))
-    return table.read(partitions).join(batches, "batch_id", "left_semi")
+    if not table.partitions:
+        return table.read()
+    places = index.read().join(batches, "batch_id", "left_semi")
+    days, since = places.agg(F.collect_set(F.col("day").cast("string")), F.min("revision_added")).first()
+    return table.read(days, since or 0).join(batches, "batch_id", "left_semi")
 
 
 def read_batches(warehouse: Warehouse, source_name: str, batches: DataFrame) -> DataFrame:
-    """The stored envelopes of the batches in `batches.batch_id`, read from their partitions only."""
-    return _stored_batches(
-        warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_HOURS[source_name]), batches
-    )
+    """The stored envelopes of the batches in `batches.batch_id`; no other day or earlier write is opened."""
+    index, _ = current_index(warehouse, source_name)
+    return _stored_batches(warehouse.table(ENVELOPES[source_name]), index, batches)
 
 
-def append(
-    warehouse: Warehouse, source_name: str, envelopes: DataFrame, progress: Mapping[str, int] | None = None
-) -> Appended:
-    """Add the envelopes that bronze doesn't hold yet; stored rows never change.
+def insert(warehouse: Warehouse, source_name: str, envelopes: DataFrame, batches: DataFrame) -> int:
+    """Add those whole envelopes of the `batches` that bronze doesn't hold yet, and return their number.
 
     An envelope is identified by its batch, endpoint and item. Of several new ones with one identity,
-    the first to have landed stays. Those without endpoint or payload go to quarantine. `progress` is
-    recorded in the bronze table together with the rows.
+    the first to have landed stays; stored rows never change.
     """
-    table, index = warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_HOURS[source_name])
-    is_whole = F.col("endpoint").isNotNull() & F.col("payload").isNotNull()
-    broken = quarantine.entries(envelopes.where(~is_whole), table.spec, "envelope_not_null", "ingested_at")
-    landed = envelopes.where(is_whole).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
-    hours = envelopes.select("batch_id", hour_start(F.col("ingested_at")).alias("hour")).distinct()
-
-    def insert() -> int:
-        stored = _stored_batches(table, index, hours.select("batch_id"))
-        # The index goes first: an hour too many is harmless, a missing one would hide stored envelopes.
-        insert_absent(index, hours)
-        firsts = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
-        return table.append(firsts.join(stored, list(table.spec.key), "left_anti"), progress)
-
-    return Appended(*run_together(warehouse.spark, insert, lambda: quarantine.store(warehouse, source_name, broken)))
+    table, (index, _) = warehouse.table(ENVELOPES[source_name]), current_index(warehouse, source_name)
+    landed = envelopes.where(_is_whole()).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
+    firsts = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
+    inserted = table.append(firsts.join(_stored_batches(table, index, batches), list(table.spec.key), "left_anti"))
+    current_index(warehouse, source_name)
+    return inserted
+
+
+def set_aside(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> int:
+    """Quarantine the envelopes without endpoint or payload, and return how many of them are new there."""
+    broken = envelopes.where(~_is_whole())
+    entries = quarantine.entries(broken, ENVELOPES[source_name], "envelope_not_null", "ingested_at")
+    return quarantine.store(warehouse, source_name, entries)
+
+
+def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appended:
+    """`insert` and `set_aside` envelopes, whether or not their batches are complete."""
+
+    def insert_all() -> int:
+        return insert(warehouse, source_name, envelopes, materialize(envelopes.select("batch_id").distinct()))
+
+    return Appended(*run_together(warehouse.spark, insert_all, lambda: set_aside(warehouse, source_name, envelopes)))

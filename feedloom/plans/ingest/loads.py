@@ -1,9 +1,9 @@
 """The story and article loads: landed batches through bronze and silver into the star schema.
 
 A load has two halves. `land_batches` validates and writes bronze; `finish_batches` needs nothing but
-the warehouse and does the rest. The run audit ties them together: a batch is 'running' from before
-its bronze write until after its gold write. Every step can be repeated, so after a stop anywhere it
-is enough to run the load again. Landed input is only ever read.
+the warehouse and does the rest, for every accepted batch that has envelopes in bronze which are newer
+than its last run. Every step can be repeated, so after a stop anywhere it is enough to run the load
+again. A batch may land in any number of parts, in any order. Landed input is only ever read.
 """
 
 from collections.abc import Callable
@@ -13,15 +13,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import materialize, spread, union_all
-from feedloom.operators.merge import upsert
+from feedloom.operators.frames import materialize, materialize_and_measure, union_all
+from feedloom.operators.merge import delete_matching, upsert_latest
 from feedloom.plans import quarantine
 from feedloom.plans.ingest import batches, bronze, silver
 from feedloom.plans.star import facts, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.table import Table
-from feedloom.tables import ENVELOPES, LOAD_RUNS
+from feedloom.tables import ENVELOPES, HELD_BACK, LOAD_RUNS
 from feedloom.warehouse import Warehouse
 
 COUNTS = ("bronze_count", "silver_count", "gold_count")
@@ -36,6 +36,7 @@ class Load:
     silver_tables: tuple[silver.SilverTable, ...]
     fact_candidates: Callable[[DataFrame], DataFrame]
     fails_without_silver: bool
+    has_tags: bool
 
 
 STORY_LOAD = Load(
@@ -44,6 +45,7 @@ STORY_LOAD = Load(
     (silver.ITEMS, silver.PROFILES),
     facts.story_candidates,
     fails_without_silver=False,
+    has_tags=False,
 )
 ARTICLE_LOAD = Load(
     ARTICLES,
@@ -51,61 +53,90 @@ ARTICLE_LOAD = Load(
     (silver.ARTICLE_DETAILS,),
     facts.article_candidates,
     fails_without_silver=True,
+    has_tags=True,
 )
 LOADS = {load.source_name: load for load in (STORY_LOAD, ARTICLE_LOAD)}
 
 
-def _running(audit: Table) -> DataFrame:
-    # Written out, they are sized by themselves and not by the whole audit, so a usual load can broadcast
-    # them instead of shuffling its payloads by batch.
-    return materialize(audit.read().where("status = 'running'"))
+def _judged(audit: Table, load: Load, envelopes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Each batch's verdict, its `status` so far and whether it is `accepted`; and how many batches need what."""
+    verdicts = load.verdicts(envelopes).join(audit.read().select("batch_id", "status"), "batch_id", "left")
+    is_accepted = F.col("passed") | F.coalesce(F.col("status") != "rejected", F.lit(False))
+    return materialize_and_measure(
+        verdicts.withColumn("accepted", is_accepted),
+        unfinished=F.count_if(F.col("status").isin("rejected", "running")),
+        rejected=F.count_if(~F.col("accepted")),
+        spoiled=F.count_if(F.col("accepted") & (F.col("malformed_count") > 0)),
+    )
 
 
 def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bronze.Appended:
-    """Audit the landed batches as 'rejected' or 'running', and append the running ones to bronze.
+    """Audit the landed batches as 'rejected' or 'running', and add the new envelopes of accepted ones to bronze.
 
-    A batch that the audit knows is skipped unless more of its envelopes have landed since, so the
-    input may keep old batches without their being loaded again.
+    The envelopes of a rejected batch are held back, and validated again together with any more that land. An
+    accepted batch stays accepted: its late envelopes are added, or quarantined if they are malformed.
     """
-    audit = warehouse.table(LOAD_RUNS[load.source_name])
-    opened = (
-        load.verdicts(envelopes)
-        .join(audit.read().select("batch_id", "landed_count", *COUNTS), "batch_id", "left")
-        .where("response_count > coalesce(landed_count, 0)")
-        .selectExpr(
+    name = load.source_name
+    audit, held = warehouse.table(LOAD_RUNS[name]), warehouse.table(HELD_BACK[name])
+    judged, counts = _judged(audit, load, envelopes)
+    earlier = held.read().join(judged.where("status IN ('rejected', 'running')"), "batch_id", "left_semi")
+    if resumes := counts["unfinished"] and held.partitions:
+        envelopes = held.conform(envelopes).unionByName(earlier)
+        judged, counts = _judged(audit, load, envelopes)
+    accepted = judged.where("accepted")
+    admitted = envelopes.join(accepted, "batch_id", "left_semi")
+    audit.append(
+        judged.where("status IS NULL OR (status = 'rejected' AND accepted)").selectExpr(
             "batch_id",
-            "IF(passed, 'running', 'rejected') AS status",
+            "IF(accepted, 'running', 'rejected') AS status",
             "failure",
-            "response_count AS landed_count",
-            *(f"coalesce({name}, 0) AS {name}" for name in COUNTS),
+            *(f"0 AS {count}" for count in COUNTS),
             "current_timestamp() AS started_at",
-            "IF(passed, NULL, current_timestamp()) AS finished_at",
+            "IF(accepted, NULL, current_timestamp()) AS finished_at",
         )
     )
-    upsert(audit, opened)
-    accepted = envelopes.join(_running(audit), "batch_id", "left_semi")
-    return bronze.append(warehouse, load.source_name, accepted, progress={audit.spec.name: audit.version})
 
+    def hold_back() -> None:
+        if counts["rejected"]:
+            upsert_latest(held, envelopes.join(judged.where("NOT accepted"), "batch_id", "left_semi"), ["ingested_at"])
 
-def _is_half_done(warehouse: Warehouse, load: Load) -> bool:
-    """Whether bronze was written for the audit as it stands: batches were opened, and not closed since."""
-    audit = warehouse.table(LOAD_RUNS[load.source_name])
-    return warehouse.table(ENVELOPES[load.source_name]).progress.get(audit.spec.name) == audit.version
+    inserted, set_aside, _ = run_together(
+        warehouse.spark,
+        lambda: bronze.insert(warehouse, name, admitted, accepted),
+        lambda: bronze.set_aside(warehouse, name, admitted) if counts["spoiled"] else 0,
+        hold_back,
+    )
+    if resumes:
+        delete_matching(held, earlier.join(accepted, "batch_id", "left_semi"))
+    return bronze.Appended(inserted, set_aside)
 
 
-class _RunningBatches:
-    """A source's running batches, read from bronze and parsed once for all the tables that they feed."""
+class _OpenBatches:
+    """Batches of a source, read from bronze and parsed once for all the tables that they feed."""
 
-    def __init__(self, warehouse: Warehouse, load: Load):
-        self.warehouse, self.load = warehouse, load
-        self.audit = warehouse.table(LOAD_RUNS[load.source_name])
-        self.runs = _running(self.audit)
-        self.envelopes = bronze.read_batches(warehouse, load.source_name, self.runs)
-        parsing = [partial(materialize, table.versions(spread(self.envelopes))) for table in load.silver_tables]
+    def __init__(self, warehouse: Warehouse, load: Load, audit: Table, runs: DataFrame, progress: dict[str, int]):
+        self.warehouse, self.load, self.audit, self.runs, self.progress = warehouse, load, audit, runs, progress
+        envelopes = bronze.read_batches(warehouse, load.source_name, runs)
+        parsing = [partial(materialize, table.versions(envelopes)) for table in load.silver_tables]
         self.versions = dict(zip(load.silver_tables, run_together(warehouse.spark, *parsing)))
         self.candidates = load.fact_candidates(self.versions[load.silver_tables[0]])
         self.posts = facts.in_calendar(self.candidates)
 
+    @classmethod
+    def find(cls, warehouse: Warehouse, load: Load) -> "_OpenBatches | None":
+        """The running batches that have reached bronze, and the finished ones that got more envelopes since."""
+        audit, bronze_name = warehouse.table(LOAD_RUNS[load.source_name]), ENVELOPES[load.source_name].name
+        index, bronze_version = bronze.current_index(warehouse, load.source_name)
+        stored = index.read().groupBy("batch_id").agg(
+            F.sum("envelope_count").alias("bronze_count"),
+            (F.max("revision_added") > audit.progress.get(bronze_name, 0)).alias("has_grown"),
+        )
+        accepted = audit.read().where("status != 'rejected'").drop(*COUNTS).join(stored, "batch_id")
+        # Written out, they are sized by themselves and not by the whole audit, so a usual load can broadcast
+        # them instead of shuffling its payloads by batch.
+        runs, counts = materialize_and_measure(accepted.where("status = 'running' OR has_grown"), open=F.count("*"))
+        return cls(warehouse, load, audit, runs, {bronze_name: bronze_version}) if counts["open"] else None
+
     def store_silver(self) -> None:
         """Upsert the silver tables, and quarantine what they or the facts refuse."""
         refused = [facts.refused(self.candidates), *(table.refused(rows) for table, rows in self.versions.items())]
@@ -117,11 +148,14 @@ class _RunningBatches:
 
     def close(self) -> None:
         """Record each batch's outcome and the rows that it brought to each layer."""
-        layers = (self.envelopes, union_all(rows.select("batch_id") for rows in self.versions.values()), self.posts)
+        layers = {
+            "silver_count": union_all(rows.select("batch_id") for rows in self.versions.values()),
+            "gold_count": self.posts,
+        }
         counts = (
-            union_all(rows.select("batch_id", F.lit(name).alias("layer")) for name, rows in zip(COUNTS, layers))
+            union_all(rows.select("batch_id", F.lit(name).alias("layer")) for name, rows in layers.items())
             .groupBy("batch_id")
-            .agg(*(F.count_if(F.col("layer") == name).alias(name) for name in COUNTS))
+            .agg(*(F.count_if(F.col("layer") == name).alias(name) for name in layers))
         )
         failed = F.lit(self.load.fails_without_silver) & (F.col("silver_count") == 0)
         outcome = {
@@ -129,23 +163,25 @@ class _RunningBatches:
             "failure": F.when(failed, "no_silver_rows"),
             "finished_at": F.current_timestamp(),
         }
-        upsert(self.audit, self.runs.drop(*COUNTS).join(counts, "batch_id").withColumns(outcome))
+        closed = self.runs.join(counts, "batch_id", "left").fillna(0, list(layers)).withColumns(outcome)
+        self.audit.append(closed, self.progress)
 
 
 def finish_batches(warehouse: Warehouse, *loads: Load) -> None:
-    """Carry the running batches of the loads from bronze into silver and gold, and close their audit rows.
+    """Carry the open batches of the loads from bronze into silver and gold, and close their audit rows.
 
     If a load stopped before its bronze write, its batches stay running until `land_batches` runs again.
     """
-    spark, half_done = warehouse.spark, [load for load in loads if _is_half_done(warehouse, load)]
-    if not half_done:
+    spark = warehouse.spark
+    sources = [*filter(None, run_together(spark, *(partial(_OpenBatches.find, warehouse, load) for load in loads)))]
+    if not sources:
         return
-    sources = run_together(spark, *(partial(_RunningBatches, warehouse, load) for load in half_done))
     posts = union_all(source.posts for source in sources)
     run_together(
         spark,
-        partial(facts.load_posts, warehouse, posts),
+        partial(facts.load_facts, warehouse, posts),
         partial(snapshots.upsert_readings, warehouse, snapshots.readings_of(posts)),
+        *(partial(facts.load_tags, warehouse, source.posts) for source in sources if source.load.has_tags),
         *(source.store_silver for source in sources),
     )
     run_together(spark, *(source.close for source in sources))
@@ -156,3 +192,16 @@ def run_load(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bronze.A
     appended = land_batches(warehouse, load, envelopes)
     finish_batches(warehouse, load)
     return appended
+
+
+def reprocess(warehouse: Warehouse, load: Load, batch_ids: DataFrame) -> int:
+    """Clean the accepted batches in `batch_ids.batch_id` again, from bronze alone, and return their number.
+
+    Their versions replace the rows that the same envelopes gave before, and never those of later envelopes.
+    Nothing is taken away: a fact stays even if its envelope would no longer give one.
+    """
+    audit = warehouse.table(LOAD_RUNS[load.source_name])
+    named = audit.read().where("status != 'rejected'").join(batch_ids, "batch_id", "left_semi")
+    reopened = audit.append(named.withColumns({"status": F.lit("running"), "finished_at": F.lit(None)}))
+    finish_batches(warehouse, load)
+    return reopened

@@ -1,23 +1,25 @@
 """Ingestion over a dataset folder. Jobs that store rows do so in a new scratch warehouse."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import tables
-from feedloom.operators.frames import spread
-from feedloom.plans.ingest import batches, bronze, diagnostics, history, loads, normalize, silver
+from feedloom.operators.frames import union_all
+from feedloom.plans import cycle, transfer
+from feedloom.plans.ingest import batches, bronze, diagnostics, history, lineage, loads, normalize, silver
 from feedloom.plans.star import facts
 from feedloom.session import run_together
-from feedloom.settings import ARTICLES, STORIES
+from feedloom.settings import ARTICLES, DEFAULT_AS_OF, STORIES
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.warehouse import Warehouse
 
 
 def validate_story_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed story batch has both feeds and at least one item."""
-    return batches.story_verdicts(Dataset(spark, data_dir).story_payloads)
+    return batches.story_verdicts(Dataset(spark, data_dir).story_payloads).drop("malformed_count")
 
 
 def validate_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +30,15 @@ def validate_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_insert_ignore(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Bronze after all landed envelopes were delivered repeatedly; only the first delivery adds rows."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, *LANDED.values())
+    warehouse = Warehouse.scratch(spark)
     appends = [partial(bronze.append, warehouse, name, data.read(landed)) for name, landed in LANDED.items()]
     for _ in range(deliveries):
         run_together(spark, *appends)
-    return warehouse.read_sources(tables.ENVELOPES)
+    return warehouse.read_sources(tables.ENVELOPES).drop("revision")
 
 
 def _cleaned_once(envelopes: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return clean(spread(envelopes)).drop("batch_id", "processed_at").distinct()
+    return clean(envelopes.distinct()).drop("batch_id", "processed_at")
 
 
 def normalize_story_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_payload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed records that give no valid silver row, counted by day and reason."""
     data = Dataset(spark, data_dir)
-    return diagnostics.rejection_summary(spread(data.story_payloads), spread(data.article_payloads))
+    return diagnostics.rejection_summary(data.story_payloads, data.article_payloads)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +70,10 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merged_copy(data: Dataset, stored: str, target: silver.SilverTable) -> DataFrame:
     landed = LANDED[target.source_name]
-    warehouse = Warehouse.scratch(data, stored, landed)
+    warehouse = Warehouse.scratch(data.spark)
     target.adopt(warehouse, data.read(stored))
-    silver.merge_envelopes(warehouse, target, spread(data.read(landed)))
-    return warehouse.read(target.spec).drop("payload_key")
+    silver.merge_envelopes(warehouse, target, data.read(landed))
+    return warehouse.read(target.spec).drop("payload_key", "revision")
 
 
 def silver_story_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def silver_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored items whose scores and comment counts follow newer readings."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     silver.ITEMS.adopt(warehouse, data.story_content)
     silver.refresh_story_metrics(warehouse, data.metric_readings)
     return warehouse.read(tables.STORY_CONTENT).select(
@@ -102,19 +104,19 @@ def story_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and link edits between landed versions of each story."""
-    return history.story_edits(spread(Dataset(spark, data_dir).story_payloads))
+    return history.story_edits(Dataset(spark, data_dir).story_payloads)
 
 
 def profile_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each user profile, with the time in which it was valid."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "user_profiles")
+    warehouse = Warehouse.scratch(spark)
     history.rebuild_profile_versions(warehouse, data.user_profiles, data.story_payloads)
     return warehouse.read(tables.PROFILE_VERSIONS)
 
 
 def _loaded_facts(data: Dataset, source_name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(data, LANDED[source_name])
+    warehouse = Warehouse.scratch(data.spark)
     loads.run_load(warehouse, loads.LOADS[source_name], data.read(LANDED[source_name]))
     return facts.read_posts(warehouse)
 
@@ -134,11 +136,44 @@ def article_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run audit after both loads stopped behind bronze and were finished from the warehouse alone."""
     data = Dataset(spark, data_dir)
-    stopped = Warehouse.scratch(data, *LANDED.values())
+    stopped = Warehouse.scratch(spark)
     first_halves = [
         partial(loads.land_batches, stopped, load, data.read(LANDED[name])) for name, load in loads.LOADS.items()
     ]
     run_together(spark, *first_halves)
-    restarted = Warehouse(spark, stopped.root, stopped.buckets)
+    restarted = Warehouse(spark, stopped.root)
     loads.finish_batches(restarted, *loads.LOADS.values())
     return restarted.read_sources(tables.LOAD_RUNS).select("source_name", "batch_id", "status", *loads.COUNTS)
+
+
+def concurrent_source_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after both loads wrote one warehouse at the same time, knowing of each other only by its tables."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    run_together(
+        spark, *(partial(loads.run_load, warehouse, loads.LOADS[name], data.read(LANDED[name])) for name in LANDED)
+    )
+    return facts.read_posts(warehouse, "author_key", "domain_key").select(
+        *facts.POST, "author", "author_key", "domain", "domain_key", "date_key", "hour_key",
+        "score", "comments_count", "reactions_count", "snapshot_count",
+    )
+
+
+def item_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the loads take each landed item, and from which envelopes its silver row and its fact come."""
+    data = Dataset(spark, data_dir)
+    traces = (partial(lineage.trace_items, loads.LOADS[name], data.read(LANDED[name])) for name in LANDED)
+    return union_all(run_together(spark, *traces))
+
+
+def warehouse_daily_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3
+) -> DataFrame:
+    """What each daily cycle after `as_of` leaves in a warehouse that starts from the stored tables, per source."""
+    data, warehouse, summaries = Dataset(spark, data_dir), Warehouse.scratch(spark), []
+    moments = [as_of + timedelta(days=day + 1) for day in range(days)]
+    transfer.adopt_content(warehouse, data)
+    for moment, *parts in zip(moments, *(cycle.by_cycle(data.read(table), moments) for table in LANDED.values())):
+        landed = dict(zip(LANDED, parts))
+        cycle.run_cycle(warehouse, landed, moment)
+        summaries += [cycle.summarize(warehouse, name, envelopes, moment) for name, envelopes in landed.items()]
+    return union_all(summaries)

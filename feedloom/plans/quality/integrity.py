@@ -55,6 +55,7 @@ def star_violations(warehouse: Warehouse) -> DataFrame:
         "link_unique": unique(links, tables.BRIDGE_POST_TAG.key),
         "link_post_exists": foreign_key(links, POST, facts),
         "link_tag_key_exists": foreign_key(links, tables.DIM_TAG.key, warehouse.read(tables.DIM_TAG)),
+        "snapshot_unique": unique(snapshots, tables.FACT_SNAPSHOT.key),
         "snapshot_post_exists": foreign_key(snapshots, POST, facts),
     }
     for dimension in (tables.DIM_SOURCE, tables.DIM_AUTHOR, tables.DIM_DOMAIN, tables.DIM_DATE, tables.DIM_HOUR):

@@ -9,6 +9,7 @@ from feedloom.functions.times import utc
 from feedloom.plans.posts import posts_by_source
 from feedloom.plans.quality import checks, domains, gate, health, integrity, runs
 from feedloom.plans.star import facts, snapshots
+from feedloom.plans.transfer import adopt_readings
 from feedloom.settings import DEFAULT_AS_OF, HISTORY_START
 from feedloom.sources.dataset import Dataset
 from feedloom.warehouse import Warehouse
@@ -55,7 +56,7 @@ def daily_run_status(
 def quality_gate_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The stored outcome of the day's quality gate, per source and check."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     gate.run_gate(warehouse, gate.GateInput.of(data), as_of)
     return gate.read_outcome(warehouse, utc(as_of).date())
 
@@ -65,7 +66,7 @@ def quality_results_backfill(
 ) -> DataFrame:
     """The audit table after filling in all checks of both sources for every past day."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     gate.backfill_results(warehouse, gate.GateInput.of(data), first_day, as_of)
     return warehouse.read(tables.QUALITY_RESULTS).drop("expectation", "details", "checked_at")
 
@@ -75,7 +76,7 @@ def alert_history(
 ) -> DataFrame:
     """The verdict and alert level that the gate would have given on every past day."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     gate.replay_gate(warehouse, gate.GateInput.of(data), first_day, as_of)
     return warehouse.read(tables.DAILY_STATUS).drop("message", "checked_at")
 
@@ -86,10 +87,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and unresolved keys in a star schema built from all stored posts; there should be none."""
+    """The repeated and unresolved keys in a star schema built from all posts and readings; there should be none."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content", "article_content")
+    warehouse = Warehouse.scratch(spark)
     facts.backfill(warehouse, data.story_content, data.article_content)
+    adopt_readings(warehouse, data)
     return integrity.star_violations(warehouse)
 
 

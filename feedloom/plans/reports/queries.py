@@ -37,7 +37,7 @@ def daily_report_build(
 ) -> DataFrame:
     """The summary and row counts of the day's report after storing its four tables."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     report_date = daily.build_report(warehouse, data.story_content, data.article_content, as_of, zone)
     return daily.read_overview(warehouse, report_date)
 
@@ -47,7 +47,7 @@ def daily_report_export(
 ) -> DataFrame:
     """The rows of the day's exported sheets, after the quality gate has built the report."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     gate.run_gate(warehouse, gate.GateInput.of(data), as_of)
     return export.read_export(spark, export.export_report(warehouse, folder or scratch_dir(spark, "report"), as_of))
 
@@ -57,7 +57,7 @@ def report_backfill(
 ) -> DataFrame:
     """The stored summaries after writing a range of dates, and then its last date again by itself."""
     data, last_day = Dataset(spark, data_dir), utc(as_of).date()
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     daily.backfill_summaries(warehouse, data.story_content, first_day, last_day)
     daily.backfill_summaries(warehouse, data.story_content, last_day, last_day)
     return warehouse.read(REPORT_SUMMARY)

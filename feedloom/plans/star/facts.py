@@ -105,20 +105,16 @@ def load_tags(warehouse: Warehouse, posts: DataFrame) -> None:
     insert_absent(warehouse.table(tables.BRIDGE_POST_TAG), add_tag_key(links).drop("tag_name").distinct())
 
 
-def load_posts(warehouse: Warehouse, posts: DataFrame) -> None:
+def load_facts(warehouse: Warehouse, posts: DataFrame) -> None:
     """Upsert one fact per post from its latest version, after the dimension rows that it refers to."""
-
-    def load_facts() -> None:
-        add_author_key, add_domain_key, _ = run_together(
-            warehouse.spark,
-            partial(load_authors, warehouse, posts),
-            partial(load_domains, warehouse, posts),
-            partial(seed_dimensions, warehouse),
-        )
-        keyed = add_domain_key(add_author_key(posts)).withColumn("source_key", source_key(F.col("source_name")))
-        upsert_latest(warehouse.table(tables.FACT_POST), keyed, version_order())
-
-    run_together(warehouse.spark, load_facts, partial(load_tags, warehouse, posts))
+    add_author_key, add_domain_key, _ = run_together(
+        warehouse.spark,
+        partial(load_authors, warehouse, posts),
+        partial(load_domains, warehouse, posts),
+        partial(seed_dimensions, warehouse),
+    )
+    keyed = add_domain_key(add_author_key(posts)).withColumn("source_key", source_key(F.col("source_name")))
+    upsert_latest(warehouse.table(tables.FACT_POST), keyed, version_order())
 
 
 def backfill(warehouse: Warehouse, story_content: DataFrame, article_content: DataFrame) -> None:
@@ -126,14 +122,15 @@ def backfill(warehouse: Warehouse, story_content: DataFrame, article_content: Da
     stories, articles = story_candidates(story_content), article_candidates(article_content)
     run_together(
         warehouse.spark,
-        partial(load_posts, warehouse, in_calendar(stories.unionByName(articles))),
+        partial(load_facts, warehouse, in_calendar(stories.unionByName(articles))),
+        partial(load_tags, warehouse, in_calendar(articles)),
         partial(quarantine.store, warehouse, STORIES, refused(stories)),
         partial(quarantine.store, warehouse, ARTICLES, refused(articles)),
     )
 
 
-def read_posts(warehouse: Warehouse) -> DataFrame:
-    """The stored facts with `author`, `domain`, their sorted `tags` and their `snapshot_count`.
+def read_posts(warehouse: Warehouse, *more_columns: str) -> DataFrame:
+    """The stored facts with `author`, `domain`, their sorted `tags`, their `snapshot_count` and any more columns.
 
     Spark leaves out the tag and snapshot tables when those columns aren't selected.
     """
@@ -152,6 +149,7 @@ def read_posts(warehouse: Warehouse) -> DataFrame:
             "score", "comments_count", "reactions_count", "reading_time",
             F.coalesce("tags", F.array()).alias("tags"),
             F.coalesce("snapshot_count", F.lit(0)).alias("snapshot_count"),
+            *more_columns,
         )
     )
 

@@ -14,7 +14,7 @@ from feedloom.warehouse import Warehouse
 def warehouse_init(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The calendar of a newly created and seeded warehouse, with the number of posts on each day."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, location) if location else Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse(spark, location) if location else Warehouse.scratch(spark)
     seeds.initialize(warehouse)
     return seeds.calendar_coverage(warehouse, all_posts(data.story_content, data.article_content))
 
@@ -22,7 +22,7 @@ def warehouse_init(spark: SparkSession, data_dir: str, location: str | None = No
 def star_schema_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts, with their dimension values, of a star schema built from all stored posts."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content", "article_content")
+    warehouse = Warehouse.scratch(spark)
     facts.backfill(warehouse, data.story_content, data.article_content)
     return facts.read_posts(warehouse).drop("tags", "snapshot_count")
 
@@ -34,7 +34,7 @@ def _candidates(data: Dataset) -> DataFrame:
 def dim_author_load(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """The author dimension after loading the stored posts in increments, in the order of their loads."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content", "article_content")
+    warehouse = Warehouse.scratch(spark)
     sightings = _candidates(data).where("seen_at IS NOT NULL")
     for increment in split_by_range(sightings, F.unix_micros("processed_at"), increments):
         facts.load_authors(warehouse, increment)
@@ -46,7 +46,7 @@ def dim_author_load(spark: SparkSession, data_dir: str, increments: int = 2) ->
 def dim_domain_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain dimension that both sources share, after loading first one's domains and then the other's."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content", "article_content")
+    warehouse = Warehouse.scratch(spark)
     for candidates in (facts.story_candidates(data.story_content), facts.article_candidates(data.article_content)):
         facts.load_domains(warehouse, facts.in_calendar(candidates))
     return warehouse.read(tables.DIM_DOMAIN)
@@ -55,7 +55,7 @@ def dim_domain_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between the stored articles and the tag dimension, after loading both."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "article_content")
+    warehouse = Warehouse.scratch(spark)
     facts.load_tags(warehouse, facts.in_calendar(facts.article_candidates(data.article_content)))
     return facts.read_tag_links(warehouse).select("source_item_id", "tag_name", "tag_key")
 
@@ -63,7 +63,7 @@ def tag_bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_upsert_hourly(spark: SparkSession, data_dir: str, increments: int = 2) -> DataFrame:
     """The hourly snapshots after loading all readings in increments, in their order of arrival."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "metric_readings")
+    warehouse = Warehouse.scratch(spark)
     for increment in split_by_range(data.metric_readings, F.col("reading_key"), increments):
         snapshots.upsert_readings(warehouse, increment)
     return warehouse.read(tables.FACT_SNAPSHOT).drop("observed_at", "reading_key")

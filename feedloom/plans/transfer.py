@@ -1,22 +1,28 @@
 """Moving rows between a dataset folder and a warehouse."""
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.functions.text import empty_to_null
 from feedloom.plans.ingest import silver
 from feedloom.plans.star import facts, snapshots
+from feedloom.session import run_together
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.warehouse import Warehouse
 
 SILVER = {"story_content": silver.ITEMS, "article_content": silver.ARTICLE_DETAILS, "user_profiles": silver.PROFILES}
 
 
-def adopt_dataset(warehouse: Warehouse, data: Dataset) -> None:
-    """Take over cleaned tables from an earlier store, build the star schema, and snapshot its posts' readings."""
-    for name, table in SILVER.items():
-        table.adopt(warehouse, data.read(name))
+def adopt_content(warehouse: Warehouse, data: Dataset) -> None:
+    """Take over cleaned tables from an earlier store, and build the star schema from them."""
+    run_together(warehouse.spark, *(partial(table.adopt, warehouse, data.read(name)) for name, table in SILVER.items()))
     facts.backfill(warehouse, warehouse.read(tables.STORY_CONTENT), warehouse.read(tables.ARTICLE_CONTENT))
+
+
+def adopt_readings(warehouse: Warehouse, data: Dataset) -> None:
+    """Make snapshots of an earlier store's readings, for the posts that the star schema has."""
     readings = data.metric_readings.join(warehouse.read(tables.FACT_POST), facts.POST, "left_semi")
     snapshots.upsert_readings(warehouse, readings)
 

@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from feedloom.session import configure
 from feedloom.settings import ARTICLES, STORIES
-from feedloom.sources.files import Folder
 
 ENVELOPE_DDL = (
     "payload_key bigint, batch_id string, endpoint string, source_item_id string, payload string, "
@@ -70,7 +69,3 @@ class Dataset:
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a table that doesn't exist yet, from those columns of the rows that it declares."""
         rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(self.path(name))
-
-    def size(self, name: str) -> int:
-        """A table's bytes on storage."""
-        return Folder(self.spark, self.folder).size(f"{name}.parquet")

@@ -1,11 +1,14 @@
 """The few file operations that tables need, on whichever Hadoop file system holds them."""
 
-import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_RENAMING = threading.Lock()
+SINGLE_WRITER = "spark.feedloom.singleWriter"
+
+# File systems whose rename is atomic and refuses to replace a file.
+_EXCLUSIVE_RENAME = {"hdfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs"}
 
 
 class Folder:
@@ -13,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,14 +29,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The file name that sorts last among those matching a glob. Unlike `names`, it is quick for many."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def size(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
+        return self._fs.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -50,7 +49,27 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        # HDFS refuses to rename onto a file. Other file systems don't, so threads take turns checking.
-        with _RENAMING:
-            if self._fs.exists(target) or not self._fs.rename(draft, target):
-                raise FileExistsError(f"{self.path}/{name}")
+        if not self._claim(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _claim(self, draft, target) -> bool:
+        """Give the draft its final name, unless that is taken, in one step that no other process can interleave."""
+        location = self._fs.resolvePath(draft).toUri()
+        if location.getScheme() == "file":
+            # A local rename would replace the target; a link fails instead.
+            source = self._spark._jvm.java.io.File(location.getPath()).toPath()
+            try:
+                self._spark._jvm.java.nio.file.Files.createLink(source.resolveSibling(target.getName()), source)
+            except Py4JJavaError:
+                if not self._fs.exists(target):
+                    raise
+                return False
+            finally:
+                self._fs.delete(draft, False)
+            return True
+        if location.getScheme() not in _EXCLUSIVE_RENAME and self._spark.conf.get(SINGLE_WRITER, "false") != "true":
+            raise OSError(
+                f"{location.getScheme()} can't create a file exclusively, so overlapping jobs could lose a write. "
+                f"Set {SINGLE_WRITER}=true if only one job writes at a time."
+            )
+        return not self._fs.exists(target) and self._fs.rename(draft, target)

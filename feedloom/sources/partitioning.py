@@ -1,59 +1,38 @@
-"""Ways to spread a stored table over partitions.
+"""Ways to divide a stored table into partitions.
 
-A merge rewrites the partitions that it touches, so a good partitioning puts rows that change
-together next to each other.
+A merge rewrites the partitions that it touches. These are days or ranges of ids, so new data makes new
+partitions and old ones stay as they are, however long the history grows.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-IDS_PER_BLOCK = 65_536
-BUCKET_BYTES = 128 * 1024**2
-MAX_BUCKETS = 4096
+IDS_PER_BLOCK = 2**20
+# No source counts this far. Greater ids are mistakes, and would each get a partition of their own.
+_GREATEST_PLAUSIBLE_ID = 2**40
 
+# Gives the name of each row's partition.
+Partitioning = Callable[[], Column]
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Derives a row's partition from one column.
 
-    `cluster` maps the column to a number, and the numbers are dealt out over the table's buckets.
-    Without it, every value of the column has a partition of its own.
-    """
-
-    column: str
-    cluster: Callable[[Column], Column] | None = None
-
-    def label(self, buckets: int) -> Column:
-        """The name of each row's partition."""
-        value = F.col(self.column)
-        return (F.pmod(self.cluster(value), F.lit(buckets)) if self.cluster else value).cast("string")
+def unpartitioned() -> Column:
+    """One partition, for tables that are small or only appended to."""
+    return F.lit("all")
 
 
 def by_id_block(column: str) -> Partitioning:
-    """Keep neighbouring ids together. Sources number items in order, so a load touches few blocks."""
-    return Partitioning(
-        column, lambda value: F.coalesce(F.floor(value.try_cast("bigint") / IDS_PER_BLOCK), F.xxhash64(value))
-    )
-
-
-def by_hour(column: str) -> Partitioning:
-    """Keep each clock hour of a timestamp together."""
-    return Partitioning(column, lambda value: F.floor(F.unix_seconds(value) / 3600))
-
-
-def by_hash(column: str) -> Partitioning:
-    """Spread evenly, for keys that have no useful order."""
-    return Partitioning(column, F.xxhash64)
+    """Keep neighbouring ids together: sources number items in order. Ids that are no such number share a partition."""
 
+    def label() -> Column:
+        number = F.col(column).try_cast("bigint")
+        block = F.floor(number / IDS_PER_BLOCK).cast("string")
+        return F.when(number.between(0, _GREATEST_PLAUSIBLE_ID), block).otherwise("other")
 
-def by_date(column: str) -> Partitioning:
-    """One partition per date, for tables that are rewritten a date at a time."""
-    return Partitioning(column)
+    return label
 
 
-def buckets_for(size_in_bytes: int) -> int:
-    """A bucket count that gives tables of about this size files that are neither tiny nor huge."""
-    return min(size_in_bytes // BUCKET_BYTES + 1, MAX_BUCKETS)
+def by_day(column: str) -> Partitioning:
+    """One partition for each UTC day of a date or timestamp."""
+    return lambda: F.coalesce(F.to_date(column).cast("string"), F.lit("other"))

@@ -4,7 +4,7 @@ Overwriting Parquet in place deletes the old files before the new ones are in po
 that stops in between loses rows. Here every write goes to a new folder, and a small version file
 that lists the live folders is created last:
 
-    <table>/data/<write>/part=<partition>/*.parquet
+    <table>/data/<number>-<random>/part=<partition>/*.parquet
     <table>/versions/<number>.json
 
 Readers therefore see a write completely or not at all, and nothing is ever deleted.
@@ -13,16 +13,18 @@ Readers therefore see a write completely or not at all, and nothing is ever dele
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.operators.keyed import Order, last_per_key
 from feedloom.sources.files import Folder
-from feedloom.sources.partitioning import Partitioning
+from feedloom.sources.partitioning import Partitioning, unpartitioned
 
 logger = logging.getLogger(__name__)
 
@@ -33,37 +35,48 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name (`layer.table`), columns as DDL, unique key and partitioning."""
+    """A table's name (`layer.table`), columns as DDL, unique key and partitioning.
+
+    A column `revision` is filled with the version of the table that added the row. A table with `latest_by` is
+    only appended to, and shows each key's last row by that order: for keys that no partitioning keeps together.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
-    partitioning: Partitioning | None = None
+    partitioning: Partitioning = unpartitioned
+    latest_by: Callable[[], Order] | None = None
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
 
-class Table:
-    """A table at the version that was newest when it was opened, moved on by its own writes.
+def _version_file(version: int) -> str:
+    return f"versions/{version:012d}.json"
 
-    `buckets` only applies to a table that doesn't exist yet; a stored table keeps its count.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, buckets: int = 1):
+class Table:
+    """A table at the version that was newest when it was opened, moved on by its own writes."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.buckets = buckets
+        self.version = 0
         self._folder = Folder(spark, path)
         self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the newest version."""
-        newest = self._folder.last_match("versions/*.json")
-        stored = json.loads(self._folder.read_text(f"versions/{newest}")) if newest else {}
-        self.version: int = stored.get("version", 0)
-        self.buckets = stored.get("buckets", self.buckets)
+        """Move on to the newest version. Their numbers have no gaps, so bisection finds it without listing them."""
+
+        def is_absent(version: int) -> bool:
+            return not self._folder.exists(_version_file(version))
+
+        reach = 1
+        while not is_absent(self.version + reach):
+            self.version, reach = self.version + reach, 2 * reach
+        self.version += bisect_left(range(self.version + 1, self.version + reach), True, key=is_absent)
+        stored = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
         self.progress: dict[str, int] = stored.get("progress", {})
         self._writes: dict[str, list[str]] = stored.get("partitions", {})
 
@@ -77,24 +90,21 @@ class Table:
         if not self.version:
             self._publish({}, {})
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the whole table, or of some partitions without listing the others."""
-        folders = self.live_folders(partitions)
-        if folders:
-            return self.spark.read.schema(self.spec.schema).parquet(*folders)
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
-        return self.spark.range(0).limit(0).selectExpr(*nulls)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that can hold rows like these; they need the partitioning column."""
-        if not self._writes or not self._is_partitioned:
-            return self.partitions
-        labels = rows.select(self._label().alias("part")).distinct().collect()
-        return sorted(row.part for row in labels if row.part in self._writes)
+    def read(self, partitions: Iterable[str] | None = None, since: int = 0) -> DataFrame:
+        """The table's rows; or those of some partitions, or from a `revision` on, without opening other files."""
+        folders = self.live_folders(partitions, since)
+        if not folders:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
+        rows = self.spark.read.schema(self.spec.schema).parquet(*folders)
+        if since:
+            rows = rows.where(F.col("revision") >= since)
+        return last_per_key(rows, self.spec.key, self.spec.latest_by()) if self.spec.latest_by else rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of `rows`, in its order and types."""
-        return rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        """The table's columns of `rows`, in its order and types, as the next write would add them."""
+        columns = (f"{self.version + 1}L AS {name}" if name == "revision" else name for name in self.spec.schema.names)
+        return rows.selectExpr(*columns).to(self.spec.schema)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Add rows in one step and return their number."""
@@ -106,9 +116,12 @@ class Table:
         `progress` maps a job's name to how far the rows take it, such as a stream's micro-batch. It is stored
         in the same step, which lets a restarted job tell whether that write happened.
         """
-        write, written = uuid.uuid4().hex, Observation()
-        labelled = self.conform(rows).withColumn("part", self._label())
-        if self._is_partitioned:
+        return self._write(partitions, self.conform(rows), progress or {})
+
+    def _write(self, partitions: Iterable[str], rows: DataFrame, progress: Mapping[str, int]) -> int:
+        write, written = f"{self.version + 1}-{uuid.uuid4().hex}", Observation()
+        labelled = rows.withColumn("part", self.spec.partitioning())
+        if self.spec.partitioning is not unpartitioned:
             # Without this, every task would write a small file into every partition. Large ones are split.
             labelled = labelled.hint("rebalance", "part")
         ordered = labelled.sortWithinPartitions("part", *self.spec.key).observe(written, F.count("*").alias("rows"))
@@ -116,7 +129,7 @@ class Table:
         writes = self._without(partitions)
         for partition in self._written_partitions(write):
             writes[partition] = [*writes.get(partition, []), write]
-        self._publish(writes, progress or {})
+        self._publish(writes, progress)
         count = written.get["rows"]
         logger.info("Wrote %d rows to %s, which is at version %d.", count, self.spec.name, self.version)
         return count
@@ -129,15 +142,16 @@ class Table:
         """Rewrite the partitions that more than `max_writes` appends have fragmented; return them."""
         fragmented = [partition for partition in self.partitions if len(self._writes[partition]) > max_writes]
         if fragmented:
-            self.replace(fragmented, self.read(fragmented))
+            self._write(fragmented, self.read(fragmented), {})
         return fragmented
 
-    def live_folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The Parquet folders that make up the table, for reading it with other tools."""
+    def live_folders(self, partitions: Iterable[str] | None = None, since: int = 0) -> list[str]:
+        """The Parquet folders that make up the table; or those of some partitions, or written from a version on."""
         return [
             self._partition_folder(write, partition)
             for partition in (self.partitions if partitions is None else partitions)
             for write in self._writes.get(partition, [])
+            if int(write.partition("-")[0]) >= since
         ]
 
     def unused_folders(self) -> list[str]:
@@ -149,14 +163,6 @@ class Table:
         }
         return sorted(stored - set(self.live_folders()))
 
-    @property
-    def _is_partitioned(self) -> bool:
-        partitioning = self.spec.partitioning
-        return partitioning is not None and (partitioning.cluster is None or self.buckets > 1)
-
-    def _label(self) -> Column:
-        return self.spec.partitioning.label(self.buckets) if self._is_partitioned else F.lit("0")
-
     def _partition_folder(self, write: str, partition: str) -> str:
         return f"{self._folder.path}/data/{write}/part={partition}"
 
@@ -176,12 +182,11 @@ class Table:
         content = {
             "version": version,
             "schema": self.spec.schema.simpleString(),
-            "buckets": self.buckets,
             "progress": progress,
             "partitions": writes,
         }
         try:
-            self._folder.create_text(f"versions/{version:012d}.json", json.dumps(content))
+            self._folder.create_text(_version_file(version), json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another job.") from error
         self.version, self._writes, self.progress = version, writes, progress

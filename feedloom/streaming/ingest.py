@@ -1,11 +1,13 @@
-"""Bronze, silver and the snapshots, kept current by the same merges that the batch loads use."""
+"""The layers of the warehouse, kept current by the same merges that the batch loads use."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.operators.frames import spread
-from feedloom.plans.ingest import bronze, silver
+from feedloom.plans.ingest import batches, bronze, loads, silver
 from feedloom.plans.star import snapshots
+from feedloom.settings import ARTICLES
 from feedloom.streaming.runner import for_each_increment
 from feedloom.tables import ENVELOPES
 from feedloom.warehouse import Warehouse
@@ -27,7 +29,7 @@ def to_silver(warehouse: Warehouse, target: silver.SilverTable, envelopes: DataF
         envelopes,
         warehouse,
         target.spec.name,
-        lambda increment, _: silver.merge_envelopes(warehouse, target, spread(increment)),
+        lambda increment, _: silver.merge_envelopes(warehouse, target, increment),
     )
 
 
@@ -36,3 +38,17 @@ def to_snapshots(warehouse: Warehouse, readings: DataFrame) -> DataStreamWriter:
     return for_each_increment(
         readings, warehouse, "snapshots", lambda increment, _: snapshots.upsert_readings(warehouse, increment)
     )
+
+
+def to_star(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> DataStreamWriter:
+    """Run a source's whole load on every micro-batch, holding each batch back until it is complete.
+
+    A batch is admitted at the first envelope that completes it and stays so whatever follows, so the result
+    doesn't depend on where micro-batches end.
+    """
+    load = loads.LOADS[source_name]
+    if source_name == ARTICLES:
+        load = replace(load, verdicts=batches.article_verdicts_so_far)
+    return for_each_increment(
+        envelopes, warehouse, f"{source_name}_load", lambda increment, _: loads.run_load(warehouse, load, increment)
+    )

@@ -1,14 +1,18 @@
 """The streaming jobs, each run over a replay of a dataset folder into a new scratch warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.plans.ingest import silver
 from feedloom.plans.posts import valid_stories
+from feedloom.plans.star import facts
+from feedloom.session import run_together
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.streaming import ingest, monitors, totals
-from feedloom.streaming.runner import replay, run_to_end
+from feedloom.streaming.runner import replay, replay_in_order, run_to_end
 from feedloom.warehouse import Warehouse
 
 INCREMENTS = 3
@@ -17,26 +21,39 @@ INCREMENTS = 3
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """Bronze after streaming the envelopes of both sources into it."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, *LANDED.values())
+    warehouse = Warehouse.scratch(spark)
     run_to_end(
         *(ingest.to_bronze(warehouse, name, replay(data, landed, increments)) for name, landed in LANDED.items())
     )
-    return warehouse.read_sources(tables.ENVELOPES)
+    return warehouse.read_sources(tables.ENVELOPES).drop("revision")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The latest version of every story, comment and job after streaming their envelopes into silver."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_payloads")
+    warehouse = Warehouse.scratch(spark)
     run_to_end(ingest.to_silver(warehouse, silver.ITEMS, replay(data, "story_payloads", increments)))
     stored = warehouse.read(tables.STORY_CONTENT)
     return stored.withColumn("ingested_at", F.col("processed_at")).drop("batch_id", "processed_at")
 
 
+def stream_star_load(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
+    """The snapshots, with their posts' author and domain, after streaming both sources through their whole loads."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+
+    def follow(source_name: str) -> None:
+        for envelopes in replay_in_order(data, LANDED[source_name], "payload_key", increments):
+            run_to_end(ingest.to_star(warehouse, source_name, envelopes))
+
+    run_together(spark, *(partial(follow, source_name) for source_name in LANDED))
+    snapshots = warehouse.read(tables.FACT_SNAPSHOT).drop("observed_at", "reading_key")
+    return snapshots.join(facts.read_posts(warehouse).select(*facts.POST, "author", "domain"), facts.POST)
+
+
 def stream_hourly_snapshots(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """Each post's counts per hour after streaming all readings into the snapshots."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "metric_readings")
+    warehouse = Warehouse.scratch(spark)
     run_to_end(ingest.to_snapshots(warehouse, replay(data, "metric_readings", increments)))
     return warehouse.read(tables.FACT_SNAPSHOT).withColumnRenamed("observed_at", "last_observed_at").drop("reading_key")
 
@@ -44,7 +61,7 @@ def stream_hourly_snapshots(spark: SparkSession, data_dir: str, increments: int
 def stream_tag_totals(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """Articles, reactions and comments per tag after streaming every version of every article."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "article_payloads")
+    warehouse = Warehouse.scratch(spark)
     run_to_end(totals.tag_totals(warehouse, replay(data, "article_payloads", increments)))
     return warehouse.read(tables.TAG_TOTALS)
 
@@ -52,7 +69,7 @@ def stream_tag_totals(spark: SparkSession, data_dir: str, increments: int = INCR
 def stream_rolling_domains(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """Each domain's shares and score in every 24-hour window after streaming the stored stories."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     stories = replay(data, "story_content", increments, "content_type", "posted_at", "url", "score")
     run_to_end(totals.rolling_domains(warehouse, stories))
     return warehouse.read(tables.ROLLING_DOMAINS)
@@ -61,7 +78,7 @@ def stream_rolling_domains(spark: SparkSession, data_dir: str, increments: int =
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The stories that streamed readings showed at a score of 50 within two hours of posting."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "metric_readings")
+    warehouse = Warehouse.scratch(spark)
     readings = replay(data, "metric_readings", increments)
     run_to_end(monitors.velocity_alerts(warehouse, readings, lambda: valid_stories(data.story_content)))
     return warehouse.read(tables.VELOCITY_ALERTS).drop("reading_key")
@@ -70,7 +87,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, increments: int =
 def stream_missing_details(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The listed articles whose detail came more than ten minutes later in their batch, or never."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "article_payloads")
+    warehouse = Warehouse.scratch(spark)
     run_to_end(monitors.missing_details(warehouse, replay(data, "article_payloads", increments)))
     return warehouse.read(tables.DETAIL_ARRIVALS).where("outcome IN ('missing', 'late')")
 
@@ -78,7 +95,7 @@ def stream_missing_details(spark: SparkSession, data_dir: str, increments: int =
 def stream_freshness_outages(spark: SparkSession, data_dir: str, increments: int = INCREMENTS) -> DataFrame:
     """The times at which a source was silent for over two hours, after streaming all stored posts."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(data, "story_content")
+    warehouse = Warehouse.scratch(spark)
     stories = replay(data, "story_content", increments, "content_type", "posted_at")
     articles = replay(data, "article_content", increments, "published_at")
     run_to_end(monitors.outages(warehouse, stories, articles))

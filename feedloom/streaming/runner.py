@@ -1,11 +1,13 @@
 """Starting streaming jobs, and feeding them from stored tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedloom.operators.frames import split_by_range
 from feedloom.session import scratch_dir
 from feedloom.sources.dataset import Dataset
 from feedloom.warehouse import Warehouse
@@ -45,3 +47,11 @@ def replay(data: Dataset, table: str, increments: int, *columns: str) -> DataFra
         files = len(data.spark.read.schema(rows.schema).parquet(folder).inputFiles())
     reader = data.spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(math.ceil(files / increments), 1)).parquet(folder)
+
+
+def replay_in_order(data: Dataset, table: str, position: str, increments: int) -> Iterator[DataFrame]:
+    """A stored table as a stream that grows by one range of `position` each time that it is yielded."""
+    rows, folder = data.read(table), scratch_dir(data.spark, table)
+    for part in split_by_range(rows, F.col(position), increments):
+        part.write.mode("append").parquet(folder)
+        yield data.spark.readStream.schema(rows.schema).parquet(folder)

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedloom import tables
 from feedloom.functions.text import tag_set
 from feedloom.functions.times import hour_start
-from feedloom.operators.frames import cached, spread
 from feedloom.operators.keyed import last_per_key
-from feedloom.operators.merge import add_to_totals, upsert_latest
+from feedloom.operators.merge import add_to_totals, staged, upsert_latest
 from feedloom.plans.analytics.rankings import domain_shares
 from feedloom.plans.ingest import normalize
 from feedloom.streaming.runner import for_each_increment
@@ -42,13 +41,13 @@ def tag_totals(warehouse: Warehouse, article_envelopes: DataFrame) -> DataStream
 
     def apply(increment: DataFrame, number: int) -> None:
         current = warehouse.table(tables.CURRENT_ARTICLE_TAGS)
-        versions = current.conform(normalize.articles(spread(increment)).where("is_valid"))
+        versions = current.conform(normalize.articles(increment).where("is_valid"))
         latest = last_per_key(versions, current.spec.key, order).withColumn("tags", tag_set(F.col("tags")))
-        with cached(latest):
-            changes = _tag_changes(current.read(current.partitions_of(latest)), latest)
-            # Totals go first: their changes can only be worked out while the replaced versions are stored.
-            add_to_totals(warehouse.table(tables.TAG_TOTALS), changes, totals, name, number)
-            upsert_latest(current, latest, order)
+        latest, partitions = staged(current, latest)
+        changes = _tag_changes(current.read(partitions), latest)
+        # Totals go first: their changes can only be worked out while the replaced versions are stored.
+        add_to_totals(warehouse.table(tables.TAG_TOTALS), changes, totals, name, number)
+        upsert_latest(current, latest, order)
 
     return for_each_increment(article_envelopes, warehouse, name, apply)
 

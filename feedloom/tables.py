@@ -1,31 +1,31 @@
 """The tables of the warehouse, layer by layer."""
 
+from feedloom.plans.versions import version_order
 from feedloom.settings import ARTICLES, STORIES
-from feedloom.sources.dataset import SCHEMAS
-from feedloom.sources.partitioning import Partitioning, by_date, by_hash, by_hour, by_id_block
+from feedloom.sources.dataset import ENVELOPE_DDL, SCHEMAS
+from feedloom.sources.partitioning import by_day, by_id_block
 from feedloom.sources.table import TableSpec
 
 
-def _per_source(name: str, ddl: str, key: tuple[str, ...], partitioning: Partitioning) -> dict[str, TableSpec]:
+def _per_source(name: str, ddl: str, **layout) -> dict[str, TableSpec]:
     """A table for each source, so that the two loads don't get in each other's way."""
     nouns = {STORIES: "story", ARTICLES: "article"}
-    return {source_name: TableSpec(name.format(noun), ddl, key, partitioning) for source_name, noun in nouns.items()}
+    return {source_name: TableSpec(name.format(noun), ddl, **layout) for source_name, noun in nouns.items()}
 
 
-# Bronze: responses as they landed, never changed. They lie in order of arrival, so a load only
-# touches recent partitions, and a small index tells in which hours each batch's envelopes arrived.
+# Bronze: responses as they landed, never changed, and a small index of where each batch lies.
 
 ENVELOPES = _per_source(
     "bronze.{}_envelopes",
-    "batch_id string, endpoint string, item_key string, payload_key bigint, payload string, ingested_at timestamp",
+    "batch_id string, endpoint string, item_key string, payload_key bigint, payload string, ingested_at timestamp, "
+    "revision bigint",
     key=("batch_id", "endpoint", "item_key"),
-    partitioning=by_hour("ingested_at"),
+    partitioning=by_day("ingested_at"),
 )
-BATCH_HOURS = _per_source(
-    "bronze.{}_batch_hours",
-    "batch_id string, hour timestamp",
-    key=("batch_id", "hour"),
-    partitioning=by_hash("batch_id"),
+BATCH_INDEX = _per_source(
+    "bronze.{}_batch_index",
+    "batch_id string, revision_added bigint, day date, envelope_count bigint",
+    key=("batch_id", "revision_added", "day"),
 )
 
 # Silver: the latest cleaned version of everything. `payload_key` leads back to the envelope; it is
@@ -45,15 +45,14 @@ ARTICLE_CONTENT = TableSpec(
 )
 USER_PROFILES = TableSpec(
     "silver.user_profiles",
-    f"{SCHEMAS['user_profiles']}, payload_key bigint",
+    f"{SCHEMAS['user_profiles']}, payload_key bigint, revision bigint",
     key=("username",),
-    partitioning=by_hash("username"),
+    latest_by=lambda: [*version_order(), "revision"],
 )
 PROFILE_VERSIONS = TableSpec(
     "silver.profile_versions",
     "username string, valid_from timestamp, valid_to timestamp, is_current boolean, about string, karma int",
     key=("username", "valid_from"),
-    partitioning=by_hash("username"),
 )
 
 # Gold: one star schema for both sources. A post is identified by its source and its id there.
@@ -86,7 +85,7 @@ FACT_SNAPSHOT = TableSpec(
     "source_name string, source_item_id string, snapshot_at timestamp, score int, comments_count int, "
     "observed_at timestamp, reading_key bigint",
     key=("source_item_id", "source_name", "snapshot_at"),
-    partitioning=by_hour("snapshot_at"),
+    partitioning=by_day("snapshot_at"),
 )
 BRIDGE_POST_TAG = TableSpec(
     "gold.bridge_post_tag",
@@ -102,27 +101,27 @@ REPORT_STORIES = TableSpec(
     "report_date date, source_item_id string, rank bigint, title string, author string, score int, "
     "comments_count int, url string, posted_at timestamp",
     key=("report_date", "rank"),
-    partitioning=by_date("report_date"),
+    partitioning=by_day("report_date"),
 )
 REPORT_DOMAINS = TableSpec(
     "gold.report_trending_domains",
     "report_date date, domain string, rank bigint, share_count bigint, total_score bigint",
     key=("report_date", "rank"),
-    partitioning=by_date("report_date"),
+    partitioning=by_day("report_date"),
 )
 REPORT_ARTICLES = TableSpec(
     "gold.report_top_articles",
     "report_date date, article_id string, rank bigint, title string, tags string, reactions int, "
     "comments int, url string, published_at timestamp",
     key=("report_date", "rank"),
-    partitioning=by_date("report_date"),
+    partitioning=by_day("report_date"),
 )
 REPORT_SUMMARY = TableSpec(
     "gold.report_summary",
     "report_date date, story_count bigint, avg_score decimal(18,2), avg_comments decimal(18,2), "
     "unique_authors bigint, unique_domains bigint",
     key=("report_date",),
-    partitioning=by_date("report_date"),
+    partitioning=by_day("report_date"),
 )
 
 # Gold: what the streaming jobs keep current.
@@ -143,7 +142,7 @@ ROLLING_DOMAINS = TableSpec(
     "gold.rolling_domains",
     "window_start timestamp, domain string, window_end timestamp, share_count bigint, total_score bigint",
     key=("window_start", "domain"),
-    partitioning=by_hour("window_start"),
+    partitioning=by_day("window_start"),
 )
 VELOCITY_ALERTS = TableSpec(
     "gold.velocity_alerts",
@@ -157,16 +156,19 @@ VELOCITY_ALERTS = TableSpec(
 
 LOAD_RUNS = _per_source(
     "audit.{}_load_runs",
-    "batch_id string, status string, failure string, landed_count bigint, bronze_count bigint, "
-    "silver_count bigint, gold_count bigint, started_at timestamp, finished_at timestamp",
+    "batch_id string, status string, failure string, bronze_count bigint, silver_count bigint, gold_count bigint, "
+    "started_at timestamp, finished_at timestamp, revision bigint",
     key=("batch_id",),
-    partitioning=by_hash("batch_id"),
+    latest_by=lambda: ["revision"],
+)
+HELD_BACK = _per_source(
+    "audit.{}_held_back", ENVELOPE_DDL, key=("batch_id", "payload_key"), partitioning=by_day("ingested_at")
 )
 QUARANTINE = _per_source(
     "audit.{}_quarantine",
     "target_table string, batch_id string, record_key string, reason string, record string, received_at timestamp",
     key=("target_table", "batch_id", "record_key"),
-    partitioning=by_hour("received_at"),
+    partitioning=by_day("received_at"),
 )
 QUALITY_RESULTS = TableSpec(
     "audit.quality_results",
@@ -199,12 +201,13 @@ OUTAGES = TableSpec(
 
 ALL_TABLES = (
     *ENVELOPES.values(),
-    *BATCH_HOURS.values(),
+    *BATCH_INDEX.values(),
     STORY_CONTENT, ARTICLE_CONTENT, USER_PROFILES, PROFILE_VERSIONS,
     DIM_SOURCE, DIM_HOUR, DIM_DATE, DIM_AUTHOR, DIM_DOMAIN, DIM_TAG, FACT_POST, FACT_SNAPSHOT, BRIDGE_POST_TAG,
     REPORT_STORIES, REPORT_DOMAINS, REPORT_ARTICLES, REPORT_SUMMARY,
     CURRENT_ARTICLE_TAGS, TAG_TOTALS, ROLLING_DOMAINS, VELOCITY_ALERTS,
     *LOAD_RUNS.values(),
+    *HELD_BACK.values(),
     *QUARANTINE.values(),
     QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES,
 )

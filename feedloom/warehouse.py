@@ -7,39 +7,35 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.frames import union_all
 from feedloom.session import configure, scratch_dir
-from feedloom.sources.dataset import Dataset
-from feedloom.sources.partitioning import buckets_for
 from feedloom.sources.table import Table, TableSpec
 from feedloom.tables import ALL_TABLES
 
-DEFAULT_BUCKETS = 16
-
 
 class Warehouse:
-    """Tables under `<root>/<layer>/<table>`. New ones get `buckets` partitions; stored ones keep theirs."""
+    """Tables under `<root>/<layer>/<table>`."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.buckets = buckets
 
     @classmethod
-    def scratch(cls, dataset: Dataset, *inputs: str) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, partitioned to suit the named input tables."""
-        size = max(dataset.size(name) for name in inputs)
-        return cls(dataset.spark, scratch_dir(dataset.spark, "warehouse"), buckets_for(size))
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the shared scratch folder."""
+        return cls(spark, scratch_dir(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version."""
-        return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", spec, self.buckets)
+        return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows as they are now; later writes don't change the frame."""
         return self.table(spec).read()
 
     def read_sources(self, specs: Mapping[str, TableSpec]) -> DataFrame:
-        """The rows of a table that exists once per source, each with its `source_name`."""
-        return union_all(self.read(spec).select(F.lit(name).alias("source_name"), "*") for name, spec in specs.items())
+        """The rows of one table per source, each with its `source_name` and the columns that all of them have."""
+        first, *others = (spec.schema.names for spec in specs.values())
+        common = [column for column in first if all(column in columns for columns in others)]
+        return union_all(self.read(specs[name]).select(F.lit(name).alias("source_name"), *common) for name in specs)
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its position: beside its tables, so that they are moved together."""

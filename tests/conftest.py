@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedloom.session import build_session
 from feedloom.sources.table import Table
 from feedloom.warehouse import Warehouse
-from tests.support import Stopped
+from tests.support import Stopped, plan
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -30,19 +31,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _samples(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample datasets sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=4)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
@@ -73,3 +80,16 @@ def stop_once_at(monkeypatch):
 
     monkeypatch.setattr(Table, "_publish", dying_publish)
     return lambda spec, published=False: pending.update({spec: published})
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The plan and the input files of every DataFrame that is written as Parquet during the test."""
+    write, seen = DataFrameWriter.parquet, []
+
+    def watched_write(writer, *args, **kwargs):
+        seen.append((plan(writer._df), writer._df.inputFiles()))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return seen

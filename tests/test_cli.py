@@ -52,6 +52,8 @@ def test_from_adoption_to_export(warehouse, data_dir, tmp_path, capsys):
     assert feedloom("adopt", "--data", data_dir) == 0
     assert feedloom("load", "stories", "--landing", landing) == 0
     assert feedloom("load", "articles", "--data", data_dir) == 1
+    assert feedloom("reprocess", "stories", "--batch", "b1") == 0
+    assert feedloom("reprocess", "articles", "--batch", "b1") == 1
     assert feedloom("check-star") == 0
 
     assert feedloom("export-report", *as_of, "--out", out) == 1
@@ -74,6 +76,18 @@ def test_from_adoption_to_export(warehouse, data_dir, tmp_path, capsys):
     assert "silver/story_content/data/" in capsys.readouterr().out
 
 
+def test_sql_writes_a_long_result_whole(spark, warehouse, tmp_path):
+    out = str(tmp_path / "out")
+    assert main(["sql", "SELECT * FROM range(250)", "--warehouse", warehouse.root, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 250
+
+
+def test_a_cycle_audits_checks_and_reports(warehouse, data_dir):
+    assert main(["cycle", "--warehouse", warehouse.root, "--data", data_dir, "--as-of", AS_OF.isoformat()]) == 0
+    written = (tables.LOAD_RUNS["articles"], tables.QUALITY_RESULTS, tables.REPORT_SUMMARY)
+    assert [warehouse.read(spec).count() for spec in written] == [1, 6, 1]
+
+
 def test_a_stream_over_the_landing_folder(warehouse, tmp_path):
     landing = land(tmp_path / "landing", "articles", [article_envelope(1, {"tag_list": "go"})])
     assert main(["stream", "tag-totals", "--landing", landing, "--warehouse", warehouse.root]) == 0

@@ -1,15 +1,19 @@
 """Loads into a warehouse: increments, reruns and stops. All envelopes are made up."""
 
 import json
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom import tables
+from feedloom.plans import cycle
 from feedloom.plans.ingest import bronze, history, loads, silver
 from feedloom.plans.quality.integrity import star_violations
-from feedloom.plans.star import facts, seeds
+from feedloom.plans.star import facts, seeds, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
+from feedloom.sources.dataset import Dataset
 from feedloom.warehouse import Warehouse
 from tests.support import (
     Stopped,
@@ -23,10 +27,12 @@ from tests.support import (
     item_envelope,
     later,
     profile,
+    reading,
     rows,
     story,
     story_batch,
     user_envelope,
+    write_dataset,
 )
 
 EARLY = story_batch(
@@ -41,9 +47,9 @@ EARLY = story_batch(
 LATE = story_batch(
     "late",
     [item_envelope(1, {"score": 9, "by": "eve"}), item_envelope(70_000), item_envelope(3, {"time": 0})],
-    ingested_at=later(hours=2),
+    ingested_at=later(days=2),
 )
-SPOILED = story_batch("spoiled", [item_envelope(1, {"title": None})], ingested_at=later(hours=3))
+SPOILED = story_batch("spoiled", [item_envelope(1, {"title": None})], ingested_at=later(days=3))
 INCOMPLETE = [item_envelope(4, batch_id="incomplete")]
 STORY_ENVELOPES = EARLY + LATE + SPOILED + INCOMPLETE
 
@@ -53,14 +59,19 @@ def load_stories(warehouse, envelopes):
 
 
 def contents(warehouse):
-    """The rows of every table that has any, without the times of writing."""
-    filled = [spec for spec in tables.ALL_TABLES if warehouse.table(spec).partitions]
-    return {spec.name: rows(warehouse.read(spec).drop("started_at", "finished_at")) for spec in filled}
+    """The rows of every table that has any, without the times and numbers of the writes."""
+
+    def timeless(spec):
+        stored = warehouse.read(spec).drop("started_at", "finished_at", "revision")
+        is_index = spec in tables.BATCH_INDEX.values()
+        return stored.groupBy("batch_id", "day").sum("envelope_count") if is_index else stored
+
+    return {spec.name: rows(timeless(spec)) for spec in tables.ALL_TABLES if warehouse.table(spec).partitions}
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")), buckets=4)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
     load_stories(warehouse, STORY_ENVELOPES)
     return warehouse
 
@@ -109,7 +120,7 @@ def test_batches_out_of_order_and_again_give_the_same_tables(warehouse, loaded_c
 
 
 def test_a_load_that_keeps_stopping_ends_like_one_that_never_did(warehouse, loaded_contents, stop_once_at):
-    for spec in (tables.BATCH_HOURS[STORIES], tables.ENVELOPES[STORIES], tables.DIM_AUTHOR):
+    for spec in (tables.ENVELOPES[STORIES], tables.BATCH_INDEX[STORIES], tables.DIM_AUTHOR):
         stop_once_at(spec)
         with pytest.raises(Stopped):
             load_stories(warehouse, STORY_ENVELOPES)
@@ -122,6 +133,65 @@ def test_a_load_that_keeps_stopping_ends_like_one_that_never_did(warehouse, load
     assert contents(warehouse) == loaded_contents
 
 
+@pytest.mark.parametrize(
+    "load, batch, detail",
+    [(loads.STORY_LOAD, story_batch, item_envelope), (loads.ARTICLE_LOAD, article_batch, article_envelope)],
+    ids=[STORIES, ARTICLES],
+)
+def test_a_batch_that_lands_in_parts_ends_like_one_that_landed_whole(spark, warehouse, load, batch, detail):
+    complete, whole = batch("b1", [detail(1)]), Warehouse.scratch(spark)
+    # Too little to pass, then the rest, then late parts that are smaller and larger than all before them.
+    parts = [complete[:1], complete[1:], [detail(2)], [detail(n) for n in range(3, len(complete) + 9)]]
+
+    def deliver(target, deliveries):
+        inserted = [loads.run_load(target, load, frame("story_payloads", part)).inserted for part in deliveries]
+        return inserted, contents(target)
+
+    (inserted, in_parts), (_, at_once) = run_together(
+        spark, lambda: deliver(warehouse, parts), lambda: deliver(whole, [sum(parts, [])])
+    )
+    assert inserted == [0, len(complete), 1, len(parts[-1])]
+    assert in_parts == at_once
+
+
+def test_a_malformed_late_envelope_is_quarantined_and_its_batch_stays_accepted(warehouse):
+    for part in (article_batch("b1", [article_envelope(1)]), [envelope(None, {}), article_envelope(2)]):
+        appended = loads.land_batches(warehouse, loads.ARTICLE_LOAD, frame("article_payloads", part))
+    assert appended == (1, 1)
+    assert rows(warehouse.read(tables.LOAD_RUNS[ARTICLES]), "status") == [("running",)]
+
+
+def test_a_load_scans_its_input_twice_and_parses_each_payload_once(spark, warehouse, tmp_path, writes):
+    data = Dataset(spark, write_dataset(tmp_path, article_payloads=article_batch("b1", [article_envelope(1)])))
+    loads.run_load(warehouse, loads.ARTICLE_LOAD, data.article_payloads)
+    assert sum(any(file.endswith("article_payloads.parquet") for file in files) for _, files in writes) == 2
+    assert sum(plan.count("parseJson") for plan, _ in writes) == 1
+
+
+def test_reprocessing_corrects_a_batchs_own_rows_and_no_others(warehouse):
+    faulty = replace(silver.ITEMS, versions=lambda rows: silver.ITEMS.versions(rows).withColumn("score", F.lit(-1)))
+    envelopes = [*EARLY, item_envelope(8, {"score": 8}, batch_id="early"), *LATE, *INCOMPLETE]
+    loads.run_load(warehouse, replace(loads.STORY_LOAD, silver_tables=(faulty,)), frame("story_payloads", envelopes))
+    bronze_version = warehouse.table(tables.ENVELOPES[STORIES]).version
+
+    named = frame("batch_id string", [("early",), ("incomplete",), ("unknown",)])
+    assert loads.reprocess(warehouse, loads.STORY_LOAD, named) == 1
+    assert rows(warehouse.read(tables.STORY_CONTENT).where("score != -1"), "source_item_id", "score") == [("8", 8)]
+    assert rows(warehouse.read(tables.FACT_POST), "source_item_id", "score") == [("1", -1), ("70000", -1), ("8", 8)]
+    assert rows(warehouse.read(tables.FACT_SNAPSHOT).where("source_item_id = '1'"), "score") == [(-1,), (5,)]
+    assert warehouse.table(tables.ENVELOPES[STORIES]).version == bronze_version
+
+
+def test_a_cycle_builds_its_report_despite_failed_checks_and_can_be_repeated(warehouse):
+    states = []
+    for _ in range(2):
+        cycle.run_cycle(warehouse, {STORIES: frame("story_payloads", EARLY + INCOMPLETE)}, later(hours=3))
+        states.append(contents(warehouse))
+    assert states[0] == states[1]
+    assert warehouse.read(tables.QUALITY_RESULTS).where("NOT passed").count() == 3
+    assert rows(warehouse.read(tables.REPORT_STORIES), "source_item_id", "score") == [("1", 5)]
+
+
 def test_a_rejected_batch_loads_once_the_rest_of_it_has_landed(warehouse):
     for envelopes, status in [(EARLY[1:], "rejected"), (EARLY, "running")]:
         loads.land_batches(warehouse, loads.STORY_LOAD, frame("story_payloads", envelopes))
@@ -153,7 +223,7 @@ def test_article_links_accumulate_and_a_batch_without_articles_fails(warehouse):
 
 
 def test_both_loads_can_run_at_once(spark, warehouse):
-    articles = frame("article_payloads", article_batch("b1", [article_envelope(1)]))
+    articles = frame("article_payloads", article_batch("b1", [article_envelope(1, {"url": "https://stories.example"})]))
     run_together(
         spark, lambda: load_stories(warehouse, EARLY), lambda: loads.run_load(warehouse, loads.ARTICLE_LOAD, articles)
     )
@@ -161,6 +231,8 @@ def test_both_loads_can_run_at_once(spark, warehouse):
         ("articles", "bo", 1),
         ("stories", "ada", 1),
     ]
+    [shared_key] = rows(warehouse.read(tables.DIM_DOMAIN), "domain_key")
+    assert rows(warehouse.read(tables.FACT_POST), "domain_key") == [shared_key, shared_key]
 
 
 def test_bronze_ignores_a_repeat_that_arrives_hours_later(warehouse):
@@ -216,6 +288,20 @@ def test_the_integrity_check_finds_a_lost_dimension(warehouse):
     assert rows(star_violations(warehouse).where("NOT passed")) == [("fact_domain_key_exists", 3, False)]
 
 
+def test_every_rule_of_the_integrity_check_can_fail(warehouse):
+    facts.backfill(warehouse, frame("story_content", []), frame("article_content", [article(1, tags=["go"])]))
+    snapshots.upsert_readings(warehouse, frame("metric_readings", [reading(1, ago(), 0, source_name=ARTICLES)]))
+    verdicts = dict(rows(star_violations(warehouse), "constraint_name", "passed"))
+    assert len(verdicts) == 17 and all(verdicts.values())
+
+    dimensions = (tables.DIM_AUTHOR, tables.DIM_DOMAIN, tables.DIM_TAG)
+    for table in map(warehouse.table, (tables.FACT_POST, tables.FACT_SNAPSHOT, tables.BRIDGE_POST_TAG, *dimensions)):
+        astray = {name: F.hash(F.lit(table.spec.name)) for name in table.spec.schema.names if name.endswith("_key")}
+        orphans = table.read().withColumns({**astray, "source_item_id": F.lit(table.spec.name)})
+        table.append(table.read().union(table.conform(orphans)))
+    assert rows(star_violations(warehouse).where("passed")) == []
+
+
 def test_an_older_post_that_loads_later_leaves_its_author_alone(warehouse):
     for post in (story(1, posted_at=ago(days=1)), story(2, posted_at=ago(days=9), processed_at=later(hours=1))):
         facts.load_authors(warehouse, facts.story_candidates(frame("story_content", [post])))

@@ -16,6 +16,7 @@ PARTLY_STATED = {
     "dim_author_load": "authors_without_keys",
     "dim_domain_load": "domains_without_keys",
     "tag_bridge_load": "tag_links_without_keys",
+    "concurrent_source_loads": "loaded_facts_without_keys",
     "quality_gate_daily": "gate_outcome_without_message",
 }
 CASES = list(itertools.product(["sample", "odd", "empty"], [*catalog.sql_statements(), *PARTLY_STATED]))

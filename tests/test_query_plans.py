@@ -9,7 +9,7 @@ from tests.support import plan
 
 QUERIES = catalog.named_queries()
 
-# The queries that are a single plan, with no write before it.
+# The queries that store nothing in a warehouse and take no loop of jobs.
 SINGLE_PLANS = """
     validate_story_batches validate_article_batches normalize_story_items normalize_user_profiles normalize_articles
     rejected_payload_summary star_engagement_rollup top_stories_24h trending_domains_7d author_leaderboard
@@ -62,5 +62,16 @@ def test_tops_per_group_are_cut_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize(
     "name", ["normalize_articles", "normalize_story_items", "profile_worklist", "feed_rank_history"]
 )
-def test_payloads_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_payloads_are_parsed_once(spark, sample_dir, name):
+    # A physical plan doesn't print what an aggregate computes from its keys.
+    assert QUERIES[name](spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_rejections_take_one_scan_and_one_parse_per_route(plan_of):
+    found = plan_of("rejected_payload_summary")
+    assert (found.count("FileScan"), found.count("parseJson")) == (3, 3)
+
+
+def test_growth_curves_scan_each_table_once(plan_of, writes):
+    plans = "\n".join([plan_of("story_growth_curve"), *(written for written, _ in writes)])
+    assert (plans.count("story_content.parquet"), plans.count("metric_readings.parquet")) == (1, 1)

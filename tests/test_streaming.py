@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from feedloom import tables
 from feedloom.plans.ingest import silver
 from feedloom.plans.posts import story_posts
-from feedloom.settings import STORIES
+from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.dataset import SCHEMAS, Dataset
 from feedloom.streaming import ingest, monitors, queries, totals
 from feedloom.streaming.runner import for_each_increment, replay, run_to_end
 from tests import odd_rows
 from tests.support import (
     ago,
+    article_batch,
     article_envelope,
     envelope,
     frame,
@@ -84,6 +85,54 @@ def test_bronze_survives_a_stop_after_its_write(warehouse, inbox, run_with_a_sto
     assert rows(warehouse.read(tables.ENVELOPES[STORIES]), "item_key") == [("1",), ("2",)]
 
 
+def test_a_batch_is_held_back_until_it_is_complete_and_then_stays_admitted(warehouse, inbox, run_with_a_stop):
+    landed = inbox("article_payloads")
+    writer = ingest.to_star(warehouse, ARTICLES, landed.stream)
+    spoiled = [envelope(None, {}, "spoiled"), *article_batch("spoiled", [article_envelope(9)])]
+    good = sorted(article_batch("b1", [article_envelope(1)]), key=lambda row: row["payload_key"])
+    landed.land(*good[:100], *spoiled[:100])
+    run_to_end(writer)
+    assert warehouse.table(tables.ENVELOPES[ARTICLES]).partitions == []
+
+    landed.land(*good[100:], *spoiled[100:], envelope("articles?tag=ninth", []), envelope(None, {}))
+    run_with_a_stop(writer, tables.ENVELOPES[ARTICLES], published=False)
+    landed.land(article_envelope(2))
+    run_to_end(writer)
+    assert rows(warehouse.read(tables.FACT_SNAPSHOT), "source_item_id") == [("1",), ("2",)]
+    audit = rows(warehouse.read(tables.LOAD_RUNS[ARTICLES]), "batch_id", "status", "bronze_count")
+    assert audit == [("b1", "success", len(good) + 2), ("spoiled", "rejected", 0)]
+    assert rows(warehouse.read(tables.QUARANTINE[ARTICLES]), "batch_id") == [("b1",)]
+
+
+@pytest.mark.parametrize(
+    "source, row, job, spec",
+    [
+        ("metric_readings", lambda time: reading(1, time, 1), ingest.to_snapshots, tables.FACT_SNAPSHOT),
+        ("story_content", lambda time: story(time, posted_at=time), totals.rolling_domains, tables.ROLLING_DOMAINS),
+        (
+            "story_payloads",
+            lambda time: item_envelope(time.hour, batch_id=str(time.date()), ingested_at=time),
+            lambda warehouse, stream: ingest.to_bronze(warehouse, STORIES, stream),
+            tables.ENVELOPES[STORIES],
+        ),
+    ],
+    ids=["snapshots", "rolling domains", "bronze"],
+)
+def test_one_more_hour_neither_reads_nor_rewrites_older_days(warehouse, inbox, writes, source, row, job, spec):
+    landed = inbox(source)
+    landed.land(*(row(ago(days=days)) for days in range(40)))
+    run_to_end(job(warehouse, landed.stream))
+    # A window of 24 hours reaches back into the 14th.
+    older = {folder for folder in warehouse.table(spec).live_folders() if folder[-10:] < "2026-01-14"}
+    writes.clear()
+
+    landed.land(row(later(hours=1)))
+    run_to_end(job(warehouse, landed.stream))
+    days_read = {file.partition("/part=")[2][:10] for _, files in writes for file in files if "/part=20" in file}
+    assert len(older) >= 38 and older < set(warehouse.table(spec).live_folders())
+    assert {"2026-01-15"} <= days_read <= {"2026-01-14", "2026-01-15"}
+
+
 def test_a_late_old_version_replaces_nothing(warehouse, inbox, run_with_a_stop):
     landed = inbox("story_payloads")
     writer = ingest.to_silver(warehouse, silver.ITEMS, landed.stream)

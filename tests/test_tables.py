@@ -1,13 +1,17 @@
 """Stored tables and the keyed writes to them."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.operators import dimensions, merge
-from feedloom.sources.partitioning import IDS_PER_BLOCK, MAX_BUCKETS, buckets_for, by_id_block
+from feedloom.sources.files import Folder
+from feedloom.sources.partitioning import IDS_PER_BLOCK, by_id_block
 from feedloom.sources.table import ConcurrentWriteError, TableSpec
 from feedloom.tables import DIM_TAG
-from feedloom.warehouse import Warehouse
 from tests.support import Stopped, frame, rows
 
 SPEC = TableSpec("test.things", "id string, version int, value string", ("id",), by_id_block("id"))
@@ -39,12 +43,15 @@ def test_insert_absent_counts_only_new_rows(table):
 
 def test_upsert_replaces_rows_whole(table):
     merge.upsert(table, things(("1", 1, None), ("2", 1, "two")))
-    assert rows(table.read()) == [("1", 1, None), ("2", 1, "two"), (FAR_ID, 5, "far")]
+    assert rows(table.read()) == [("1", 1, None), (FAR_ID, 5, "far"), ("2", 1, "two")]
+
 
+def test_upsert_latest_lets_the_incoming_of_two_equal_versions_win(table):
+    merge.upsert_latest(table, things(("1", 5, "corrected"), (FAR_ID, 5, "mended")), ["version"])
+    assert rows(table.read(), "value") == [("corrected",), ("mended",)]
 
-@pytest.mark.parametrize("few_rows", [0, 100], ids=["large increment", "small increment"])
-def test_upsert_latest_ignores_older_versions(table, monkeypatch, few_rows):
-    monkeypatch.setattr(merge, "_FEW_ROWS", few_rows)
+
+def test_upsert_latest_ignores_older_versions(table):
     merge.upsert_latest(table, things(("1", 4, "older"), (FAR_ID, 7, None), (FAR_ID, 6, "between")), ["version"])
     assert rows(table.read()) == [("1", 5, "one"), (FAR_ID, 7, None)]
 
@@ -97,13 +104,34 @@ def test_a_merge_that_another_job_overtook_is_redone(warehouse, table):
 def test_the_newest_of_many_versions_is_opened(warehouse, table):
     for number in range(12):
         table._publish({}, {"stream": number})
-    assert warehouse.table(SPEC).progress == {"stream": 11}
+        assert warehouse.table(SPEC).progress == {"stream": number}
+
+
+def test_of_writers_that_claim_one_version_at_the_same_instant_only_one_succeeds(warehouse, monkeypatch):
+    writers, claim = 4, Folder._claim
+    barrier = threading.Barrier(writers)
+
+    def claim_together(*args):
+        barrier.wait(timeout=60)
+        return claim(*args)
+
+    monkeypatch.setattr(Folder, "_claim", claim_together)
+    with ThreadPoolExecutor(writers) as pool:
+        for turn in range(10):
+            tables = [warehouse.table(SPEC) for _ in range(writers)]
+            attempts = [pool.submit(table._publish, {}, {f"turn {turn}": n}) for n, table in enumerate(tables)]
+            refused = [isinstance(attempt.exception(), ConcurrentWriteError) for attempt in attempts]
+            assert refused == [n != warehouse.table(SPEC).progress[f"turn {turn}"] for n in range(writers)]
 
 
-def test_a_stored_table_keeps_its_bucket_count(spark, warehouse, table):
-    reopened = Warehouse(spark, warehouse.root, buckets=1).table(SPEC)
-    assert reopened.buckets == 4
-    assert merge.insert_absent(reopened, things((FAR_ID, 1, "known"))) == 0
+def test_a_table_that_shows_latest_rows_is_never_rewritten_by_an_upsert(warehouse):
+    spec = replace(SPEC, ddl=f"{SPEC.ddl}, revision bigint", latest_by=lambda: ["version", "revision"])
+    table = warehouse.table(spec)
+    for version in [("1", 5, "first"), ("1", 5, "corrected"), ("1", 4, "older")]:
+        merge.upsert_latest(table, things(version), ["version"])
+    assert (rows(table.read()), table.unused_folders()) == ([("1", 5, "corrected", 2)], [])
+    table.compact(max_writes=1)
+    assert (rows(table.read()), rows(table.read(since=3))) == ([("1", 5, "corrected", 2)], [])
 
 
 def test_compaction_keeps_the_rows(table):
@@ -114,8 +142,9 @@ def test_compaction_keeps_the_rows(table):
     assert rows(table.read()) == before
 
 
-def test_bucket_count_follows_the_size():
-    assert [buckets_for(size) for size in (0, 2**30, 100 * 2**40)] == [1, 9, MAX_BUCKETS]
+def test_new_ids_make_new_partitions_and_stray_ones_share_one(table):
+    table.append(things(*((str(item_id), 1, None) for item_id in (5000 * IDS_PER_BLOCK, "None", -3, 2**50, 2**60))))
+    assert table.partitions == ["0", "1", "5000", "other"]
 
 
 def test_totals_take_each_micro_batch_once(warehouse):
