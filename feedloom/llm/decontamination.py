@@ -41,18 +41,18 @@ def _scan(texts: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
     openings = windows.selectExpr(
         f"xxhash64(slice(words, 1, {shortest})) AS opening", "size(words) AS length"
     ).distinct()
-    hashed = windows.selectExpr("xxhash64(words) AS hash", "concat_ws(' ', words) AS phrase", "item_ids")
+    hashed = windows.selectExpr(
+        "xxhash64(words) AS hash", "concat_ws(' ', string(size(words)), words) AS phrase", "item_ids"
+    )
     window = F.slice("words", "start", "length")
+    # The length is verified too, or a window that the document's end cuts short could pass for a shorter one.
+    # As an equality, this would become part of the join key and be computed for every window.
+    is_verified = F.array_contains(F.array("phrase"), F.concat_ws(" ", F.col("length").cast("string"), window))
     return (
         texts.select("doc_id", _words(F.col("text")).alias("words"))
         .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {shortest} + 1, 1))) AS start")
         .join(F.broadcast(openings), F.xxhash64(F.slice("words", "start", shortest)) == F.col("opening"), "left")
-        .join(
-            F.broadcast(hashed),
-            # As an equality, the verification would become part of the key and be computed for every window.
-            (F.xxhash64(window) == F.col("hash")) & F.array_contains(F.array("phrase"), F.concat_ws(" ", window)),
-            "left",
-        )
+        .join(F.broadcast(hashed), (F.xxhash64(window) == F.col("hash")) & is_verified, "left")
         .where("start = 1 OR item_ids IS NOT NULL")
         .selectExpr(
             "doc_id",

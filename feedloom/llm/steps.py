@@ -19,12 +19,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     Steps hand their rows on as tables in the shared scratch folder, so nothing reads those shuffles again.
     Left to the garbage collector, they would add up to several copies of the corpus.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ BENCHMARK = [
     (5, LONG_TEXT[-200:]),
     (6, "?!"),
     (7, None),
+    (8, "single file only"),
     (None, "the least id"),
 ]
 RECORDS = [
