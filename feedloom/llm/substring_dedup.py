@@ -55,8 +55,13 @@ def cut_points(text: bytes, radius: int = CUT_RADIUS) -> list[int]:
         step = min(covered, radius - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     middle = hashes[radius:-radius]
-    is_cut = (middle < least[: -radius - 1]) & (middle <= least[radius + 1 :])
-    return [0, *(np.flatnonzero(is_cut) + radius + 1).tolist(), len(text)]
+    is_least = (middle <= least[: -radius - 1]) & (middle <= least[radius + 1 :])
+    cuts = [0]
+    # A text that keeps repeating a few bytes ties at every repetition. Some of those ties are enough.
+    for cut in (np.flatnonzero(is_least) + radius + 1).tolist():
+        if cut - cuts[-1] > radius:
+            cuts.append(cut)
+    return [*cuts, len(text)]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
@@ -165,7 +170,7 @@ def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CUT_RADIUS) -> DataFrame:
-    """Remove from each document the passages of `min_words` or more that documents with smaller ids have.
+    """Remove the passages of `min_words` or more that documents with smaller ids have, whole or chunk by chunk.
 
     Returns per document `doc_id`, `removed_words`, the removed `spans` (bytes of UTF-8, end exclusive) and the
     remaining `text`. Words are separated by ASCII white space. A passage is found if it holds one whole chunk,

@@ -1,5 +1,7 @@
 """Content-defined chunks, and the removal of planted passages."""
 
+from itertools import pairwise
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,12 +17,11 @@ def test_cuts_are_the_local_minima_of_the_rolling_hash(text, radius):
     for byte in text:
         value = (2 * value + int(substring_dedup._GEAR[byte])) % 2**16
         hashes.append(value)
-    inner = [
-        at + 1
-        for at in range(radius, len(text) - radius)
-        if min(hashes[at - radius : at]) > hashes[at] <= min(hashes[at + 1 : at + radius + 1])
-    ]
-    assert substring_dedup.cut_points(text, radius) == ([0, *inner, len(text)] if text else [])
+    cuts = [0]
+    for at in range(radius, len(text) - radius):
+        if hashes[at] == min(hashes[at - radius : at + radius + 1]) and at + 1 - cuts[-1] > radius:
+            cuts.append(at + 1)
+    assert substring_dedup.cut_points(text, radius) == ([*cuts, len(text)] if text else [])
 
 
 def test_an_insertion_moves_only_the_cuts_near_it():
@@ -29,6 +30,12 @@ def test_an_insertion_moves_only_the_cuts_near_it():
     assert {cut for cut in substring_dedup.cut_points(text) if cut > 40} <= shifted
 
 
+def test_one_word_said_again_and_again_is_cut_alike_after_any_start():
+    texts = [f"{prose(count, count)} {'again ' * 70}".encode() for count in range(1, 9)]
+    middles = {text[start:end] for text in texts for start, end in pairwise(substring_dedup.cut_points(text)[5:-2])}
+    assert len(middles) == 1
+
+
 def test_planted_passages_go_from_all_but_their_first_document():
     records, expected = list(ODD_ROWS), {doc_id: (0, text) for doc_id, text in by_id(ODD_ROWS).items()}
 
