@@ -39,7 +39,7 @@ reported AS (
          OR row_number() OVER (PARTITION BY as_of, source_name ORDER BY reactions_count DESC) <= 20
 ),
 terms AS (
-    SELECT as_of, source_name, coalesce(failed, 3) AS failed FROM cycles LEFT JOIN checks USING (as_of, source_name)
+    SELECT as_of, source_name, coalesce(failed, 2) AS failed FROM cycles LEFT JOIN checks USING (as_of, source_name)
     UNION ALL BY NAME
     SELECT loaded_at AS as_of, source_name, passed FROM batches
     UNION ALL BY NAME

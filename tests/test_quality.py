@@ -99,4 +99,4 @@ def test_a_second_backfill_adds_no_row(warehouse):
 
 def test_a_star_built_from_odd_rows_breaks_no_rule(spark, tmp_path):
     found = queries.star_integrity_check(spark, write_dataset(tmp_path, **odd_rows.tables()))
-    assert rows(found, "violation_count") == [(0,)] * 16
+    assert rows(found, "violation_count") == [(0,)] * 17
