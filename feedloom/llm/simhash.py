@@ -23,7 +23,7 @@ def part_names(parts: int) -> list[str]:
 
 
 def simhashes(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
-    """Per `key`, a SimHash in `parts` columns of 63 bits of the row's `features`, of which it has 1 to `MAX_FEATURES`.
+    """Per `key`, a SimHash of the row's up to `MAX_FEATURES` `features`, in `parts` columns of 63 bits.
 
     Rows without features give no row. There is no shuffle if the rows are partitioned by some of the key.
     """
@@ -34,7 +34,7 @@ def simhashes(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
         for place in range(_GROUP)
     ]
     narrow_sums = [
-        " + ".join(f"(hash_{part}_{place} >> {bit} & {_NARROW_ONES})" for place in range(_GROUP)) + f" AS few_{part}_{bit}"
+        " + ".join(f"(hash_{part}_{at} >> {bit} & {_NARROW_ONES})" for at in range(_GROUP)) + f" AS few_{part}_{bit}"
         for part in range(parts)
         for bit in range(_NARROW)
     ]
@@ -44,9 +44,9 @@ def simhashes(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
         for bit in range(_WIDE)
     ]
     # With this added, a counter's top bit is set exactly if more than half of the features voted.
-    head_start = f"({MAX_FEATURES} - count DIV 2) * {_WIDE_ONES} AS head_start"
+    lead = f"({MAX_FEATURES} - count DIV 2) * {_WIDE_ONES} AS lead"
     majorities = [
-        " | ".join(f"((votes_{part}_{bit} + head_start >> {_WIDE - 1} & {_WIDE_ONES}) << {bit})" for bit in range(_WIDE))
+        " | ".join(f"(votes_{part}_{bit} + lead >> {_WIDE - 1 - bit} & {_WIDE_ONES << bit})" for bit in range(_WIDE))
         for part in range(parts)
     ]
     return (
@@ -55,7 +55,7 @@ def simhashes(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
         .selectExpr(*key, "count", *narrow_sums)
         .groupBy(*key, "count")
         .agg(*map(F.expr, wide_sums))
-        .selectExpr("*", head_start)
+        .selectExpr("*", lead)
         .selectExpr(*key, *majorities)
         .toDF(*key, *part_names(parts))
     )

@@ -1,4 +1,4 @@
-"""The Bloom filter cascade against set membership, and url rules on hand-made cases."""
+"""The Bloom filter cascade against set membership, and url rules on urls that are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
