@@ -9,16 +9,17 @@
 4. Visitors walk a tree together. They share the overlap counted along an edge, and leave a subtree when what
    remains is too short (see `prefix_tree`). A task reports a spanning forest and link counts, never pairs.
 
-No link is lost. A family of n near copies that all differ takes n * n comparisons, as their links are counted;
-these are spread over tasks of bounded size.
+In a family of many near copies, comparing all with all would be quadratic. So a few scouts are first compared
+with the whole family, which connects most of it. Only those that remain outside are then compared with all;
+the pairs that are left out lie within one component already. Counting the links does take every comparison.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,7 +27,7 @@ from feedloom.llm.corpus import one_per_id, texts_of, without
 from feedloom.llm.prefix_tree import PrefixTree
 from feedloom.llm.shingles import HASH_BITS, distinct, private_shingle_counts, shingle_set
 from feedloom.llm.steps import list_array, short_lived_shuffles, text_slices, utf8_texts
-from feedloom.operators.frames import materialize
+from feedloom.operators.frames import materialize, materialize_and_measure
 from feedloom.operators.graphs import connected_components
 from feedloom.operators.keyed import look_up
 
@@ -37,6 +38,7 @@ TREE_SHINGLES = 400_000
 _SLICE_BYTES = 1024**2
 # What a set costs a task apart from its shingles, in shingles.
 _SET_OVERHEAD = 100
+_SCOUTS = 32
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -73,33 +75,45 @@ def _first_shingles(paths: DataFrame, numerator: int, denominator: int) -> DataF
     return paths.select("doc_id", "load", F.explode(start).alias("shingle"))
 
 
-def _divided(members: DataFrame, name: str, tree_shingles: int) -> DataFrame:
-    """Deal each `crowd` into parts of bounded load: `<name>s` says into how many, and `<name>` into which."""
-    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("load") / tree_shingles).alias(f"{name}s"))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(name)), f"{name}s")
-    return look_up(members, sizes, ["crowd"]).withColumn(name, part)
+def _crowds(paths: DataFrame, percent: int) -> DataFrame:
+    """Which sets are `stored` with each `crowd`, and which visit it. Every similar pair meets in exactly one.
 
-
-def _meetings(paths: DataFrame, percent: int, tree_shingles: int) -> DataFrame:
-    """Which sets go to each task (`crowd`, `tree`, `shift`), to be `stored` in its tree or to visit it.
-
-    Sets are stored with the crowd at the commonest of their first shingles. A large crowd gets several trees,
-    and if it has many visitors, each tree is built in several tasks, for one shift of them each.
+    A set is stored with the crowd at the commonest of its first shingles.
     """
     # The larger set of a pair is the visitor. The stored one must then share more, so less of its start matters.
     stored_starts = _first_shingles(paths, 2 * percent, 100 + percent)
-    crowds = (
+    members = materialize(
         look_up(stored_starts, stored_starts.groupBy("shingle").count(), ["shingle"])
         .groupBy("doc_id", "load")
         .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("crowd"))
     )
-    members = materialize(_divided(materialize(crowds), "tree", tree_shingles))
-    entrances = stored_starts.join(members.drop("load"), "doc_id").select("shingle", "crowd", "trees").distinct()
-    visits = _first_shingles(paths, percent, 100).join(entrances, "shingle").drop("shingle").distinct()
-    visitors = _divided(materialize(visits), "shift", tree_shingles)
-    stored = look_up(members, visitors.select("crowd", "shift").distinct(), ["crowd"])
-    return stored.selectExpr("doc_id", "crowd", "tree", "shift", "true AS stored").union(
-        visitors.selectExpr("doc_id", "crowd", "explode(sequence(0, trees - 1))", "shift", "false")
+    entrances = stored_starts.join(members, "doc_id").select("shingle", "crowd").distinct()
+    visitors = _first_shingles(paths, percent, 100).join(entrances, "shingle").drop("shingle").distinct()
+    return materialize(
+        members.withColumn("stored", F.lit(True)).unionByName(visitors.withColumn("stored", F.lit(False)))
+    )
+
+
+def _involving(crowds: DataFrame, chosen: Column) -> DataFrame:
+    """Crowds with just the pairs that involve a chosen set: its visitors if it is stored, or else the other stored."""
+    halves = F.when(F.col("stored"), F.array(chosen)).otherwise(F.array_distinct(F.array(F.lit(True), ~chosen)))
+    return crowds.withColumn("half", F.explode(halves)).select(
+        "doc_id", "load", "stored", F.struct("crowd", "half").alias("crowd")
+    )
+
+
+def _tasks(crowds: DataFrame, tree_shingles: int) -> DataFrame:
+    """Deal each crowd's stored sets into trees and its visitors into shifts; every `tree` meets every `shift`."""
+    loads = [F.sum(F.when(F.col("stored") == stored, F.col("load"))) for stored in (True, False)]
+    # Parts as large as the smaller side at most double what is sent.
+    part = F.least(F.greatest(F.least(*loads), F.lit(tree_shingles / _SCOUTS)), F.lit(tree_shingles))
+    trees, shifts = (F.ceil(load / part) for load in loads)
+    sizes = crowds.groupBy("crowd").agg(trees.alias("trees"), shifts.alias("shifts")).dropna()
+    return (
+        look_up(crowds, sizes, ["crowd"])
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id, stored), IF(stored, trees, shifts))"))
+        .withColumn("other", F.expr("explode(sequence(0, IF(stored, shifts, trees) - 1))"))
+        .selectExpr("doc_id", "stored", "crowd", "IF(stored, own, other) AS tree", "IF(stored, other, own) AS shift")
     )
 
 
@@ -116,7 +130,7 @@ class _Sets:
 def _meet(rows: pa.Table, percent: int) -> pa.Table:
     """For each set that has links in this task: their number, and a `partner` that connected sets share."""
     stored = rows["stored"].to_numpy()
-    if not stored.any():
+    if stored.all() or not stored.any():
         return pa.table(dict.fromkeys(["doc_id", "partner", "links"], np.zeros(0, np.int64)))
     members, visitors = _Sets(rows.filter(stored)), _Sets(rows.filter(~stored))
     partners = members.ids.copy()
@@ -139,16 +153,54 @@ def _meet(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table(found).filter(links > 0)
 
 
+def _compare(crowds: DataFrame, paths: DataFrame, percent: int, tree_shingles: int) -> DataFrame:
+    return materialize(
+        _tasks(crowds, tree_shingles)
+        .join(paths, "doc_id")
+        .groupBy("crowd", "tree", "shift")
+        .applyInArrow(lambda rows: _meet(rows, percent), "doc_id bigint, partner bigint, links bigint")
+    )
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.selectExpr("doc_id AS a", "partner AS b")).toDF("doc_id", "component")
+
+
+def _connect(crowds: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The `component` of every set that has a link, from the comparisons of scouts and of those they leave outside."""
+    sizes = crowds.groupBy("crowd", "stored").count()
+    is_scout = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / _SCOUTS)) == 0
+    crowds = materialize(look_up(crowds, sizes, ["crowd", "stored"]).withColumn("scout", is_scout))
+    components = _components(compare(_involving(crowds, F.col("scout"))))
+
+    others, counts = materialize_and_measure(
+        crowds.where("NOT scout").join(components, "doc_id", "left"), others=F.count("*")
+    )
+    if not counts["others"]:
+        return components
+    largest = (
+        others.where("component IS NOT NULL")
+        .groupBy("crowd", "component")
+        .count()
+        .groupBy("crowd")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    )
+    is_outside = F.coalesce(F.col("component") != F.col("largest"), F.lit(True))
+    found = compare(materialize(_involving(look_up(others, largest, ["crowd"], "left"), is_outside)))
+    return components if found.isEmpty() else _components(found.drop("links").union(components))
+
+
 def find_similar(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
+    count_links: bool = False,
     tree_shingles: int = TREE_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose shingle sets (see `shingle_set`) have a Jaccard similarity of `percent` or more.
 
-    Returns per document `doc_id`, `n_shingles`, `component_id` (the least id reachable by links) and `n_links`.
-    `tree_shingles` sizes the tasks and has no effect on the result.
+    Returns per document `doc_id`, `n_shingles` and `component_id`, the least id reachable by links; with
+    `count_links` also its `n_links`. `tree_shingles` sizes the tasks and has no effect on the result.
 
     A null or blank text has an empty set and links with nothing; long texts are compared whole. Rows without
     an id are ignored, rows that share an id are one document (see `one_per_id`), and no documents give no rows.
@@ -169,22 +221,21 @@ def find_similar(
             linkable.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
         paths = materialize(_paths(linkable, classes).where(f"100 * size(path) >= {percent} * size"))
-        found = materialize(
-            _meetings(paths, percent, tree_shingles)
-            .join(paths, "doc_id")
-            .groupBy("crowd", "tree", "shift")
-            .applyInArrow(lambda rows: _meet(rows, percent), "doc_id bigint, partner bigint, links bigint")
-        )
-        components = connected_components(found.selectExpr("doc_id AS a", "partner AS b"))
+        crowds = _crowds(paths, percent)
+        compare = partial(_compare, paths=paths, percent=percent, tree_shingles=tree_shingles)
+        if count_links:
+            found = compare(crowds)
+            linked = _components(found).join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id")
+        else:
+            linked = _connect(crowds, compare).withColumn("links", F.lit(0))
     per_class = (
-        classes.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        classes.join(linked, "doc_id", "left")
         .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
         .selectExpr("digest", "coalesce(component, doc_id) AS component_id", "n_links")
     )
     alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L AS n_links")
-    grouped = linkable.join(per_class, "digest").select(*alone.columns)
-    return grouped.unionByName(alone).withColumnRenamed("size", "n_shingles")
+    similar = linkable.join(per_class, "digest").select(*alone.columns).union(alone)
+    return (similar if count_links else similar.drop("n_links")).withColumnRenamed("size", "n_shingles")
 
 
 def drop_similar(docs: DataFrame, similar: DataFrame) -> DataFrame:

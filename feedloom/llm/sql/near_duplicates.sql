@@ -23,6 +23,5 @@ reached AS (
     SELECT links.other_id, reached.origin FROM reached JOIN links USING (doc_id)
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedloom.llm import jaccard_join
 from feedloom.llm.prefix_tree import PrefixTree
@@ -62,17 +63,42 @@ def brute_force(records):
 @pytest.fixture(scope="module")
 def similar():
     docs = documents(RECORDS)
-    usual, small_trees, empty = together(
+    found = together(
         lambda: jaccard_join.find_similar(docs),
-        lambda: jaccard_join.find_similar(docs, tree_shingles=2000),
+        lambda: jaccard_join.find_similar(docs, count_links=True, tree_shingles=2000),
         lambda: jaccard_join.find_similar(docs.limit(0)),
     )
-    return {"usual": usual, "small trees": small_trees, "empty": empty}
+    return dict(zip(["usual", "counted", "empty"], found))
 
 
-@pytest.mark.parametrize("run", ["usual", "small trees"])
-def test_components_and_link_counts_are_exact(similar, run):
-    assert rows(similar[run]) == brute_force(RECORDS)
+def test_components_are_exact(similar):
+    assert rows(similar["usual"]) == [row[:3] for row in brute_force(RECORDS)]
+
+
+def test_link_counts_are_exact_across_many_small_trees(similar):
+    assert rows(similar["counted"]) == brute_force(RECORDS)
+
+
+def test_what_scouts_leave_unconnected_is_still_linked(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_SCOUTS", 1)
+    loose_family = [(n, edited(prose(100, "loose"), 2 + n % 2, n)) for n in range(300)]
+    found = jaccard_join.find_similar(documents(loose_family), tree_shingles=5000)
+    assert rows(found) == [row[:3] for row in brute_force(loose_family)]
+
+
+def test_a_large_family_is_not_compared_pair_by_pair(monkeypatch):
+    deal, comparisons = jaccard_join._tasks, []
+
+    def counted_deal(*args):
+        tasks = deal(*args)
+        sides = tasks.groupBy("crowd", "tree", "shift").agg(F.expr("count_if(stored) * count_if(NOT stored) AS pairs"))
+        comparisons.extend(pairs for (pairs,) in rows(sides, "pairs"))
+        return tasks
+
+    monkeypatch.setattr(jaccard_join, "_tasks", counted_deal)
+    family = [(n, edited(prose(100, "tight"), 1, n)) for n in range(3000)]
+    assert rows(jaccard_join.find_similar(documents(family)).select("component_id").distinct()) == [(0,)]
+    assert sum(comparisons) < 200 * len(family)
 
 
 def test_no_documents(similar):
