@@ -60,7 +60,8 @@ LOADS = {load.source_name: load for load in (STORY_LOAD, ARTICLE_LOAD)}
 
 def _judged(audit: Table, load: Load, envelopes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Each batch's verdict, its `status` so far and whether it is `accepted`; and how many batches need what."""
-    verdicts = load.verdicts(envelopes).join(audit.read().select("batch_id", "status"), "batch_id", "left")
+    so_far = audit.read().selectExpr("batch_id", "status", "failure AS earlier_failure")
+    verdicts = load.verdicts(envelopes).join(so_far, "batch_id", "left")
     is_accepted = F.col("passed") | F.coalesce(F.col("status") != "rejected", F.lit(False))
     return materialize_and_measure(
         verdicts.withColumn("accepted", is_accepted),
@@ -86,7 +87,7 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
     accepted = judged.where("accepted")
     admitted = envelopes.join(accepted, "batch_id", "left_semi")
     audit.append(
-        judged.where("status IS NULL OR (status = 'rejected' AND accepted)").selectExpr(
+        judged.where("status IS NULL OR (status = 'rejected' AND failure IS DISTINCT FROM earlier_failure)").selectExpr(
             "batch_id",
             "IF(accepted, 'running', 'rejected') AS status",
             "failure",

@@ -193,9 +193,10 @@ def test_a_cycle_builds_its_report_despite_failed_checks_and_can_be_repeated(war
 
 
 def test_a_rejected_batch_loads_once_the_rest_of_it_has_landed(warehouse):
-    for envelopes, status in [(EARLY[1:], "rejected"), (EARLY, "running")]:
+    deliveries = [(EARLY[1:2], "rejected", "feeds"), (EARLY[:1], "rejected", "items"), (EARLY[1:], "running", None)]
+    for envelopes, *outcome in deliveries:
         loads.land_batches(warehouse, loads.STORY_LOAD, frame("story_payloads", envelopes))
-        assert rows(warehouse.read(tables.LOAD_RUNS[STORIES]), "status") == [(status,)]
+        assert rows(warehouse.read(tables.LOAD_RUNS[STORIES]), "status", "failure") == [tuple(outcome)]
     assert warehouse.read(tables.ENVELOPES[STORIES]).count() == len(EARLY)
 
 
