@@ -56,8 +56,9 @@ ODD_ROWS = [
 
 
 def documents(records):
-    """(doc_id, text) records as a DataFrame, with further columns whose names could clash."""
-    return frame("doc_id bigint, text string", records).select("*", *(F.lit("x").alias(name) for name in CLASHING))
+    """(doc_id, text) records as a DataFrame, with further columns, partly null, whose names could clash."""
+    sometimes_null = F.when(F.col("doc_id") % 2 == 0, "x")
+    return frame("doc_id bigint, text string", records).select("*", *(sometimes_null.alias(name) for name in CLASHING))
 
 
 def by_id(records):

@@ -1,11 +1,13 @@
 """The whole pipeline on a made-up corpus with one planted case per stage."""
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
 from feedloom.llm import piece_encoding
 from feedloom.operators.frames import materialize
-from tests.llm.corpora import CLASHING, LONG_TEXT, documents, edited, prose, together
+from tests.llm.corpora import CLASHING, LONG_TEXT, ODD_ROWS, by_id, documents, edited, prose, together
 from tests.support import rows, write_file
 
 CLEAN = [(n, prose(60 + n, n).replace(" ", "\n", n % 3)) for n in range(60)]
@@ -46,11 +48,16 @@ def runs(spark, tmp_path_factory):
             outputs.append(materialize(stage(spark, outputs[-1], folder)))
         return outputs
 
-    return together(stage_by_stage, lambda: corpus_pipeline.run(spark, empty))
+    def ids_after(stage):
+        return [doc_id for (doc_id,) in rows(stage(spark, documents(ODD_ROWS), folder), "doc_id")]
+
+    on_odd_rows = (partial(ids_after, stage) for _, stage in corpus_pipeline.STAGES)
+    staged, of_nothing, *odd = together(stage_by_stage, lambda: corpus_pipeline.run(spark, empty), *on_odd_rows)
+    return {"staged": staged, "empty": of_nothing, "odd": odd}
 
 
 def test_each_stage_drops_what_was_planted_for_it(runs):
-    *filtered, _ = runs[0]
+    *filtered, _ = runs["staged"]
     ids = [{doc_id for (doc_id,) in rows(docs, "doc_id")} for docs in filtered]
     rejected = {None, 304, 305, *(doc_id for doc_id, _ in JUNK + TOXIC)}
     assert [before - after for before, after in zip(ids, ids[1:])] == [rejected, {0}, {301}, {302}]
@@ -58,10 +65,18 @@ def test_each_stage_drops_what_was_planted_for_it(runs):
 
 
 def test_the_ids_decode_to_the_kept_texts(runs):
-    decoded = piece_encoding.decode(runs[0][-1], piece_encoding.model_path())
+    decoded = piece_encoding.decode(runs["staged"][-1], piece_encoding.model_path())
     assert rows(decoded) == [*CLEAN[1:], (300, CLEAN[0][1].capitalize()), (303, LONG_TEXT)]
 
 
+def test_every_stage_takes_odd_rows_by_itself(runs):
+    *filtered, encoded = runs["odd"]
+    least = -(2**63)
+    dropped = [{9001, 9002, 9003}, {9001, least}, {2**63 - 1}, set()]
+    assert filtered == [sorted(set(by_id(ODD_ROWS)) - ids) for ids in dropped]
+    assert len(encoded) == len(ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_rows(runs):
-    assert runs[1].columns == ["doc_id", "ids", "offsets"]
-    assert rows(runs[1]) == []
+    assert runs["empty"].columns == ["doc_id", "ids", "offsets"]
+    assert rows(runs["empty"]) == []
