@@ -3,7 +3,7 @@
 Every stage takes the documents that the one before it kept, and the corpus folder for the tables that it needs
 besides. All but the last return documents with all their columns, whatever these are named. They drop rows
 without a `doc_id` and keep one row of each id; null in any other column, long texts and empty tables pass
-through. Null and blank texts go in the first stage.
+through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +15,30 @@ from feedloom.operators.frames import materialize
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents takes for junk or toxic."""
+    """Drop null and blank texts, and those that a model of the folder's labelled documents takes for junk or toxic."""
     return quality.drop_rejected(docs, queries.quality_model(spark, sf_dir), queries.CLEAN)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep that with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep that with the largest id. Null equals empty."""
     configure(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each connected group of near duplicates, keep that with the least id."""
+    """Of each connected group of near duplicates, keep that with the least id. Texts without words all stay."""
     configure(spark)
     return jaccard_join.drop_similar(docs, jaccard_join.find_similar(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark."""
+    """Drop the documents that quote the folder's benchmark. Texts without words all stay."""
     overlap = decontamination.find_overlap(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlap)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's `doc_id`, its piece `ids`, and their `offsets` in its text."""
+    """Every row's `doc_id`, its piece `ids`, and their `offsets` in its text. A null or empty text has no ids."""
     configure(spark)
     return piece_encoding.encode(docs, piece_encoding.model_path())
 
