@@ -71,8 +71,9 @@ def test_the_ids_decode_to_the_kept_texts(runs):
 
 def test_every_stage_takes_odd_rows_by_itself(runs):
     *filtered, encoded = runs["odd"]
-    least = -(2**63)
-    dropped = [{9001, 9002, 9003}, {9001, least}, {2**63 - 1}, set()]
+    least, greatest = -(2**63), 2**63 - 1
+    # These two differ only in that the second is half in capitals, as nothing but junk is in the labelled corpus.
+    dropped = [{9001, 9002, 9003, greatest}, {9001, least}, {greatest}, set()]
     assert filtered == [sorted(set(by_id(ODD_ROWS)) - ids) for ids in dropped]
     assert len(encoded) == len(ODD_ROWS)
 
