@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import tables
-from feedloom.operators.frames import union_all
+from feedloom.operators.frames import materialize, union_all
 from feedloom.plans import cycle, transfer
 from feedloom.plans.ingest import batches, bronze, diagnostics, history, lineage, loads, normalize, silver
 from feedloom.plans.star import facts
@@ -71,8 +71,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged_copy(data: Dataset, stored: str, target: silver.SilverTable) -> DataFrame:
     landed = LANDED[target.source_name]
     warehouse = Warehouse.scratch(data.spark)
-    target.adopt(warehouse, data.read(stored))
-    silver.merge_envelopes(warehouse, target, data.read(landed))
+    _, versions = run_together(
+        data.spark,
+        lambda: target.adopt(warehouse, data.read(stored)),
+        lambda: materialize(target.versions(data.read(landed))),
+    )
+    silver.merge_versions(warehouse, target, versions)
     return warehouse.read(target.spec).drop("payload_key", "revision")
 
 

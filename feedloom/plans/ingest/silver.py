@@ -66,14 +66,19 @@ ARTICLE_DETAILS = SilverTable(
 )
 
 
+def merge_versions(warehouse: Warehouse, target: SilverTable, versions: DataFrame) -> None:
+    """Upsert cleaned versions into one silver table, quarantining what it can't take. They are read twice."""
+    run_together(
+        warehouse.spark,
+        lambda: target.upsert(warehouse, versions),
+        lambda: quarantine.store(warehouse, target.source_name, target.refused(versions)),
+    )
+
+
 def merge_envelopes(warehouse: Warehouse, target: SilverTable, envelopes: DataFrame) -> None:
-    """Clean envelopes straight into one silver table, quarantining what it can't take."""
+    """Clean envelopes straight into one silver table."""
     with cached(target.versions(envelopes)) as versions:
-        run_together(
-            warehouse.spark,
-            lambda: target.upsert(warehouse, versions),
-            lambda: quarantine.store(warehouse, target.source_name, target.refused(versions)),
-        )
+        merge_versions(warehouse, target, versions)
 
 
 def refresh_story_metrics(warehouse: Warehouse, readings: DataFrame) -> None:
