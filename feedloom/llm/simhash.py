@@ -1,7 +1,10 @@
-"""SimHash (Charikar, 2002) as an aggregation: each bit is the majority of that bit in the features' hashes.
+"""A sparse SimHash (Charikar, 2002) as an aggregation: each bit is the majority of that bit in its voters' hashes.
+
+The bits come in blocks, and a feature votes in just one of them, which its hash picks. If every feature voted on
+every bit, one changed word of forty would disturb nearly every wide block. This way it can only disturb its own.
 
 One sum per bit would be slow, so an integer counts for many bits at once. Seven hashes are first added in
-counters of 3 bits, and those sums are then aggregated in counters of 21 bits.
+counters of 3 bits, and those sums are then aggregated in three counters of 21 bits.
 """
 
 from collections.abc import Sequence
@@ -9,53 +12,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BITS = 63
+MAX_BLOCK_BITS = 63
 MAX_FEATURES = 2**20 - 1
 
 _NARROW, _WIDE = 3, 21
 _GROUP = 2**_NARROW - 1
-_NARROW_ONES, _WIDE_ONES = (sum(1 << bit for bit in range(0, PART_BITS, width)) for width in (_NARROW, _WIDE))
+_NARROW_ONES, _WIDE_ONES = (sum(1 << bit for bit in range(0, MAX_BLOCK_BITS, width)) for width in (_NARROW, _WIDE))
 
 
-def part_names(parts: int) -> list[str]:
-    """The columns that hold a SimHash of so many parts."""
-    return [f"part{part}" for part in range(parts)]
+def block_names(blocks: int) -> list[str]:
+    """The columns that hold the bits of each block."""
+    return [f"block{block}" for block in range(blocks)]
 
 
-def simhashes(rows: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
-    """Per `key`, a SimHash of the row's up to `MAX_FEATURES` `features`, in `parts` columns of 63 bits.
+def voter_names(blocks: int) -> list[str]:
+    """The columns that tell how many features voted in each block."""
+    return [f"voters{block}" for block in range(blocks)]
 
-    Rows without features give no row. There is no shuffle if the rows are partitioned by some of the key.
-    """
-    # `xxhash64` skips a null, so the places after the last feature hash to 0 and cast no vote.
-    hashes = [
-        f"xxhash64(get(features, first + {place}), {part}) ^ xxhash64({part}) AS hash_{part}_{place}"
-        for part in range(parts)
-        for place in range(_GROUP)
-    ]
-    narrow_sums = [
-        " + ".join(f"(hash_{part}_{at} >> {bit} & {_NARROW_ONES})" for at in range(_GROUP)) + f" AS few_{part}_{bit}"
-        for part in range(parts)
+
+def _tallies(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
+    """For every seven features, narrow counters of each block's votes, and of its voters in `turnout`."""
+    places = range(_GROUP)
+    hashes = [f"xxhash64(get(features, first + {at})) AS hash{at}" for at in places]
+    # The places after the last feature get a block that doesn't exist.
+    homes = [f"IF({at} < remaining, pmod(xxhash64(hash{at}), {blocks}), {blocks}) AS home{at}" for at in places]
+    ballots = [f"IF(home{at} = {block}, hash{at}, 0) AS ballot{block}_{at}" for block in range(blocks) for at in places]
+    turnout = " + ".join(f"(1L << int(home{at}) * {_NARROW})" for at in places)
+    tallies = [
+        " + ".join(f"(ballot{block}_{at} >> {bit} & {_NARROW_ONES})" for at in places) + f" AS tally{block}_{bit}"
+        for block in range(blocks)
         for bit in range(_NARROW)
     ]
-    wide_sums = [
-        f"sum(few_{part}_{bit % _NARROW} >> {bit - bit % _NARROW} & {_GROUP * _WIDE_ONES}) AS votes_{part}_{bit}"
-        for part in range(parts)
-        for bit in range(_WIDE)
-    ]
-    # With this added, a counter's top bit is set exactly if more than half of the features voted.
-    lead = f"({MAX_FEATURES} - count DIV 2) * {_WIDE_ONES} AS lead"
-    majorities = [
-        " | ".join(f"(votes_{part}_{bit} + lead >> {_WIDE - 1 - bit} & {_WIDE_ONES << bit})" for bit in range(_WIDE))
-        for part in range(parts)
-    ]
     return (
         rows.selectExpr("*", f"explode(sequence(0, nullif(size(features), 0) - 1, {_GROUP})) AS first")
-        .selectExpr(*key, "size(features) AS count", *hashes)
-        .selectExpr(*key, "count", *narrow_sums)
-        .groupBy(*key, "count")
-        .agg(*map(F.expr, wide_sums))
-        .selectExpr("*", lead)
-        .selectExpr(*key, *majorities)
-        .toDF(*key, *part_names(parts))
+        .selectExpr(*key, "coalesce(size(features) - first, 0) AS remaining", *hashes)
+        .selectExpr("*", *homes)
+        .selectExpr(*key, f"{turnout} AS turnout", *ballots)
+        .selectExpr(*key, "turnout", *tallies)
+    )
+
+
+def simhashes(rows: DataFrame, key: Sequence[str], blocks: int, block_bits: int) -> DataFrame:
+    """Per `key`, the `block_names` and `voter_names` of a SimHash of the row's up to `MAX_FEATURES` `features`.
+
+    A block's bits are the lowest `block_bits / 3` of each third of a 63-bit number; a tie gives 0.
+    Rows without features give no row. There is no shuffle if the rows are partitioned by some of the key.
+    """
+    bits = range(block_bits * _WIDE // MAX_BLOCK_BITS)
+    voters = [f"sum(turnout >> {block * _NARROW} & {_GROUP}) AS voters{block}" for block in range(blocks)]
+    votes = [
+        f"sum(tally{block}_{bit % _NARROW} >> {bit - bit % _NARROW} & {_GROUP * _WIDE_ONES}) AS votes{block}_{bit}"
+        for block in range(blocks)
+        for bit in bits
+    ]
+    # With this added, a counter's top bit is set exactly if more than half of the block's voters set theirs.
+    leads = [f"({MAX_FEATURES} - voters{block} DIV 2) * {_WIDE_ONES} AS lead{block}" for block in range(blocks)]
+    # A loop, because written out bit by bit this makes a method too long for the JVM to compile.
+    next_bits = f"(so_far, counters) -> shiftleft(so_far, 1) | (shiftright(counters, {_WIDE - 1}) & {_WIDE_ONES})"
+    counters = [", ".join(f"votes{block}_{bit} + lead{block}" for bit in reversed(bits)) for block in range(blocks)]
+    majorities = [f"aggregate(array({counters[block]}), 0L, {next_bits}) AS block{block}" for block in range(blocks)]
+    return (
+        _tallies(rows, key, blocks)
+        .groupBy(*key)
+        .agg(*map(F.expr, voters + votes))
+        .selectExpr("*", *leads)
+        .selectExpr(*key, *majorities, *voter_names(blocks))
     )
