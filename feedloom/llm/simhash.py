@@ -3,7 +3,7 @@
 The bits come in blocks, and a feature votes in just one of them, which its hash picks. If every feature voted on
 every bit, one changed word of forty would disturb nearly every wide block. This way it can only disturb its own.
 
-One sum per bit would be slow, so an integer counts for many bits at once. Seven hashes are first added in
+One sum per bit would be slow, so an integer counts for many bits at once. Five hashes are first added in
 counters of 3 bits, and those sums are then aggregated in three counters of 21 bits.
 """
 
@@ -16,8 +16,10 @@ MAX_BLOCK_BITS = 63
 MAX_FEATURES = 2**20 - 1
 
 _NARROW, _WIDE = 3, 21
-_GROUP = 2**_NARROW - 1
+_NARROW_MASK = 2**_NARROW - 1
 _NARROW_ONES, _WIDE_ONES = (sum(1 << bit for bit in range(0, MAX_BLOCK_BITS, width)) for width in (_NARROW, _WIDE))
+# A narrow counter could take seven hashes, but the code for so many is too long for the JVM to compile.
+_GROUP = 5
 
 
 def block_names(blocks: int) -> list[str]:
@@ -31,13 +33,14 @@ def voter_names(blocks: int) -> list[str]:
 
 
 def _tallies(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
-    """For every seven features, narrow counters of each block's votes, and of its voters in `turnout`."""
+    """For every five features, narrow counters of each block's votes, and of its voters in `turnout`."""
     places = range(_GROUP)
     hashes = [f"xxhash64(get(features, first + {at})) AS hash{at}" for at in places]
     # The places after the last feature get a block that doesn't exist.
-    homes = [f"IF({at} < remaining, pmod(xxhash64(hash{at}), {blocks}), {blocks}) AS home{at}" for at in places]
+    picks = [f"IF({at} < remaining, int(pmod(xxhash64(hash{at}), {blocks})), NULL)" for at in places]
+    homes = [f"coalesce({picks[at]}, {blocks}) AS home{at}" for at in places]
     ballots = [f"IF(home{at} = {block}, hash{at}, 0) AS ballot{block}_{at}" for block in range(blocks) for at in places]
-    turnout = " + ".join(f"(1L << int(home{at}) * {_NARROW})" for at in places)
+    turnout = " + ".join(f"(1L << home{at} * {_NARROW})" for at in places)
     tallies = [
         " + ".join(f"(ballot{block}_{at} >> {bit} & {_NARROW_ONES})" for at in places) + f" AS tally{block}_{bit}"
         for block in range(blocks)
@@ -59,9 +62,10 @@ def simhashes(rows: DataFrame, key: Sequence[str], blocks: int, block_bits: int)
     Rows without features give no row. There is no shuffle if the rows are partitioned by some of the key.
     """
     bits = range(block_bits * _WIDE // MAX_BLOCK_BITS)
-    voters = [f"sum(turnout >> {block * _NARROW} & {_GROUP}) AS voters{block}" for block in range(blocks)]
+    voters = [f"sum(turnout >> {block * _NARROW} & {_NARROW_MASK}) AS voters{block}" for block in range(blocks)]
+    widened = _NARROW_MASK * _WIDE_ONES
     votes = [
-        f"sum(tally{block}_{bit % _NARROW} >> {bit - bit % _NARROW} & {_GROUP * _WIDE_ONES}) AS votes{block}_{bit}"
+        f"sum(tally{block}_{bit % _NARROW} >> {bit - bit % _NARROW} & {widened}) AS votes{block}_{bit}"
         for block in range(blocks)
         for bit in bits
     ]
