@@ -2,22 +2,21 @@
 
 A gear hash rolls over each text, which is cut wherever the hash is the least in its neighbourhood. Cuts depend
 only on the bytes around them, so a passage is cut alike wherever it stands and whatever is inserted before it.
-Chunks are matched across the corpus by digest. A run of chunks that documents with smaller ids have is then
-extended, byte by byte, as far as the text around it agrees with theirs, and removed if it is long enough.
+Chunks are matched across the corpus by digest. A chunk that no other document has rules out every passage that
+surrounds it, which leaves little of most texts. Each window of words that is left is then matched by a digest of
+its own, and removed if a document with a smaller id has it, whichever others have parts of it.
 
-Only digests are shuffled to match chunks; they are reduced before the shuffle, and a passage that many
+Only digests are shuffled to match chunks and windows; they are reduced before the shuffle, and a passage that many
 documents share is merely a skewed join key.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,11 +29,11 @@ MIN_WORDS = 50
 CUT_RADIUS = 20
 
 _SLICE_BYTES = 2 * 1024**2
-# A random number for each byte value. After 16 shifts a byte has left the hash.
+# A random number for each byte value.
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
-# What is fetched of the earlier text on either side of a run, in radii: far more than a chunk and the reach of a cut.
-_CONTEXT_RADII = 25
-_WORD = re.compile(rb"\S+")
+# After this many shifts a byte has left the hash.
+_HASHED_BYTES = 16
+_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -89,72 +88,91 @@ def chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
     return texts_of(docs).mapInArrow(partial(_chunks, radius=radius), schema)
 
 
-def _run_ends(texts: DataFrame, radius: int) -> DataFrame:
-    """Per document, the chunks at the `ends` of its runs of known chunks, with the text around their originals."""
-    all_chunks = chunks(texts, radius)
-    owners = all_chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    shared = materialize(all_chunks.join(materialize(owners.where("last > owner").drop("last")), "digest"))
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    ends = materialize(
-        shared.where("doc_id != owner")
-        .withColumn("opens", ~F.lag("end").over(in_text).eqNullSafe(F.col("start")))
-        .withColumn("closes", ~F.lead("start").over(in_text).eqNullSafe(F.col("end")))
-        .where("opens OR closes")
-    )
-    originals = (
-        shared.where("doc_id = owner")
-        .join(ends.select("digest").distinct(), "digest")
-        .groupBy("doc_id", "digest")
-        .agg(F.min("start").alias("start"), F.min("end").alias("end"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("digest", "start", "end")).alias("originals"))
-    )
-    context = _CONTEXT_RADII * radius
-    contexts = (
-        texts.join(originals, "doc_id")
-        .selectExpr("CAST(text AS binary) AS data", "inline(originals)")
-        .selectExpr(
-            "digest",
-            f"substr(data, greatest(start - {context}, 0) + 1, least(start, {context})) AS before",
-            f"substr(data, end + 1, {context}) AS after",
+def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true flags start and end."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return _runs(_IN_WORD.take(np.frombuffer(text, np.uint8)))
+
+
+def _private_stretches(text: bytes, shared_starts: list[int], radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of stretches that no other document has: unshared chunks with all that decides their cuts."""
+    cuts, hashes = np.array(cut_points(text, radius)[1:-1], np.int64), gear_hashes(text)
+    starts, ends = cuts[:-1], cuts[1:]
+    # A cut that ties with a hash before it depends on earlier cuts, so another document may be cut elsewhere.
+    is_certain = (hashes[starts[:, None] - np.arange(2, radius + 2)] > hashes[starts - 1, None]).all(axis=1)
+    is_private = is_certain & ~np.isin(starts, shared_starts)
+    return starts[is_private] - radius - _HASHED_BYTES, ends[is_private] + radius
+
+
+def _open_windows(text: bytes, shared_starts: list[int], min_words: int, radius: int) -> np.ndarray:
+    """Three rows, with the first word's number, the start and the end of each window without a private stretch."""
+    starts, ends = _word_bounds(text)
+    ends = ends[min_words - 1 :]
+    starts = starts[: len(ends)]
+    private_starts, private_ends = _private_stretches(text, shared_starts, radius)
+    next_private_end = np.append(private_ends, len(text) + 1)[np.searchsorted(private_starts, starts)]
+    words = np.flatnonzero(next_private_end > ends)
+    return np.array([words, starts[words], ends[words]], np.int32)
+
+
+def _windows(batches: Iterator[pa.RecordBatch], min_words: int, radius: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        windows, digests, counts = [], [], []
+        for text, shared_starts in zip(utf8_texts(batch), batch["shared_starts"].to_pylist()):
+            found = _open_windows(text, shared_starts or [], min_words, radius)
+            windows.append(found)
+            digests += [xxh3_64_intdigest(text[start:end]) for start, end in zip(*found[1:].tolist())]
+            counts.append(found.shape[1])
+        words, starts, ends = np.hstack(windows)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(np.repeat(np.arange(len(counts)), counts)),
+                "word": words,
+                "length": ends - starts,
+                "digest": np.array(digests, np.uint64).view(np.int64),
+            }
+        )
+
+
+def _with_owners(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """The pieces that several documents have, with the least id of those as `owner`."""
+    owners = pieces.groupBy(*key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    return pieces.join(materialize(owners.where("last > owner").drop("last")), key)
+
+
+def _known_windows(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """Per document, the numbers of the words at which windows start that are `known` from an earlier one."""
+    shared_chunks = _with_owners(chunks(texts, radius), ["digest"])
+    shared = materialize(shared_chunks.groupBy("doc_id").agg(F.collect_list("start").alias("shared_starts")))
+    windows = materialize(
+        texts.join(shared.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+            partial(_windows, min_words=min_words, radius=radius), "doc_id bigint, word int, length int, digest bigint"
         )
     )
-    end = F.expr("struct(start, end, IF(opens, before, NULL) AS before, IF(closes, after, NULL) AS after)")
-    return ends.join(contexts, "digest").groupBy("doc_id").agg(F.sort_array(F.collect_list(end)).alias("ends"))
-
-
-def _known_stretches(text: bytes, ends: list[dict]) -> list[list[int]]:
-    """Extend each run while the text agrees with that around the originals; runs that then touch become one."""
-    stretches = []
-    for chunk in ends:
-        if (before := chunk["before"]) is not None:
-            own = text[max(chunk["start"] - len(before), 0) : chunk["start"]]
-            start = chunk["start"] - len(commonprefix([own[::-1], before[::-1]]))
-        if (after := chunk["after"]) is not None:
-            end = chunk["end"] + len(commonprefix([text[chunk["end"] : chunk["end"] + len(after)], after]))
-            while stretches and stretches[-1][1] >= start:
-                earlier = stretches.pop()
-                start, end = min(start, earlier[0]), max(end, earlier[1])
-            stretches.append([start, end])
-    return stretches
-
-
-def _passages(text: bytes, ends: list[dict], min_words: int) -> Iterator[tuple[int, int, int]]:
-    """The start, end and word count of each known stretch, cut back to whole words, that has enough of them."""
-    for start, end in _known_stretches(text, ends):
-        # A word that reaches over either end of the stretch isn't part of it.
-        words = [word.span() for word in _WORD.finditer(text, max(start - 1, 0), end + 1)]
-        words = [word for word in words if start <= word[0] and word[1] <= end]
-        if len(words) >= min_words:
-            yield words[0][0], words[-1][1], len(words)
+    known = _with_owners(windows, ["digest", "length"]).where("doc_id != owner")
+    return known.groupBy("doc_id").agg(F.sort_array(F.collect_list("word")).alias("known"))
+
+
+def _passages(text: bytes, known: list[int], min_words: int) -> Iterator[tuple[int, int, int]]:
+    """The start, end and word count of each run of words that known windows cover."""
+    starts, ends = _word_bounds(text)
+    firsts, changes = np.array(known), np.zeros(len(starts) + 1, np.int32)
+    changes[firsts] += 1
+    changes[firsts + min_words] -= 1
+    for first, after in zip(*_runs(changes.cumsum() > 0)):
+        yield int(starts[first]), int(ends[after - 1]), int(after - first)
 
 
 def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     for batch in text_slices(batches, _SLICE_BYTES):
         kept, spans, removed = [], [], []
-        for text, ends in zip(utf8_texts(batch), batch["ends"].to_pylist()):
-            passages = list(_passages(text, ends or [], min_words))
+        for text, known in zip(utf8_texts(batch), batch["known"].to_pylist()):
+            passages = list(_passages(text, known, min_words)) if known else []
             bounds = [0, *(bound for start, end, _ in passages for bound in (start, end)), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
             spans.append([(start, end) for start, end, _ in passages])
@@ -170,19 +188,20 @@ def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CUT_RADIUS) -> DataFrame:
-    """Remove the passages of `min_words` or more that documents with smaller ids have, whole or chunk by chunk.
+    """Remove every passage of `min_words` or more that a document with a smaller id has, byte for byte.
 
     Returns per document `doc_id`, `removed_words`, the removed `spans` (bytes of UTF-8, end exclusive) and the
-    remaining `text`. Words are separated by ASCII white space. A passage is found if it holds one whole chunk,
-    which is all but certain from a length of twelve radii. What a document repeats of itself stays.
+    remaining `text`. Words are separated by ASCII white space. `radius` sizes the chunks and has no effect on
+    the result. What a document repeats of itself stays.
 
     Null and empty texts come back empty, and long ones are read whole. Rows without an id are ignored, rows
     that share an id are one document (see `one_per_id`), and no documents give no rows.
     """
-    texts = one_per_id(texts_of(docs))
+    texts, min_words = one_per_id(texts_of(docs)), max(min_words, 1)
     with short_lived_shuffles(docs.sparkSession):
-        ends = materialize(_run_ends(texts, radius))
-    return texts.join(ends, "doc_id", "left").mapInArrow(
-        partial(_remove, min_words=max(min_words, 1)),
+        known = materialize(_known_windows(texts, min_words, radius))
+    # Word numbers compress so well that their files understate them; they must not be broadcast.
+    return texts.join(known.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+        partial(_remove, min_words=min_words),
         "doc_id bigint, removed_words bigint, spans array<struct<start: int, end: int>>, text string",
     )

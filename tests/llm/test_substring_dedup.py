@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of planted passages."""
 
-from itertools import pairwise
+import re
+from itertools import groupby, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +62,32 @@ def test_planted_passages_go_from_all_but_their_first_document():
     [(start, end)] = next(row.spans for row in found if row.doc_id == 201)
     assert dict(records)[201].encode()[start:end].decode() == " ".join(words(50, 0, "abcdeéß漢"))
     assert nothing == []
+
+
+def brute_force(records):
+    """Each document's spans of words that lie in a window of an earlier one."""
+    owners, width = {}, substring_dedup.MIN_WORDS
+    for doc_id, text in by_id(records).items():
+        data, covered = text.encode(), set()
+        bounds = [word.span() for word in re.finditer(rb"\S+", data)]
+        for at in range(len(bounds) - width + 1):
+            if owners.setdefault(data[bounds[at][0] : bounds[at + width - 1][1]], doc_id) != doc_id:
+                covered.update(range(at, at + width))
+        runs = [list(run) for is_covered, run in groupby(range(len(bounds)), covered.__contains__) if is_covered]
+        yield doc_id, [(bounds[run[0]][0], bounds[run[-1]][1]) for run in runs]
+
+
+def test_every_passage_is_that_of_comparing_all_windows():
+    records = []
+    for number in range(20):
+        passage = words(51 + number % 4, f"passage {number}")
+        # Still earlier documents have the passage's start and its end, each too short to count.
+        records.append((2 * number, f"{' '.join(passage[3:24])} {prose(20, f'start {number}')}"))
+        records.append((2 * number + 1, f"{prose(20, f'end {number}')} {' '.join(passage[-24:-3])}"))
+        periodic, tiny = words(1 + number % 3, f"period {number}") * 60, words(51, f"tiny {number}")
+        for kind, repeated in enumerate([passage, periodic[:52], [word[0] for word in tiny]], 1):
+            for doc_id in (100 * kind + number, 100 * kind + 50 + number):
+                records.append((doc_id, f"{prose(doc_id % 7, doc_id)} {' '.join(repeated)} {prose(9, -doc_id)}"))
+    found = substring_dedup.remove_repeats(documents(records)).collect()
+    assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == list(brute_force(records))
+    assert sum(bool(row.spans) for row in found) == 60
