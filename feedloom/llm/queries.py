@@ -40,8 +40,8 @@ def _digest(values: Column | str) -> Column:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its group of near duplicates."""
-    return jaccard_join.find_similar(read_table(spark, data_dir, "documents"))
+    """Every document with its group of near duplicates and its number of links."""
+    return jaccard_join.find_similar(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from feedloom.llm import piece_encoding, queries, statements
-from tests.llm.corpora import together
+from tests.llm.corpora import prose, together
 from tests.support import assert_same_rows, rows, write_file
 
 
@@ -31,6 +31,14 @@ def test_query_equals_its_statement(stated_results, sample_dir, name):
         assert_same_rows(stated_results[name], connection.sql(statements.sql_statement(name)).to_arrow_table())
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, tmp_path):
+    text = prose(40, "linked")
+    records = [(1, text), (2, text), (3, f"{text} more"), (4, prose(40, "alone"))]
+    write_file(tmp_path / "documents.parquet", "doc_id bigint, text string", records)
+    found = queries.near_duplicates(spark, str(tmp_path))
+    assert rows(found, "doc_id", "component_id", "n_links") == [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)]
+
+
 def test_digests_of_pieces_and_personal_data(spark, tmp_path):
     # The phone number and the address are made up for the test.
     text = "é +1 202 555 0143 and ann@mail.example"
