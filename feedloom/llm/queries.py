@@ -1,7 +1,8 @@
 """Each operator applied, with its defaults, to the whole tables of a corpus folder.
 
-The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text)
-and `pages` (page_id, url). Long outputs are reported as digests, so that two runs can be compared cheaply.
+The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `benchmark` (item_id, text),
+`pages` (page_id, url) and `embeddings` (vec_id, embedding). Long outputs are reported as digests, so that two runs
+can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,14 @@ from feedloom.llm import (
     jaccard_join,
     language_id,
     line_dedup,
+    merkle,
+    periodic_runs,
     piece_encoding,
     pii,
     quality,
     substring_dedup,
     url_filter,
+    vector_search,
 )
 from feedloom.llm.corpus import read_table
 from feedloom.llm.pii_patterns import PATTERN_KINDS
@@ -128,3 +132,33 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "dropped", "text"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The `k` greatest inner products among all other embeddings, for each whose id is a multiple of `every`."""
+    vectors = vector_search.quantize(read_table(spark, data_dir, "embeddings"))
+    return vector_search.search(vector_search.build_file(vectors, k), vectors.where(F.col("vec_id") % every == 0))
+
+
+def audit_copy(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Every original document's place in their manifest, a digest of its proof, and whether its copy is intact."""
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step["left"], step["right"])))
+    proof_digest = F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256")
+    verdicts = merkle.verify(merkle.build_manifest(original), copy)
+    return verdicts.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the strongest, and digests of all runs and of the words that stay."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    collapsed = periodic_runs.collapse_runs(documents)
+    return collapsed.withColumn("strongest", periodic_runs.strongest(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+        "n_dropped",
+    )

@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-STATED = ("near_duplicates", "exact_duplicates", "url_verdicts", "benchmark_overlap")
+STATED = ("near_duplicates", "exact_duplicates", "url_verdicts", "benchmark_overlap", "nearest_vectors")
 
 
 def sql_statement(query: str) -> str:

@@ -26,7 +26,7 @@ def stated_results(spark, sample_dir):
 @pytest.mark.parametrize("name", statements.STATED)
 def test_query_equals_its_statement(stated_results, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
+        for table in ("documents", "pages", "benchmark", "embeddings"):
             connection.read_parquet(os.path.join(sample_dir, f"{table}.parquet")).create_view(table)
         assert_same_rows(stated_results[name], connection.sql(statements.sql_statement(name)).to_arrow_table())
 
