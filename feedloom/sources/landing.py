@@ -3,9 +3,8 @@
     <folder>/source_name=<source>/batch_id=<batch>/<any name>
 
 A file is an array of envelopes `{"endpoint": ..., "source_item_id": ..., "payload": ...}`, and a
-payload may be any JSON value, which is read exactly as it is written. A JSON array can't be split in
-general, so a collector's file must fit in a task's memory, as it did in its collector's. The files of
-`write_landing` have one envelope per line, which also carries its `payload_key`, so they may be of any size.
+payload may be any JSON value, which is read exactly as it is written. Files are read in splits, so they
+may be of any size and layout.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,39 +12,27 @@ from pyspark.sql import functions as F
 
 from feedloom.functions import json_values
 from feedloom.session import configure
+from feedloom.sources import json_arrays
 
 HEADER_SCHEMA = "endpoint string, source_item_id string, payload_key bigint"
 BATCH = ["source_name", "batch_id"]
 
 # What Spark names a folder whose value is the empty string.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
-# How Spark names the files of `write_landing`.
-_LINE_FILES = r"\Apart-[0-9]+-[0-9a-f-]{36}\.c[0-9]+\.txt\z"
+_PAYLOAD_NAME = r'\A\s*+"payload"\s*+:'
+_JSON_SPACE = " \t\r\n"
 
-# Spark's parsers rewrite numbers, so payloads are cut out of the text by patterns. These follow brackets to
-# a fixed depth; what lies deeper is left to the parser.
-_VERBATIM_DEPTH = 64
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-
-def _brackets(depth: int) -> str:
-    nested = f"|{_brackets(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{nested})*+[\]}}]'
-
-
-_VALUE = rf'(?:{_STRING}|{_brackets(_VERBATIM_DEPTH)}|[^\s,"\[\]{{}}]++)'
-_ELEMENT = rf"\G\s*[\[,]\s*({_VALUE})"
-_PAYLOAD = rf'\A\{{\s*(?:(?!"payload"){_STRING}\s*:\s*{_VALUE}\s*,\s*)*+"payload"\s*:\s*({_VALUE})'
-
-
-def write_landing(envelopes: DataFrame, folder: str) -> None:
+def write_landing(envelopes: DataFrame, folder: str, with_keys: bool = True) -> None:
     """Add envelopes that carry a `source_name` to a landing folder, as one new file per batch.
 
     Payload text is embedded as it is, with spaces for line breaks, and left out if it isn't JSON. Files are
-    written line by line from a sort that can spill, so no batch has to fit in memory.
+    written line by line from a sort that can spill, so no batch has to fit in memory. `with_keys` gives each
+    envelope its `payload_key` as a further member, so that it keeps it when it is read.
     """
     payload = F.col("payload")
-    header = F.to_json(F.struct("endpoint", "source_item_id", "payload_key"), {"ignoreNullFields": "false"})
+    members = ["endpoint", "source_item_id", *(["payload_key"] if with_keys else [])]
+    header = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
     one_line = F.regexp_replace(payload, r"[\r\n]", " ")
     with_payload = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"payload":'), one_line, F.lit("}"))
     element = F.when(F.col("parsed").isNotNull(), with_payload).otherwise(header)
@@ -80,51 +67,53 @@ def _from_path(name: str) -> Column:
     return F.replace(_unescaped(_unescaped(value)), F.lit(_EMPTY_FOLDER_VALUE)).alias(name)
 
 
-def read_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The envelopes of all files in the folder, with source and batch taken from their paths.
+def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The text of all files in the folder, for `envelopes_of`.
 
-    `payload` is JSON text, and `ingested_at` the time the file was written. Without one of its own, an envelope's
-    `payload_key` counts up from a hash of the file's name, so it is the same in every read. A file that is cut off
-    or no JSON gives an envelope without endpoint and payload, so that its batch is rejected instead of overlooked.
+    It can be filtered first on `source_name` and `batch_id`, which are taken from a file's path, and on
+    `ingested_at`, the time the file was written; other files are then never opened.
     """
+    reader = configure(spark).readStream if streaming else configure(spark).read
+    return reader.text(folder, lineSep=json_arrays.SEPARATOR, recursiveFileLookup=True).select(
+        *map(_from_path, BATCH),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.xxhash64("_metadata.file_path").alias("path_hash"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+    )
 
-    def texts(whole_files: bool) -> DataFrame:
-        reader = configure(spark).readStream if streaming else configure(spark).read
-        return (
-            reader.text(folder, wholetext=whole_files, recursiveFileLookup=True)
-            .where(F.col("_metadata.file_name").rlike(_LINE_FILES) != whole_files)
-            .select(
-                *map(_from_path, BATCH),
-                "_metadata.file_name",
-                F.col("_metadata.file_modification_time").alias("ingested_at"),
-                "value",
-            )
-        )
 
-    lines = texts(whole_files=False).selectExpr("*", "0 AS position", "trim('[],' FROM value) AS element")
-    arrays = (
-        texts(whole_files=True)
-        .withColumn("parsed", F.from_json("value", "array<string>"))
-        .withColumn("verbatim", F.regexp_extract_all("value", F.lit(_ELEMENT)))
-        .selectExpr("*", "posexplode_outer(IF(size(verbatim) = size(parsed), verbatim, parsed)) AS (position, element)")
-        .drop("parsed", "verbatim")
-    )
-    counted_key = F.shiftrightunsigned(F.xxhash64(*BATCH, "file_name"), 2) + F.coalesce("position", F.lit(0))
-    verbatim_payload = F.get(F.regexp_extract_all("element", F.lit(_PAYLOAD)), 0)
+def envelopes_of(scanned: DataFrame) -> DataFrame:
+    """The envelopes in the files of a `scan_landing`, or of one of its micro-batches. `payload` is JSON text.
+
+    Without one of its own, an envelope's `payload_key` counts up from a hash of the file's name, so it is the same
+    in every read, however the file is split. A file that is cut off or no JSON array gives an envelope without
+    endpoint and payload, so that its batch is rejected instead of overlooked.
+    """
+    payloads = F.filter("members", lambda member: member.rlike(_PAYLOAD_NAME))
+    others = F.filter("members", lambda member: ~member.rlike(_PAYLOAD_NAME))
+    payload = F.regexp_replace(F.try_element_at(payloads, F.lit(-1)), _PAYLOAD_NAME, "")
+    counted_key = F.shiftrightunsigned(F.xxhash64(*BATCH, "file_name"), 2) + F.col("position")
     return (
-        lines.unionByName(arrays)
-        .withColumn("header", F.from_json("element", HEADER_SCHEMA))
+        json_arrays.array_objects(scanned)
+        .withColumn("header", F.from_json(F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}")), HEADER_SCHEMA))
         .select(
             *BATCH,
             F.coalesce("header.payload_key", counted_key).alias("payload_key"),
             "header.endpoint",
             "header.source_item_id",
-            F.coalesce(verbatim_payload, F.get_json_object("element", "$.payload")).alias("payload"),
+            F.trim(payload, F.lit(_JSON_SPACE)).alias("payload"),
             "ingested_at",
         )
     )
 
 
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The envelopes of all files in the folder."""
+    return envelopes_of(scan_landing(spark, folder))
+
+
 def landing_inventory(envelopes: DataFrame) -> DataFrame:
     """Count what `read_landing` found, per batch and kind of payload."""
     payload = F.col("payload")

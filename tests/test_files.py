@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedloom.plans.ingest import normalize
 from feedloom.sources.exports import read_csv, write_csv
-from feedloom.sources.landing import landing_inventory, read_landing, write_landing
+from feedloom.sources.landing import envelopes_of, landing_inventory, read_landing, scan_landing, write_landing
 from tests.support import at, envelope, frame, rows
 
 AWKWARD = [
@@ -114,7 +115,10 @@ def test_payloads_are_read_as_they_were_written_and_cleaned_alike(spark, tmp_pat
     assert from_files == direct
 
 
-@pytest.mark.parametrize("payloads", [VERBATIM, ["[" * 99 + "]" * 99]], ids=["usual", "deeply nested"])
+DEEP = ["12345678901234567.25", '{"a": [1e3,' * 100 + "0" + "]}" * 100, "[" * 5000 + "]" * 5000, '{"id": 1e3}']
+
+
+@pytest.mark.parametrize("payloads", [VERBATIM, DEEP], ids=["usual", "deeply nested"])
 def test_a_collectors_file_keeps_its_payloads_in_any_layout(spark, tmp_path, payloads):
     batch = tmp_path / "source_name=stories" / "batch_id=b1"
     batch.mkdir(parents=True)
@@ -128,10 +132,46 @@ def test_a_large_batch_is_read_by_many_tasks(spark, tmp_path, set_conf):
     envelopes = frame("story_payloads", [envelope(f"item/{n}.json", "text " * 50) for n in range(400)])
     write_landing(envelopes.withColumn("source_name", F.lit("stories")), str(tmp_path))
     set_conf("spark.sql.files.maxPartitionBytes", "16k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert scan_landing(spark, str(tmp_path)).select("split").distinct().count() > 5
     per_task = [count for _, count in rows(read_landing(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 400 and max(per_task) < 100
 
 
+def made_up_json(chance, depth):
+    """A value whose strings are full of what structures JSON."""
+    text = "".join(chance.choices([*',,"\\[]{}: é', "payload"], k=chance.choice([0, 3, 9, 150])))
+    if depth and chance.random() < 0.7:
+        inner = [made_up_json(chance, depth - 1) for _ in range(chance.randrange(4))]
+        return chance.choice([inner, dict(zip(["payload", text, "endpoint"], inner))])
+    return chance.choice([text, text, 1.5, None])
+
+
+def test_envelopes_and_their_keys_are_the_same_wherever_a_file_is_split(spark, tmp_path, set_conf):
+    chance, batch = random.Random(4), tmp_path / "source_name=stories" / "batch_id=b1"
+    payloads = [*(json.dumps(made_up_json(chance, 3), indent=chance.choice([None, 1])) for _ in range(60)), *DEEP]
+    elements = [f'{{"payload":{text},"endpoint":"item/{n},]"}}' for n, text in enumerate(payloads)]
+    batch.mkdir(parents=True)
+    (batch / "batch.json").write_text(f"[{','.join(elements)}]")
+    whole = rows(read_landing(spark, str(tmp_path)), "payload_key", "endpoint", "payload")
+    assert whole == [(whole[0][0] + n, f"item/{n},]", text) for n, text in enumerate(payloads)]
+    set_conf("spark.sql.files.maxPartitionNum", "4")
+    for split_bytes in ("61", "4000"):
+        set_conf("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert rows(read_landing(spark, str(tmp_path)), "payload_key", "endpoint", "payload") == whole
+
+
+def test_what_is_no_array_of_objects_shows_as_malformed_envelopes(spark, tmp_path):
+    one = '{"endpoint": "e", "payload": 1}'
+    texts = {"a": "<html>", "b": one, "c": f"[{one}][{one}]", "d": "[]", "e": f"[7, {one}, [{one}]]", "skipped": "[{}]"}
+    for batch_id, text in texts.items():
+        (tmp_path / "source_name=stories" / f"batch_id={batch_id}").mkdir(parents=True)
+        (tmp_path / "source_name=stories" / f"batch_id={batch_id}" / "batch.json").write_text(text)
+    landed = envelopes_of(scan_landing(spark, str(tmp_path)).where("batch_id != 'skipped'"))
+    malformed = [(batch_id, None, None) for batch_id in "abbcdee"]
+    assert rows(landed, "batch_id", "endpoint", "payload") == [*malformed, ("e", "e", "1")]
+
+
 def test_a_cut_off_landing_file_shows_as_a_malformed_envelope(spark, tmp_path):
     batch = tmp_path / "source_name=articles" / "batch_id=b1"
     batch.mkdir(parents=True)
