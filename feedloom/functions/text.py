@@ -87,3 +87,12 @@ def array_literal(values: Column) -> Column:
         return F.when(value.isNull(), "NULL").when(needs_quotes, quoted).otherwise(value)
 
     return F.concat(F.lit("{"), F.array_join(F.transform(values, element), ","), F.lit("}"))
+
+
+def sql_literal(value: str | int) -> str:
+    """A text or a whole number as it is written in Spark SQL."""
+    if isinstance(value, int):
+        return f"{value}L"
+    # A dollar sign could start a variable, which Spark would fill in.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"

@@ -2,7 +2,8 @@
 
 A member's key is a 64-bit hash of its name. That needs no central counter, and facts can compute
 their keys without a join on names that are heavily skewed. Among billions of members some hashes
-will collide, so every load looks for that and hashes the losing names again.
+will collide, so every load looks for that and hashes the losing names again. It looks up only its own
+keys, which the Bloom filters of the dimension's files mostly answer without reading a row.
 """
 
 import itertools
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize, materialize_and_measure
+from feedloom.operators.lookups import stored_rows
 from feedloom.operators.merge import redone_on_conflict
 from feedloom.sources.table import Table
 
@@ -26,15 +28,16 @@ def _claim_keys(table: Table, claims: DataFrame, name_columns: Sequence[str]) ->
     (key,) = table.spec.key
     name = F.struct(*name_columns)
     if table.partitions:
-        # With their size known, a few claims are broadcast and the dimension is scanned without a shuffle.
         claims = materialize(claims)
-    owners = table.read().join(claims, key, "left_semi").select(key, name.alias("stored_owner"))
+    owners = stored_rows(table, claims).select(key, name.alias("stored_owner"))
     owner = F.coalesce("stored_owner", F.min(name).over(Window.partitionBy(key)))
     decided, counts = materialize_and_measure(
         claims.join(owners, key, "left").withColumn("granted", owner == name),
         denied=F.count_if(~F.col("granted")),
+        free=F.count_if(F.col("stored_owner").isNull()),
     )
-    table.append(decided.where("granted AND stored_owner IS NULL"))
+    if counts["free"]:
+        table.append(decided.where("granted AND stored_owner IS NULL"))
     return counts["denied"] == 0
 
 

@@ -1,7 +1,8 @@
 """Keyed writes to stored tables.
 
-Each operator reads only the partitions that the incoming rows fall into, and changes the table in
-one step, so a job can stop anywhere and be run again.
+Each operator reads only the partitions that the incoming rows fall into, reads them once, and changes the table
+in one step, so a job can stop anywhere and be run again. In a bucketed table the stored rows aren't shuffled
+either: each file is merged with its share of the incoming rows and written by the task that read it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,11 +11,16 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import materialize_and_measure
+from feedloom.operators.frames import materialize_and_measure, union_all
 from feedloom.operators.keyed import Order, last_per_key
+from feedloom.sources.partitioning import UNPARTITIONED, Placement
 from feedloom.sources.table import ConcurrentWriteError, Table
 
 _RETRIES = 8
+# Each partition that is merged bucket by bucket is a join of its own. A backfill of more is one shuffled join.
+_MAX_JOINS = 64
+# The appends after which a partition that is looked up in every load is rewritten as one.
+_MAX_APPENDS = 4
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -34,88 +40,122 @@ def redone_on_conflict(operator: Callable) -> Callable:
     return run
 
 
-def staged(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The incoming rows, computed once, and the stored partitions that they fall into.
+def staged(table: Table, rows: DataFrame) -> tuple[DataFrame, Placement]:
+    """The incoming rows, computed once, and the partitions that they fall into; for an empty table, just the rows.
 
-    Written out, their size is known, so Spark broadcasts their keys whenever it can and the stored rows
-    needn't be shuffled to meet them.
+    Written out, their size is known, so Spark broadcasts their keys whenever it can.
     """
+    partitioning = table.spec.partitioning
     if not table.partitions:
-        return rows, []
-    rows, found = materialize_and_measure(rows, partitions=F.collect_set(table.spec.partitioning()))
-    return rows, sorted(set(found["partitions"]) & set(table.partitions))
+        return rows, Placement(partitioning.unit(), [], [])
+    rows, found = materialize_and_measure(rows, units=F.collect_set(partitioning.unit()))
+    return rows, partitioning.place(found["units"], table.partitions)
 
 
 @redone_on_conflict
 def insert_absent(table: Table, rows: DataFrame) -> int:
     """Append the rows whose key the table lacks and return their number. Keys must not repeat."""
-    rows, partitions = staged(table, table.conform(rows))
-    return table.append(rows.join(table.read(partitions), list(table.spec.key), "left_anti"))
+    rows, place = staged(table, table.conform(rows))
+    return table.append(rows.join(table.read(place.stored), list(table.spec.key), "left_anti"))
 
 
-@redone_on_conflict
-def upsert(table: Table, rows: DataFrame) -> None:
-    """Insert the rows, replacing stored rows of the same key. Keys must not repeat."""
-    rows, partitions = staged(table, table.conform(rows))
-    kept = table.read(partitions).join(rows, list(table.spec.key), "left_anti")
-    table.replace(partitions, kept.unionByName(rows))
+def append_tidily(table: Table, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+    """Append rows and return their number, and keep the files that a lookup opens from growing with every append."""
+    count = table.append(rows, progress)
+    table.compact(_MAX_APPENDS)
+    return count
 
 
 @redone_on_conflict
-def delete_matching(table: Table, rows: DataFrame) -> None:
-    """Take out the stored rows that have the key of one of these rows."""
-    rows, partitions = staged(table, rows)
-    if partitions:
-        table.replace(partitions, table.read(partitions).join(rows, list(table.spec.key), "left_anti"))
+def _join_and_rewrite(table: Table, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what `resolve` makes of the outer join of the stored rows and the incoming, whose keys must not repeat.
 
+    It sees the stored columns, `is_stored`, and the incoming columns other than the key as the struct `new`.
+    """
+    key = list(table.spec.key)
+    rows, place = staged(table, rows)
+    rows = rows.select(*key, F.struct(*(name for name in rows.columns if name not in key)).alias("new"))
 
-def _merge(
-    table: Table, rows: DataFrame, combine: Combine, keep: str = "true", progress: Mapping[str, int] | None = None
-) -> None:
-    def marked(some: DataFrame, incoming: bool) -> DataFrame:
-        return table.conform(some).withColumn("incoming", F.lit(incoming))
+    def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return resolve(stored.withColumn("is_stored", F.lit(True)).join(incoming.hint("merge"), key, "full"))
 
-    rows, partitions = staged(table, table.conform(combine(marked(rows, True))))
-    if partitions:
-        # Only the stored rows that an incoming key matches are combined; the others are just copied.
-        stored, key = table.read(partitions), list(table.spec.key)
-        matched = marked(stored.join(rows, key, "left_semi"), False)
-        changed = table.conform(combine(matched.unionByName(marked(rows, True))))
-        rows = stored.join(rows, key, "left_anti").unionByName(changed)
-    table.replace(partitions, rows.where(keep), progress)
+    def merged_in_place(partition: str) -> DataFrame:
+        stored = table.conform(table.scan([partition], by_bucket=True))
+        return table.conform(merged(stored, rows.where(place.label == partition))).withColumn("part", F.lit(partition))
 
+    if table.spec.buckets and 0 < len(place.stored) <= _MAX_JOINS:
+        parts = [*map(merged_in_place, place.stored)]
+        if place.new:
+            parts.append(table.arrange(merged(table.read([]), rows.where(~place.label.isin(place.stored)))))
+        table.swap(place.stored, union_all(parts))
+    else:
+        table.swap(place.stored, table.arrange(merged(table.read(place.stored), rows), place.label))
+
+
+def _take_new(pairs: DataFrame, condition: Column) -> DataFrame:
+    """Give the rows of an outer join the incoming values, where there are any and the condition holds."""
+    incoming = pairs.schema["new"].dataType.names
+    chosen = (f"IF(takes_new, new.{name}, {name}) AS {name}" if name in incoming else name for name in pairs.columns)
+    return pairs.withColumn("takes_new", F.col("new").isNotNull() & condition).selectExpr(*chosen)
+
+
+def upsert(table: Table, rows: DataFrame) -> None:
+    """Insert the rows, replacing stored rows of the same key. Keys must not repeat."""
+    _join_and_rewrite(table, table.conform(rows), lambda pairs: _take_new(pairs, F.lit(True)))
 
-@redone_on_conflict
-def merge(table: Table, rows: DataFrame, combine: Combine) -> None:
-    """Store what `combine` makes of each key's stored and incoming rows, which a column `incoming` tells apart.
 
-    It must give one row per key. It is applied to the incoming rows first, and then to that result and the stored.
+def update_columns(table: Table, changes: DataFrame, only_if: Column) -> None:
+    """Overwrite some columns of stored rows and leave the others; changes of unknown keys are ignored.
+
+    `changes` holds the key, once, and the columns to set. `only_if` sees the stored row's columns and
+    the incoming ones as `new.<column>`.
     """
-    _merge(table, rows, combine)
+    _join_and_rewrite(table, changes, lambda pairs: _take_new(pairs.where("is_stored"), only_if))
 
 
 def upsert_latest(table: Table, versions: DataFrame, order: Order) -> None:
     """Keep the last version of each key by `order`, so arrival order is irrelevant. In a tie, the incoming wins."""
+    key, recency = table.spec.key, F.struct(*order)
     if table.spec.latest_by:
-        redone_on_conflict(Table.append)(table, last_per_key(versions, table.spec.key, order))
+        redone_on_conflict(Table.append)(table, last_per_key(versions, key, order))
+    elif table.spec.buckets:
+        latest = last_per_key(table.conform(versions), key, order).withColumn("recency", recency)
+        is_later = F.col("is_stored").isNull() | (F.col("new.recency") >= recency)
+        _join_and_rewrite(table, latest, lambda pairs: _take_new(pairs, is_later))
     else:
-        merge(table, versions, lambda rows: last_per_key(rows, table.spec.key, [*order, "incoming"]))
+        merge(table, versions, lambda rows: last_per_key(rows, key, [*order, "incoming"]))
 
 
 @redone_on_conflict
-def update_columns(table: Table, changes: DataFrame, only_if: Column) -> None:
-    """Overwrite some columns of stored rows and leave the others; changes of unknown keys are ignored.
+def delete_matching(table: Table, rows: DataFrame) -> None:
+    """Take out the stored rows that have the key of one of these rows."""
+    rows, place = staged(table, rows)
+    if place.stored:
+        kept = table.read(place.stored).join(rows, list(table.spec.key), "left_anti")
+        table.swap(place.stored, table.arrange(kept, place.label))
+
+
+def merge_once(table: Table, rows: DataFrame, combine: Combine, progress: Mapping[str, int] | None = None) -> None:
+    """`merge` into this version of the table, and record `progress` in the same step."""
+    partitioning, units = table.spec.partitioning, table.partitions
+    if partitioning is not UNPARTITIONED:
+        units = rows.agg(F.collect_set(partitioning.unit())).first()[0]
+        if not units:
+            table.drop([], progress)
+            return
+    place = partitioning.place(units, table.partitions)
+    sides = {False: table.read(place.stored), True: rows}
+    both = union_all(table.conform(side).withColumn("incoming", F.lit(incoming)) for incoming, side in sides.items())
+    table.swap(place.stored, table.arrange(combine(both), place.label), progress)
 
-    `changes` holds the key, once, and the columns to set. `only_if` sees the stored row's columns and
-    the incoming ones as `new.<column>`.
+
+@redone_on_conflict
+def merge(table: Table, rows: DataFrame, combine: Combine) -> None:
+    """Store what `combine` makes of each key's stored and incoming rows, which a column `incoming` tells apart.
+
+    It must give one row per key. The incoming rows are read twice, first only to find their partitions.
     """
-    key = list(table.spec.key)
-    columns = [name for name in changes.columns if name not in key]
-    applies = F.col("new").isNotNull() & only_if
-    updated = {name: F.when(applies, F.col(f"new.{name}")).otherwise(F.col(name)) for name in columns}
-    changes, partitions = staged(table, changes)
-    incoming = changes.select(*key, F.struct(*columns).alias("new"))
-    table.replace(partitions, table.read(partitions).join(incoming, key, "left").withColumns(updated))
+    merge_once(table, rows, combine)
 
 
 @redone_on_conflict
@@ -127,10 +167,10 @@ def add_to_totals(table: Table, deltas: DataFrame, totals: Sequence[str], stream
     labels = [name for name in table.spec.schema.names if name not in totals]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals))
+        return rows.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in totals)).where(f"{totals[0]} != 0")
 
     if table.progress.get(stream, -1) < batch_number:
-        _merge(table, deltas, add_up, keep=f"{totals[0]} != 0", progress={stream: batch_number})
+        merge_once(table, deltas, add_up, {stream: batch_number})
 
 
 @redone_on_conflict

@@ -1,6 +1,7 @@
 """Bronze: every landed response once, exactly as it came, so that later layers can be rebuilt.
 
-Envelopes lie in order of arrival. An index tells on which days and in which writes each batch has any.
+Envelopes lie in order of arrival, partitioned by their day and by the write that added them. An index tells in
+which of those partitions each batch has any, and Spark prunes all others when it joins the two.
 """
 
 from typing import NamedTuple
@@ -8,14 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.frames import materialize
+from feedloom.operators.frames import materialize_and_measure
 from feedloom.operators.keyed import first_per_key
+from feedloom.operators.lookups import stored_rows
+from feedloom.operators.merge import append_tidily
 from feedloom.plans import quarantine
 from feedloom.session import run_together
 from feedloom.sources.table import Table
 from feedloom.tables import BATCH_INDEX, ENVELOPES
 from feedloom.warehouse import Warehouse
 
+# Marks a bronze table that has been given batches of which the run audit knows nothing.
+_UNAUDITED = "unaudited"
+
 
 class Appended(NamedTuple):
     """The rows that an append really added to bronze and to quarantine."""
@@ -24,47 +30,81 @@ class Appended(NamedTuple):
     set_aside: int
 
 
+class Fetched(NamedTuple):
+    """Some batches and their stored envelopes."""
+
+    batches: DataFrame
+    envelopes: DataFrame
+    is_empty: bool
+
+
 def _is_whole() -> Column:
     return F.col("endpoint").isNotNull() & F.col("payload").isNotNull()
 
 
-def current_index(warehouse: Warehouse, source_name: str) -> tuple[Table, int]:
-    """The batch index, brought up to date with bronze, and the version of bronze that it covers."""
-    table, index = warehouse.table(ENVELOPES[source_name]), warehouse.table(BATCH_INDEX[source_name])
+def _catch_up(table: Table, index: Table, days: list[str] | None = None) -> None:
+    """Index the writes that the index doesn't cover yet. Knowing their `days` spares listing the others."""
     covered = index.progress.get(table.spec.name, 0)
-    if table.live_folders(since=covered + 1):
-        places = table.read(since=covered + 1).groupBy(
-            "batch_id", F.col("revision").alias("revision_added"), F.to_date("ingested_at").alias("day")
+    if table.partitions and covered < table.version:
+        places = table.scan(days).where(F.col("revision") > covered).groupBy(
+            "batch_id", F.col("revision").alias("revision_added"), F.col("part").try_cast("date").alias("day")
         )
-        index.append(places.agg(F.count("*").alias("envelope_count")), {table.spec.name: table.version})
-    return index, table.version
+        append_tidily(index, places.agg(F.count("*").alias("envelope_count")), {table.spec.name: table.version})
+
+
+def open_tables(warehouse: Warehouse, source_name: str) -> tuple[Table, Table]:
+    """A source's envelopes and their index, which is brought up to date if a stopped job left it behind."""
+    index, table = warehouse.table(BATCH_INDEX[source_name]), warehouse.table(ENVELOPES[source_name])
+    _catch_up(table, index)
+    return table, index
+
+
+def locate(index: Table, batches: DataFrame) -> DataFrame:
+    """Those of the `batches` that bronze holds, with their `bronze_count` and `places`: `revision` and `part`."""
+    place = F.expr("struct(revision_added AS revision, coalesce(string(day), 'other') AS part)")
+    entries = stored_rows(index, batches).groupBy("batch_id")
+    return entries.agg(F.sum("envelope_count").alias("bronze_count"), F.collect_list(place).alias("places"))
+
+
+def fetch(table: Table, located: DataFrame) -> Fetched:
+    """Compute some rows of `locate`, which may have gained columns, and read only the places of those batches."""
+    # Written out, a few batches are known to be few, so they are broadcast and their payloads aren't shuffled.
+    batches, found = materialize_and_measure(
+        located, days=F.flatten(F.collect_set("places.part")), oldest=F.min(F.array_min("places.revision"))
+    )
+    # Spark carries this bound over to bronze, and being selective, it also makes Spark prune by the join itself.
+    places = batches.select("batch_id", F.inline("places")).where(F.col("revision") >= (found["oldest"] or 0))
+    envelopes = table.scan({*found["days"]}).join(places, places.columns, "left_semi")
+    return Fetched(batches, envelopes.select(*table.spec.schema.names), is_empty=not found["days"])
 
 
 def _stored_batches(table: Table, index: Table, batches: DataFrame) -> DataFrame:
-    if not table.partitions:
-        return table.read()
-    places = index.read().join(batches, "batch_id", "left_semi")
-    days, since = places.agg(F.collect_set(F.col("day").cast("string")), F.min("revision_added")).first()
-    return table.read(days, since or 0).join(batches, "batch_id", "left_semi")
+    return fetch(table, locate(index, batches)).envelopes if table.partitions else table.read()
 
 
 def read_batches(warehouse: Warehouse, source_name: str, batches: DataFrame) -> DataFrame:
-    """The stored envelopes of the batches in `batches.batch_id`; no other day or earlier write is opened."""
-    index, _ = current_index(warehouse, source_name)
-    return _stored_batches(warehouse.table(ENVELOPES[source_name]), index, batches)
+    """The stored envelopes of the batches in `batches.batch_id`; no day or write without any of them is opened."""
+    return _stored_batches(*open_tables(warehouse, source_name), batches)
 
 
-def insert(warehouse: Warehouse, source_name: str, envelopes: DataFrame, batches: DataFrame) -> int:
-    """Add those whole envelopes of the `batches` that bronze doesn't hold yet, and return their number.
+def insert(warehouse: Warehouse, source_name: str, envelopes: DataFrame, seen: DataFrame | None, **marks: int) -> int:
+    """Add those whole envelopes that bronze doesn't hold yet, and return their number.
 
     An envelope is identified by its batch, endpoint and item. Of several new ones with one identity,
     the first to have landed stays; stored rows never change.
+
+    `seen` has the `batch_id` of those batches that the run audit had accepted before. If it is None, all are new,
+    and neither bronze nor its index is read.
     """
-    table, (index, _) = warehouse.table(ENVELOPES[source_name]), current_index(warehouse, source_name)
+    table, index = open_tables(warehouse, source_name)
+    seen = envelopes if _UNAUDITED in table.progress else seen
     landed = envelopes.where(_is_whole()).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
-    firsts = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
-    inserted = table.append(firsts.join(_stored_batches(table, index, batches), list(table.spec.key), "left_anti"))
-    current_index(warehouse, source_name)
+    new = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
+    if seen is not None:
+        new = new.join(_stored_batches(table, index, seen), list(table.spec.key), "left_anti")
+    before = table.writes
+    inserted = table.append(new, marks)
+    _catch_up(table, index, [day for day, writes in table.writes.items() if writes != before.get(day)])
     return inserted
 
 
@@ -76,9 +116,9 @@ def set_aside(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> i
 
 
 def append(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> Appended:
-    """`insert` and `set_aside` envelopes, whether or not their batches are complete."""
+    """`insert` and `set_aside` envelopes, whether or not their batches are complete, and without auditing them."""
 
     def insert_all() -> int:
-        return insert(warehouse, source_name, envelopes, materialize(envelopes.select("batch_id").distinct()))
+        return insert(warehouse, source_name, envelopes, envelopes, **{_UNAUDITED: 1})
 
     return Appended(*run_together(warehouse.spark, insert_all, lambda: set_aside(warehouse, source_name, envelopes)))

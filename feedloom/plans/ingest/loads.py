@@ -4,6 +4,9 @@ A load has two halves. `land_batches` validates and writes bronze; `finish_batch
 the warehouse and does the rest, for every accepted batch that has envelopes in bronze which are newer
 than its last run. Every step can be repeated, so after a stop anywhere it is enough to run the load
 again. A batch may land in any number of parts, in any order. Landed input is only ever read.
+
+Neither half reads the history of the audit or the index. A load looks up its own batches in them, and finds open
+ones in the writes since batches were last closed.
 """
 
 from collections.abc import Callable
@@ -14,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize, materialize_and_measure, union_all
-from feedloom.operators.merge import delete_matching, upsert_latest
+from feedloom.operators.lookups import stored_rows
+from feedloom.operators.merge import append_tidily, delete_matching, upsert_latest
 from feedloom.plans import quarantine
 from feedloom.plans.ingest import batches, bronze, silver
 from feedloom.plans.star import facts, snapshots
@@ -60,11 +64,13 @@ LOADS = {load.source_name: load for load in (STORY_LOAD, ARTICLE_LOAD)}
 
 def _judged(audit: Table, load: Load, envelopes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Each batch's verdict, its `status` so far and whether it is `accepted`; and how many batches need what."""
-    so_far = audit.read().selectExpr("batch_id", "status", "failure AS earlier_failure")
-    verdicts = load.verdicts(envelopes).join(so_far, "batch_id", "left")
+    verdicts = materialize(load.verdicts(envelopes)) if audit.partitions else load.verdicts(envelopes)
+    so_far = stored_rows(audit, verdicts).selectExpr("batch_id", "status", "failure AS earlier_failure")
+    verdicts = verdicts.join(so_far, "batch_id", "left")
     is_accepted = F.col("passed") | F.coalesce(F.col("status") != "rejected", F.lit(False))
     return materialize_and_measure(
         verdicts.withColumn("accepted", is_accepted),
+        seen=F.count_if(F.col("status") != "rejected"),
         unfinished=F.count_if(F.col("status").isin("rejected", "running")),
         rejected=F.count_if(~F.col("accepted")),
         spoiled=F.count_if(F.col("accepted") & (F.col("malformed_count") > 0)),
@@ -86,7 +92,9 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
         judged, counts = _judged(audit, load, envelopes)
     accepted = judged.where("accepted")
     admitted = envelopes.join(accepted, "batch_id", "left_semi")
-    audit.append(
+    seen = judged.where("status != 'rejected'") if counts["seen"] else None
+    append_tidily(
+        audit,
         judged.where("status IS NULL OR (status = 'rejected' AND failure IS DISTINCT FROM earlier_failure)").selectExpr(
             "batch_id",
             "IF(accepted, 'running', 'rejected') AS status",
@@ -94,7 +102,7 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
             *(f"0 AS {count}" for count in COUNTS),
             "current_timestamp() AS started_at",
             "IF(accepted, NULL, current_timestamp()) AS finished_at",
-        )
+        ),
     )
 
     def hold_back() -> None:
@@ -103,7 +111,7 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
 
     inserted, set_aside, _ = run_together(
         warehouse.spark,
-        lambda: bronze.insert(warehouse, name, admitted, accepted),
+        lambda: bronze.insert(warehouse, name, admitted, seen),
         lambda: bronze.set_aside(warehouse, name, admitted) if counts["spoiled"] else 0,
         hold_back,
     )
@@ -115,10 +123,10 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
 class _OpenBatches:
     """Batches of a source, read from bronze and parsed once for all the tables that they feed."""
 
-    def __init__(self, warehouse: Warehouse, load: Load, audit: Table, runs: DataFrame, progress: dict[str, int]):
-        self.warehouse, self.load, self.audit, self.runs, self.progress = warehouse, load, audit, runs, progress
-        envelopes = bronze.read_batches(warehouse, load.source_name, runs)
-        parsing = [partial(materialize, table.versions(envelopes)) for table in load.silver_tables]
+    def __init__(self, warehouse: Warehouse, load: Load, audit: Table, found: bronze.Fetched, progress: dict[str, int]):
+        self.warehouse, self.load, self.audit, self.progress = warehouse, load, audit, progress
+        self.runs = found.batches
+        parsing = [partial(materialize, table.versions(found.envelopes)) for table in load.silver_tables]
         self.versions = dict(zip(load.silver_tables, run_together(warehouse.spark, *parsing)))
         self.candidates = load.fact_candidates(self.versions[load.silver_tables[0]])
         self.posts = facts.in_calendar(self.candidates)
@@ -126,17 +134,21 @@ class _OpenBatches:
     @classmethod
     def find(cls, warehouse: Warehouse, load: Load) -> "_OpenBatches | None":
         """The running batches that have reached bronze, and the finished ones that got more envelopes since."""
-        audit, bronze_name = warehouse.table(LOAD_RUNS[load.source_name]), ENVELOPES[load.source_name].name
-        index, bronze_version = bronze.current_index(warehouse, load.source_name)
-        stored = index.read().groupBy("batch_id").agg(
-            F.sum("envelope_count").alias("bronze_count"),
-            (F.max("revision_added") > audit.progress.get(bronze_name, 0)).alias("has_grown"),
+        audit = warehouse.table(LOAD_RUNS[load.source_name])
+        stored, index = bronze.open_tables(warehouse, load.source_name)
+        closed_at = {table: audit.progress.get(table.spec.name, 0) for table in (stored, index, audit)}
+        grown = index.scan().where(f"revision > {closed_at[index]} AND revision_added > {closed_at[stored]}")
+        started = audit.scan().where(f"revision > {closed_at[audit]} AND status = 'running'")
+        recent = grown.select("batch_id").union(started.select("batch_id"))
+        located, runs = run_together(
+            warehouse.spark, partial(bronze.locate, index, recent), partial(stored_rows, audit, recent)
         )
-        accepted = audit.read().where("status != 'rejected'").drop(*COUNTS).join(stored, "batch_id")
-        # Written out, they are sized by themselves and not by the whole audit, so a usual load can broadcast
-        # them instead of shuffling its payloads by batch.
-        runs, counts = materialize_and_measure(accepted.where("status = 'running' OR has_grown"), open=F.count("*"))
-        return cls(warehouse, load, audit, runs, {bronze_name: bronze_version}) if counts["open"] else None
+        accepted = runs.where("status != 'rejected'").drop(*COUNTS).join(located, "batch_id")
+        is_open = f"status = 'running' OR array_max(places.revision) > {closed_at[stored]}"
+        found = bronze.fetch(stored, accepted.where(is_open))
+        # The audit's next version is the one that closes these batches.
+        progress = {table.spec.name: table.version for table in (stored, index)} | {audit.spec.name: audit.version + 1}
+        return None if found.is_empty else cls(warehouse, load, audit, found, progress)
 
     def store_silver(self) -> None:
         """Upsert the silver tables, and quarantine what they or the facts refuse."""
@@ -165,7 +177,7 @@ class _OpenBatches:
             "finished_at": F.current_timestamp(),
         }
         closed = self.runs.join(counts, "batch_id", "left").fillna(0, list(layers)).withColumns(outcome)
-        self.audit.append(closed, self.progress)
+        append_tidily(self.audit, closed, self.progress)
 
 
 def finish_batches(warehouse: Warehouse, *loads: Load) -> None:
@@ -202,7 +214,14 @@ def reprocess(warehouse: Warehouse, load: Load, batch_ids: DataFrame) -> int:
     Nothing is taken away: a fact stays even if its envelope would no longer give one.
     """
     audit = warehouse.table(LOAD_RUNS[load.source_name])
-    named = audit.read().where("status != 'rejected'").join(batch_ids, "batch_id", "left_semi")
+    named = stored_rows(audit, batch_ids).where("status != 'rejected'")
     reopened = audit.append(named.withColumns({"status": F.lit("running"), "finished_at": F.lit(None)}))
     finish_batches(warehouse, load)
     return reopened
+
+
+def last_batch_status(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> str:
+    """'success' if the last of these batches to land went into all layers, else 'failed'; 'missing' without any."""
+    last = materialize(envelopes.orderBy(F.desc("ingested_at"), F.desc("batch_id")).select("batch_id").limit(1))
+    run = stored_rows(warehouse.table(LOAD_RUNS[source_name]), last).first()
+    return "missing" if run is None else "success" if run.status == "success" else "failed"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import hour_start
 from feedloom.operators.keyed import last_per_key
-from feedloom.operators.merge import upsert_latest
+from feedloom.operators.merge import merge
 from feedloom.tables import FACT_SNAPSHOT
 from feedloom.warehouse import Warehouse
 
@@ -21,9 +21,14 @@ def hourly(readings: DataFrame) -> DataFrame:
     return last_per_key(_in_hours(readings), FACT_SNAPSHOT.key, _READING_ORDER)
 
 
+def latest_snapshots(rows: DataFrame) -> DataFrame:
+    """Of stored and `incoming` snapshots of one post and hour, that of the last reading; in a tie, the incoming."""
+    return last_per_key(rows, FACT_SNAPSHOT.key, [*_READING_ORDER, "incoming"])
+
+
 def upsert_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     """Merge readings into the stored snapshots. A late one lands in its own hour and replaces no later one."""
-    upsert_latest(warehouse.table(FACT_SNAPSHOT), _in_hours(readings), _READING_ORDER)
+    merge(warehouse.table(FACT_SNAPSHOT), _in_hours(readings), latest_snapshots)
 
 
 def readings_of(posts: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ REQUIRED_SETTINGS = {
     # Results depend on these: days and hours are UTC, and of a repeated JSON member the last one counts.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams tell late events by the watermark of the micro-batch before, as Spark does with this default.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
     # One author or story can hold much of a table. Split its join partition even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -24,6 +26,13 @@ TUNING_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Trust the order of bucketed files, so that a merge needn't sort the stored rows for its join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Open windows may outgrow the heap. Keep them on disk, and upload only what each micro-batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and streams run the same plans again and again; keep their compiled code, across sessions too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -29,6 +29,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def address(self, name: str) -> str:
+        """A name in full, with its file system."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
+    def matching(self, pattern: str) -> list[str]:
+        """The addresses of the entries that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._at(pattern)) or []]
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or subfolder of that name."""
         return self._fs.exists(self._at(name))

@@ -1,38 +1,104 @@
 """Ways to divide a stored table into partitions.
 
-A merge rewrites the partitions that it touches. These are days or ranges of ids, so new data makes new
+A merge rewrites the partitions that it touches. These are hours, days or ranges of ids, so new data makes new
 partitions and old ones stay as they are, however long the history grows.
 """
 
-from collections.abc import Callable
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IDS_PER_BLOCK = 2**20
+SHARDS = 8
 # No source counts this far. Greater ids are mistakes, and would each get a partition of their own.
 _GREATEST_PLAUSIBLE_ID = 2**40
 
-# Gives the name of each row's partition.
-Partitioning = Callable[[], Column]
 
+class Placement(NamedTuple):
+    """Where some rows go: the `label` of each one's partition, and which of these are `stored` already and `new`."""
 
-def unpartitioned() -> Column:
-    """One partition, for tables that are small or only appended to."""
-    return F.lit("all")
+    label: Column
+    stored: list[str]
+    new: list[str]
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Makes one partition of each `unit`, which is a text computed from a row."""
+
+    unit: Callable[[], Column]
+
+    def place(self, units: Collection[str], partitions: Collection[str]) -> Placement:
+        """Where rows of these units go in a table that has these partitions."""
+        return Placement(self.unit(), sorted({*units} & {*partitions}), sorted({*units} - {*partitions}))
+
+
+@dataclass(frozen=True)
+class HourRanges(Partitioning):
+    """Makes one partition, such as `2026-01-15T00-16`, of the new hours of a day that arrive together.
+
+    So an hourly load writes its hour and touches no other, while a backfill writes days and not thousands of
+    small files. A range never grows, and a late row rewrites only the range that holds its hour.
+    """
+
+    column: str
+
+    def place(self, units: Collection[str], partitions: Collection[str]) -> Placement:
+        wanted, labels, stored = defaultdict(set), defaultdict(lambda: [None] * 24), []
+        for day, hours in map(_day_and_hours, units):
+            wanted[day].update(hours)
+        for partition in partitions:
+            day, hours = _day_and_hours(partition)
+            if day in wanted:
+                labels[day][hours.start : hours.stop] = [partition] * len(hours)
+                stored += [partition] if wanted[day].intersection(hours) else []
+        new = []
+        for day, hours in wanted.items():
+            gaps = [[*stretch] for label, stretch in groupby(range(24), labels[day].__getitem__) if label is None]
+            for arrivals in filter(None, map(hours.intersection, gaps)):
+                first, last = min(arrivals), max(arrivals)
+                new.append(f"{day}T{first:02}-{last:02}")
+                labels[day][first : last + 1] = new[-1:] * (last - first + 1)
+        by_day = F.from_json(F.lit(json.dumps(labels)), "map<string, array<string>>")
+        return Placement(by_day[F.to_date(self.column).cast("string")][F.hour(self.column)], stored, new)
+
+
+def _day_and_hours(label: str) -> tuple[str, range]:
+    day, _, hours = label.partition("T")
+    return day, range(int(hours[:2]), int(hours[3:]) + 1)
+
+
+# One partition, for tables that are small or only appended to.
+UNPARTITIONED = Partitioning(lambda: F.lit("all"))
 
 
 def by_id_block(column: str) -> Partitioning:
     """Keep neighbouring ids together: sources number items in order. Ids that are no such number share a partition."""
 
-    def label() -> Column:
+    def block() -> Column:
         number = F.col(column).try_cast("bigint")
-        block = F.floor(number / IDS_PER_BLOCK).cast("string")
-        return F.when(number.between(0, _GREATEST_PLAUSIBLE_ID), block).otherwise("other")
+        label = F.floor(number / IDS_PER_BLOCK).cast("string")
+        return F.when(number.between(0, _GREATEST_PLAUSIBLE_ID), label).otherwise("other")
 
-    return label
+    return Partitioning(block)
 
 
 def by_day(column: str) -> Partitioning:
     """One partition for each UTC day of a date or timestamp."""
-    return lambda: F.coalesce(F.to_date(column).cast("string"), F.lit("other"))
+    return Partitioning(lambda: F.coalesce(F.to_date(column).cast("string"), F.lit("other")))
+
+
+def by_hours(column: str) -> HourRanges:
+    """Ranges of UTC hours of a timestamp that is never null."""
+    return HourRanges(lambda: F.concat(F.to_date(column).cast("string"), F.date_format(column, "'T'HH-HH")), column)
+
+
+def by_shard(column: str) -> Partitioning:
+    """Deal names without any order, such as batch ids, by a hash. For narrow tables in which a few are looked up."""
+    return Partitioning(lambda: F.pmod(F.xxhash64(column), F.lit(SHARDS)).cast("string"))

@@ -4,10 +4,11 @@ Overwriting Parquet in place deletes the old files before the new ones are in po
 that stops in between loses rows. Here every write goes to a new folder, and a small version file
 that lists the live folders is created last:
 
-    <table>/data/<number>-<random>/part=<partition>/*.parquet
+    <table>/data/revision=<number>/attempt=<random>/part=<partition>/*.parquet
     <table>/versions/<number>.json
 
-Readers therefore see a write completely or not at all, and nothing is ever deleted.
+Readers therefore see a write completely or not at all, and nothing is ever deleted. To Spark, `revision` and
+`part` are ordinary partition columns, so it skips folders by filters and joins on them.
 """
 
 import json
@@ -17,14 +18,16 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.operators.keyed import Order, last_per_key
+from feedloom.sources.buckets import read_buckets, write_buckets
 from feedloom.sources.files import Folder
-from feedloom.sources.partitioning import Partitioning, unpartitioned
+from feedloom.sources.partitioning import UNPARTITIONED, Partitioning
 
 logger = logging.getLogger(__name__)
 
@@ -35,35 +38,73 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name (`layer.table`), columns as DDL, unique key and partitioning.
+    """A table's name (`layer.table`), columns as DDL, unique key and layout.
 
-    A column `revision` is filled with the version of the table that added the row. A table with `latest_by` is
-    only appended to, and shows each key's last row by that order: for keys that no partitioning keeps together.
+    A column `revision` shows the version of the table that wrote the row. A table with `latest_by` is only appended
+    to, and shows each key's last row by that order: for keys that no partitioning keeps together. With `buckets`,
+    each partition is that many files, dealt and sorted by key. A table that is `looked_up` by the first column of its
+    key gets Bloom filters on it.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
-    partitioning: Partitioning = unpartitioned
+    partitioning: Partitioning = UNPARTITIONED
     latest_by: Callable[[], Order] | None = None
+    buckets: int = 0
+    looked_up: bool = False
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @cached_property
+    def file_schema(self) -> StructType:
+        return StructType([field for field in self.schema if field.name != "revision"])
+
+    def write_options(self) -> dict[str, str]:
+        """Small row groups, each with a filter so exact that even thousands of absent keys rarely open it."""
+        if not self.looked_up:
+            return {}
+        return {
+            "parquet.block.row.count.limit": "65536",
+            "parquet.page.row.count.limit": "1024",
+            f"parquet.bloom.filter.enabled#{self.key[0]}": "true",
+            f"parquet.bloom.filter.fpp#{self.key[0]}": "1e-6",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.candidates.number#{self.key[0]}": "8",
+        }
+
+
+class Write(NamedTuple):
+    """A write that went live as version `revision`. Jobs that try for the same version differ in their `attempt`."""
+
+    revision: int
+    attempt: str
+
+    @property
+    def folder(self) -> str:
+        return f"revision={self.revision}/attempt={self.attempt}"
+
 
 def _version_file(version: int) -> str:
     return f"versions/{version:012d}.json"
 
 
 class Table:
-    """A table at the version that was newest when it was opened, moved on by its own writes."""
+    """A table at the version that was newest when it was opened, moved on by its own writes.
+
+    `on_change` is called with the table after each of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, on_change: Callable[["Table"], None] | None = None
+    ):
         self.spark = spark
         self.spec = spec
         self.version = 0
         self._folder = Folder(spark, path)
+        self._on_change = on_change
         self.refresh()
 
     def refresh(self) -> None:
@@ -78,33 +119,58 @@ class Table:
         self.version += bisect_left(range(self.version + 1, self.version + reach), True, key=is_absent)
         stored = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
         self.progress: dict[str, int] = stored.get("progress", {})
-        self._writes: dict[str, list[str]] = stored.get("partitions", {})
+        self.writes = {name: [*map(Write._make, writes)] for name, writes in stored.get("partitions", {}).items()}
+
+    @cached_property
+    def data_path(self) -> str:
+        """The full address of the folder below which all Parquet files lie."""
+        return self._folder.address("data")
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._writes)
+        return sorted(self.writes)
 
     def create(self) -> None:
         """Record the table with its schema and no rows, unless it exists."""
         if not self.version:
             self._publish({}, {})
 
-    def read(self, partitions: Iterable[str] | None = None, since: int = 0) -> DataFrame:
-        """The table's rows; or those of some partitions, or from a `revision` on, without opening other files."""
-        folders = self.live_folders(partitions, since)
+    def scan(self, partitions: Iterable[str] | None = None, by_bucket: bool = False) -> DataFrame:
+        """All rows in the files of the table, or of some partitions, with their `revision` and `part`.
+
+        `by_bucket` lets a join or an aggregation on the key do without a shuffle, in one task per bucket.
+        """
+        fields = [f"{field.name} {field.dataType.simpleString()}" for field in self.spec.file_schema]
+        ddl = ", ".join([*fields, "revision bigint", "attempt string", "part string"])
+        folders = self._relative_folders(partitions)
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
-        rows = self.spark.read.schema(self.spec.schema).parquet(*folders)
-        if since:
-            rows = rows.where(F.col("revision") >= since)
-        return last_per_key(rows, self.spec.key, self.spec.latest_by()) if self.spec.latest_by else rows
+            rows = self.spark.range(0).limit(0).selectExpr(f"CAST(NULL AS struct<{ddl}>) AS row").select("row.*")
+        elif by_bucket and self.spec.buckets:
+            rows = read_buckets(self.spark, self.data_path, folders, ddl, self.spec.key, self.spec.buckets)
+        else:
+            paths = (f"{self.data_path}/{folder}" for folder in folders)
+            rows = self.spark.read.schema(ddl).option("basePath", self.data_path).parquet(*paths)
+        return rows.drop("attempt")
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions without listing the others."""
+        spec = self.spec
+        rows = self.scan(partitions, by_bucket=bool(spec.latest_by)).selectExpr(*spec.schema.names)
+        return last_per_key(rows, spec.key, spec.latest_by()) if spec.latest_by else rows
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of `rows`, in its order and types, as the next write would add them."""
-        columns = (f"{self.version + 1}L AS {name}" if name == "revision" else name for name in self.spec.schema.names)
-        return rows.selectExpr(*columns).to(self.spec.schema)
+        """The columns of `rows` that the table's files hold, in their order and types."""
+        return rows.selectExpr(*self.spec.file_schema.names).to(self.spec.file_schema)
+
+    def arrange(self, rows: DataFrame, label: Column | None = None) -> DataFrame:
+        """The rows with their `part`, dealt out so that tasks don't each write a small file into every partition."""
+        spec = self.spec
+        labelled = self.conform(rows).withColumn("part", spec.partitioning.unit() if label is None else label)
+        if spec.buckets:
+            bucket = F.pmod(F.hash(*spec.key), F.lit(spec.buckets))
+            return labelled.withColumn("bucket", bucket).hint("rebalance", "part", "bucket").drop("bucket")
+        return labelled if spec.partitioning is UNPARTITIONED else labelled.hint("rebalance", "part")
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> int:
         """Add rows in one step and return their number."""
@@ -116,67 +182,65 @@ class Table:
         `progress` maps a job's name to how far the rows take it, such as a stream's micro-batch. It is stored
         in the same step, which lets a restarted job tell whether that write happened.
         """
-        return self._write(partitions, self.conform(rows), progress or {})
-
-    def _write(self, partitions: Iterable[str], rows: DataFrame, progress: Mapping[str, int]) -> int:
-        write, written = f"{self.version + 1}-{uuid.uuid4().hex}", Observation()
-        labelled = rows.withColumn("part", self.spec.partitioning())
-        if self.spec.partitioning is not unpartitioned:
-            # Without this, every task would write a small file into every partition. Large ones are split.
-            labelled = labelled.hint("rebalance", "part")
-        ordered = labelled.sortWithinPartitions("part", *self.spec.key).observe(written, F.count("*").alias("rows"))
-        ordered.write.partitionBy("part").parquet(f"{self._folder.path}/data/{write}")
+        return self.swap(partitions, self.arrange(rows), progress)
+
+    def swap(self, partitions: Iterable[str], arranged: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+        """`replace`, for rows that have their `part` and lie in the tasks that should write them."""
+        spec, write, written = self.spec, Write(self.version + 1, uuid.uuid4().hex), Observation()
+        ordered = arranged if spec.buckets else arranged.sortWithinPartitions("part", *spec.key)
+        writer = ordered.observe(written, F.count("*").alias("rows")).write.partitionBy("part")
+        writer, folder = writer.options(**spec.write_options()), f"{self.data_path}/{write.folder}"
+        if spec.buckets:
+            write_buckets(self.spark, writer, folder, spec.key, spec.buckets)
+        else:
+            writer.parquet(folder)
         writes = self._without(partitions)
-        for partition in self._written_partitions(write):
-            writes[partition] = [*writes.get(partition, []), write]
-        self._publish(writes, progress)
+        for name in self._folder.names(f"data/{write.folder}"):
+            if (partition := name.removeprefix("part=")) != name:
+                writes[partition] = [*writes.get(partition, []), write]
+        self._publish(writes, progress or {})
         count = written.get["rows"]
-        logger.info("Wrote %d rows to %s, which is at version %d.", count, self.spec.name, self.version)
+        logger.info("Wrote %d rows to %s, which is at version %d.", count, spec.name, self.version)
         return count
 
-    def drop(self, partitions: Iterable[str]) -> None:
+    def drop(self, partitions: Iterable[str], progress: Mapping[str, int] | None = None) -> None:
         """Take partitions out of the table."""
-        self._publish(self._without(partitions), {})
+        self._publish(self._without(partitions), progress or {})
 
     def compact(self, max_writes: int = 8) -> list[str]:
-        """Rewrite the partitions that more than `max_writes` appends have fragmented; return them."""
-        fragmented = [partition for partition in self.partitions if len(self._writes[partition]) > max_writes]
+        """Rewrite the partitions that more than `max_writes` appends have fragmented; return them.
+
+        That gives their rows a new `revision`, so a table that tells new rows from old by it is left alone.
+        """
+        if "revision" in self.spec.schema.names and not self.spec.latest_by:
+            return []
+        fragmented = [partition for partition in self.partitions if len(self.writes[partition]) > max_writes]
         if fragmented:
-            self._write(fragmented, self.read(fragmented), {})
+            self.replace(fragmented, self.read(fragmented).hint("rebalance"))
         return fragmented
 
-    def live_folders(self, partitions: Iterable[str] | None = None, since: int = 0) -> list[str]:
-        """The Parquet folders that make up the table; or those of some partitions, or written from a version on."""
-        return [
-            self._partition_folder(write, partition)
-            for partition in (self.partitions if partitions is None else partitions)
-            for write in self._writes.get(partition, [])
-            if int(write.partition("-")[0]) >= since
-        ]
+    def live_folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders that make up the table, or some of its partitions."""
+        return [f"{self.data_path}/{folder}" for folder in self._relative_folders(partitions)]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no job is using the table."""
-        stored = {
-            self._partition_folder(write, partition)
-            for write in self._folder.names("data")
-            for partition in self._written_partitions(write)
-        }
-        return sorted(stored - set(self.live_folders()))
-
-    def _partition_folder(self, write: str, partition: str) -> str:
-        return f"{self._folder.path}/data/{write}/part={partition}"
+        return sorted({*self._folder.matching("data/revision=*/attempt=*/part=*")} - {*self.live_folders()})
 
-    def _written_partitions(self, write: str) -> list[str]:
-        names = self._folder.names(f"data/{write}")
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def _relative_folders(self, partitions: Iterable[str] | None) -> list[str]:
+        return [
+            f"{write.folder}/part={partition}"
+            for partition in (self.partitions if partitions is None else partitions)
+            for write in self.writes.get(partition, [])
+        ]
 
-    def _without(self, partitions: Iterable[str]) -> dict[str, list[str]]:
+    def _without(self, partitions: Iterable[str]) -> dict[str, list[Write]]:
         dropped = set(partitions)
-        return {partition: writes for partition, writes in self._writes.items() if partition not in dropped}
+        return {partition: writes for partition, writes in self.writes.items() if partition not in dropped}
 
-    def _publish(self, writes: dict[str, list[str]], progress: Mapping[str, int]) -> None:
+    def _publish(self, writes: dict[str, list[Write]], progress: Mapping[str, int]) -> None:
         progress = {**self.progress, **progress}
-        if self.version and (writes, progress) == (self._writes, self.progress):
+        if self.version and (writes, progress) == (self.writes, self.progress):
             return
         version = self.version + 1
         content = {
@@ -189,4 +253,6 @@ class Table:
             self._folder.create_text(_version_file(version), json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another job.") from error
-        self.version, self._writes, self.progress = version, writes, progress
+        self.version, self.writes, self.progress = version, writes, progress
+        if self._on_change:
+            self._on_change(self)

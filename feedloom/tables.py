@@ -3,9 +3,15 @@
 from feedloom.plans.versions import version_order
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.dataset import ENVELOPE_DDL, SCHEMAS
-from feedloom.sources.partitioning import by_day, by_id_block
+from feedloom.sources.partitioning import by_day, by_hours, by_id_block, by_shard
+from feedloom.sources.sql_names import SqlName
 from feedloom.sources.table import TableSpec
 
+# A full block of ids then makes files of some tens of megabytes.
+_BUCKETS_PER_BLOCK = 8
+# Profiles have no blocks, so this is the number of tasks that read all of them.
+_PROFILE_BUCKETS = 32
+
 
 def _per_source(name: str, ddl: str, **layout) -> dict[str, TableSpec]:
     """A table for each source, so that the two loads don't get in each other's way."""
@@ -26,6 +32,8 @@ BATCH_INDEX = _per_source(
     "bronze.{}_batch_index",
     "batch_id string, revision_added bigint, day date, envelope_count bigint",
     key=("batch_id", "revision_added", "day"),
+    partitioning=by_shard("batch_id"),
+    looked_up=True,
 )
 
 # Silver: the latest cleaned version of everything. `payload_key` leads back to the envelope; it is
@@ -36,18 +44,21 @@ STORY_CONTENT = TableSpec(
     f"{SCHEMAS['story_content']}, payload_key bigint",
     key=("source_item_id",),
     partitioning=by_id_block("source_item_id"),
+    buckets=_BUCKETS_PER_BLOCK,
 )
 ARTICLE_CONTENT = TableSpec(
     "silver.article_content",
     f"{SCHEMAS['article_content']}, payload_key bigint",
     key=("source_item_id",),
     partitioning=by_id_block("source_item_id"),
+    buckets=_BUCKETS_PER_BLOCK,
 )
 USER_PROFILES = TableSpec(
     "silver.user_profiles",
     f"{SCHEMAS['user_profiles']}, payload_key bigint, revision bigint",
     key=("username",),
     latest_by=lambda: [*version_order(), "revision"],
+    buckets=_PROFILE_BUCKETS,
 )
 PROFILE_VERSIONS = TableSpec(
     "silver.profile_versions",
@@ -69,9 +80,10 @@ DIM_AUTHOR = TableSpec(
     "author_key bigint, source_name string, username string, first_seen_at timestamp, "
     "valid_from timestamp, valid_to timestamp, is_current boolean",
     key=("author_key",),
+    looked_up=True,
 )
-DIM_DOMAIN = TableSpec("gold.dim_domain", "domain_key bigint, domain string", key=("domain_key",))
-DIM_TAG = TableSpec("gold.dim_tag", "tag_key bigint, tag_name string", key=("tag_key",))
+DIM_DOMAIN = TableSpec("gold.dim_domain", "domain_key bigint, domain string", key=("domain_key",), looked_up=True)
+DIM_TAG = TableSpec("gold.dim_tag", "tag_key bigint, tag_name string", key=("tag_key",), looked_up=True)
 FACT_POST = TableSpec(
     "gold.fact_post",
     "source_name string, source_item_id string, source_key int, author_key bigint, domain_key bigint, "
@@ -79,13 +91,14 @@ FACT_POST = TableSpec(
     "processed_at timestamp, payload_key bigint",
     key=("source_item_id", "source_name"),
     partitioning=by_id_block("source_item_id"),
+    buckets=_BUCKETS_PER_BLOCK,
 )
 FACT_SNAPSHOT = TableSpec(
     "gold.fact_snapshot",
     "source_name string, source_item_id string, snapshot_at timestamp, score int, comments_count int, "
     "observed_at timestamp, reading_key bigint",
     key=("source_item_id", "source_name", "snapshot_at"),
-    partitioning=by_day("snapshot_at"),
+    partitioning=by_hours("snapshot_at"),
 )
 BRIDGE_POST_TAG = TableSpec(
     "gold.bridge_post_tag",
@@ -142,7 +155,7 @@ ROLLING_DOMAINS = TableSpec(
     "gold.rolling_domains",
     "window_start timestamp, domain string, window_end timestamp, share_count bigint, total_score bigint",
     key=("window_start", "domain"),
-    partitioning=by_day("window_start"),
+    partitioning=by_hours("window_start"),
 )
 VELOCITY_ALERTS = TableSpec(
     "gold.velocity_alerts",
@@ -159,7 +172,9 @@ LOAD_RUNS = _per_source(
     "batch_id string, status string, failure string, bronze_count bigint, silver_count bigint, gold_count bigint, "
     "started_at timestamp, finished_at timestamp, revision bigint",
     key=("batch_id",),
+    partitioning=by_shard("batch_id"),
     latest_by=lambda: ["revision"],
+    looked_up=True,
 )
 HELD_BACK = _per_source(
     "audit.{}_held_back", ENVELOPE_DDL, key=("batch_id", "payload_key"), partitioning=by_day("ingested_at")
@@ -170,6 +185,12 @@ QUARANTINE = _per_source(
     key=("target_table", "batch_id", "record_key"),
     partitioning=by_day("received_at"),
 )
+PARTITION_PROFILES = _per_source(
+    "audit.{}_partition_profiles",
+    "block string, day date, row_count bigint, earliest_at timestamp, latest_at timestamp, "
+    "null_counts struct<title: bigint, url: bigint, score: bigint>, null_rows bigint",
+    key=("block", "day"),
+)
 QUALITY_RESULTS = TableSpec(
     "audit.quality_results",
     "check_date date, source_name string, check_name string, observed_value double, passed boolean, "
@@ -209,5 +230,23 @@ ALL_TABLES = (
     *LOAD_RUNS.values(),
     *HELD_BACK.values(),
     *QUARANTINE.values(),
+    *PARTITION_PROFILES.values(),
     QUALITY_RESULTS, DAILY_STATUS, DETAIL_ARRIVALS, POSTING_HOURS, OUTAGES,
 )
+
+# What the star schema and the report are called in a published schema.
+SQL_NAMES = {
+    DIM_SOURCE: SqlName("dim_source"),
+    DIM_DATE: SqlName("dim_date"),
+    DIM_HOUR: SqlName("dim_time"),
+    DIM_AUTHOR: SqlName("dim_author"),
+    DIM_DOMAIN: SqlName("dim_domain"),
+    DIM_TAG: SqlName("dim_tag"),
+    FACT_POST: SqlName("fact_story"),
+    FACT_SNAPSHOT: SqlName("fact_story_snapshot"),
+    BRIDGE_POST_TAG: SqlName("bridge_story_tag"),
+    REPORT_STORIES: SqlName("daily_report_top_stories", "report_date"),
+    REPORT_DOMAINS: SqlName("daily_report_trending_domains", "report_date"),
+    REPORT_ARTICLES: SqlName("daily_report_top_articles", "report_date"),
+    REPORT_SUMMARY: SqlName("daily_report_summary_metrics", "report_date"),
+}

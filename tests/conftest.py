@@ -18,11 +18,17 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Tests run many tiny plans once each: few tasks, small memory pages and the quick compiler alone.
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.buffer.pageSize": "1m",
+            # By default, Hadoop starts several processes for every local file of a stream's checkpoint.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
@@ -63,7 +69,9 @@ def set_conf(spark):
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -85,11 +93,15 @@ def stop_once_at(monkeypatch):
 @pytest.fixture
 def writes(monkeypatch):
     """The plan and the input files of every DataFrame that is written as Parquet during the test."""
-    write, seen = DataFrameWriter.parquet, []
+    seen = []
+
+    def watched(write):
+        def watched_write(writer, *args, **kwargs):
+            seen.append((plan(writer._df), writer._df.inputFiles()))
+            write(writer, *args, **kwargs)
 
-    def watched_write(writer, *args, **kwargs):
-        seen.append((plan(writer._df), writer._df.inputFiles()))
-        write(writer, *args, **kwargs)
+        return watched_write
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
     return seen

@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -155,6 +156,24 @@ def plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result):
+    """How many rows the file scan of a query without a shuffle takes from its files."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def unreadable(folders):
+    """Garble the Parquet files of some folders for a while, so that a job fails if it so much as opens one."""
+    files = {file: file.read_bytes() for name in folders for file in Path(name.removeprefix("file:")).glob("*.parquet")}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)
+
+
 def run_sql(data_dir, statement):
     """The result of DuckDB SQL over a dataset folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 """Loads into a warehouse: increments, reruns and stops. All envelopes are made up."""
 
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from feedloom import tables
 from feedloom.plans import cycle
-from feedloom.plans.ingest import bronze, history, loads, silver
+from feedloom.plans.ingest import bronze, history, lineage, loads, silver
 from feedloom.plans.quality.integrity import star_violations
 from feedloom.plans.star import facts, seeds, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
+from feedloom.sources import partitioning
 from feedloom.sources.dataset import Dataset
 from feedloom.warehouse import Warehouse
 from tests.support import (
@@ -26,11 +28,13 @@ from tests.support import (
     frame,
     item_envelope,
     later,
+    plan,
     profile,
     reading,
     rows,
     story,
     story_batch,
+    unreadable,
     user_envelope,
     write_dataset,
 )
@@ -109,6 +113,57 @@ def test_a_batch_is_read_from_its_own_partitions(loaded):
     assert len(batch.inputFiles()) == 1 < len(loaded.read(tables.ENVELOPES[STORIES]).inputFiles())
 
 
+def test_spark_prunes_bronze_to_the_writes_that_hold_a_batch(warehouse):
+    for item_id, batch_id in enumerate(["before", "wanted", "between", "wanted"]):
+        bronze.append(warehouse, STORIES, frame("story_payloads", [item_envelope(item_id, batch_id=batch_id)]))
+    before, _, between, _ = warehouse.table(tables.ENVELOPES[STORIES]).live_folders()
+    with unreadable([before, between]):
+        batch = bronze.read_batches(warehouse, STORIES, frame("batch_id string", [("wanted",)]))
+        assert rows(batch, "item_key", "revision") == [("1", 2), ("3", 4)]
+    assert re.search(r"PartitionFilters: \[[^\]]*revision#\d+L >= 2.*dynamicpruning", plan(batch))
+
+
+def test_a_new_batch_opens_no_older_file_of_bronze_the_index_or_the_audit(warehouse):
+    load_stories(warehouse, EARLY)
+    specs = (kind[STORIES] for kind in (tables.ENVELOPES, tables.BATCH_INDEX, tables.LOAD_RUNS))
+    # On the same day, and in another shard of the index.
+    with unreadable(folder for spec in specs for folder in warehouse.table(spec).live_folders()):
+        load_stories(warehouse, story_batch("next", [item_envelope(7)], ingested_at=later(hours=2)))
+    audit = rows(warehouse.read(tables.LOAD_RUNS[STORIES]), "batch_id", "status", "bronze_count")
+    assert audit == [("early", "success", 6), ("next", "success", 3)]
+
+
+def test_the_files_that_an_append_to_bronze_opens_do_not_grow_with_history(warehouse, writes, monkeypatch):
+    monkeypatch.setattr(partitioning, "SHARDS", 1)
+
+    def append(number):
+        return bronze.append(warehouse, STORIES, frame("story_payloads", [item_envelope(1, batch_id=f"b{number}")]))
+
+    opened = []
+    append(0)
+    for number in range(1, 9):
+        writes.clear()
+        with unreadable(warehouse.table(tables.ENVELOPES[STORIES]).live_folders()):
+            append(number)
+        opened.append(len({file for _, files in writes for file in files if "batch_index" in file}))
+    assert max(opened[4:]) <= max(opened[:4])
+    assert append(0) == (0, 0)
+
+
+def test_a_load_takes_over_a_batch_that_a_stream_put_into_bronze_long_before(warehouse):
+    bronze.append(warehouse, STORIES, frame("story_payloads", EARLY))
+    assert [load_stories(warehouse, envelopes).inserted for envelopes in (SPOILED, EARLY)] == [3, 0]
+    audit = rows(warehouse.read(tables.LOAD_RUNS[STORIES]), "batch_id", "status", "bronze_count")
+    assert audit == [("early", "success", 6), ("spoiled", "success", 3)]
+
+
+def test_the_lineage_names_the_envelopes_that_a_real_load_stored(loaded):
+    traced = lineage.trace_items(loads.STORY_LOAD, frame("story_payloads", STORY_ENVELOPES))
+    for spec, column in ((tables.STORY_CONTENT, "silver_payload_key"), (tables.FACT_POST, "fact_payload_key")):
+        stored = rows(loaded.read(spec), "source_item_id", "payload_key")
+        assert rows(traced.where(f"{column} IS NOT NULL"), "source_item_id", column) == stored
+
+
 def test_batches_out_of_order_and_again_give_the_same_tables(warehouse, loaded_contents):
     assert load_stories(warehouse, LATE + SPOILED).inserted == 8
     assert load_stories(warehouse, STORY_ENVELOPES).inserted == 6

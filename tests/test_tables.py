@@ -7,14 +7,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.operators import dimensions, merge
+from feedloom.operators import dimensions, lookups, merge
+from feedloom.operators.lookups import stored_rows
 from feedloom.sources.files import Folder
-from feedloom.sources.partitioning import IDS_PER_BLOCK, by_id_block
+from feedloom.sources.partitioning import IDS_PER_BLOCK, by_hours, by_id_block
 from feedloom.sources.table import ConcurrentWriteError, TableSpec
-from feedloom.tables import DIM_TAG
-from tests.support import Stopped, frame, rows
+from feedloom.tables import DIM_AUTHOR, DIM_TAG, USER_PROFILES
+from tests.support import Stopped, ago, at, frame, later, plan, profile, rows, rows_scanned, unreadable
 
-SPEC = TableSpec("test.things", "id string, version int, value string", ("id",), by_id_block("id"))
+SPEC = TableSpec("test.things", "id string, version int, value string", ("id",), by_id_block("id"), buckets=4)
 FAR_ID = str(IDS_PER_BLOCK + 1)
 
 
@@ -131,7 +132,7 @@ def test_a_table_that_shows_latest_rows_is_never_rewritten_by_an_upsert(warehous
         merge.upsert_latest(table, things(version), ["version"])
     assert (rows(table.read()), table.unused_folders()) == ([("1", 5, "corrected", 2)], [])
     table.compact(max_writes=1)
-    assert (rows(table.read()), rows(table.read(since=3))) == ([("1", 5, "corrected", 2)], [])
+    assert rows(table.scan(), "id", "version", "value") == [("1", 5, "corrected")]
 
 
 def test_compaction_keeps_the_rows(table):
@@ -171,3 +172,101 @@ def test_colliding_hashes_still_give_unique_stable_keys(warehouse, monkeypatch):
     stored = rows(warehouse.read(DIM_TAG), "tag_name", "tag_key")
     assert dict(stored) == {**first, **second}
     assert len(stored) == len({key for _, key in stored}) == 20
+
+
+def authors(spark, first, last):
+    names = spark.range(first, last).selectExpr("'stories' AS source_name", "concat('author ', id) AS username")
+    times = (f"timestamp(NULL) AS {name}" for name in ("first_seen_at", "valid_from", "valid_to"))
+    return names.selectExpr("*", *times, "true AS is_current")
+
+
+def test_the_rows_read_for_a_few_authors_stay_level_when_the_dimension_grows_a_hundredfold(spark, warehouse):
+    table, name = warehouse.table(DIM_AUTHOR), ["source_name", "username"]
+
+    def looked_up(first, last):
+        return stored_rows(table, authors(spark, first, last).withColumn("author_key", dimensions._hashed_key(name, 0)))
+
+    for size in (3_000, 300_000):
+        dimensions.load_dimension(table, authors(spark, 0, size), name)
+        assert [rows_scanned(looked_up(-new, 0)) for new in (10, 500)] == [0, 0]
+        assert rows(looked_up(2998, 3000), "username") == [("author 2998",), ("author 2999",)]
+        assert rows_scanned(looked_up(size - 2, size)) <= 3_000
+
+
+@pytest.mark.parametrize("most_keys", [2, 100], ids=["joined", "probed"])
+def test_a_lookup_finds_keys_with_any_characters(warehouse, monkeypatch, most_keys):
+    monkeypatch.setattr(lookups, "MAX_PROBED_KEYS", most_keys)
+    # Made-up keys that mean something in SQL.
+    keys = ["", "it's", "back\\slash\\", "${env:HOME}", "100%", "é\n😀"]
+    table = warehouse.table(replace(SPEC, buckets=0, looked_up=True))
+    table.append(things(*((key, 1, None) for key in [*keys, "other"])))
+    wanted = frame("id string", [(key,) for key in [*keys, *keys, "absent", None]])
+    assert rows(stored_rows(table, wanted), "id") == sorted((key,) for key in keys)
+    assert rows(stored_rows(table, wanted.limit(0))) == []
+
+
+def steps_above_the_stored_scans(text):
+    """For each bucketed scan in a plan, the names of the steps between it and its join."""
+    lines = [line.lstrip(" :+-*()0123456789") for line in text.splitlines()]
+    for at in (at for at, line in enumerate(lines) if "Bucketed: true" in line):
+        names = [line.split()[0] for line in reversed(lines[:at])]
+        yield set(names[: names.index("SortMergeJoin")])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        merge.upsert,
+        lambda table, incoming: merge.upsert_latest(table, incoming, ["version"]),
+        lambda table, incoming: merge.update_columns(table, incoming.drop("value"), F.lit(True)),
+    ],
+    ids=["upsert", "upsert_latest", "update_columns"],
+)
+def test_stored_buckets_are_merged_in_one_scan_without_a_shuffle_or_a_sort(warehouse, writes, change):
+    table, ids = warehouse.table(SPEC), [str(block * IDS_PER_BLOCK + n) for block in range(3) for n in range(40)]
+    table.append(things(*((item_id, 1, "stored") for item_id in ids)))
+    # The second merge relies on the buckets and the order that the first has written.
+    for version in (2, 3):
+        with unreadable(table.live_folders(["2"])):
+            change(table, things(*((item_id, version, "stored") for item_id in ids[:80:version])))
+        merging, _ = writes[-1]
+        assert [steps - {"Project"} for steps in steps_above_the_stored_scans(merging)] == [set(), set()]
+        assert merging.count("Exchange") == 2
+        assert len(table.read().inputFiles()) == 3 * SPEC.buckets
+    versions = {item_id: 3 if item_id in ids[:80:3] else 2 if item_id in ids[:80:2] else 1 for item_id in ids}
+    assert rows(table.read(), "id", "version") == sorted(versions.items())
+
+
+def test_a_merge_into_very_many_partitions_is_one_join(table, writes, monkeypatch):
+    monkeypatch.setattr(merge, "_MAX_JOINS", 1)
+    merge.upsert_latest(table, things(("1", 4, "older"), (FAR_ID, 7, None), ("new", 1, "new")), ["version"])
+    assert writes[-1][0].count("SortMergeJoin") == 1
+    assert rows(table.read()) == [("1", 5, "one"), (FAR_ID, 7, None), ("new", 1, "new")]
+
+
+def test_the_versions_of_profiles_are_not_shuffled_to_find_the_latest(warehouse):
+    table = warehouse.table(USER_PROFILES)
+    for karma in (1, 2):
+        table.append(frame(USER_PROFILES.ddl, [profile(f"user {n}", karma=karma) for n in range(0, 9, karma)]))
+    assert "Exchange" not in plan(table.read())
+    assert rows(table.read(), "username", "karma") == [(f"user {n}", 2 - n % 2) for n in range(9)]
+
+
+def test_hours_that_arrive_together_share_a_partition_that_no_new_hour_rewrites(warehouse):
+    table = warehouse.table(TableSpec("test.hours", "hour timestamp, version int", ("hour",), by_hours("hour")))
+
+    def load(version, *hours):
+        merge.upsert_latest(table, frame(table.spec.ddl, [(hour, version) for hour in hours]), ["version"])
+
+    load(1, *(ago(hours=hours) for hours in (20, 18, 12, 10, 1)))
+    with unreadable(table.live_folders()):
+        load(1, later(), at("1700-01-01T00:00"))
+        load(1, later(hours=1), ago(hours=14), ago(hours=16))
+    with unreadable(table.live_folders({*table.partitions} - {"2026-01-15T05-16"})):
+        load(2, ago(hours=12), ago(hours=11))
+    assert table.partitions == [
+        "1700-01-01T00-00",
+        "2026-01-14T21-23",
+        *(f"2026-01-15T{hours}" for hours in ("01-03", "05-16", "17-17", "18-18")),
+    ]
+    assert rows(table.read().groupBy("version").count()) == [(1, 9), (2, 2)]
