@@ -23,9 +23,9 @@ def most_shared_first() -> list[Column]:
     return [F.desc("share_count"), F.desc_nulls_last("total_score"), F.asc("domain")]
 
 
-def domain_shares(stories: DataFrame, *per: Column | str) -> DataFrame:
-    """How often each domain was shared and what those stories scored, overall or `per` group."""
-    shares = with_domain(stories).groupBy(*per, "domain")
+def domain_shares(stories: DataFrame) -> DataFrame:
+    """How often each domain was shared and what those stories scored."""
+    shares = with_domain(stories).groupBy("domain")
     return shares.agg(F.count("*").alias("share_count"), F.sum("score").alias("total_score"))
 
 

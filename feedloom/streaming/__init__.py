@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Sources deliver rows days late, and none may be dropped, so these jobs can't use a watermark; without
-one, Spark's state store would grow for ever. Their state is therefore the stored tables themselves:
-each micro-batch is reduced by itself and merged into the partitions that it touches. Every merge is
-either repeatable or records its micro-batch with the data, so a restart neither loses nor doubles rows.
+Sources deliver rows days late, and none may be dropped. Hourly windows are aggregated in Spark's state store
+until a watermark closes them, and later rows are merged into the stored windows. Jobs whose keys never close,
+such as an article's latest version, have the stored tables as their only state. Every merge is either repeatable
+or records its micro-batch with the data, so a restart neither loses nor doubles rows.
 
 Each job returns a `DataStreamWriter`; the caller chooses the trigger and starts it.
 """

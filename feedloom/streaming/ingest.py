@@ -1,19 +1,22 @@
 """The layers of the warehouse, kept current by the same merges that the batch loads use."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom.plans.ingest import batches, bronze, loads, silver
 from feedloom.plans.star import snapshots
 from feedloom.settings import ARTICLES
-from feedloom.streaming.runner import for_each_increment
-from feedloom.tables import ENVELOPES
+from feedloom.streaming.runner import Stream, for_each_increment
+from feedloom.streaming.windows import DEFAULT_DELAY, Windows, WindowWriter
+from feedloom.tables import ENVELOPES, FACT_SNAPSHOT
 from feedloom.warehouse import Warehouse
 
 
-def to_bronze(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> DataStreamWriter:
+def to_bronze(warehouse: Warehouse, source_name: str, envelopes: Stream) -> DataStreamWriter:
     """Append a source's envelopes to its bronze table, each identity once however late it is repeated."""
     return for_each_increment(
         envelopes,
@@ -23,7 +26,7 @@ def to_bronze(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> D
     )
 
 
-def to_silver(warehouse: Warehouse, target: silver.SilverTable, envelopes: DataFrame) -> DataStreamWriter:
+def to_silver(warehouse: Warehouse, target: silver.SilverTable, envelopes: Stream) -> DataStreamWriter:
     """Merge cleaned envelopes into a silver table. An old version that comes late replaces no newer one."""
     return for_each_increment(
         envelopes,
@@ -33,14 +36,25 @@ def to_silver(warehouse: Warehouse, target: silver.SilverTable, envelopes: DataF
     )
 
 
-def to_snapshots(warehouse: Warehouse, readings: DataFrame) -> DataStreamWriter:
-    """Merge readings into the hourly snapshots, each into its own hour however late it comes."""
-    return for_each_increment(
-        readings, warehouse, "snapshots", lambda increment, _: snapshots.upsert_readings(warehouse, increment)
+def to_snapshots(warehouse: Warehouse, readings: DataFrame, delay: timedelta = DEFAULT_DELAY) -> WindowWriter:
+    """Keep each post's last reading of every hour.
+
+    An hour is written when it has been over for `delay`; readings that come later still are merged into it.
+    """
+    hours = Windows(
+        "snapshots",
+        FACT_SNAPSHOT,
+        hours=1,
+        keys=("source_name", "source_item_id"),
+        measures={"reading": F.max},
+        as_rows=lambda windows: windows.selectExpr("*", "start AS snapshot_at", "reading.*"),
+        combine=lambda rows, _: snapshots.latest_snapshots(rows),
     )
+    reading = "struct(observed_at, reading_key, score, comments_count) AS reading"
+    return WindowWriter(warehouse, hours, readings.selectExpr("observed_at AS event_time", *hours.keys, reading), delay)
 
 
-def to_star(warehouse: Warehouse, source_name: str, envelopes: DataFrame) -> DataStreamWriter:
+def to_star(warehouse: Warehouse, source_name: str, envelopes: Stream) -> DataStreamWriter:
     """Run a source's whole load on every micro-batch, holding each batch back until it is complete.
 
     A batch is admitted at the first envelope that completes it and stays so whatever follows, so the result

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom import tables
 from feedloom.functions import times
+from feedloom.operators.frames import materialize
 from feedloom.operators.keyed import first_per_key
 from feedloom.operators.merge import merge
 from feedloom.plans.crawl.listings import article_entries
 from feedloom.plans.ingest.envelopes import requested_article_id
 from feedloom.settings import ARTICLES, STORIES
-from feedloom.streaming.runner import for_each_increment
+from feedloom.streaming.runner import Stream, for_each_increment
 from feedloom.warehouse import Warehouse
 
 
@@ -40,14 +41,14 @@ def velocity_alerts(
             .withColumn("minutes_after_posting", F.floor(age / times.MICROS_PER_MINUTE))
         )
         table = warehouse.table(tables.VELOCITY_ALERTS)
-        merge(table, hits, lambda rows: first_per_key(rows, table.spec.key, ["alert_at", "reading_key"]))
+        merge(table, materialize(hits), lambda rows: first_per_key(rows, table.spec.key, ["alert_at", "reading_key"]))
 
     high = readings.where((F.col("source_name") == STORIES) & (F.col("score") >= min_score))
     return for_each_increment(high.withColumnRenamed("observed_at", "alert_at"), warehouse, "velocity_alerts", apply)
 
 
 def missing_details(
-    warehouse: Warehouse, article_envelopes: DataFrame, patience: timedelta = timedelta(minutes=10)
+    warehouse: Warehouse, article_envelopes: Stream, patience: timedelta = timedelta(minutes=10)
 ) -> DataStreamWriter:
     """Keep, per batch and article, when it was first listed and detailed, and the `outcome` of the two.
 
@@ -72,8 +73,8 @@ def missing_details(
         detailed = increment.select(
             "batch_id", requested_article_id().alias("article_id"), F.col("ingested_at").alias("detail_at")
         )
-        arrivals = listed.unionByName(detailed.dropna(), allowMissingColumns=True).withColumn("outcome", outcome)
-        merge(warehouse.table(tables.DETAIL_ARRIVALS), arrivals, earliest)
+        arrivals = listed.unionByName(detailed.dropna(), allowMissingColumns=True)
+        merge(warehouse.table(tables.DETAIL_ARRIVALS), materialize(earliest(arrivals)), earliest)
 
     return for_each_increment(article_envelopes, warehouse, "missing_details", apply)
 

@@ -2,26 +2,41 @@
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedloom.operators.frames import split_by_range
+from feedloom.operators.frames import materialize, split_by_range
 from feedloom.session import scratch_dir
 from feedloom.sources.dataset import Dataset
+from feedloom.streaming.windows import WindowWriter
 from feedloom.warehouse import Warehouse
 
 
+class Assembled(NamedTuple):
+    """A stream whose rows `assemble` makes from each micro-batch of `parts`, by steps that only batches allow."""
+
+    parts: DataFrame
+    assemble: Callable[[DataFrame], DataFrame]
+
+
+Stream = DataFrame | Assembled
+
+
 def for_each_increment(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], object]
+    stream: Stream, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """A writer that calls `apply` with each micro-batch and its number, and resumes where `name` stopped."""
+    if isinstance(stream, Assembled):
+        parts, assemble = stream
+        return for_each_increment(parts, warehouse, name, lambda some, n: apply(materialize(assemble(some)), n))
     return stream.writeStream.option("checkpointLocation", warehouse.checkpoint(name)).foreachBatch(apply)
 
 
 def run_to_end(*writers: DataStreamWriter) -> None:
-    """Run streaming jobs side by side until they have handled all input that exists now."""
+    """Run streaming jobs side by side until their tables show all input that exists now, open windows included."""
     running = []
     try:
         for writer in writers:
@@ -31,6 +46,9 @@ def run_to_end(*writers: DataStreamWriter) -> None:
     finally:
         for query in running:
             query.stop()
+    for writer in writers:
+        if isinstance(writer, WindowWriter):
+            writer.store_open_windows()
 
 
 def replay(data: Dataset, table: str, increments: int, *columns: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Running totals. Adding isn't repeatable, so each table records the last micro-batch it took."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedloom import tables
 from feedloom.functions.text import tag_set
-from feedloom.functions.times import hour_start
 from feedloom.operators.keyed import last_per_key
 from feedloom.operators.merge import add_to_totals, staged, upsert_latest
-from feedloom.plans.analytics.rankings import domain_shares
 from feedloom.plans.ingest import normalize
-from feedloom.streaming.runner import for_each_increment
+from feedloom.plans.posts import with_domain
+from feedloom.streaming.runner import Stream, for_each_increment
+from feedloom.streaming.windows import DEFAULT_DELAY, Windows, WindowWriter
 from feedloom.warehouse import Warehouse
 
 _ARRIVAL = ["processed_at", "payload_key"]
@@ -34,7 +36,7 @@ def _tag_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def tag_totals(warehouse: Warehouse, article_envelopes: DataFrame) -> DataStreamWriter:
+def tag_totals(warehouse: Warehouse, article_envelopes: Stream) -> DataStreamWriter:
     """Keep articles, reactions and comments per tag, counting each article's latest valid version only."""
     name, totals = "tag_totals", ["article_count", "total_reactions", "total_comments"]
     order = [*_ARRIVAL, "tags", "reactions_count", "comments_count"]
@@ -43,8 +45,8 @@ def tag_totals(warehouse: Warehouse, article_envelopes: DataFrame) -> DataStream
         current = warehouse.table(tables.CURRENT_ARTICLE_TAGS)
         versions = current.conform(normalize.articles(increment).where("is_valid"))
         latest = last_per_key(versions, current.spec.key, order).withColumn("tags", tag_set(F.col("tags")))
-        latest, partitions = staged(current, latest)
-        changes = _tag_changes(current.read(partitions), latest)
+        latest, place = staged(current, latest)
+        changes = _tag_changes(current.read(place.stored), latest)
         # Totals go first: their changes can only be worked out while the replaced versions are stored.
         add_to_totals(warehouse.table(tables.TAG_TOTALS), changes, totals, name, number)
         upsert_latest(current, latest, order)
@@ -52,17 +54,26 @@ def tag_totals(warehouse: Warehouse, article_envelopes: DataFrame) -> DataStream
     return for_each_increment(article_envelopes, warehouse, name, apply)
 
 
-def rolling_domains(warehouse: Warehouse, story_content: DataFrame, hours: int = 24) -> DataStreamWriter:
-    """Keep each domain's shares and score for windows that start every hour. Each story must come once."""
-    name, totals = "rolling_domains", ["share_count", "total_score"]
+def rolling_domains(
+    warehouse: Warehouse, story_content: DataFrame, hours: int = 24, delay: timedelta = DEFAULT_DELAY
+) -> WindowWriter:
+    """Keep each domain's shares and score for windows that start every hour. Each story must come once.
 
-    def apply(increment: DataFrame, number: int) -> None:
-        # Stories are summed per hour first, so only those sums are repeated for every window.
-        hourly = domain_shares(increment, hour_start(F.col("posted_at")).alias("hour"))
-        windows = hourly.withColumn("window", F.window("hour", f"{hours} hours", "1 hour")).selectExpr(
-            "window.start AS window_start", "window.end AS window_end", "domain", *totals
-        )
-        add_to_totals(warehouse.table(tables.ROLLING_DOMAINS), windows, totals, name, number)
+    A window is written when it has been over for `delay`; stories that come later still are added to it.
+    """
+    totals = ["share_count", "total_score"]
+
+    def as_rows(windows: DataFrame) -> DataFrame:
+        end = F.col("start") + F.lit(timedelta(hours=hours))
+        return windows.withColumn("window_end", end).withColumnRenamed("start", "window_start")
+
+    def combine(rows: DataFrame, closed_until: Column) -> DataFrame:
+        replaces = F.col("incoming") & (F.col("window_end") > closed_until)
+        sums = (F.coalesce(F.sum(F.when(replaces, F.col(name))), F.sum(name)).alias(name) for name in totals)
+        return rows.groupBy("window_start", "window_end", "domain").agg(*sums)
 
-    stories = story_content.where("content_type = 'story' AND posted_at IS NOT NULL")
-    return for_each_increment(stories.select("posted_at", "url", "score"), warehouse, name, apply)
+    stories = with_domain(story_content.where("content_type = 'story' AND posted_at IS NOT NULL"))
+    shares = stories.selectExpr("posted_at AS event_time", "domain", "1L AS share_count", "bigint(score) AS total_score")
+    measures = dict.fromkeys(totals, F.sum)
+    windows = Windows("rolling_domains", tables.ROLLING_DOMAINS, hours, ("domain",), measures, as_rows, combine)
+    return WindowWriter(warehouse, windows, shares, delay)

@@ -1,6 +1,9 @@
 """Streaming jobs: late rows correct earlier results, and a restart neither loses nor doubles rows."""
 
 import itertools
+import random
+from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from feedloom import tables
 from feedloom.plans.ingest import silver
 from feedloom.plans.posts import story_posts
+from feedloom.plans.star import snapshots
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.dataset import SCHEMAS, Dataset
 from feedloom.streaming import ingest, monitors, queries, totals
@@ -17,6 +21,7 @@ from tests.support import (
     ago,
     article_batch,
     article_envelope,
+    at,
     envelope,
     frame,
     item_envelope,
@@ -24,6 +29,7 @@ from tests.support import (
     reading,
     rows,
     story,
+    unreadable,
     write_dataset,
     write_file,
 )
@@ -123,14 +129,16 @@ def test_one_more_hour_neither_reads_nor_rewrites_older_days(warehouse, inbox, w
     landed.land(*(row(ago(days=days)) for days in range(40)))
     run_to_end(job(warehouse, landed.stream))
     # A window of 24 hours reaches back into the 14th.
-    older = {folder for folder in warehouse.table(spec).live_folders() if folder[-10:] < "2026-01-14"}
+    older = {folder for folder in warehouse.table(spec).live_folders() if folder.rpartition("=")[2] < "2026-01-14"}
+    count = warehouse.read(spec).count()
     writes.clear()
 
     landed.land(row(later(hours=1)))
-    run_to_end(job(warehouse, landed.stream))
+    with unreadable(older):
+        run_to_end(job(warehouse, landed.stream))
     days_read = {file.partition("/part=")[2][:10] for _, files in writes for file in files if "/part=20" in file}
     assert len(older) >= 38 and older < set(warehouse.table(spec).live_folders())
-    assert {"2026-01-15"} <= days_read <= {"2026-01-14", "2026-01-15"}
+    assert days_read <= {"2026-01-14", "2026-01-15"} and warehouse.read(spec).count() > count
 
 
 def test_a_late_old_version_replaces_nothing(warehouse, inbox, run_with_a_stop):
@@ -179,6 +187,64 @@ def test_window_totals_are_not_doubled_by_a_restart(warehouse, inbox, run_with_a
     assert windows == [(ago(hours=3), 1, 2), (ago(hours=2), 2, 7), (ago(hours=1), 1, 5)]
 
 
+def test_open_hours_live_in_the_state_store_and_a_closed_hour_is_written_once(warehouse, inbox):
+    landed = inbox("metric_readings")
+    writer = ingest.to_snapshots(warehouse, landed.stream, delay=timedelta(minutes=30))
+    for minutes in ([10, 20], [70], [50], [100], [140, 160]):
+        landed.land(*(reading(1, later(minutes=minute), minute) for minute in minutes))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    table = warehouse.table(tables.FACT_SNAPSHOT)
+    assert rows(table.read(), "snapshot_at", "score") == [(later(), 50), (later(hours=1), 100)]
+    assert (table.partitions, table.unused_folders()) == (["2026-01-15T17-17", "2026-01-15T18-18"], [])
+    assert rows(writer.open_windows(), "snapshot_at", "score") == [(later(hours=2), 160)]
+    with unreadable(table.live_folders()):
+        writer.store_open_windows()
+    assert rows(warehouse.read(tables.FACT_SNAPSHOT), "score") == [(50,), (100,), (160,)]
+
+
+def scattered_times(seed):
+    """Deliveries of times that move on by fits, with many late ones and many on the very edge of an hour."""
+    chance, edges = random.Random(seed), [timedelta(), timedelta(microseconds=-1), timedelta(minutes=30)]
+    for now in (0, 1, 1, 5, 6, 6, 7):
+        times = [later(hours=now - chance.choice([0, 0, 1, 1, 2, 3, 5, 70])) + chance.choice(edges) for _ in range(25)]
+        yield [*times, at("1969-12-31T23:30"), at("1970-01-01T00:00")]
+
+
+def stream_with_stops(spark, landed, deliveries, job, spec, stop_once_at):
+    """Micro-batches in a row and across restarts, with stops before and after a write and open windows stored."""
+    stream = spark.readStream.schema(SCHEMAS[landed.table]).option("maxFilesPerTrigger", 1).parquet(str(landed.folder))
+    for run, published in ((deliveries[:3], None), (deliveries[3:5], True), (deliveries[5:], False)):
+        for records in run:
+            landed.land(*records)
+        if published is not None:
+            stop_once_at(spec, published)
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                run_to_end(job(stream))
+        run_to_end(job(stream))
+
+
+def test_restarted_snapshots_equal_those_of_all_readings_at_once(spark, warehouse, inbox, stop_once_at):
+    deliveries = [[reading(n % 3, time, n) for n, time in enumerate(times)] for times in scattered_times(1)]
+    job, spec = partial(ingest.to_snapshots, warehouse), tables.FACT_SNAPSHOT
+    stream_with_stops(spark, inbox("metric_readings"), deliveries, job, spec, stop_once_at)
+    at_once = snapshots.hourly(frame("metric_readings", sum(deliveries, [])))
+    assert rows(warehouse.read(spec)) == rows(at_once, *spec.schema.names)
+
+
+def test_restarted_window_totals_count_every_story_once(spark, warehouse, inbox, stop_once_at):
+    deliveries = [
+        [story(n, posted_at=time, score=n, url=f"{n % 2}.example") for n, time in enumerate(times)]
+        for times in scattered_times(2)
+    ]
+    job, spec = partial(totals.rolling_domains, warehouse, hours=3), tables.ROLLING_DOMAINS
+    stream_with_stops(spark, inbox("story_content"), deliveries, job, spec, stop_once_at)
+    scores = {}
+    for row, hours in itertools.product(sum(deliveries, []), range(3)):
+        start = row["posted_at"].replace(minute=0, second=0, microsecond=0) - timedelta(hours=hours)
+        scores.setdefault((start, row["url"], start + timedelta(hours=3)), []).append(row["score"])
+    assert rows(warehouse.read(spec)) == sorted((*window, len(some), sum(some)) for window, some in scores.items())
+
+
 def test_a_late_but_earlier_hit_corrects_the_alert(warehouse, inbox):
     landed = inbox("metric_readings")
     stories = story_posts(frame("story_content", [story(1, posted_at=ago(hours=2))]))
