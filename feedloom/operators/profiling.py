@@ -16,6 +16,40 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{check_identifier(name)} IS NULL" for name in columns) or "false")
 
 
+def daily_profiles(rows: DataFrame, time_column: str, required_columns: Sequence[str], *by: Column) -> DataFrame:
+    """Figures per day of `time_column`, and per group of `by`, that can be kept and merged with those of other rows."""
+    time = F.col(check_identifier(time_column))
+    return rows.groupBy(*by, F.to_date(time).alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.min(time).alias("earliest_at"),
+        F.max(time).alias("latest_at"),
+        F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in required_columns)).alias("null_counts"),
+        F.count_if(any_null(required_columns)).alias("null_rows"),
+    )
+
+
+def merge_profiles(parts: DataFrame, today: date) -> DataFrame:
+    """The `profile` of all the rows that some `daily_profiles` were made of."""
+
+    def total(counts: Column | str) -> Column:
+        return F.zeroifnull(F.sum(counts))
+
+    days_ago, row_count = F.datediff(F.lit(today), "day"), F.col("row_count")
+    in_baseline = days_ago.between(1, BASELINE_DAYS)
+    # One bit per day counts the days present without the second shuffle of a distinct count.
+    days_present = F.bit_count(F.bit_or(F.when(in_baseline, F.call_function("shiftleft", F.lit(1), days_ago))))
+    average = F.try_divide(F.sum(F.when(in_baseline, row_count)), days_present)
+    null_counts = (total(f"null_counts.{name}").alias(name) for name in parts.schema["null_counts"].dataType.names)
+    return parts.agg(
+        total(row_count).alias("row_count"),
+        F.max("latest_at").alias("latest_at"),
+        total(F.when(days_ago == 0, row_count)).alias("today_count"),
+        F.coalesce(average, F.lit(0.0)).alias("seven_day_average"),
+        F.struct(*null_counts).alias("null_counts"),
+        total("null_rows").alias("null_rows"),
+    )
+
+
 def profile(rows: DataFrame, time_column: str, required_columns: Sequence[str], today: date) -> DataFrame:
     """One row, even for an empty table, from a single pass.
 
@@ -23,16 +57,4 @@ def profile(rows: DataFrame, time_column: str, required_columns: Sequence[str],
     before today that have rows; `null_counts`, a struct with a count per required column; and
     `null_rows`, the rows with a null in any of them.
     """
-    time = F.col(check_identifier(time_column))
-    days_ago = F.datediff(F.lit(today), time)
-    in_baseline = days_ago.between(1, BASELINE_DAYS)
-    # One bit per day counts the days present without the second shuffle of a distinct count.
-    days_present = F.bit_count(F.bit_or(F.when(in_baseline, F.call_function("shiftleft", F.lit(1), days_ago))))
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.max(time).alias("latest_at"),
-        F.count_if(days_ago == 0).alias("today_count"),
-        F.coalesce(F.try_divide(F.count_if(in_baseline), days_present), F.lit(0.0)).alias("seven_day_average"),
-        F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in required_columns)).alias("null_counts"),
-        F.count_if(any_null(required_columns)).alias("null_rows"),
-    )
+    return merge_profiles(daily_profiles(rows, time_column, required_columns), today)

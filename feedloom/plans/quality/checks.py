@@ -38,12 +38,16 @@ class Limits:
 DEFAULT_LIMITS = Limits()
 
 
+def as_measures(profiles: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """Each source's profile as a row with its `source_name` and `checked_at`."""
+    named = union_all(rows.withColumn("source_name", F.lit(name)) for name, rows in profiles.items())
+    return named.withColumn("checked_at", F.lit(utc(as_of)))
+
+
 def measure(posts: PostsBySource, as_of: datetime) -> DataFrame:
     """The profile of each source, even an empty one, over all its posts."""
-    return union_all(
-        profile(rows, "posted_at", REQUIRED_COLUMNS, utc(as_of).date()).withColumn("source_name", F.lit(name))
-        for name, rows in posts.items()
-    ).withColumn("checked_at", F.lit(utc(as_of)))
+    today = utc(as_of).date()
+    return as_measures({name: profile(posts[name], "posted_at", REQUIRED_COLUMNS, today) for name in posts}, as_of)
 
 
 def measure_days(posts: PostsBySource, first_day: date, as_of: datetime) -> DataFrame:

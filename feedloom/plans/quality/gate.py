@@ -1,7 +1,9 @@
 """The daily quality gate: did both loads succeed, and do the sources that loaded pass their checks."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from feedloom.operators.frames import constants
 from feedloom.operators.merge import replace_where, upsert
 from feedloom.plans.posts import posts_by_source
 from feedloom.plans.quality import checks, runs
-from feedloom.plans.reports.daily import build_report
+from feedloom.plans.quality.profiles import ProfiledSilver
+from feedloom.plans.reports.daily import build_report, build_stored_report
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, LOAD_JOBS, REPORT_ZONE, SOURCE_NAMES, STORIES
 from feedloom.sources.dataset import Dataset
@@ -41,14 +44,25 @@ class GateInput:
         return posts_by_source(self.story_content, self.article_content)
 
 
-def load_statuses(given: GateInput, first_day: date, last_day: date) -> DataFrame:
+class Verdict(NamedTuple):
+    """A day's `quality_status`, 'success' or 'failed', with the `severity` and `message` of the alert if one is due."""
+
+    quality_status: str
+    severity: str | None
+    message: str
+
+    @property
+    def alert_due(self) -> bool:
+        return self.severity is not None
+
+
+def load_statuses(scheduler_runs: DataFrame, scheduler_jobs: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """One row per day with the `story_status` and `article_status` of the two load jobs."""
     job_ids = list(LOAD_JOBS.values())
     is_load = F.col("dag_id").isin(job_ids)
-    expected = constants(given.scheduler_jobs.sparkSession, F.explode(F.lit(job_ids)).alias("dag_id"))
-    daily = runs.daily_status(
-        given.scheduler_runs.where(is_load), given.scheduler_jobs.where(is_load), first_day, last_day, expected
-    )
+    expected = constants(scheduler_jobs.sparkSession, F.explode(F.lit(job_ids)).alias("dag_id"))
+    loads = scheduler_runs.where(is_load), scheduler_jobs.where(is_load)
+    daily = runs.daily_status(*loads, first_day, last_day, expected)
     return daily.groupBy("status_date").agg(
         *(
             F.max(F.when(F.col("dag_id") == LOAD_JOBS[source_name], F.col("status"))).alias(column)
@@ -57,6 +71,12 @@ def load_statuses(given: GateInput, first_day: date, last_day: date) -> DataFram
     )
 
 
+def scheduled_statuses(scheduler_runs: DataFrame, scheduler_jobs: DataFrame, day: date) -> dict[str, str]:
+    """How each source's load went on a day. The scheduler keeps writing, so its answer is read just once."""
+    status = load_statuses(scheduler_runs, scheduler_jobs, day, day).first()
+    return {source_name: status[column] for source_name, column in STATUS_COLUMNS.items()}
+
+
 def _loaded(source_name: str) -> Column:
     return F.col(STATUS_COLUMNS[source_name]) == "success"
 
@@ -99,25 +119,54 @@ def _store_verdicts(warehouse: Warehouse, statuses: DataFrame, results: DataFram
     upsert(warehouse.table(DAILY_STATUS), verdicts(statuses, results).withColumn("checked_at", F.lit(utc(as_of))))
 
 
+def _judge_day(warehouse: Warehouse, statuses: Mapping[str, str], results: DataFrame, as_of: datetime) -> None:
+    """Replace the day's check results, and store the verdict on them and on each source's load status."""
+    today = utc(as_of).date()
+    table, is_today = warehouse.table(QUALITY_RESULTS), F.col("check_date") == today
+    replace_where(table, is_today, results)
+    columns = (F.lit(statuses[source_name]).alias(column) for source_name, column in STATUS_COLUMNS.items())
+    day = constants(warehouse.spark, F.lit(today).alias("status_date"), *columns)
+    _store_verdicts(warehouse, day, table.read().where(is_today), as_of)
+
+
+def _of_loaded(measures: DataFrame, statuses: Mapping[str, str]) -> DataFrame:
+    return measures.where(F.col("source_name").isin([name for name in statuses if statuses[name] == "success"]))
+
+
 def run_gate(warehouse: Warehouse, given: GateInput, as_of: datetime, zone: str = REPORT_ZONE) -> None:
     """Store the check results and the verdict of `as_of`'s day, and build the report whatever the verdict."""
-    today = utc(as_of).date()
 
     def check() -> None:
-        # The scheduler keeps writing, so its answer is read once for both the checks and the verdict.
-        status = load_statuses(given, today, today).first().asDict()
-        loaded = [source for source, column in STATUS_COLUMNS.items() if status[column] == "success"]
-        measures = checks.measure(given.posts, as_of).where(F.col("source_name").isin(loaded))
-        table, is_today = warehouse.table(QUALITY_RESULTS), F.col("check_date") == today
-        replace_where(table, is_today, checks.results(measures, given.limits))
-        statuses = constants(warehouse.spark, *(F.lit(value).alias(name) for name, value in status.items()))
-        _store_verdicts(warehouse, statuses, table.read().where(is_today), as_of)
+        statuses = scheduled_statuses(given.scheduler_runs, given.scheduler_jobs, utc(as_of).date())
+        measures = _of_loaded(checks.measure(given.posts, as_of), statuses)
+        _judge_day(warehouse, statuses, checks.results(measures, given.limits), as_of)
 
     run_together(
         warehouse.spark, check, lambda: build_report(warehouse, given.story_content, given.article_content, as_of, zone)
     )
 
 
+def run_stored_gate(
+    warehouse: Warehouse,
+    statuses: Mapping[str, str],
+    as_of: datetime,
+    zone: str = REPORT_ZONE,
+    limits: checks.Limits = checks.DEFAULT_LIMITS,
+    check_all: bool = False,
+) -> Verdict:
+    """`run_gate` on the warehouse's own silver, for sources whose loads have these statuses; returns the verdict.
+
+    It reads only the partitions that were written since the last gate or that hold the report's posts. With
+    `check_all`, a source that didn't load is checked too, though its results don't count towards the verdict.
+    """
+    silver = ProfiledSilver(warehouse)
+    measures = silver.measure(as_of) if check_all else _of_loaded(silver.measure(as_of), statuses)
+    _judge_day(warehouse, statuses, checks.results(measures, limits), as_of)
+    build_stored_report(warehouse, silver, as_of, zone)
+    stored = warehouse.read(DAILY_STATUS).where(F.col("status_date") == utc(as_of).date())
+    return Verdict(*stored.select(*Verdict._fields).first())
+
+
 def read_outcome(warehouse: Warehouse, day: date) -> DataFrame:
     """A day's stored verdict, once per source and check; checks that didn't run have no result."""
     sources = ", ".join(f"'{source}', {column}" for source, column in STATUS_COLUMNS.items())
@@ -146,5 +195,5 @@ def backfill_results(warehouse: Warehouse, given: GateInput, first_day: date, as
 
 def replay_gate(warehouse: Warehouse, given: GateInput, first_day: date, as_of: datetime) -> None:
     """Store the verdict that the gate would have given on every day from `first_day` on."""
-    statuses = load_statuses(given, first_day, utc(as_of).date())
+    statuses = load_statuses(given.scheduler_runs, given.scheduler_jobs, first_day, utc(as_of).date())
     _store_verdicts(warehouse, statuses, _past_results(given, first_day, as_of), as_of)

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import local_date
+from feedloom.functions.times import local_date, utc
+from feedloom.plans.quality.profiles import ProfiledSilver
 from feedloom.plans.reports import sheets
 from feedloom.session import run_together
 from feedloom.settings import REPORT_ZONE
@@ -41,6 +42,11 @@ def build_report(
     return report_date
 
 
+def build_stored_report(warehouse: Warehouse, silver: ProfiledSilver, as_of: datetime, zone: str = REPORT_ZONE) -> date:
+    """`build_report` from only those partitions of the warehouse's silver that hold posts of the last 24 hours."""
+    return build_report(warehouse, *silver.content_posted(utc(as_of) - sheets.SPAN), as_of, zone)
+
+
 def backfill_summaries(warehouse: Warehouse, story_table: DataFrame, first_date: date, last_date: date) -> None:
     """Replace the summaries of a range of dates in one pass over the stories; other dates' files stay."""
     dates = [first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1)]
