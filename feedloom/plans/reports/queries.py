@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.times import utc
+from feedloom.operators.frames import materialize
 from feedloom.plans.quality import gate
-from feedloom.plans.reports import daily, export, sheets
-from feedloom.session import scratch_dir
+from feedloom.plans.reports import daily, export, published, sheets
+from feedloom.plans.star import facts
+from feedloom.session import run_together, scratch_dir
 from feedloom.settings import DEFAULT_AS_OF, HISTORY_START, REPORT_ZONE
 from feedloom.sources.dataset import Dataset
 from feedloom.tables import REPORT_SUMMARY
@@ -61,3 +63,21 @@ def report_backfill(
     daily.backfill_summaries(warehouse, data.story_content, first_day, last_day)
     daily.backfill_summaries(warehouse, data.story_content, last_day, last_day)
     return warehouse.read(REPORT_SUMMARY)
+
+
+def gold_sql_catalog(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, schema: str = "gold"
+) -> DataFrame:
+    """What plain SQL finds in a schema that was published a day before `as_of`, once that day's report is rebuilt."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    content = data.story_content, data.article_content
+    _, first_date = run_together(
+        spark,
+        lambda: facts.backfill(warehouse, *content),
+        lambda: daily.build_report(warehouse, *content, as_of - timedelta(days=1)),
+    )
+    warehouse.publish(schema)
+    for _ in range(2):
+        last_date = daily.build_report(warehouse, *content, as_of)
+    # Read now, because the names may later be given to another warehouse.
+    return materialize(published.census(spark, schema, [first_date, last_date]))

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.columns import check_identifier
 from feedloom.operators.frames import union_all
 from feedloom.session import configure, scratch_dir
+from feedloom.sources.files import Folder
 from feedloom.sources.table import Table, TableSpec
-from feedloom.tables import ALL_TABLES
+from feedloom.tables import ALL_TABLES, SQL_NAMES
 
 
 class Warehouse:
@@ -25,7 +27,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its newest version."""
-        return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", spec)
+        on_change = self._update_names if spec in SQL_NAMES else None
+        return Table(self.spark, f"{self.root}/{spec.name.replace('.', '/')}", spec, on_change)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows as they are now; later writes don't change the frame."""
@@ -45,3 +48,23 @@ class Warehouse:
         """Make every table available to SQL as a temporary view `<layer>_<table>`."""
         for spec in ALL_TABLES:
             self.read(spec).createOrReplaceTempView(spec.name.replace(".", "_"))
+
+    def published_schemas(self) -> list[str]:
+        """The schemas in which the warehouse has been published, in this session's catalog or in another."""
+        return [name for name in Folder(self.spark, self.root).names("published") if name.isidentifier()]
+
+    def publish(self, schema: str = "gold") -> None:
+        """Give the star schema and the report tables names in Spark's catalog, such as `gold.fact_story`.
+
+        From then on, every job that writes them and shares the catalog keeps the names current. Publishing again
+        changes no row; it catches up with writes that the catalog has missed.
+        """
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {check_identifier(schema)}")
+        if schema not in self.published_schemas():
+            Folder(self.spark, self.root).create_text(f"published/{schema}", "")
+        for spec, name in SQL_NAMES.items():
+            name.publish(self.table(spec), schema)
+
+    def _update_names(self, changed: Table) -> None:
+        for schema in self.published_schemas():
+            SQL_NAMES[changed.spec].follow(self.table(changed.spec), schema)
