@@ -11,22 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import catalog, tables
-from feedloom.functions.times import utc
+from feedloom.functions.times import day_start, utc
 from feedloom.operators.columns import catalog_table
 from feedloom.operators.frames import constants, materialize
 from feedloom.plans import cycle, transfer
 from feedloom.plans.analytics.export import ANALYSES, AnalysisInput, export_analyses
 from feedloom.plans.ingest import loads, silver
 from feedloom.plans.quality import checks, gate, integrity
-from feedloom.plans.reports import daily
+from feedloom.plans.quality.profiles import ProfiledSilver
+from feedloom.plans.reports import daily, sheets
 from feedloom.plans.reports.export import ReportNotReady, export_report
 from feedloom.plans.star import seeds
 from feedloom.session import build_session
 from feedloom.settings import ARTICLES, REPORT_ZONE, SOURCE_NAMES, STORIES
 from feedloom.sources.dataset import LANDED, Dataset
-from feedloom.sources.landing import read_landing
+from feedloom.sources.landing import envelopes_of, scan_landing
 from feedloom.streaming import ingest, monitors, totals
-from feedloom.streaming.runner import run_to_end
+from feedloom.streaming.runner import Assembled, run_to_end
 from feedloom.warehouse import Warehouse
 
 Arguments = argparse.Namespace
@@ -60,13 +61,30 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         _show(rows)
 
 
+def _source_envelopes(files: DataFrame) -> DataFrame:
+    return envelopes_of(files).drop("source_name")
+
+
 def _landed(spark: SparkSession, args: Arguments, source_name: str) -> DataFrame:
     if args.data:
         return Dataset(spark, args.data).read(LANDED[source_name])
-    landed = read_landing(spark, args.landing).where(F.col("source_name") == source_name)
+    files = scan_landing(spark, args.landing).where(F.col("source_name") == source_name)
     if args.since:
-        landed = landed.where(F.col("ingested_at") >= utc(args.since))
-    return materialize(landed.drop("source_name"))
+        files = files.where(F.col("ingested_at") >= utc(args.since))
+    return materialize(_source_envelopes(files))
+
+
+def _both_landed(spark: SparkSession, args: Arguments) -> dict[str, DataFrame]:
+    return {source_name: _landed(spark, args, source_name) for source_name in SOURCE_NAMES}
+
+
+def _limits(args: Arguments) -> checks.Limits:
+    return checks.Limits({STORIES: args.max_story_age, ARTICLES: args.max_article_age})
+
+
+def _announce(verdict: gate.Verdict) -> bool:
+    print(f"[{verdict.severity or 'OK'}] {verdict.message}")
+    return not verdict.alert_due
 
 
 def _init(spark: SparkSession, args: Arguments) -> None:
@@ -108,45 +126,45 @@ def _reprocess(spark: SparkSession, args: Arguments) -> bool:
     return count == len(set(args.batch))
 
 
-def _cycle(spark: SparkSession, args: Arguments) -> None:
-    """Load both sources, check them and build the report."""
-    landed = {source_name: _landed(spark, args, source_name) for source_name in SOURCE_NAMES}
-    cycle.run_cycle(_warehouse(spark, args), landed, args.as_of, args.zone)
+def _cycle(spark: SparkSession, args: Arguments) -> bool:
+    """Load and check both sources, and store the verdict and the report. Exits with 1 if an alert is due."""
+    warehouse, landed = _warehouse(spark, args), _both_landed(spark, args)
+    return _announce(cycle.run_cycle(warehouse, landed, args.as_of, args.zone, _limits(args)))
+
+
+def _daily(spark: SparkSession, args: Arguments) -> bool:
+    """Load both sources, check those that loaded, and export the report. Exits with 1 if an alert is due."""
+    warehouse, landed = _warehouse(spark, args), _both_landed(spark, args)
+    verdict, path = cycle.run_to_export(warehouse, landed, args.out, args.as_of, args.zone, _limits(args))
+    print(path)
+    return _announce(verdict)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
     source_name, job = LANDING_STREAMS[args.job]
-    landed = read_landing(spark, args.landing, streaming=True).where(F.col("source_name") == source_name)
-    writer = job(_warehouse(spark, args), landed.drop("source_name"))
+    files = scan_landing(spark, args.landing, streaming=True).where(F.col("source_name") == source_name)
+    writer = job(_warehouse(spark, args), Assembled(files, _source_envelopes))
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
         run_to_end(writer)
 
 
-def _gate_input(warehouse: Warehouse, args: Arguments) -> gate.GateInput:
-    data = Dataset(warehouse.spark, args.data)
-    content = map(warehouse.read, (tables.STORY_CONTENT, tables.ARTICLE_CONTENT))
-    limits = checks.Limits({STORIES: args.max_story_age, ARTICLES: args.max_article_age})
-    return gate.GateInput(*content, data.scheduler_runs, data.scheduler_jobs, limits)
-
-
 def _quality_gate(spark: SparkSession, args: Arguments) -> bool:
     """Check both sources, store the verdict and build the report. Exits with 1 if the gate failed."""
-    warehouse = _warehouse(spark, args)
-    gate.run_gate(warehouse, _gate_input(warehouse, args), args.as_of, args.zone)
-    outcome = gate.read_outcome(warehouse, utc(args.as_of).date())
-    _show(outcome.drop("quality_status", "severity", "message"))
-    verdict = outcome.first()
-    print(f"[{verdict.severity or 'OK'}] {verdict.message}")
-    return verdict.quality_status == "success"
+    warehouse, data, today = _warehouse(spark, args), Dataset(spark, args.data), utc(args.as_of).date()
+    statuses = gate.scheduled_statuses(data.scheduler_runs, data.scheduler_jobs, today)
+    verdict = gate.run_stored_gate(warehouse, statuses, args.as_of, args.zone, _limits(args))
+    _show(gate.read_outcome(warehouse, today).drop("quality_status", "severity", "message"))
+    return _announce(verdict)
 
 
 def _backfill_quality(spark: SparkSession, args: Arguments) -> None:
     """Store the check results and verdicts of past days."""
-    warehouse = _warehouse(spark, args)
-    given = _gate_input(warehouse, args)
+    warehouse, data = _warehouse(spark, args), Dataset(spark, args.data)
+    content = map(warehouse.read, (tables.STORY_CONTENT, tables.ARTICLE_CONTENT))
+    given = gate.GateInput(*content, data.scheduler_runs, data.scheduler_jobs, _limits(args))
     gate.backfill_results(warehouse, given, args.first, args.as_of)
     gate.replay_gate(warehouse, given, args.first, args.as_of)
 
@@ -161,17 +179,17 @@ def _check_star(spark: SparkSession, args: Arguments) -> bool:
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Build one date's report tables, from silver or from tables of the session's catalog."""
     warehouse = _warehouse(spark, args)
-    content = [
-        catalog_table(spark, name) if name else warehouse.read(spec)
-        for name, spec in ((args.stories, tables.STORY_CONTENT), (args.articles, tables.ARTICLE_CONTENT))
-    ]
+    stored = ProfiledSilver(warehouse).content_posted(utc(args.as_of) - sheets.SPAN)
+    names = args.stories, args.articles
+    content = [catalog_table(spark, name) if name else rows for name, rows in zip(names, stored)]
     _show(daily.read_overview(warehouse, daily.build_report(warehouse, *content, args.as_of, args.zone)))
 
 
 def _backfill_report(spark: SparkSession, args: Arguments) -> None:
     """Build the report summaries of a range of past dates."""
     warehouse = _warehouse(spark, args)
-    daily.backfill_summaries(warehouse, warehouse.read(tables.STORY_CONTENT), args.first, args.last)
+    stories, _ = ProfiledSilver(warehouse).content_posted(day_start(args.first) - sheets.SPAN, day_start(args.last))
+    daily.backfill_summaries(warehouse, stories, args.first, args.last)
 
 
 def _export_report(spark: SparkSession, args: Arguments) -> bool:
@@ -190,9 +208,20 @@ def _analyses(spark: SparkSession, args: Arguments) -> None:
     _show(export_analyses(AnalysisInput(*stored, args.as_of), args.out, args.only))
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Name the star schema and the report tables in the session's catalog; later writes keep the names current."""
+    _warehouse(spark, args).publish(args.schema)
+    _show(spark.sql(f"SHOW TABLES IN {args.schema}").where("NOT isTemporary").select("namespace", "tableName"))
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run Spark SQL on tables named like gold_fact_post. Shows the first rows, or writes all."""
-    _warehouse(spark, args).register_views()
+    """Run Spark SQL on published names, or on any table as a view like gold_fact_post. Shows rows or writes all."""
+    warehouse = _warehouse(spark, args)
+    warehouse.register_views()
+    # Without a metastore, a catalog ends with its session.
+    for schema in warehouse.published_schemas():
+        if not spark.catalog.databaseExists(schema):
+            warehouse.publish(schema)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -248,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     reprocess = command(_reprocess, in_warehouse)
     reprocess.add_argument("source", choices=SOURCE_NAMES)
     reprocess.add_argument("--batch", action="append", required=True, help="a batch id; may be given several times")
-    command(_cycle, in_warehouse, of_landed, at_time)
+    command(_cycle, in_warehouse, of_landed, at_time, with_limits)
+    command(_daily, in_warehouse, of_landed, at_time, with_limits, to_folder)
 
     stream = command(_stream, in_warehouse)
     stream.add_argument("job", choices=LANDING_STREAMS)
@@ -269,6 +299,7 @@ def _parser() -> argparse.ArgumentParser:
     analyses = command(_analyses, in_warehouse, at_time, to_folder)
     analyses.add_argument("--only", action="append", default=[], choices=ANALYSES, help="default: all")
 
+    command(_publish, in_warehouse).add_argument("--schema", default="gold", help="default: gold")
     command(_sql, in_warehouse, to_parquet).add_argument("statement")
     command(_maintain, in_warehouse)
     query = command(_query, on_data, to_parquet)

@@ -1,4 +1,4 @@
-"""A whole day of the warehouse: both loads, the quality checks and the report."""
+"""A whole day of the warehouse: both loads, the quality gate, the report and its export."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -11,34 +11,57 @@ from feedloom import tables
 from feedloom.functions.numbers import engagement
 from feedloom.functions.times import local_date, utc
 from feedloom.operators.frames import constants, materialize
-from feedloom.operators.merge import upsert
 from feedloom.plans.ingest import loads
-from feedloom.plans.posts import posts_by_source
-from feedloom.plans.quality import checks
-from feedloom.plans.reports.daily import build_report, read_date
+from feedloom.plans.quality import checks, gate
+from feedloom.plans.reports.daily import read_date
+from feedloom.plans.reports.export import export_report
 from feedloom.session import run_together
-from feedloom.settings import ARTICLES, REPORT_ZONE, STORIES
+from feedloom.settings import ARTICLES, REPORT_ZONE, SOURCE_NAMES, STORIES
 from feedloom.warehouse import Warehouse
 
 # Each source's report table, and the column that holds its points.
 _REPORTS = {STORIES: (tables.REPORT_STORIES, "score"), ARTICLES: (tables.REPORT_ARTICLES, "reactions")}
 
 
-def run_cycle(warehouse: Warehouse, landed: Mapping[str, DataFrame], as_of: datetime, zone: str = REPORT_ZONE) -> None:
-    """Load each source's landed envelopes, then store the checks and the report of `as_of`, even if checks fail.
-
-    Other dates stay as they are, and running a cycle again changes nothing.
-    """
+def _load_sources(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Load each source's landed envelopes, and return the status of every source by its last batch."""
     spark = warehouse.spark
     run_together(spark, *(partial(loads.land_batches, warehouse, loads.LOADS[name], landed[name]) for name in landed))
     loads.finish_batches(warehouse, *(loads.LOADS[name] for name in landed))
-    content = [warehouse.read(tables.STORY_CONTENT), warehouse.read(tables.ARTICLE_CONTENT)]
-    results = checks.results(checks.measure(posts_by_source(*content), as_of))
-    run_together(
-        spark,
-        partial(upsert, warehouse.table(tables.QUALITY_RESULTS), results),
-        partial(build_report, warehouse, *content, as_of, zone),
-    )
+    found = run_together(spark, *(partial(loads.last_batch_status, warehouse, name, landed[name]) for name in landed))
+    return dict.fromkeys(SOURCE_NAMES, "missing") | dict(zip(landed, found))
+
+
+def run_cycle(
+    warehouse: Warehouse,
+    landed: Mapping[str, DataFrame],
+    as_of: datetime,
+    zone: str = REPORT_ZONE,
+    limits: checks.Limits = checks.DEFAULT_LIMITS,
+) -> gate.Verdict:
+    """Load each source's landed envelopes, check both sources, and store the verdict and the report of `as_of`.
+
+    The report is ready for export even if checks fail. Other dates stay as they are, and running a cycle again
+    changes nothing.
+    """
+    return gate.run_stored_gate(warehouse, _load_sources(warehouse, landed), as_of, zone, limits, check_all=True)
+
+
+def run_to_export(
+    warehouse: Warehouse,
+    landed: Mapping[str, DataFrame],
+    folder: str,
+    as_of: datetime,
+    zone: str = REPORT_ZONE,
+    limits: checks.Limits = checks.DEFAULT_LIMITS,
+) -> tuple[gate.Verdict, str]:
+    """The whole daily run: a cycle that checks only the sources that loaded, and the export of its report.
+
+    Returns the verdict, which tells whether an alert is due, and the export's path. Nothing is sent, and a failed
+    gate stops neither the report nor the export.
+    """
+    verdict = gate.run_stored_gate(warehouse, _load_sources(warehouse, landed), as_of, zone, limits)
+    return verdict, export_report(warehouse, folder, as_of, zone)
 
 
 def by_cycle(envelopes: DataFrame, moments: Sequence[datetime]) -> list[DataFrame]:

@@ -1,18 +1,21 @@
 """Ingestion over a dataset folder. Jobs that store rows do so in a new scratch warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom import tables
+from feedloom.functions.times import local_date, utc
 from feedloom.operators.frames import materialize, union_all
 from feedloom.plans import cycle, transfer
 from feedloom.plans.ingest import batches, bronze, diagnostics, history, lineage, loads, normalize, silver
+from feedloom.plans.reports.export import read_export
 from feedloom.plans.star import facts
-from feedloom.session import run_together
-from feedloom.settings import ARTICLES, DEFAULT_AS_OF, STORIES
+from feedloom.session import run_together, scratch_dir
+from feedloom.settings import ARTICLES, DEFAULT_AS_OF, REPORT_ZONE, STORIES
 from feedloom.sources.dataset import LANDED, Dataset
 from feedloom.warehouse import Warehouse
 
@@ -169,15 +172,41 @@ def item_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, *traces))
 
 
+def _days_after(data: Dataset, as_of: datetime, days: int) -> Iterator[tuple[datetime, dict[str, DataFrame]]]:
+    """The same time on each following day, with each source's envelopes that have landed since the day before."""
+    moments = [as_of + timedelta(days=day + 1) for day in range(days)]
+    for moment, *parts in zip(moments, *(cycle.by_cycle(data.read(table), moments) for table in LANDED.values())):
+        yield moment, dict(zip(LANDED, parts))
+
+
 def warehouse_daily_cycle(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3
 ) -> DataFrame:
     """What each daily cycle after `as_of` leaves in a warehouse that starts from the stored tables, per source."""
     data, warehouse, summaries = Dataset(spark, data_dir), Warehouse.scratch(spark), []
-    moments = [as_of + timedelta(days=day + 1) for day in range(days)]
     transfer.adopt_content(warehouse, data)
-    for moment, *parts in zip(moments, *(cycle.by_cycle(data.read(table), moments) for table in LANDED.values())):
-        landed = dict(zip(LANDED, parts))
+    for moment, landed in _days_after(data, as_of, days):
         cycle.run_cycle(warehouse, landed, moment)
         summaries += [cycle.summarize(warehouse, name, envelopes, moment) for name, envelopes in landed.items()]
     return union_all(summaries)
+
+
+def daily_run_to_export(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 3, folder: str | None = None
+) -> DataFrame:
+    """The exported sheets of each daily run after `as_of`, read back after the last, with each day's stored status."""
+    data, warehouse, exports = Dataset(spark, data_dir), Warehouse.scratch(spark), {}
+    folder = folder or scratch_dir(spark, "reports")
+    transfer.adopt_content(warehouse, data)
+    for moment, landed in _days_after(data, as_of, days):
+        _, exports[moment] = cycle.run_to_export(warehouse, landed, folder, moment)
+    sheets = union_all(
+        read_export(spark, path).withColumns(
+            {"report_date": F.lit(local_date(moment, REPORT_ZONE)), "status_date": F.lit(utc(moment).date())}
+        )
+        for moment, path in exports.items()
+    )
+    return sheets.join(warehouse.read(tables.DAILY_STATUS), "status_date").select(
+        "report_date", "sheet", "position", "label", "value",
+        "story_status", "article_status", "failed_checks", "quality_status", "severity",
+    )

@@ -82,10 +82,23 @@ def test_sql_writes_a_long_result_whole(spark, warehouse, tmp_path):
     assert spark.read.parquet(out).count() == 250
 
 
-def test_a_cycle_audits_checks_and_reports(warehouse, data_dir):
-    assert main(["cycle", "--warehouse", warehouse.root, "--data", data_dir, "--as-of", AS_OF.isoformat()]) == 0
+def test_a_cycle_audits_checks_and_leaves_a_report_that_can_be_exported(warehouse, data_dir, tmp_path, capsys):
+    options = ["--warehouse", warehouse.root, "--as-of", AS_OF.isoformat()]
+    assert main(["cycle", "--data", data_dir, *options]) == 1
+    assert capsys.readouterr().out.startswith("[CRITICAL] The load of stories has status missing.")
     written = (tables.LOAD_RUNS["articles"], tables.QUALITY_RESULTS, tables.REPORT_SUMMARY)
     assert [warehouse.read(spec).count() for spec in written] == [1, 6, 1]
+    assert main(["export-report", "--out", str(tmp_path / "out"), *options]) == 0
+
+
+def test_sql_finds_published_names_in_a_new_catalog(spark, warehouse, data_dir, tmp_path, capsys):
+    options = ["--warehouse", warehouse.root]
+    assert main(["publish", "--schema", "reading_room", *options]) == 0
+    spark.sql("DROP SCHEMA reading_room CASCADE")
+    assert main(["daily", "--data", data_dir, "--as-of", "2026-01-15", "--out", str(tmp_path / "out"), *options]) == 1
+    assert str(tmp_path / "out" / "2026-01-15") in capsys.readouterr().out
+    assert main(["sql", "SELECT report_date FROM reading_room.daily_report_summary_metrics", *options]) == 0
+    assert "|2026-01-15" in capsys.readouterr().out
 
 
 def test_a_stream_over_the_landing_folder(warehouse, tmp_path):
