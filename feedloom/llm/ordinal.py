@@ -1,11 +1,37 @@
 """Cumulative-link (proportional odds) regression: P(grade > k) = sigmoid(features . weights - thresholds[k])."""
 
+from collections import deque
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 
-_MAX_STEPS = 40
-_TOLERANCE = 1e-4
-# Below this size, the penalty on a weight is rounded off from its absolute value to a parabola.
-_SMOOTHING = 0.02
+# The share of the penalty that is quadratic. It makes the optimum unique, and spreads weight over features that
+# always come together.
+RIDGE = 0.3
+
+_TOLERANCE = 1e-3
+_REMEMBERED_STEPS = 30
+_HALVINGS = 40
+
+
+class SparseMatrix(NamedTuple):
+    """The `values` at some `rows` and `columns` of a matrix of some `shape`, which is zero elsewhere."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> "SparseMatrix":
+        return cls(*dense.nonzero(), dense[dense.nonzero()], dense.shape)
+
+    def row_sums(self, column_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * column_weights[self.columns], self.shape[0])
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -13,55 +39,91 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_cumulative_link(features: np.ndarray, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds of greatest likelihood under an L1 `penalty`, by Newton's method.
-
-    `levels` numbers each row's grade from 0, and every level up to the highest must occur.
+def misfit(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood of each row's level, summed, and its slopes in the scores and in the thresholds.
 
     The probability of a level is that of passing the threshold below it, times that of failing the one above it,
-    times `1 - exp(-gap)` for the gap between the two. So this is a logistic regression on up to two outcomes per
-    row, and the last factor keeps the thresholds in order.
+    times `1 - exp(-gap)` for the gap between the two. The last factor keeps the thresholds in order.
     """
-    counts, width = np.bincount(levels), features.shape[1]
-    cuts = len(counts) - 1
-    if not cuts:
-        return np.zeros(width), np.zeros(0)
-    passes, fails = np.flatnonzero(levels > 0), np.flatnonzero(levels < cuts)
-    rows, signs = np.concatenate([passes, fails]), np.repeat([1.0, -1.0], [len(passes), len(fails)])
-    at_threshold = np.eye(cuts, dtype=features.dtype)[np.concatenate([levels[passes] - 1, levels[fails]])]
-    design = np.hstack([features[rows], -at_threshold])
-    to_gaps = np.hstack([np.zeros((cuts - 1, width)), np.diff(np.eye(cuts), axis=0)])
-
-    def margins(parameters: np.ndarray) -> np.ndarray:
-        return signs * (design @ parameters.astype(design.dtype))
-
-    def loss(parameters: np.ndarray) -> float:
-        gaps = to_gaps @ parameters
-        if (gaps <= 0).any():
-            return np.inf
-        misfit = np.logaddexp(0, -margins(parameters)).sum() - counts[1:-1] @ np.log(-np.expm1(-gaps))
-        return misfit + penalty * np.hypot(parameters[:width], _SMOOTHING).sum()
-
-    def newton_step(parameters: np.ndarray) -> np.ndarray:
-        errors, gaps = sigmoid(-margins(parameters)), to_gaps @ parameters
-        crowding = np.exp(-gaps) / -np.expm1(-gaps)
-        # The penalty is bounded from above by a parabola that touches it at the present weights.
-        stiffness = np.append(penalty / np.hypot(parameters[:width], _SMOOTHING), np.zeros(cuts))
-        gradient = stiffness * parameters - (signs * errors).astype(design.dtype) @ design
-        gradient -= (counts[1:-1] * crowding) @ to_gaps
-        scaled = design * np.sqrt(errors * (1 - errors) + 1e-12).astype(design.dtype)[:, None]
-        curvature = scaled.T @ scaled + np.diag(stiffness + 1e-6)
-        curvature += to_gaps.T * (counts[1:-1] * crowding * (1 + crowding)) @ to_gaps
-        return -np.linalg.solve(curvature, gradient)
-
-    below = np.cumsum(counts)[:-1]
-    parameters = np.append(np.zeros(width), np.log(below / (len(levels) - below)))
-    best = loss(parameters)
-    for _ in range(_MAX_STEPS):
-        step = newton_step(parameters)
-        while (value := loss(parameters + step)) > best:
+    edges, count = np.concatenate([[-np.inf], thresholds, [np.inf]]), len(thresholds) + 1
+    too_low, too_high = edges[levels] - scores, scores - edges[levels + 1]
+    low_loss, high_loss = np.logaddexp(0, too_low), np.logaddexp(0, too_high)
+    low_slopes, high_slopes = np.exp(too_low - low_loss), np.exp(too_high - high_loss)
+    sizes, openings = np.bincount(levels, minlength=count), -np.expm1(-np.diff(edges))
+    crowding = sizes * (1 / openings - 1)
+    from_above, from_below = (np.bincount(levels, slopes, count) + crowding for slopes in (low_slopes, high_slopes))
+    loss = low_loss.sum() + high_loss.sum() - sizes @ np.log(openings)
+    return loss, high_slopes - low_slopes, from_above[1:] - from_below[:-1]
+
+
+def _quasi_newton(slopes: np.ndarray, history: deque, scales: np.ndarray) -> np.ndarray:
+    """The step that the curvature seen in past steps suggests, by the two loops of L-BFGS."""
+    step, shares = -slopes, []
+    for moved, bent in reversed(history):
+        shares.append(moved @ step / (moved @ bent))
+        step = step - shares[-1] * bent
+    step = step * scales
+    if history:
+        moved, bent = history[-1]
+        step *= moved @ bent / (bent * scales @ bent)
+    for (moved, bent), share in zip(history, reversed(shares)):
+        step += (share - bent @ step / (moved @ bent)) * moved
+    return step
+
+
+def _minimize(smooth: Callable, point: np.ndarray, penalties: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """The minimum of a convex function plus `penalties . |point|`, by orthant-wise L-BFGS (Andrew and Gao, 2007).
+
+    `smooth` gives the function's value and gradient, and `scales` are rough inverses of its curvatures.
+    """
+    (value, gradient), history = smooth(point), deque(maxlen=_REMEMBERED_STEPS)
+    while True:
+        slopes = gradient + np.where(point == 0, np.clip(-gradient, -penalties, penalties), penalties * np.sign(point))
+        if np.abs(slopes * np.sqrt(scales)).max() < _TOLERANCE:
+            return point
+        signs = np.sign(np.where(point == 0, -slopes, point))
+        # Only the coordinates that can move take part, or those held at zero would distort the curvature.
+        is_free = signs != 0
+        seen = [(moved * is_free, bent * is_free) for moved, bent in history]
+        step = _quasi_newton(slopes, deque(pair for pair in seen if pair[0] @ pair[1] > 0), scales)
+        for _ in range(_HALVINGS):
+            trial = np.where((penalties > 0) & ((point + step) * signs < 0), 0, point + step)
+            trial_value, trial_gradient = smooth(trial)
+            if trial_value + penalties @ np.abs(trial) < value + penalties @ np.abs(point):
+                history.append((trial - point, trial_gradient - gradient))
+                point, value, gradient = trial, trial_value, trial_gradient
+                break
             step /= 2
-        parameters, gain, best = parameters + step, best - value, value
-        if gain < _TOLERANCE * best:
-            break
-    return parameters[:width], parameters[width:]
+        else:
+            if not history:
+                return point
+            history.clear()
+
+
+def fit_cumulative_link(
+    features: SparseMatrix, levels: np.ndarray, penalty: float, start: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending thresholds of greatest likelihood, if a weight w costs `penalty * (|w| + RIDGE * w² / 2)`.
+
+    `levels` numbers each row's grade from 0. There must be two or more, and every level up to the highest must occur.
+    `start` is an earlier result for the first columns.
+    """
+    (height, width), below = features.shape, np.cumsum(np.bincount(levels))[:-1]
+    weights, thresholds = start or (np.zeros(0), np.log(below / (height - below)))
+    weights = np.pad(weights, (0, width - len(weights)))
+    # With centred features, a change of the weights needs no matching change of the thresholds.
+    means = features.column_sums(np.ones(height)) / height
+    spreads = np.bincount(features.columns, features.values**2, width) - height * means**2
+
+    def smooth(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, cuts = point[:width], point[width:]
+        if (np.diff(cuts) <= 0).any():
+            return np.inf, point
+        loss, by_score, by_cut = misfit(features.row_sums(weights) - means @ weights, cuts, levels)
+        by_weight = features.column_sums(by_score) - means * by_score.sum() + penalty * RIDGE * weights
+        return loss + penalty * RIDGE * weights @ weights / 2, np.append(by_weight, by_cut)
+
+    penalties = np.append(np.full(width, penalty), np.zeros(len(below)))
+    scales = 1 / np.append(spreads + 1, np.full(len(below), height))
+    best = _minimize(smooth, np.append(weights, thresholds - means @ weights), penalties, scales)
+    return best[:width], best[width:] + means @ best[:width]

@@ -3,6 +3,10 @@
 One weight vector gives every text a score, and ordered thresholds turn the score into a probability for
 each grade. From those follow the expected grade, for ranking, and the probability of reaching a given grade,
 for selection. The model is fitted on a bounded sample of rated documents and applied without a shuffle.
+
+Any feature of the sample can get a weight; an L1 penalty leaves most at zero. The fit works on a growing set of
+features. After each round Spark sums the gradient of all features, and those join whose gradient outweighs the
+penalty. When none does, the weights are the optimum over all features.
 """
 
 import string
@@ -18,14 +22,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedloom.llm.corpus import one_per_id, texts_of, without
-from feedloom.llm.ordinal import fit_cumulative_link, sigmoid
+from feedloom.llm.ordinal import SparseMatrix, fit_cumulative_link, misfit, sigmoid
 from feedloom.llm.shingles import distinct
 from feedloom.llm.steps import list_array, text_slices, utf8_texts
 from feedloom.operators.frames import materialize
 
 MAX_RATED_ROWS = 10_000
-MAX_FEATURES = 500
 
+# The features that may join the fit in its first round. Later rounds may double their number.
+_FIRST_INTAKE = 400
 # Enough slots that the thousands of words of a long text don't stray into those of a few telling ones.
 _WORD_SLOTS = 2**56
 # The first 4 to 7 bytes of a longer word stand for its stem, which carries what is learned over to other forms.
@@ -86,44 +91,56 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("slots", slots).append_column("values", values)
 
 
-def _telling_slots(sample: DataFrame, rows_per_grade: dict[int, int], max_features: int) -> list[int]:
-    """The slots whose mean differs most between grades, leaving out those where chance explains it."""
-    rows = sum(rows_per_grade.values())
-    grade_rows = F.create_map(*(F.lit(number).cast("long") for pair in rows_per_grade.items() for number in pair))
-    per_grade = (
-        sample.selectExpr("grade", "inline(arrays_zip(slots, values)) AS (slot, value)")
-        .groupBy("slot", "grade")
-        .agg(F.sum("value").alias("sum"), F.sum(F.col("value") ** 2).alias("squares"))
+def _entries(batch: pa.RecordBatch, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every feature of a batch of the sample: the number of its row among the ascending `doc_ids`, slot and value."""
+    rows = np.searchsorted(doc_ids, batch["doc_id"].to_numpy())[batch["slots"].value_parent_indices().to_numpy()]
+    return rows, batch["slots"].flatten().to_numpy(), batch["values"].flatten().to_numpy()
+
+
+def _steepest_slots(
+    sample: DataFrame, doc_ids: np.ndarray, row_slopes: np.ndarray, known: np.ndarray, penalty: float
+) -> np.ndarray:
+    """The next intake: of the slots that aren't `known` and whose gradient outweighs the penalty, the steepest."""
+
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, slots, values = _entries(batch, doc_ids)
+            slots, places = np.unique(slots, return_inverse=True)
+            sums, is_new = np.bincount(places, values * row_slopes[rows]), ~np.isin(slots, known)
+            yield pa.record_batch({"slot": slots[is_new], "gradient": sums[is_new]})
+
+    steep = (
+        sample.mapInArrow(gradients, "slot bigint, gradient double")
+        .groupBy("slot")
+        .agg(F.round(F.abs(F.sum("gradient")), 6).alias("steepness"))
+        .where(F.col("steepness") > penalty)
     )
-    from_mean = F.sum("sum") ** 2 / rows
-    explained = F.sum(F.col("sum") ** 2 / grade_rows[F.col("grade")]) - from_mean
-    chi_square = F.round(rows * explained / (F.sum("squares") - from_mean + 1e-6), 6)
-    telling = per_grade.groupBy("slot").agg(chi_square.alias("chi_square")).where(f"chi_square > 2 * ln({rows})")
-    return sorted(row.slot for row in telling.orderBy(F.desc("chi_square"), "slot").take(max_features))
-
-
-def _densify(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slots, values = (batch[name].flatten().to_numpy() for name in ("slots", "values"))
-        rows, wanted = batch["slots"].value_parent_indices().to_numpy(), np.isin(slots, chosen)
-        dense = np.zeros((batch.num_rows, len(chosen)), np.float32)
-        dense[rows[wanted], np.searchsorted(chosen, slots[wanted])] = values[wanted]
-        yield batch.select(["doc_id", "grade"]).append_column("row", pa.array(map(bytes, dense), pa.binary()))
-
-
-def fit(
-    docs: DataFrame,
-    ratings: DataFrame,
-    max_rows: int = MAX_RATED_ROWS,
-    max_features: int = MAX_FEATURES,
-    penalty: float = 1.0,
-) -> QualityModel:
+    intake = steep.orderBy(F.desc("steepness"), "slot").take(max(_FIRST_INTAKE, len(known)))
+    return np.array([row.slot for row in intake], np.int64)
+
+
+def _with_columns(features: SparseMatrix, sample: DataFrame, doc_ids: np.ndarray, intake: np.ndarray) -> SparseMatrix:
+    """The matrix with a further column for each of some ascending slots."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, slots, values = _entries(batch, doc_ids)
+            at = np.isin(slots, intake) & (values != 0)
+            yield pa.record_batch({"row": rows[at], "column": np.searchsorted(intake, slots[at]), "value": values[at]})
+
+    found = sample.mapInArrow(wanted, "row bigint, column bigint, value double").toArrow()
+    rows, columns, values = (column.to_numpy() for column in found.sort_by("row").columns)
+    height, width = features.shape
+    return SparseMatrix(*map(np.append, features[:3], (rows, columns + width, values)), (height, width + len(intake)))
+
+
+def fit(docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_RATED_ROWS, penalty: float = 1.0) -> QualityModel:
     """Fit a model to `ratings` (`doc_id`, an integer `grade`; higher is better) of the documents.
 
-    At most `max_rows` rated documents are used, chosen by a hash of their id, and of their features the
-    `max_features` most telling. Only that matrix is collected. Ratings with a null, or without a document, are
-    ignored; of several for one document the lowest counts. With one grade the model always predicts it, and
-    with no ratings at all it rejects nothing and predicts no grade.
+    At most `max_rows` rated documents are used, chosen by a hash of their id, with all their features. Only the
+    columns of those that the `penalty` might let have a weight are collected. Ratings with a null, or without a
+    document, are ignored; of several for one document the lowest counts. With one grade the model always predicts
+    it, and with no ratings at all it rejects nothing and predicts no grade.
     """
     texts = one_per_id(texts_of(docs))
     chosen = (
@@ -139,16 +156,18 @@ def fit(
             _featurize, "doc_id bigint, grade bigint, slots array<bigint>, values array<double>"
         )
     )
-    rows_per_grade = dict(sample.groupBy("grade").count().collect())
-    grades = np.array(sorted(rows_per_grade), np.int64)
+    rated = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
+    doc_ids, (grades, levels) = rated["doc_id"].to_numpy(), np.unique(rated["grade"].to_numpy(), return_inverse=True)
+    slots = np.zeros(0, np.int64)
     if len(grades) < 2:
-        return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), grades)
-    slots = np.array(_telling_slots(sample, rows_per_grade, max_features), np.int64)
-    dense = sample.mapInArrow(partial(_densify, chosen=slots), "doc_id bigint, grade bigint, row binary")
-    rows = sorted(dense.collect())
-    features = np.frombuffer(b"".join(row.row for row in rows), np.float32).reshape(len(rows), len(slots))
-    levels = np.searchsorted(grades, [row.grade for row in rows])
-    return QualityModel(slots, *fit_cumulative_link(features, levels, penalty), grades)
+        return QualityModel(slots, np.zeros(0), np.zeros(0), grades)
+    features, intake, fitted = SparseMatrix.of(np.zeros((len(doc_ids), 0))), _SHAPE_SLOTS, None
+    while len(intake):
+        slots, features = np.append(slots, intake), _with_columns(features, sample, doc_ids, intake)
+        weights, thresholds = fitted = fit_cumulative_link(features, levels, penalty, fitted)
+        _, row_slopes, _ = misfit(features.row_sums(weights), thresholds, levels)
+        intake = np.sort(_steepest_slots(sample, doc_ids, row_slopes, slots, penalty))
+    return QualityModel(slots[weights != 0], weights[weights != 0], thresholds, grades)
 
 
 def _grade(batches: Iterator[pa.RecordBatch], model: QualityModel, min_grade: int) -> Iterator[pa.RecordBatch]:
@@ -168,7 +187,8 @@ def grade(docs: DataFrame, model: QualityModel, min_grade: int, min_probability:
     """Grade every text: `doc_id`, `expected_grade`, the `tail_probability` of `min_grade` or better, and `kept`.
 
     A document is kept if that probability reaches `min_probability`, unless its text is null or blank. Every row
-    gives one row, also repeated ones and those without an id, and long texts are read whole.
+    gives one row, also repeated ones and those without an id. Long texts are read whole, other columns are
+    ignored, and no documents give no rows.
     """
     texts = texts_of(docs).withColumn("has_text", F.col("text").rlike(r"(?U)\S"))
     if len(model.grades):

@@ -1,13 +1,15 @@
 """The ordinal model on simulated ratings, and the classifier on held-out documents."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.llm import quality
 from feedloom.llm.corpus import read_table
-from feedloom.llm.ordinal import fit_cumulative_link
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
+from feedloom.llm.ordinal import RIDGE, SparseMatrix, fit_cumulative_link
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, words
 from tests.support import frame, rows
 
 RATINGS = "doc_id bigint, grade int"
@@ -17,11 +19,52 @@ def test_the_fit_recovers_weights_and_thresholds():
     chance = np.random.default_rng(1)
     features = chance.normal(size=(20_000, 3))
     levels = np.searchsorted([-1, 0.5, 2], features @ [2, -1, 0] + chance.logistic(size=len(features)))
-    weights, thresholds = fit_cumulative_link(features, levels, penalty=0.1)
+    weights, thresholds = fit_cumulative_link(SparseMatrix.of(features), levels, penalty=0.1)
     assert weights == pytest.approx([2, -1, 0], abs=0.08)
     assert thresholds == pytest.approx([-1, 0.5, 2], abs=0.08)
 
 
+def plain_fit(features, levels):
+    """P(grade > 0) and P(grade > 1) of each row, by accelerated proximal gradient steps on the dense matrix."""
+    features = features - features.mean(axis=0)
+    scales = 1 / np.sqrt((features**2).sum(axis=0) + 1)
+    rates = np.append(scales**2 / np.linalg.norm(features * scales, 2) ** 2, [0.1 / len(levels)] * 2)
+    point = earlier = np.append(np.zeros(features.shape[1]), [-1, 1])
+    for turn in range(4000):
+        ahead = point + turn / (turn + 3) * (point - earlier)
+        above = 1 / (1 + np.exp(ahead[-2:] - (features @ ahead[:-2])[:, None]))
+        likelihood = -np.diff(above, prepend=1, append=0)[np.arange(len(levels)), levels]
+        pulls = np.diff(np.eye(3))[levels] * above * (1 - above) / likelihood[:, None]
+        moved = ahead - rates * np.append(RIDGE * ahead[:-2] - pulls.sum(axis=1) @ features, pulls.sum(axis=0))
+        moved[:-2] -= np.clip(moved, -rates, rates)[:-2]
+        earlier, point = point, moved
+    return above
+
+
+def test_grades_equal_those_of_a_plain_fit_over_all_features(monkeypatch):
+    monkeypatch.setattr(quality, "_FIRST_INTAKE", 5)
+    chance, vocabulary = random.Random(2), words(60, "rated")
+    levels = np.array([n % 3 for n in range(120)])
+    texts = [" ".join(chance.choices(vocabulary[10 * level : 10 * level + 40], k=12)) for level in levels]
+    features = [dict(zip(*quality.features_of(text.encode()))) for text in texts]
+    slots = sorted(set().union(*features))
+    above = plain_fit(np.array([[row.get(slot, 0) for slot in slots] for row in features]), levels)
+
+    docs = documents(list(enumerate(texts)))
+    graded = quality.grade(docs, quality.fit(docs, frame(RATINGS, list(enumerate(levels.tolist())))), min_grade=2)
+    _, expected_grades, tails = zip(*rows(graded, "doc_id", "expected_grade", "tail_probability"))
+    assert expected_grades == pytest.approx(above.sum(axis=1), abs=0.01)
+    assert tails == pytest.approx(above[:, 1], abs=0.01)
+
+
+def test_every_one_of_very_many_telling_words_gets_a_weight():
+    telling = [f"{n:04}" for n in range(1500)]
+    docs = documents(list(enumerate(telling * 4)))
+    model = quality.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS grade"))
+    assert len(model.slots) == len(telling)
+    assert quality.grade(docs, model, min_grade=1).where("kept != (doc_id % 2 = 1)").isEmpty()
+
+
 def test_held_out_documents_get_their_grade(spark, large_sample_dir):
     docs = read_table(spark, large_sample_dir, "documents")
     ratings = read_table(spark, large_sample_dir, "labels").selectExpr("doc_id", "quality * (2 - toxic) AS grade")
