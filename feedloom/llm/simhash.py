@@ -1,84 +1,52 @@
-"""A sparse SimHash (Charikar, 2002) as an aggregation: each bit is the majority of that bit in its voters' hashes.
+"""A sparse SimHash (Charikar, 2002) of a line: each bit is the majority of that bit in its voters' hashes.
 
-The bits come in blocks, and a feature votes in just one of them, which its hash picks. If every feature voted on
-every bit, one changed word of forty would disturb nearly every wide block. This way it can only disturb its own.
+The voters are character n-grams, and the bits come in blocks of 64. If every n-gram voted on every bit, two typos in
+a short line would disturb every block that is wide enough to tell a billion lines apart. So a line is divided into
+cells, and an n-gram votes only in the block of its cell. An edit then disturbs one block, and only in part.
 
-One sum per bit would be slow, so an integer counts for many bits at once. Five hashes are first added in
-counters of 3 bits, and those sums are then aggregated in three counters of 21 bits.
+Longer lines have more cells. Lines of one length class have the same cells, half of them counted from the start and
+half from the end, so that an insertion moves only those between it and the middle. A long cell begins at its first
+word, which undoes small moves.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCK_BITS = 63
-MAX_FEATURES = 2**20 - 1
-
-_NARROW, _WIDE = 3, 21
-_NARROW_MASK = 2**_NARROW - 1
-_NARROW_ONES, _WIDE_ONES = (sum(1 << bit for bit in range(0, MAX_BLOCK_BITS, width)) for width in (_NARROW, _WIDE))
-# A narrow counter could take seven hashes, but the code for so many is too long for the JVM to compile.
-_GROUP = 5
-
+BLOCK_BITS = 64
 
-def block_names(blocks: int) -> list[str]:
-    """The columns that hold the bits of each block."""
-    return [f"block{block}" for block in range(blocks)]
+_MIN_CELLS = 3
+# How far a cell looks for the start of a word, provided that enough of it is left to vote.
+_MAX_SEEK, _MIN_VOTING = 8, 12
+# N-grams longer than a third of this would tell lines no better apart, and only be hit by more edits.
+_MAX_VOTING = 33
 
 
-def voter_names(blocks: int) -> list[str]:
-    """The columns that tell how many features voted in each block."""
-    return [f"voters{block}" for block in range(blocks)]
+def length_class(length: Column) -> Column:
+    """The class of a line's length. Each class reaches √2 times as far as the one before."""
+    return F.floor(2 * F.log2(length + 0.25)).cast("int")
 
 
-def _tallies(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
-    """For every five features, narrow counters of each block's votes, and of its voters in `turnout`."""
-    places = range(_GROUP)
-    hashes = [f"xxhash64(get(features, first + {at})) AS hash{at}" for at in places]
-    # The places after the last feature get a block that doesn't exist.
-    picks = [f"IF({at} < remaining, int(pmod(xxhash64(hash{at}), {blocks})), NULL)" for at in places]
-    homes = [f"coalesce({picks[at]}, {blocks}) AS home{at}" for at in places]
-    ballots = [f"IF(home{at} = {block}, hash{at}, 0) AS ballot{block}_{at}" for block in range(blocks) for at in places]
-    turnout = " + ".join(f"(1L << home{at} * {_NARROW})" for at in places)
-    tallies = [
-        " + ".join(f"(ballot{block}_{at} >> {bit} & {_NARROW_ONES})" for at in places) + f" AS tally{block}_{bit}"
-        for block in range(blocks)
-        for bit in range(_NARROW)
-    ]
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """Add the `blocks` of each `line`, first to last, with the cells of its `length_class` or of a lower one."""
+    start = "IF(2 * cell < cells, cell * width + 1, (cell - cells) * width)"
+    whole = f"transform(sequence(0, cells - 1), cell -> substr(line, {start}, seek + span))"
+    voting = f"transform({whole}, cell -> substr(cell, instr(left(cell, seek), ' ') + 1, span))"
+    grams = ["left(cell, third)", "substr(cell, third + 1, third)", "substr(cell, 2 * third + 1)"]
+    hashes = ", ".join(f"xxhash64({gram}, {place})" for place, gram in enumerate(grams))
+    majority = "vote -> vote[0] & (vote[1] | vote[2]) | vote[1] & vote[2]"
+    more_cells = "int(least(sqrt(shortest) / 4, length_class))"
     return (
-        rows.selectExpr("*", f"explode(sequence(0, nullif(size(features), 0) - 1, {_GROUP})) AS first")
-        .selectExpr(*key, "coalesce(size(features) - first, 0) AS remaining", *hashes)
-        .selectExpr("*", *homes)
-        .selectExpr(*key, f"{turnout} AS turnout", *ballots)
-        .selectExpr(*key, "turnout", *tallies)
+        lines.selectExpr("*", "int(pow(2, length_class / 2)) AS shortest")
+        .selectExpr("*", f"least(greatest(2 + {more_cells}, {_MIN_CELLS}), shortest) AS cells")
+        .selectExpr("*", "int(shortest DIV cells) AS width")
+        .selectExpr("*", f"greatest(least(width - {_MIN_VOTING}, {_MAX_SEEK}), 0) AS seek")
+        .selectExpr("*", f"least(width - seek, {_MAX_VOTING}) AS span")
+        .selectExpr("*", "int((span + 1) DIV 3) AS third")
+        .selectExpr(*lines.columns, f"transform(transform({voting}, cell -> array({hashes})), {majority}) AS blocks")
     )
 
 
-def simhashes(rows: DataFrame, key: Sequence[str], blocks: int, block_bits: int) -> DataFrame:
-    """Per `key`, the `block_names` and `voter_names` of a SimHash of the row's up to `MAX_FEATURES` `features`.
-
-    A block's bits are the lowest `block_bits / 3` of each third of a 63-bit number; a tie gives 0.
-    Rows without features give no row. There is no shuffle if the rows are partitioned by some of the key.
-    """
-    bits = range(block_bits * _WIDE // MAX_BLOCK_BITS)
-    voters = [f"sum(turnout >> {block * _NARROW} & {_NARROW_MASK}) AS voters{block}" for block in range(blocks)]
-    widened = _NARROW_MASK * _WIDE_ONES
-    votes = [
-        f"sum(tally{block}_{bit % _NARROW} >> {bit - bit % _NARROW} & {widened}) AS votes{block}_{bit}"
-        for block in range(blocks)
-        for bit in bits
-    ]
-    # With this added, a counter's top bit is set exactly if more than half of the block's voters set theirs.
-    leads = [f"({MAX_FEATURES} - voters{block} DIV 2) * {_WIDE_ONES} AS lead{block}" for block in range(blocks)]
-    # A loop, because written out bit by bit this makes a method too long for the JVM to compile.
-    next_bits = f"(so_far, counters) -> shiftleft(so_far, 1) | (shiftright(counters, {_WIDE - 1}) & {_WIDE_ONES})"
-    counters = [", ".join(f"votes{block}_{bit} + lead{block}" for bit in reversed(bits)) for block in range(blocks)]
-    majorities = [f"aggregate(array({counters[block]}), 0L, {next_bits}) AS block{block}" for block in range(blocks)]
-    return (
-        _tallies(rows, key, blocks)
-        .groupBy(*key)
-        .agg(*map(F.expr, voters + votes))
-        .selectExpr("*", *leads)
-        .selectExpr(*key, *majorities, *voter_names(blocks))
-    )
+def surplus_agreement(blocks: Column, other_blocks: Column) -> Column:
+    """In how many more bits two SimHashes of one length class agree than those of unrelated lines would."""
+    differing = F.zip_with(blocks, other_blocks, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + BLOCK_BITS // 2 - bits)
