@@ -26,23 +26,26 @@ def length_class(length: Column) -> Column:
     return F.floor(2 * F.log2(length + 0.25)).cast("int")
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """Add the `blocks` of each `line`, first to last, with the cells of its `length_class` or of a lower one."""
-    start = "IF(2 * cell < cells, cell * width + 1, (cell - cells) * width)"
-    whole = f"transform(sequence(0, cells - 1), cell -> substr(line, {start}, seek + span))"
-    voting = f"transform({whole}, cell -> substr(cell, instr(left(cell, seek), ' ') + 1, span))"
-    grams = ["left(cell, third)", "substr(cell, third + 1, third)", "substr(cell, 2 * third + 1)"]
-    hashes = ", ".join(f"xxhash64({gram}, {place})" for place, gram in enumerate(grams))
-    majority = "vote -> vote[0] & (vote[1] | vote[2]) | vote[1] & vote[2]"
+def blocks_of(lines: DataFrame, only_ends: str = "false") -> DataFrame:
+    """A row for each `block` of each `line`, numbered by `cell`, with the cells of `length_class`; or `only_ends`.
+
+    That class may be lower than the line's own. A row per block keeps the work in compiled code, which is several
+    times faster than functions on arrays.
+    """
     more_cells = "int(least(sqrt(shortest) / 4, length_class))"
+    start = "IF(2 * cell < cells, cell * width + 1, length + 1 - (cells - cell) * width)"
+    grams = ["left(voting, third)", "substr(voting, third + 1, third)", "substr(voting, 2 * third + 1)"]
     return (
-        lines.selectExpr("*", "int(pow(2, length_class / 2)) AS shortest")
+        lines.selectExpr("*", "length(line) AS length", "int(pow(2, length_class / 2)) AS shortest")
         .selectExpr("*", f"least(greatest(2 + {more_cells}, {_MIN_CELLS}), shortest) AS cells")
         .selectExpr("*", "int(shortest DIV cells) AS width")
         .selectExpr("*", f"greatest(least(width - {_MIN_VOTING}, {_MAX_SEEK}), 0) AS seek")
         .selectExpr("*", f"least(width - seek, {_MAX_VOTING}) AS span")
-        .selectExpr("*", "int((span + 1) DIV 3) AS third")
-        .selectExpr(*lines.columns, f"transform(transform({voting}, cell -> array({hashes})), {majority}) AS blocks")
+        .selectExpr("*", f"explode(sequence(0, cells - 1, IF({only_ends}, greatest(cells - 1, 1), 1))) AS cell")
+        .selectExpr("*", f"substr(line, {start}, seek + span) AS head", "int((span + 1) DIV 3) AS third")
+        .selectExpr("*", "substr(head, instr(left(head, seek), ' ') + 1, span) AS voting")
+        .selectExpr("*", *(f"xxhash64({gram}, {place}) AS vote{place}" for place, gram in enumerate(grams)))
+        .selectExpr(*lines.drop("line").columns, "cell", "vote0 & (vote1 | vote2) | vote1 & vote2 AS block")
     )
 
 
