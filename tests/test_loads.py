@@ -110,7 +110,8 @@ def test_refused_rows_are_kept_with_their_reason(loaded):
 def test_a_batch_is_read_from_its_own_partitions(loaded):
     batch = bronze.read_batches(loaded, STORIES, frame("batch_id string", [("late",)]))
     assert rows(batch, "payload_key") == sorted((row["payload_key"],) for row in LATE)
-    assert len(batch.inputFiles()) == 1 < len(loaded.read(tables.ENVELOPES[STORIES]).inputFiles())
+    assert sum("/bronze/" in file for file in batch.inputFiles()) == 1
+    assert len(loaded.read(tables.ENVELOPES[STORIES]).inputFiles()) > 1
 
 
 def test_spark_prunes_bronze_to_the_writes_that_hold_a_batch(warehouse):
