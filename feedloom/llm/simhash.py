@@ -26,8 +26,8 @@ def length_class(length: Column) -> Column:
     return F.floor(2 * F.log2(length + 0.25)).cast("int")
 
 
-def blocks_of(lines: DataFrame, only_ends: str = "false") -> DataFrame:
-    """A row for each `block` of each `line`, numbered by `cell`, with the cells of `length_class`; or `only_ends`.
+def blocks_of(lines: DataFrame) -> DataFrame:
+    """A row for each `block` of each `line`, numbered by `cell`, with the cells of `length_class`.
 
     That class may be lower than the line's own. A row per block keeps the work in compiled code, which is several
     times faster than functions on arrays.
@@ -41,7 +41,7 @@ def blocks_of(lines: DataFrame, only_ends: str = "false") -> DataFrame:
         .selectExpr("*", "int(shortest DIV cells) AS width")
         .selectExpr("*", f"greatest(least(width - {_MIN_VOTING}, {_MAX_SEEK}), 0) AS seek")
         .selectExpr("*", f"least(width - seek, {_MAX_VOTING}) AS span")
-        .selectExpr("*", f"explode(sequence(0, cells - 1, IF({only_ends}, greatest(cells - 1, 1), 1))) AS cell")
+        .selectExpr("*", "explode(sequence(0, cells - 1)) AS cell")
         .selectExpr("*", f"substr(line, {start}, seek + span) AS head", "int((span + 1) DIV 3) AS third")
         .selectExpr("*", "substr(head, instr(left(head, seek), ' ') + 1, span) AS voting")
         .selectExpr("*", *(f"xxhash64({gram}, {place}) AS vote{place}" for place, gram in enumerate(grams)))
