@@ -13,7 +13,7 @@ _READING_ORDER = ["observed_at", "reading_key"]
 
 
 def _in_hours(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("snapshot_at", hour_start(F.col("observed_at")))
+    return readings.where("observed_at IS NOT NULL").withColumn("snapshot_at", hour_start(F.col("observed_at")))
 
 
 def hourly(readings: DataFrame) -> DataFrame:

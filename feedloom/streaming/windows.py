@@ -75,7 +75,7 @@ class WindowWriter(DataStreamWriter):
     def __init__(self, warehouse: Warehouse, windows: Windows, events: DataFrame, delay: timedelta = DEFAULT_DELAY):
         self._warehouse, self._windows = warehouse, windows
         self._length, self._delay_seconds = F.lit(timedelta(hours=windows.hours)), int(delay.total_seconds())
-        columns = [*windows.keys, *windows.measures]
+        columns, events = [*windows.keys, *windows.measures], events.where("event_time IS NOT NULL")
         self._measures_type = events.select(*windows.measures).schema.toNullable()
         on_time = events.withWatermark("event_time", f"{self._delay_seconds} seconds")
         closed = windows.aggregated(on_time, F.window("event_time", f"{windows.hours} hours", "1 hour"))
