@@ -1,6 +1,6 @@
-"""Operators that turn a raw corpus into training data: filtering, deduplication and tokenization.
+"""Operators that turn a raw corpus into training data: filtering, deduplication, tokenization, search and manifests.
 
-They take documents as a DataFrame with an integer `doc_id` and a `text`. Other columns are never read,
+Most take documents as a DataFrame with an integer `doc_id` and a `text`. Other columns are never read,
 so their names can't clash with those of a result. A null text counts as empty.
 """
 
