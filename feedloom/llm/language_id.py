@@ -174,7 +174,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is 'und' with score 0, as is every text if no language was learned. Ties
     go to the language whose name sorts first. Every row gives one row, also repeated ones and those without an
-    id, and long texts are parsed whole.
+    id, and long texts are parsed whole. Other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs)
     if not model:

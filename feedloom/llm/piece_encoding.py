@@ -143,7 +143,8 @@ def encode(docs: DataFrame, model_file: str, with_decoded: bool = False) -> Data
     empty one. `with_decoded` adds what the ids decode to, as `decoded`.
 
     Every row gives one row, also repeated ones and those without an id; a null or empty text has no ids, and
-    long texts are encoded whole. `model_file` is read where the application runs and sent along with the tasks.
+    long texts are encoded whole. Other columns are ignored, and no documents give no rows. `model_file` is read
+    where the application runs and sent along with the tasks.
     """
     model = Path(model_file).read_bytes()
     decoder = SentencePieceProcessor(model_proto=model) if with_decoded else None

@@ -192,7 +192,7 @@ def find_personal_data(
     Spans are (`kind`, `start`, `end`) in code points, end exclusive, ordered by kind as in `KINDS` and then by
     start. The field never changes a proven span. `with_redacted` adds the text with `<kind>` in place of each
     span, as `redacted`. Every row gives one row, also repeated ones and those without an id; a null or empty
-    text has no spans, and long texts are read whole.
+    text has no spans, and long texts are read whole. Other columns are ignored, and no documents give no rows.
     """
     schema = f"doc_id bigint, proven {_SPANS}, spans {_SPANS}" + ", redacted string" * with_redacted
     tag = partial(_tag, field=field, min_probability=min_probability, with_redacted=with_redacted)

@@ -68,7 +68,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str]
 
     Every row gives one row, also repeated ones and those without an id. A url that is null or lacks '://'
     has an empty host and path. Rules without a host or a known verdict are ignored, and a null path fits
-    every path. Both tables may be empty. `pages` is read three times and must not change meanwhile.
+    every path. Long urls are judged whole, other columns are ignored, and both tables may be empty.
+    `pages` is read three times and must not change meanwhile.
     """
     rules = rules.where("host != '' AND verdict IN ('allow', 'block')").select(
         "verdict", ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")

@@ -103,7 +103,8 @@ def test_extensions_equal_comparing_symbol_by_symbol(pieces):
     grammar, (ones, others) = Grammar(np.array(text)), np.triu_indices(len(text), 1)
     for step in (1, -1):
         assert grammar.extensions(ones, others, backward=step < 0).tolist() == [
-            [a == b for a, b in zip(text[one::step], text[other::step])].index(False) for one, other in zip(ones, others)
+            [a == b for a, b in zip(text[one::step], text[other::step])].index(False)
+            for one, other in zip(ones, others)
         ]
 
 
