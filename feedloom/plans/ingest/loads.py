@@ -25,7 +25,7 @@ from feedloom.plans.star import facts, snapshots
 from feedloom.session import run_together
 from feedloom.settings import ARTICLES, STORIES
 from feedloom.sources.table import Table
-from feedloom.tables import ENVELOPES, HELD_BACK, LOAD_RUNS
+from feedloom.tables import HELD_BACK, LOAD_RUNS
 from feedloom.warehouse import Warehouse
 
 COUNTS = ("bronze_count", "silver_count", "gold_count")

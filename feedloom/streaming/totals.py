@@ -73,7 +73,9 @@ def rolling_domains(
         return rows.groupBy("window_start", "window_end", "domain").agg(*sums)
 
     stories = with_domain(story_content.where("content_type = 'story' AND posted_at IS NOT NULL"))
-    shares = stories.selectExpr("posted_at AS event_time", "domain", "1L AS share_count", "bigint(score) AS total_score")
+    shares = stories.selectExpr(
+        "posted_at AS event_time", "domain", "1L AS share_count", "bigint(score) AS total_score"
+    )
     measures = dict.fromkeys(totals, F.sum)
     windows = Windows("rolling_domains", tables.ROLLING_DOMAINS, hours, ("domain",), measures, as_rows, combine)
     return WindowWriter(warehouse, windows, shares, delay)
