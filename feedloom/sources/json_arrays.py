@@ -78,22 +78,25 @@ def array_objects(pieces: DataFrame) -> DataFrame:
     the offset of its `split`, and further columns that name its file, which the result keeps. An element that is
     no object has null members, and so has the only element of a file whose quotes and brackets don't pair up.
     """
-    file = [name for name in pieces.columns if name not in ("text", "split")]
+    # A path is far longer than a piece, so the pieces travel under two hashes of their file's names.
+    names, file = pieces.drop("text", "split").columns, ["file_hash", "file_check"]
+    hashes = dict(zip(file, (F.xxhash64(*names), F.hash(*names))))
     in_split, in_file = Window.partitionBy(*file, "split").orderBy("place"), Window.partitionBy(*file).orderBy("split")
     starts_element = (F.col("is_whole") & (F.col("depth") <= 1)).eqNullSafe(True).cast("int")
     comma = F.when(F.col("depth") <= 2, _MEMBER_BREAK).otherwise(SEPARATOR)
     # A split's part number 0 is the rest of an element that an earlier split began.
     parts = materialize(
-        _with_depths(pieces, file)
+        _with_depths(pieces.withColumns(hashes).drop(*names), file)
         .withColumn("number", _sum_before(starts_element, in_split) + starts_element)
         .groupBy(*file, "split", "number")
         .agg(_joined("place", F.when(F.col("is_whole"), F.concat(comma, "text"))).alias("text"))
     )
     begun = parts.groupBy(*file, "split").agg(F.max("number").alias("begun"))
     earlier = begun.select(*file, "split", _sum_before(F.col("begun"), in_file).alias("earlier"))
+    splits = materialize(earlier.join(pieces.select(*names).distinct().withColumns(hashes), file))
     elements = (
-        parts.join(earlier, [*file, "split"])
-        .groupBy(*file, F.expr("greatest(earlier + number - 1, 0)").alias("position"))
+        parts.join(splits, [*file, "split"])
+        .groupBy(*names, F.expr("greatest(earlier + number - 1, 0)").alias("position"))
         .agg(_joined("split", F.col("text")).alias("text"))
     )
 
@@ -102,4 +105,4 @@ def array_objects(pieces: DataFrame) -> DataFrame:
         return F.get(F.regexp_extract_all("text", F.lit(pattern)), 0)
 
     body = F.when(F.col("position") == 0, inside_braces(r"\[\s*+")).otherwise(inside_braces(""))
-    return elements.select(*file, "position", F.split(body, _MEMBER_BREAK).alias("members"))
+    return elements.select(*names, "position", F.split(body, _MEMBER_BREAK).alias("members"))

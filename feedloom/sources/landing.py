@@ -62,7 +62,7 @@ def _unescaped(text: Column) -> Column:
 
 def _from_path(name: str) -> Column:
     """The value in a file's folder `<name>=<value>`. Partition discovery would fail on an empty folder."""
-    value = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
+    value = F.regexp_extract("file_path", f".*/{name}=([^/]*)/", 1)
     # The path is a URI, and within it Spark has escaped what a folder name can't hold.
     return F.replace(_unescaped(_unescaped(value)), F.lit(_EMPTY_FOLDER_VALUE)).alias(name)
 
@@ -74,14 +74,14 @@ def scan_landing(spark: SparkSession, folder: str, streaming: bool = False) -> D
     `ingested_at`, the time the file was written; other files are then never opened.
     """
     reader = configure(spark).readStream if streaming else configure(spark).read
-    return reader.text(folder, lineSep=json_arrays.SEPARATOR, recursiveFileLookup=True).select(
-        *map(_from_path, BATCH),
+    pieces = reader.text(folder, lineSep=json_arrays.SEPARATOR, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
         "_metadata.file_name",
-        F.col("_metadata.file_modification_time").alias("ingested_at"),
-        F.xxhash64("_metadata.file_path").alias("path_hash"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+        "_metadata.file_modification_time AS ingested_at",
+        "_metadata.file_block_start AS split",
+        "value AS text",
     )
+    return pieces.select(*map(_from_path, BATCH), "*")
 
 
 def envelopes_of(scanned: DataFrame) -> DataFrame:
@@ -95,8 +95,10 @@ def envelopes_of(scanned: DataFrame) -> DataFrame:
     others = F.filter("members", lambda member: ~member.rlike(_PAYLOAD_NAME))
     payload = F.regexp_replace(F.try_element_at(payloads, F.lit(-1)), _PAYLOAD_NAME, "")
     counted_key = F.shiftrightunsigned(F.xxhash64(*BATCH, "file_name"), 2) + F.col("position")
+    # Paths are taken apart once per envelope, not once per piece.
     return (
-        json_arrays.array_objects(scanned)
+        json_arrays.array_objects(scanned.drop(*BATCH))
+        .select("*", *map(_from_path, BATCH))
         .withColumn("header", F.from_json(F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}")), HEADER_SCHEMA))
         .select(
             *BATCH,
