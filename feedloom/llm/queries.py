@@ -66,9 +66,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that earlier documents have."""
-    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
-        "doc_id", (F.size("spans") > 0).alias("has_repeats"), "removed_words", "spans", "text"
+    """Every document without the passages that earlier documents have, and how many of its chunks they have."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "size(spans) > 0 AS has_repeats", "removed_words", "spans", "text", "n_chunks", "n_repeated_chunks"
     )
 
 

@@ -1,27 +1,31 @@
 """Removing passages that an earlier document already has, by content-defined chunking.
 
-A gear hash rolls over each text, which is cut wherever the hash is the least in its neighbourhood. Cuts depend
-only on the bytes around them, so a passage is cut alike wherever it stands and whatever is inserted before it.
-Chunks are matched across the corpus by digest. A chunk that no other document has rules out every passage that
-surrounds it, which leaves little of most texts. Each window of words that is left is then matched by a digest of
-its own, and removed if a document with a smaller id has it, whichever others have parts of it.
-
-Only digests are shuffled to match chunks and windows; they are reduced before the shuffle, and a passage that many
-documents share is merely a skewed join key.
+1. A gear hash rolls over each text, which is cut wherever the hash is the least in its neighbourhood. Cuts depend
+   only on the bytes around them, so a passage is cut alike wherever it stands and whatever is inserted before it.
+2. Chunks are deduplicated by digest: each points to its place in the first document that has it, its holder.
+3. Consecutive chunks that are consecutive in their holder too are a run. Its ends are extended against the holder's
+   text, into the chunks that the two only partly share, and it is removed if it then has enough words.
+4. A check follows for what runs can't settle: their edges, where another document may go on agreeing, and words among
+   which no whole chunk fits. Those windows of words are matched by digests of their own, unless a chunk that no other
+   document has rules them out.
+
+Digests and places are reduced before they are shuffled, so a passage that many documents share is merely a skewed
+join key, and its holder is asked once.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedloom.llm.corpus import one_per_id, texts_of
-from feedloom.llm.steps import short_lived_shuffles, text_slices, utf8_texts
+from feedloom.llm.steps import list_array, short_lived_shuffles, text_slices, utf8_texts
 from feedloom.operators.frames import materialize
 
 MIN_WORDS = 50
@@ -33,6 +37,8 @@ _SLICE_BYTES = 2 * 1024**2
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 # After this many shifts a byte has left the hash.
 _HASHED_BYTES = 16
+# How many cut radii a run is extended at most. Few chunks are that long.
+_REACH = 8
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -88,82 +94,171 @@ def chunks(docs: DataFrame, radius: int = CUT_RADIUS) -> DataFrame:
     return texts_of(docs).mapInArrow(partial(_chunks, radius=radius), schema)
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of true flags start and end."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def _shared_chunks(texts: DataFrame, radius: int) -> DataFrame:
+    """Per document, in order, the chunks that are `shared` with another: with their `holder` and `shift` to there."""
+    pieces = chunks(texts, radius)
+    holders = pieces.groupBy("digest").agg(
+        F.min("doc_id").alias("holder"), F.min_by("start", "doc_id").alias("held_at"), F.max("doc_id").alias("last")
+    )
+    chunk = F.expr("struct(start, end, holder, held_at - start AS shift)")
+    return (
+        pieces.join(materialize(holders.where("last > holder").drop("last")), "digest")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(chunk)).alias("shared"))
+    )
+
+
+def _chunk_runs(shared: DataFrame) -> DataFrame:
+    """The longest stretches of whole chunks that stand in the same order in one earlier `holder`."""
+    pieces = F.col("shared")
+
+    def breaks(one: Column, following: Column) -> Column:
+        same_source = (one["holder"] == following["holder"]) & (one["shift"] == following["shift"])
+        return ~((one["end"] == following["start"]) & same_source).eqNullSafe(True)
+
+    firsts = F.filter(pieces, lambda chunk, at: breaks(F.get(pieces, at - 1), chunk))
+    lasts = F.filter(pieces, lambda chunk, at: breaks(chunk, F.get(pieces, at + 1)))
+    runs = F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+    return shared.select("doc_id", F.inline(runs)).where("holder != doc_id")
+
+
+def _run_edges(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Per document, both `edges` of each run, with the `reach` bytes that its holder has `beyond` them.
+
+    They are ordered by holder, shift and start. A space stands for either end of the holder's text.
+    """
+    place = ["holder", "is_end", "at"]
+    edges = runs.selectExpr("*", "stack(2, false, start + shift, true, end + shift) AS (is_end, at)")
+    asked = edges.groupBy("holder").agg(F.collect_set(F.struct("is_end", "at")).alias("asked"))
+    before = f"substr(padded, greatest(edge.at + 2 - {reach}, 1), least(edge.at + 1, {reach}))"
+    beyond = f"IF(edge.is_end, substr(padded, edge.at + 2, {reach}), {before})"
+    answers = materialize(
+        texts.withColumnRenamed("doc_id", "holder")
+        .join(asked.hint("shuffle_hash"), "holder")
+        .selectExpr("holder", "asked", "binary(concat(' ', text, ' ')) AS padded")
+        .selectExpr("holder", f"inline(transform(asked, edge -> struct(edge.is_end, edge.at, {beyond})))")
+        .toDF(*place, "beyond")
+    )
+    edge = F.struct("holder", "shift", "start", "end", "is_end", "beyond")
+    return edges.join(answers, place).groupBy("doc_id").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+
+
+def _agreement(own: bytes, held: bytes) -> int:
+    """How far two texts agree from an edge on. One less if the holder's word may go on, so that ours isn't whole."""
+    length = len(commonprefix([own, held]))
+    return length if held[length : length + 1].isspace() else length - 1
+
+
+def _extended_runs(text: bytes, edges: list[dict]) -> list[tuple[int, int]]:
+    """The bytes over which each run agrees with its holder. Runs that meet there, and in this text, become one."""
+    stretches, last_source = [], None
+    for opening, closing in zip(edges[::2], edges[1::2]):
+        start, end, before, after = opening["start"], opening["end"], opening["beyond"], closing["beyond"]
+        start -= _agreement(text[max(start - len(before), 0) : start][::-1], before[::-1])
+        end += _agreement(text[end : end + len(after)], after)
+        source = opening["holder"], opening["shift"]
+        if source == last_source and start <= stretches[-1][1]:
+            earlier_start, earlier_end = stretches.pop()
+            start, end = min(start, earlier_start), max(end, earlier_end)
+        stretches.append((start, end))
+        last_source = source
+    return stretches
+
+
+def _true_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ranges of true flags start and end."""
+    changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return changes[::2], changes[1::2]
 
 
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return _runs(_IN_WORD.take(np.frombuffer(text, np.uint8)))
+    return _true_ranges(_IN_WORD.take(np.frombuffer(text, np.uint8)))
 
 
-def _private_stretches(text: bytes, shared_starts: list[int], radius: int) -> tuple[np.ndarray, np.ndarray]:
+def _private_stretches(
+    text: bytes, cuts: list[int], shared_starts: list[int], radius: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of stretches that no other document has: unshared chunks with all that decides their cuts."""
-    cuts, hashes = np.array(cut_points(text, radius)[1:-1], np.int64), gear_hashes(text)
-    starts, ends = cuts[:-1], cuts[1:]
+    inner_cuts, hashes = np.array(cuts[1:-1], np.int64), gear_hashes(text)
+    starts, ends = inner_cuts[:-1], inner_cuts[1:]
     # A cut that ties with a hash before it depends on earlier cuts, so another document may be cut elsewhere.
     is_certain = (hashes[starts[:, None] - np.arange(2, radius + 2)] > hashes[starts - 1, None]).all(axis=1)
     is_private = is_certain & ~np.isin(starts, shared_starts)
     return starts[is_private] - radius - _HASHED_BYTES, ends[is_private] + radius
 
 
-def _open_windows(text: bytes, shared_starts: list[int], min_words: int, radius: int) -> np.ndarray:
-    """Three rows, with the first word's number, the start and the end of each window without a private stretch."""
-    starts, ends = _word_bounds(text)
+def _settle_text(text: bytes, shared_starts: list[int], edges: list[dict], min_words: int, radius: int) -> tuple:
+    """A text's number of chunks, its passages' bounds, and its open windows' first words, lengths and digests."""
+    cuts, (starts, ends) = cut_points(text, radius), _word_bounds(text)
     ends = ends[min_words - 1 :]
     starts = starts[: len(ends)]
-    private_starts, private_ends = _private_stretches(text, shared_starts, radius)
-    next_private_end = np.append(private_ends, len(text) + 1)[np.searchsorted(private_starts, starts)]
-    words = np.flatnonzero(next_private_end > ends)
-    return np.array([words, starts[words], ends[words]], np.int32)
-
-
-def _windows(batches: Iterator[pa.RecordBatch], min_words: int, radius: int) -> Iterator[pa.RecordBatch]:
+    private_starts, private_ends = _private_stretches(text, cuts, shared_starts, radius)
+    is_open = np.append(private_ends, len(text) + 1)[np.searchsorted(private_starts, starts)] > ends
+    bounds = []
+    for start, end in _extended_runs(text, edges):
+        first, after = starts.searchsorted(start), ends.searchsorted(end, "right")
+        if first < after:
+            bounds += [first, after + min_words - 1]
+            # Later documents needn't hear of these windows either: the holder has them.
+            is_open[first:after] = False
+    words = np.flatnonzero(is_open).astype(np.int32)
+    digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts[words].tolist(), ends[words].tolist())]
+    lengths = (ends[words] - starts[words]).astype(np.int32)
+    return len(cuts[1:]), np.array(bounds, np.int32), words, lengths, np.array(digests, np.uint64).view(np.int64)
+
+
+def _settle(batches: Iterator[pa.RecordBatch], min_words: int, radius: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        windows, digests, counts = [], [], []
-        for text, shared_starts in zip(utf8_texts(batch), batch["shared_starts"].to_pylist()):
-            found = _open_windows(text, shared_starts or [], min_words, radius)
-            windows.append(found)
-            digests += [xxh3_64_intdigest(text[start:end]) for start, end in zip(*found[1:].tolist())]
-            counts.append(found.shape[1])
-        words, starts, ends = np.hstack(windows)
+        rows = zip(utf8_texts(batch), batch["shared_starts"].to_pylist(), batch["edges"].to_pylist())
+        settled = (_settle_text(text, starts or [], edges or [], min_words, radius) for text, starts, edges in rows)
+        counts, *lists = zip(*settled)
         yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(np.repeat(np.arange(len(counts)), counts)),
-                "word": words,
-                "length": ends - starts,
-                "digest": np.array(digests, np.uint64).view(np.int64),
-            }
+            [batch["doc_id"], pa.array(counts, pa.int64()), batch["repeated"].fill_null(0), *map(list_array, lists)],
+            ["doc_id", "n_chunks", "n_repeated_chunks", "bounds", "word", "length", "digest"],
         )
 
 
-def _with_owners(pieces: DataFrame, key: list[str]) -> DataFrame:
-    """The pieces that several documents have, with the least id of those as `owner`."""
-    owners = pieces.groupBy(*key).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    return pieces.join(materialize(owners.where("last > owner").drop("last")), key)
+def _settled_by_chunks(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """Per document: its chunk counts, its passages, and the `word`, `length` and `digest` of the windows left open.
 
-
-def _known_windows(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
-    """Per document, the numbers of the words at which windows start that are `known` from an earlier one."""
-    shared_chunks = _with_owners(chunks(texts, radius), ["digest"])
-    shared = materialize(shared_chunks.groupBy("doc_id").agg(F.collect_list("start").alias("shared_starts")))
-    windows = materialize(
-        texts.join(shared.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-            partial(_windows, min_words=min_words, radius=radius), "doc_id bigint, word int, length int, digest bigint"
+    `bounds` alternately holds the number of a passage's first word and that of the word after it.
+    """
+    shared = materialize(_shared_chunks(texts, radius))
+    # Shorter runs are mostly common phrases. The few that lie in a passage leave it to the windows.
+    runs = _chunk_runs(shared).where(F.col("end") - F.col("start") >= 2 * min_words)
+    edges = materialize(_run_edges(runs, texts, _REACH * radius))
+    counted = shared.selectExpr(
+        "doc_id", "shared.start AS shared_starts", "bigint(size(array_remove(shared.holder, doc_id))) AS repeated"
+    )
+    return materialize(
+        _beside(texts, counted, edges).mapInArrow(
+            partial(_settle, min_words=min_words, radius=radius),
+            "doc_id bigint, n_chunks bigint, n_repeated_chunks bigint, bounds array<int>, "
+            "word array<int>, length array<int>, digest array<bigint>",
         )
     )
-    known = _with_owners(windows, ["digest", "length"]).where("doc_id != owner")
-    return known.groupBy("doc_id").agg(F.sort_array(F.collect_list("word")).alias("known"))
 
 
-def _passages(text: bytes, known: list[int], min_words: int) -> Iterator[tuple[int, int, int]]:
-    """The start, end and word count of each run of words that known windows cover."""
+def _beside(texts: DataFrame, *per_document: DataFrame) -> DataFrame:
+    # Lists of places compress so well that their files understate them; they must not be broadcast.
+    for lists in per_document:
+        texts = texts.join(lists.hint("shuffle_hash"), "doc_id", "left")
+    return texts
+
+
+def _known_windows(settled: DataFrame) -> DataFrame:
+    """Per document, the numbers of the words at which open windows start that are `known` from an earlier one."""
+    windows, key = settled.selectExpr("doc_id", "inline(arrays_zip(word, length, digest))"), ["digest", "length"]
+    holders = windows.groupBy(*key).agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
+    known = windows.join(materialize(holders.where("last > holder").drop("last")), key).where("doc_id != holder")
+    return known.groupBy("doc_id").agg(F.collect_list("word").alias("known"))
+
+
+def _passages(text: bytes, bounds: list[int]) -> Iterator[tuple[int, int, int]]:
+    """The start, end and word count of each stretch of words that some ranges of words cover together."""
     starts, ends = _word_bounds(text)
-    firsts, changes = np.array(known), np.zeros(len(starts) + 1, np.int32)
-    changes[firsts] += 1
-    changes[firsts + min_words] -= 1
-    for first, after in zip(*_runs(changes.cumsum() > 0)):
+    opened, closed = (np.bincount(bounds[side::2], minlength=len(starts) + 1) for side in (0, 1))
+    for first, after in zip(*_true_ranges((opened - closed).cumsum() > 0)):
         yield int(starts[first]), int(ends[after - 1]), int(after - first)
 
 
@@ -171,10 +266,11 @@ def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
     span_type = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
     for batch in text_slices(batches, _SLICE_BYTES):
         kept, spans, removed = [], [], []
-        for text, known in zip(utf8_texts(batch), batch["known"].to_pylist()):
-            passages = list(_passages(text, known, min_words)) if known else []
-            bounds = [0, *(bound for start, end, _ in passages for bound in (start, end)), len(text)]
-            kept.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
+        for text, bounds, known in zip(utf8_texts(batch), batch["bounds"].to_pylist(), batch["known"].to_pylist()):
+            bounds += [bound for word in known or [] for bound in (word, word + min_words)]
+            passages = list(_passages(text, bounds)) if bounds else []
+            cuts = [0, *(cut for start, end, _ in passages for cut in (start, end)), len(text)]
+            kept.append(b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
             spans.append([(start, end) for start, end, _ in passages])
             removed.append(sum(words for _, _, words in passages))
         yield pa.record_batch(
@@ -183,25 +279,31 @@ def _remove(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Re
                 "removed_words": pa.array(removed, pa.int64()),
                 "spans": pa.array(spans, span_type),
                 "text": pa.array(kept, pa.binary()).cast(pa.string()),
+                "n_chunks": batch["n_chunks"],
+                "n_repeated_chunks": batch["n_repeated_chunks"],
             }
         )
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CUT_RADIUS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_words: int = MIN_WORDS, radius: int = CUT_RADIUS, exact: bool = True
+) -> DataFrame:
     """Remove every passage of `min_words` or more that a document with a smaller id has, byte for byte.
 
-    Returns per document `doc_id`, `removed_words`, the removed `spans` (bytes of UTF-8, end exclusive) and the
-    remaining `text`. Words are separated by ASCII white space. `radius` sizes the chunks and has no effect on
-    the result. What a document repeats of itself stays.
+    Returns per document `doc_id`, `removed_words`, the removed `spans` (bytes of UTF-8, end exclusive), the remaining
+    `text`, `n_chunks` and, of those, the `n_repeated_chunks` that an earlier document has. Words are separated by ASCII
+    white space, and what a document repeats of itself stays. `radius` sizes the chunks and has no effect on what is
+    removed. Without `exact`, the closing check is saved and runs of chunks alone decide; they never remove too much.
 
-    Null and empty texts come back empty, and long ones are read whole. Rows without an id are ignored, rows
-    that share an id are one document (see `one_per_id`), and no documents give no rows.
+    Null and empty texts come back empty, and long ones are read whole. Rows without an id are ignored, rows that share
+    an id are one document (see `one_per_id`), other columns are ignored, and no documents give no rows.
     """
     texts, min_words = one_per_id(texts_of(docs)), max(min_words, 1)
     with short_lived_shuffles(docs.sparkSession):
-        known = materialize(_known_windows(texts, min_words, radius))
-    # Word numbers compress so well that their files understate them; they must not be broadcast.
-    return texts.join(known.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+        settled = _settled_by_chunks(texts, min_words, radius)
+        known = materialize(_known_windows(settled if exact else settled.limit(0)))
+    return _beside(texts, settled.drop("word", "length", "digest"), known).mapInArrow(
         partial(_remove, min_words=min_words),
-        "doc_id bigint, removed_words bigint, spans array<struct<start: int, end: int>>, text string",
+        "doc_id bigint, removed_words bigint, spans array<struct<start: int, end: int>>, text string, "
+        "n_chunks bigint, n_repeated_chunks bigint",
     )

@@ -1,12 +1,15 @@
 """Content-defined chunks, and the removal of planted passages."""
 
+import random
 import re
 from itertools import groupby, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedloom.llm import substring_dedup
+from feedloom.llm.corpus import read_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents, prose, together, words
 from tests.support import rows
 
@@ -64,9 +67,9 @@ def test_planted_passages_go_from_all_but_their_first_document():
     assert nothing == []
 
 
-def brute_force(records):
+def brute_force(records, width=substring_dedup.MIN_WORDS):
     """Each document's spans of words that lie in a window of an earlier one."""
-    owners, width = {}, substring_dedup.MIN_WORDS
+    owners = {}
     for doc_id, text in by_id(records).items():
         data, covered = text.encode(), set()
         bounds = [word.span() for word in re.finditer(rb"\S+", data)]
@@ -91,3 +94,51 @@ def test_every_passage_is_that_of_comparing_all_windows():
     found = substring_dedup.remove_repeats(documents(records)).collect()
     assert sorted((row.doc_id, list(map(tuple, row.spans))) for row in found) == list(brute_force(records))
     assert sum(bool(row.spans) for row in found) == 60
+
+
+def spans_of(docs, **options):
+    found = substring_dedup.remove_repeats(docs, **options).select("doc_id", "spans").collect()
+    return sorted((doc_id, list(map(tuple, spans))) for doc_id, spans in found)
+
+
+def removed_bytes(found):
+    return {(doc_id, at) for doc_id, spans in found for start, end in spans for at in range(start, end)}
+
+
+def test_chunks_alone_find_a_passage_also_after_an_insertion():
+    first, second = prose(70, "first half"), prose(70, "second half")
+    records = [
+        (1, f"{prose(20, 1)} {first} {second} {prose(20, -1)}"),
+        (2, f"{prose(33, 2)} {first} {second}"),
+        (3, f"{first} <inserted> {second} {prose(7, 3)}"),
+    ]
+    found = sorted(substring_dedup.remove_repeats(documents(records), exact=False).collect())
+    assert [row.text for row in found] == [records[0][1], f"{prose(33, 2)} ", f" <inserted>  {prose(7, 3)}"]
+
+    earlier = set()
+    for row, (_, text) in zip(found, records):
+        pieces = [text[start:end] for start, end in pairwise(substring_dedup.cut_points(text.encode()))]
+        assert (row.n_chunks, row.n_repeated_chunks) == (len(pieces), sum(piece in earlier for piece in pieces))
+        earlier.update(pieces)
+
+
+def test_chunks_decide_nearly_all_of_a_corpus_and_the_check_adds_the_rest(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    exact, by_chunks, unchunked = together(
+        lambda: spans_of(docs), lambda: spans_of(docs, exact=False), lambda: spans_of(docs, exact=False, radius=2000)
+    )
+    assert exact == list(brute_force(rows(docs, "doc_id", "text")))
+    assert removed_bytes(by_chunks) <= removed_bytes(exact)
+    assert len(removed_bytes(unchunked)) < 0.95 * len(removed_bytes(exact)) < len(removed_bytes(by_chunks))
+
+
+@pytest.mark.parametrize("width, radius", [(3, 2), (12, 4)])
+def test_texts_spliced_in_the_middle_of_words(width, radius):
+    chance, texts = random.Random(width), [" ".join(words(150, seed, "abé")) for seed in range(3)]
+    for _ in range(300):
+        cuttings = [(text, chance.randrange(len(text))) for text in chance.choices(texts, k=3)]
+        glue = chance.choice(["", " ", "\n", "x"])
+        texts.append(glue.join(text[at * chance.randrange(2) : at + 150] for text, at in cuttings)[:900])
+    chance.shuffle(texts)
+    records = list(enumerate(texts))
+    assert spans_of(documents(records), min_words=width, radius=radius) == list(brute_force(records, width))
