@@ -10,7 +10,7 @@ Automata are built by tasks, one per language, and broadcast; documents are pars
 import heapq
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -31,6 +31,7 @@ MAX_MODEL_BYTES = 256 * 1024**2
 
 # Texts are sampled and parsed in passages of this many bytes, so that all of them can advance in step.
 _PASSAGE_BYTES = 256
+_LEAD_IN_BYTES = 96
 _SLICE_BYTES = 4 * 1024**2
 _NON_LETTERS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters)
 _NON_LETTERS_TO_SPACE = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
@@ -72,29 +73,73 @@ def suffix_automaton(text: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def count_phrases(automaton: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """Into how many longest matches each passage falls; a byte that the automaton lacks is a phrase by itself.
+class _Parser:
+    """Greedy parsing as one table lookup per byte. Zero bytes are padding, and start no phrase.
 
-    `passages` has one passage per column, padded with zeros.
+    An entry of the table is twice the offset of the next state's row, plus 1 if the byte had to start a new phrase.
     """
-    states, known, targets = automaton.T
-    symbols = np.ones(256, np.int32)
-    alphabet = np.unique(known)
-    symbols[0], symbols[alphabet] = 0, 2 + np.arange(len(alphabet))
-    width, dead_end = len(alphabet) + 2, targets.max() + 1
-    # An entry is twice the offset of the next state's row, plus 1 if the byte had to start a new phrase.
-    restarts = np.full(width, 2 * width * dead_end + 1, np.int32)
-    restarts[0], restarts[symbols[known[states == 0]]] = 0, 2 * width * targets[states == 0] + 1
-    table = np.tile(restarts, dead_end + 1)
-    table[states * width + symbols[known]] = 2 * width * targets
-    entries = np.full(passages.shape[1], 2 * width * dead_end, np.int32)
-    phrases = np.zeros_like(entries)
-    for next_bytes in passages:
-        entries = table.take((entries >> 1) + symbols.take(next_bytes))
-        phrases += entries & 1
+
+    def __init__(self, automaton: np.ndarray):
+        states, known, targets = automaton.T
+        alphabet = np.unique(known)
+        symbols = self._symbols = np.ones(256, np.int32)
+        symbols[0], symbols[alphabet] = 0, 2 + np.arange(len(alphabet))
+        width, dead_end = len(alphabet) + 2, targets.max() + 1
+        self.start = 2 * width * dead_end
+        restarts = np.full(width, self.start + 1, np.int32)
+        restarts[0], restarts[symbols[known[states == 0]]] = 0, 2 * width * targets[states == 0] + 1
+        self._table = np.tile(restarts, dead_end + 1)
+        self._table[states * width + symbols[known]] = 2 * width * targets
+
+    def parse_all(self, entries: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last entry and the number of phrases of each passage (column), all parsed in step."""
+        phrases = np.zeros_like(entries)
+        for next_bytes in passages:
+            entries = self._table.take((entries >> 1) + self._symbols.take(next_bytes))
+            phrases += entries & 1
+        return entries, phrases
+
+    def parse_one(self, entry: int, passage: np.ndarray) -> tuple[int, int]:
+        """The same for a single passage, for which arrays would be slower."""
+        table, phrases = memoryview(self._table), 0
+        for symbol in self._symbols.take(passage).tolist():
+            entry = table[(entry >> 1) + symbol]
+            phrases += entry & 1
+        return entry, phrases
+
+
+def _phrases_per_passage(parser: _Parser, passages: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """The phrases that start in each passage, where one that `goes_on` from the one before continues its last match.
+
+    Greedy parses from different starts soon fall into step, so the end of the passage before nearly always tells the
+    state that a passage starts in. The few for which that guess proves wrong are parsed again, in order.
+    """
+    entries = np.full(len(goes_on), parser.start, np.int32)
+    guesses, _ = parser.parse_all(entries, passages[-_LEAD_IN_BYTES:])
+    entries = np.where(goes_on, np.roll(guesses, 1), entries)
+    exits, phrases = parser.parse_all(entries, passages)
+    for at in np.flatnonzero(goes_on & (entries != np.roll(exits, 1))).tolist():
+        while at < len(goes_on) and goes_on[at] and entries[at] != exits[at - 1]:
+            entries[at] = exits[at - 1]
+            exits[at], phrases[at] = parser.parse_one(int(entries[at]), passages[:, at])
+            at += 1
     return phrases
 
 
+def count_phrases(automata: Sequence[np.ndarray], texts: Sequence[bytes]) -> np.ndarray:
+    """Into how many longest matches each text (row) falls in each automaton (column).
+
+    A byte that the automaton lacks is a phrase by itself.
+    """
+    counts = [-(-len(text) // _PASSAGE_BYTES) for text in texts]
+    padded = b"".join(text.ljust(count * _PASSAGE_BYTES, b"\0") for text, count in zip(texts, counts))
+    passages = np.frombuffer(padded, np.uint8).reshape(-1, _PASSAGE_BYTES).T.copy()
+    owners = np.repeat(np.arange(len(texts)), counts)
+    goes_on = np.diff(owners, prepend=-1) == 0
+    phrases = (_phrases_per_passage(_Parser(automaton), passages, goes_on) for automaton in automata)
+    return np.column_stack([np.bincount(owners, column, len(texts)) for column in phrases])
+
+
 def _sample_passages(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """A task's `count` distinct passages of least hash per language, among which are those of the whole corpus."""
     chosen = defaultdict(set)
@@ -141,15 +186,8 @@ def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES, max_model_bytes:
 
 def _code_lengths(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     """The bits that each text (row) takes in each language (column), at one position in the sample per phrase."""
-    counts = [-(-len(text) // _PASSAGE_BYTES) for text in texts]
-    padded = b"".join(text.ljust(count * _PASSAGE_BYTES, b"\0") for text, count in zip(texts, counts))
-    passages = np.frombuffer(padded, np.uint8).reshape(-1, _PASSAGE_BYTES).T.copy()
-    owners = np.repeat(np.arange(len(texts)), counts)
-    bits = np.zeros((len(texts), len(model)))
-    for column, (_, sample_bytes, automaton) in enumerate(model):
-        phrases = count_phrases(np.frombuffer(automaton, np.int32).reshape(-1, 3), passages)
-        bits[:, column] = np.bincount(owners, phrases, len(texts)) * np.log2(sample_bytes + 256)
-    return bits
+    automata = [np.frombuffer(automaton, np.int32).reshape(-1, 3) for _, _, automaton in model]
+    return count_phrases(automata, texts) * np.log2([sample_bytes + 256 for _, sample_bytes, _ in model])
 
 
 def _identify(batches: Iterator[pa.RecordBatch], shared_model: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -157,20 +195,24 @@ def _identify(batches: Iterator[pa.RecordBatch], shared_model: Broadcast) -> Ite
     names = np.array([lang for lang, _, _ in model], object)
     for batch in text_slices(batches, _SLICE_BYTES):
         texts = [normalize(text) for text in batch["text"].to_pylist()]
-        lengths, bits = np.array([len(text) for text in texts]), _code_lengths(texts, model)
+        lengths = np.array([len(text) for text in texts])
+        bits = _code_lengths(texts, model) / np.maximum(lengths, 1)[:, None]
         least = bits.min(axis=1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "lang_pred": pa.array(np.where(lengths > 0, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
                 "score": (lengths > 0) / np.exp2(least[:, None] - bits).sum(axis=1),
-                "bits_per_byte": pa.array(least / np.maximum(lengths, 1), mask=lengths == 0),
+                "bits_per_byte": pa.array(least, mask=lengths == 0),
             }
         )
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict each text's language: `doc_id`, `lang_pred`, its probability `score`, and its `bits_per_byte`.
+    """Predict each text's language: `doc_id`, `lang_pred`, its `score`, and its `bits_per_byte`.
+
+    The score is the winner's share of the likelihoods per byte. It doesn't grow with a text's length, so one threshold
+    can set aside mixed texts and unknown languages, for which it falls towards 1 / the number of languages.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if no language was learned. Ties
     go to the language whose name sorts first. Every row gives one row, also repeated ones and those without an

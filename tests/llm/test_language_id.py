@@ -13,15 +13,47 @@ from tests.support import frame, rows
 LABELLED = "lang string, text string"
 
 
+def plain_phrases(sample, text):
+    phrases, start = 0, 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
 @settings(deadline=None, max_examples=300)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=30))
-def test_phrases_are_the_longest_substrings_of_the_sample(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in sample)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    passage = np.frombuffer(text.encode().ljust(32, b"\0"), np.uint8)[:, None]
-    assert language_id.count_phrases(language_id.suffix_automaton(sample.encode()), passage).tolist() == [phrases]
+@given(st.text("abc", min_size=1, max_size=40), st.lists(st.tuples(st.text("abcd", max_size=30), st.integers(1, 400))))
+def test_phrases_are_the_longest_substrings_of_the_sample(sample, repeats):
+    sample, texts = sample.encode(), [unit.encode() * times for unit, times in [("a", 1), *repeats]]
+    phrases = language_id.count_phrases([language_id.suffix_automaton(sample)], texts)
+    assert phrases.tolist() == [[plain_phrases(sample, text)] for text in texts]
+
+
+def test_predictions_are_those_of_parsing_whole_texts_by_substring_search():
+    # Three made-up languages, each with one passage, which is then its whole sample.
+    letters = {"one": "abcdef", "three": "cdefgh", "two": "efghij"}
+    samples = {lang: " ".join(words(25 + len(lang), lang, letters[lang])) for lang in letters}
+    texts = [" ".join(words(20 * n + 1, n, alphabet)) for n, alphabet in enumerate(8 * [*letters.values(), "adgj"])]
+    model = language_id.fit(frame(LABELLED, list(samples.items())))
+    for row in language_id.identify(documents(list(enumerate(texts))), model).collect():
+        text = texts[row.doc_id]
+        bits = np.array([plain_phrases(known, text) * np.log2(len(known) + 256) for known in samples.values()])
+        odds = np.exp2(-bits / len(text))
+        assert row.lang_pred == list(samples)[bits.argmin()]
+        assert (row.score, row.bits_per_byte) == pytest.approx((odds.max() / odds.sum(), bits.min() / len(text)))
+
+
+def test_one_threshold_sets_mixed_texts_aside_at_any_length():
+    def text(count, letters):
+        return " ".join(words(count, f"{count} {letters}", letters))
+
+    model = language_id.fit(frame(LABELLED, [(letters, text(3000, letters)) for letters in ("abcdef", "efghij")]))
+    pure = [(1, text(2 * count, "abcdef")) for count in (20, 200, 2000)]
+    mixed = [(0, f"{text(count, 'abcdef')} {text(count, 'efghij')}") for count in (20, 200, 2000)]
+    predicted = language_id.identify(documents(pure + mixed), model)
+    assert rows(predicted, "doc_id", "score > 0.8") == 3 * [(0, False)] + 3 * [(1, True)]
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
