@@ -1,5 +1,8 @@
 """The Bloom filter cascade against set membership, and url rules on urls that are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +56,28 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     assert "Join" not in plan(result) and "Exchange" not in plan(result)
 
 
+def test_verdicts_are_those_of_trying_every_rule_on_every_url(spark):
+    chance = random.Random(7)
+
+    def address(depth):
+        labels = chance.choices(["a", "b", "ab", "c", "big-casino", "org"], k=chance.randint(2, depth))
+        return ".".join(labels), "/" + "".join(chance.choices("xy/", k=chance.randrange(depth)))
+
+    def plainly_judged(host, path):
+        fitting = [
+            (len(domain + start), len(domain), verdict, domain + start)
+            for verdict, domain, start in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        *_, verdict, rule = max(fitting, default=("block" if "casino" in re.split("[.-]", host) else "allow", None))
+        return host, path, rule, verdict
+
+    rules = [(chance.choice(["allow", "block"]), *address(4)) for _ in range(200)]
+    pages = [address(6) for _ in range(3000)]
+    result = judged(spark, [f"https://{host.upper()}{path}?q=/x" for host, path in pages], rules)
+    assert ordered_rows(result, "host", "path", "rule", "verdict") == [plainly_judged(*page) for page in pages]
+
+
 def test_odd_rules(spark):
     rules = [("allow", "a.org", "/"), ("block", "A.org", "/"), ("block", "b.org", None), ("maybe", "c.org", "/")]
     result = judged(spark, ["x://a.org/", "x://b.org", "x://c.org/"], [*rules, *rules, ("block", None, "/")])
