@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom import session
+from feedloom.operators.frames import materialize_and_measure
+
+# About 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
 # Characters that `lower` may see: it changes A-Z among them and nothing else.
 _SAFE_TO_LOWER = r"\x00-\x7F\p{Ll}"
@@ -38,10 +42,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")).select("row.*")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `doc_id` is not among the dropped."""
-    # A partition's ids are tiny beside its texts. Hashing them spares the texts a sort.
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).hint("shuffle_hash")
+def without(docs: DataFrame, dropped: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """The documents, with all their columns, whose `doc_id` is not among the dropped.
+
+    The dropped are counted first. Up to `max_broadcast_ids` of them go to the texts, which then aren't shuffled.
+    """
+    ids, counts = materialize_and_measure(dropped.select(F.col("doc_id").alias("dropped_id")), ids=F.count("*"))
+    # Beyond that, a partition's ids are still tiny beside its texts. Hashing them spares the texts a sort.
+    ids = ids.hint("broadcast" if counts["ids"] <= max_broadcast_ids else "shuffle_hash")
     return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 

@@ -205,4 +205,4 @@ def grade(docs: DataFrame, model: QualityModel, min_grade: int, min_probability:
 def drop_rejected(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
     """The documents that `grade` keeps, once each (see `one_per_id`) and with all their columns."""
     docs = one_per_id(docs)
-    return without(docs, materialize(grade(docs, model, min_grade, min_probability).where("NOT kept").select("doc_id")))
+    return without(docs, grade(docs, model, min_grade, min_probability).where("NOT kept"))
