@@ -3,7 +3,8 @@
 The field labels the words that could be personal, those with a digit, an '@' or a capital first letter; all
 others are fixed as not personal and serve as context. Mentions of one word, or of one number however it is
 written, are joined by skip edges. So a name introduced once as "Dr. Okafor" is found wherever else it stands in
-that document, as is the local form of a phone number. Documents are tagged without a shuffle.
+that document, as is the local form of a phone number or a key that was once assigned to `token`. An e-mail address is
+likewise joined to the words that it spells. Documents are tagged without a shuffle.
 """
 
 import re
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 from feedloom.llm.corpus import texts_of
 from feedloom.llm.pii_examples import with_mentions
 from feedloom.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, is_card_number, pattern_spans
-from feedloom.llm.skip_chain import CHAIN, SKIP, Graph, SkipChainField
+from feedloom.llm.pii_words import KEY_PREFIXES, PERSON_VERBS, cue_class, names_in_mailbox, word_class
+from feedloom.llm.skip_chain import CHAIN, PART, SKIP, Graph, SkipChainField
 from feedloom.llm.steps import text_slices
 
-KINDS = (*PATTERN_KINDS, "name")
+KINDS = (*PATTERN_KINDS, "name", "secret")
 LABELS = (None, *KINDS)
 MAX_EXAMPLES = 600
 MAX_EXAMPLE_CHARS = 2000
 
 _SLICE_BYTES = 1024**2
-_FEATURES_PER_NODE = 7
+_FEATURES_PER_NODE = 10
+_MIN_KEY_LENGTH = 16
+_PERSON_VERBS = frozenset(PERSON_VERBS)
 # Numbers are similar if they end in this many equal digits, whatever precedes and separates them.
 _SIMILAR_DIGITS = 7
 _MIN_LOCAL_EVIDENCE = 0.4
@@ -43,62 +47,101 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
+def _spaced(text: str) -> str:
+    """The text at the same length, with values set apart from what they are assigned to, and without possessives."""
+    return text.replace("=", " ").replace('":"', '": ').replace("'s ", ",  ").replace("’s ", ",  ")
+
+
 def _describe(word: str) -> tuple[str, str, str] | None:
     """A candidate word's shape, its coarser class, and the key that it shares with similar words."""
     core = word.strip(_TRIMMED)
+    if len(core) >= _MIN_KEY_LENGTH and core.startswith(KEY_PREFIXES) and "@" not in core:
+        return "issued key", "issued key", core
     if core.isalpha() or not _HAS_DIGIT_OR_AT(core):
         core = core.lstrip("(")
-        return (f"Aa{min(len(core), 4)}", "word", core) if core[:1].isupper() and not core.isupper() else None
+        if not core[:1].isupper() or core.isupper():
+            return None
+        return ("Aa", "common", core) if word_class(core) == "common" else (f"Aa{min(len(core), 4)}", "word", core)
     digits, shape = digits_of(core), _LETTERS.sub("a", core).translate(_DIGITS_TO_NINE)
+    if "@" in shape and "a" in shape:
+        return shape, "address", core.lower()
     if "a" in shape:
-        return shape, "address" if "@" in shape else "code", core.lower()
+        return ("key", "key", core) if len(core) >= _MIN_KEY_LENGTH else (shape, "code", core.lower())
     return shape, "card" if is_card_number(digits) else f"{min(len(digits), 20)} digits", digits[-_SIMILAR_DIGITS:]
 
 
+def _cue_of(second_before: str, before: str) -> str | None:
+    """The class of cue that two words end in. Only an abbreviation's reaches across a full stop."""
+    found = cue_class(second_before.lower(), before.lower().strip(_TRIMMED))
+    return None if before.endswith((".", "!", "?")) and found not in ("title", "phone") else found
+
+
+def _could_be_one_name(word: str, following: str) -> bool:
+    if not (following[:1].isupper() and word.istitle() and word.isalpha()):
+        return False
+    return "common" not in (word_class(word), word_class(following.strip(_TRIMMED)))
+
+
+def _features(around: list[str], shape: str, group: str, key: str, vocabulary: set[str]) -> tuple[str, ...]:
+    """What the field sees of the fourth of six words. Both halves of a full name see what stands `around` it."""
+    third_before, second_before, before, word, after, second_after = around
+    cue, is_word = before.lower().strip(_TRIMMED), group == "word"
+    is_first_half, is_second_half = _could_be_one_name(word, after), _could_be_one_name(before, word)
+    introduced = _cue_of(third_before, second_before) if is_second_half else _cue_of(second_before, before)
+    last, verb = (after, second_after) if is_first_half else (word, after)
+    first_half = word if is_first_half else before if is_second_half else ""
+    return (
+        f"shape {shape}",
+        f"class {group}",
+        f"{is_word} after {cue}",
+        f"{is_word} after {second_before.lower()} {cue}",
+        f"{group} after sign {len(before) != len(cue) and not introduced}",
+        f"{shape} after number {cue[-1:].isdigit()}",
+        f"{group} also in lower case {is_word and key.lower() in vocabulary}",
+        f"{group} after a cue of {introduced}",
+        f"{group} before a verb of people {last[-1].isalpha() and verb.strip(_TRIMMED) in _PERSON_VERBS}",
+        f"{group} in a full name whose first half is {word_class(first_half)}",
+    )
+
+
 def _graph(texts: Sequence[str]) -> tuple[Graph, np.ndarray]:
     """The graph of some documents, and for each node: its document's number, its word's, and its first mention."""
     features, edges, places = [], [], []
     for number, text in enumerate(texts):
-        words, mentions = ["", "", *text.split()], {}
+        words, mentions, addresses = ["", "", "", *_spaced(text).split(), "", ""], {}, {}
         vocabulary = set(words)
         for at in [at for at, word in enumerate(words) if not (word.islower() and word.isalpha())]:
             if not (described := _describe(words[at])):
                 continue
-            shape, group, key = described
-            node, before, second_before = len(places), words[at - 1].lower(), words[at - 2].lower()
-            cue = before.strip(_TRIMMED)
-            features += (
-                f"shape {shape}",
-                f"class {group}",
-                f"{group == 'word'} after {cue}",
-                f"{group == 'word'} after {second_before} {cue}",
-                f"{group} after sign {before != cue}",
-                f"{shape} after number {cue[-1:].isdigit()}",
-                f"{group} also in lower case {group == 'word' and key.lower() in vocabulary}",
-            )
+            node, (_, group, key) = len(places), described
+            features += _features(words[at - 3 : at + 3], *described, vocabulary)
             earlier = mentions.setdefault(key, [])
-            follows_node = places and places[-1][:2] == (number, at - 3) and before[-1] not in ".,;:!?"
+            follows_node = places and places[-1][:2] == (number, at - 4) and words[at - 1][-1] not in ".,;:!?"
             if follows_node and earlier[-1:] != [node - 1]:
                 edges.append((node - 1, node, CHAIN))
             # The n-th mention is joined to mention n / 2, so edges stay few and paths between mentions short.
             if earlier:
                 edges.append((earlier[(len(earlier) - 1) // 2], node, SKIP))
+            elif group == "address":
+                addresses.update(dict.fromkeys(names_in_mailbox(key), node))
             earlier.append(node)
-            places.append((number, at - 2, earlier[0]))
+            places.append((number, at - 3, earlier[0]))
+        spelled = (name for name in addresses if name in mentions and name.lower() not in vocabulary)
+        edges += [(addresses[name], mentions[name][0], PART) for name in spelled]
     hashed = np.fromiter(map(crc32, map(str.encode, features)), np.int64, len(features))
     graph = Graph(hashed.reshape(-1, _FEATURES_PER_NODE), np.array(edges, np.int64).reshape(-1, 3))
     return graph, np.array(places, np.int64).reshape(-1, 3)
 
 
 def _marginals(field: SkipChainField, graph: Graph, first_mentions: np.ndarray) -> np.ndarray:
-    """Label probabilities, with skip edges only among mentions of which one looks personal where it stands.
+    """Label probabilities, with skip edges only among mentions of which one looks personal without them.
 
     Otherwise the mentions of a word that is merely frequent could talk each other into being a name.
     """
-    is_chain = graph.edges[:, 2] == CHAIN
-    is_suspect = 1 - field.marginals(Graph(graph.features, graph.edges[is_chain]))[0] > _MIN_LOCAL_EVIDENCE
+    is_direct = graph.edges[:, 2] != SKIP
+    is_suspect = 1 - field.marginals(Graph(graph.features, graph.edges[is_direct]))[0] > _MIN_LOCAL_EVIDENCE
     is_anchored = np.isin(first_mentions[graph.edges[:, 0]], first_mentions[is_suspect])
-    return field.marginals(Graph(graph.features, graph.edges[is_chain | is_anchored]))
+    return field.marginals(Graph(graph.features, graph.edges[is_direct | is_anchored]))
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +173,14 @@ def fit(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int =
         for span in spans or []:
             if span and span.kind in KINDS:
                 labels[span.start : span.end] = LABELS.index(span.kind)
-        word_labels.append([labels[word.start() : word.end()].max() for word in _WORD.finditer(text)])
+        word_labels.append([labels[word.start() : word.end()].max() for word in _WORD.finditer(_spaced(text))])
     labels = np.array([word_labels[number][word] for number, word, _ in places], np.int64)
     return SkipChainField.fit(graph, labels, len(LABELS))
 
 
 def _added_spans(text: str, tagged: Sequence[Sequence[int]], proven: list[Span]) -> list[Span]:
     """Spans for the (word number, label) that lie outside proven spans; neighbours of one kind become one span."""
-    words, taken, spans = list(_WORD.finditer(text)), np.zeros(len(text), bool), []
+    words, taken, spans = list(_WORD.finditer(_spaced(text))), np.zeros(len(text), bool), []
     for _, start, end in proven:
         taken[start:end] = True
     for number, label in tagged:

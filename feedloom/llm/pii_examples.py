@@ -1,68 +1,135 @@
 """Labelled examples of personal data for a corpus that has no labels.
 
-Patterns label what they can prove. Generated mentions add what they can't: names, and numbers written in
-other ways, each once with a cue and then again without one, beside look-alikes that are not personal.
-All of it is made up from random digits and the text's own words.
+Patterns label what they can prove, and the corpus's own e-mail addresses the names that they spell. Generated mentions
+add the rest: names, secrets, and numbers written in other ways, each once with some evidence and then again without,
+beside look-alikes that are not personal. All of it is made up from random characters and the text's own words.
 """
 
 import random
 import re
+import string
 
 from feedloom.llm.pii_patterns import Span, passes_luhn, pattern_spans
+from feedloom.llm.pii_words import COMMON_WORDS, CUES, GIVEN_NAMES, KEY_PREFIXES, PERSON_VERBS, names_in_mailbox
 
-# Words that introduce a mention of each kind, and a number that is not personal.
-CUES = {
-    "name": ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "name is", "signed by", "Herr", "Frau", "Mme", "Sra."),
-    "phone": ("phone", "Tel.", "telephone:", "call", "mobile:", "fax", "call me at"),
-    "card": ("card", "Visa", "Mastercard", "card number"),
-    None: ("order", "invoice", "ticket", "page", "version", "ISBN", "serial", "in", ""),
-}
 # How numbers that are not personal look; '#' is any digit.
 PLAIN_NUMBERS = ("##", "####", "##,###", "#.#", "#.#.#", "###-####", "###-###-####", "####-##-##", "#" * 16)
 
 _WORD = re.compile(r"[^\W\d_]{3,12}")
+_ALPHANUMERIC = string.ascii_letters + string.digits
 
+# One mention of an entity: what is written before it, the mention itself, what is written after it, and its kind.
+Mention = tuple[str, str, str, str | None]
 
-def _fill(pattern: str, chance: random.Random) -> str:
-    return "".join(str(chance.randrange(10)) if character == "#" else character for character in pattern)
 
+class _Inventor:
+    """Makes up entities, each as its mentions. The first comes with evidence of what it is, and the others without."""
 
-def _forms(kind: str | None, words: list[str], chance: random.Random) -> list[str]:
-    """Ways to write one entity. The first is written with a cue."""
-    given, family = ((chance.choice(words)[:4] + chance.choice(words)[-4:]).capitalize() for _ in range(2))
-    if kind == "name":
-        return [f"{given} {family}", f"{given} {family}", given, family] if chance.random() < 0.6 else [family, family]
-    if kind == "phone":
-        area, exchange, line = _fill("### ### ####", chance).split()
+    def __init__(self, chance: random.Random, words: list[str]):
+        self._chance, self._words, self._pick = chance, words, chance.choice
+
+    def _digits(self, pattern: str) -> str:
+        return "".join(self._pick(string.digits) if character == "#" else character for character in pattern)
+
+    def _word(self) -> str:
+        return (self._pick(self._words)[:4] + self._pick(self._words)[-4:]).capitalize()[: self._pick((3, 5, 8, 8))]
+
+    def _code(self, lengths: tuple[int, ...]) -> str:
+        alphabet = self._pick((string.hexdigits[:16], _ALPHANUMERIC))
+        return "".join(self._chance.choices(alphabet, k=self._pick(lengths) - 2)) + self._digits("a#")
+
+    def _cue(self, *classes: str) -> str:
+        return f"{self._pick(CUES[self._pick(classes)])} "
+
+    def _mentions(self, kind: str | None, before: str, forms: list[str], after: str = "") -> list[Mention]:
+        again = self._chance.choices(forms, k=self._chance.randrange(3))
+        return [(before, forms[0], after, kind), *(("", form, "", kind) for form in again)]
+
+    def person(self) -> list[Mention]:
+        """A name that follows a cue, comes before a verb of people, or starts with a common given name."""
+        evidence = self._pick(("cue", "cue", "verb", "given"))
+        is_known = evidence == "given" or self._chance.random() < 0.2
+        given, family = self._pick(GIVEN_NAMES) if is_known else self._word(), self._word()
+        is_full = evidence == "given" or self._chance.random() < 0.6
+        forms = [f"{given} {family}", given, family] if is_full else [self._pick((given, family))]
+        before = self._cue("title", "person") if evidence == "cue" else self._pick(("", f"{self._pick(COMMON_WORDS)} "))
+        return self._mentions("name", before, forms, f" {self._pick(PERSON_VERBS)}" if evidence == "verb" else "")
+
+    def mailbox_owner(self) -> list[Mention]:
+        """A name of which the only evidence is an address elsewhere in the text."""
+        given, family = self._word(), self._word()
+        mailbox = self._pick((f"{given}.{family}", f"{given}_{family}", given[0] + family, family))
+        if not mailbox.isascii():
+            return []
+        forms = self._pick(([f"{given} {family}", family], [family]))
+        return [*self._mentions("name", "", forms), ("", f"{mailbox.lower()}@mail.example", "", None)]
+
+    def phone(self) -> list[Mention]:
+        """A phone number in its international and local forms."""
+        area, exchange, line = self._digits("### ### ####").split()
         forms = [f"+1 ({area}) {exchange}-{line}", f"({area}) {exchange}-{line}", f"{area}-{exchange}-{line}"]
-        full = chance.choice([*forms, f"+44{area}{exchange}{line}"])
-        return [full, *forms, f"{exchange}-{line}", f"{area}.{exchange}.{line}"]
-    if kind == "card":
-        start = _fill("#" * 15, chance)
-        number = next(start + digit for digit in "0123456789" if passes_luhn(start + digit))
+        first = self._pick([*forms, f"+44{area}{exchange}{line}"])
+        local = [f"{exchange}-{line}", f"{area}.{exchange}.{line}"]
+        return self._mentions("phone", self._cue("phone"), [first, *forms, *local])
+
+    def card(self) -> list[Mention]:
+        """A card number with several separators."""
+        start = self._digits("#" * 15)
+        number = next(start + digit for digit in string.digits if passes_luhn(start + digit))
         groups = [number[at : at + 4] for at in range(0, 16, 4)]
-        return [number, number, *(separator.join(groups) for separator in "-./")]
-    number = _fill(chance.choice(PLAIN_NUMBERS), chance)
-    return 2 * chance.choices([number, given, f"{given} {family}"], weights=(3, 1, 1))
+        return self._mentions("card", self._cue("card"), [number, *(separator.join(groups) for separator in "-./")])
+
+    def secret(self) -> list[Mention]:
+        """A key with a well-known prefix, or a key or password that follows a cue or is assigned to one."""
+        if self._chance.random() < 0.25:
+            return self._mentions("secret", "", [self._pick(KEY_PREFIXES) + self._code((16, 24, 36))])
+        sign, quote = self._pick((" ", ": ", "=", " = ")), self._pick(("", "", '"', "'"))
+        before = self._cue("secret").strip() + sign + quote
+        return self._mentions("secret", before, [self._code((7, 9, 12, 20, 32, 40, 64))], quote)
+
+    def plain_code(self) -> list[Mention]:
+        """A number, an identifier or a checksum."""
+        code = self._pick((self._digits(self._pick(PLAIN_NUMBERS)),) * 2 + (self._code((7, 12, 32, 40, 64)),))
+        return self._mentions(None, self._pick((self._cue("identifier"),) * 3 + ("",)), [code])
+
+    def plain_words(self) -> list[Mention]:
+        """Capitalised words that name no person, some of them where a name could stand."""
+        if self._chance.random() < 0.5:
+            forms = (self._word(), f"{self._word()} {self._word()}", self._pick(GIVEN_NAMES))
+            return self._mentions(None, self._pick(("", "", f"{self._pick(COMMON_WORDS)} ")), [self._pick(forms)])
+        before, after = self._pick(((self._cue("person"), ""), ("", f" {self._pick(PERSON_VERBS)}")))
+        return self._mentions(None, before, [self._pick(COMMON_WORDS)], after)
+
+    def entity(self) -> list[Mention]:
+        """The mentions of an entity of any kind."""
+        kinds = (self.person, self.mailbox_owner, self.phone, self.card, self.secret, self.plain_code, self.plain_words)
+        return self._chance.choices(kinds, weights=(4, 1.5, 2, 1, 2, 4, 4))[0]()
+
+
+def mailbox_owners(text: str, proven: list[Span]) -> list[Span]:
+    """The capitalised words that an e-mail address of the text spells, unless it also has them in lower case."""
+    names = {name for kind, start, end in proven if kind == "email" for name in names_in_mailbox(text[start:end])}
+    names -= {word.capitalize() for word in text.split() if word.islower()}
+    return [("name", *word.span()) for word in re.finditer(r"(?<!\S)\w+\b(?!\S*@)", text) if word[0] in names]
 
 
-def with_mentions(text: str, entities: int = 4) -> tuple[str, list[Span]]:
+def with_mentions(text: str, entities: int = 6) -> tuple[str, list[Span]]:
     """The text with mentions of some entities inserted between its words, and the spans of all its personal data.
 
     The same text always gives the same example.
     """
-    chance, words, parts = random.Random(text), _WORD.findall(text) or ["sample", "words"], text.split(" ")
+    chance, parts = random.Random(text), text.split(" ")
+    inventor = _Inventor(chance, _WORD.findall(text) or ["sample", "words"])
     gaps = [at for at in range(1, len(parts)) if parts[at].isalpha()] or [len(parts)]
-    inserts = []
-    for kind in chance.choices(list(CUES), weights=(3, 2, 1, 5), k=entities):
-        first, *others = _forms(kind, words, chance)
-        inserts.append((chance.choice(gaps), chance.choice(CUES[kind]), first, kind))
-        inserts += [(chance.choice(gaps), "", form, kind) for form in chance.choices(others, k=chance.randrange(3))]
+    # Some mentions open the text, or the field would learn that its first word is never personal.
+    gaps += [0] * (len(gaps) // 20)
+    inserts = [(chance.choice(gaps), *mention) for _ in range(entities) for mention in inventor.entity()]
     written, spans, done = "", [], 0
-    for gap, cue, form, kind in sorted(inserts, key=lambda insert: insert[0]):
-        written += "".join(f"{part} " for part in parts[done:gap]) + (cue and f"{cue} ")
+    for gap, before, form, after, kind in sorted(inserts, key=lambda insert: insert[0]):
+        written += "".join(f"{part} " for part in parts[done:gap]) + before
         if kind:
             spans.append((kind, len(written), len(written) + len(form)))
-        written, done = f"{written}{form}{chance.choice(('', '', ',', '.'))} ", gap
+        written, done = f"{written}{form}{after}{chance.choice(('', '', ',', '.'))} ", gap
     written += " ".join(parts[done:])
-    return written, spans + pattern_spans(written)
+    proven = pattern_spans(written)
+    return written, [*sorted({*spans, *mailbox_owners(written, proven)}), *proven]

@@ -98,6 +98,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(written("proven")).alias("base_sha256"),
         F.concat_ws(",", written("spans")).alias("spans"),
         (F.size("spans") - F.size("proven")).cast("long").alias("n_added"),
+        (F.size("spans") > 0).alias("has_pii"),
     )
 
 

@@ -1,14 +1,15 @@
 """A skip-chain conditional random field, after Sutton and McCallum, with loopy belief propagation.
 
 Nodes are tokens. Chain edges join neighbours, and skip edges join distant tokens that are equal or similar,
-so that evidence at one mention reaches the others. Many documents form one graph and are handled at once.
+so that evidence at one mention reaches the others. A skip edge from a token to one that it has as a part, such as
+from an address to a name, has potentials of its own. Many documents form one graph and are handled at once.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-CHAIN, SKIP = 0, 1
+EDGE_KINDS = CHAIN, SKIP, PART = range(3)
 
 _MAX_SWEEPS = 30
 _TRAINING_SWEEPS = 6
@@ -19,7 +20,7 @@ _MIN_FEATURE_COUNT = 3
 
 @dataclass(frozen=True)
 class Graph:
-    """A row of feature numbers per node, and a row (first node, second node, `CHAIN` or `SKIP`) per edge."""
+    """A row of feature numbers per node, and a row (first node, second node, one of `EDGE_KINDS`) per edge."""
 
     features: np.ndarray
     edges: np.ndarray
@@ -99,7 +100,7 @@ class SkipChainField:
         """Maximize the likelihood of the nodes' labels under an L2 `penalty`, by Adam with a falling step size."""
         seen, counts = np.unique(graph.features, return_counts=True)
         known = seen[counts >= _MIN_FEATURE_COUNT]
-        field = cls(known, np.zeros((label_count, len(known))), np.zeros((2, label_count, label_count)))
+        field = cls(known, np.zeros((label_count, len(known))), np.zeros((len(EDGE_KINDS), label_count, label_count)))
         columns = field._columns(graph.features)
         moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (field.weights, field.couplings)]
         for step in range(steps):

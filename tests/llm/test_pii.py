@@ -14,10 +14,11 @@ from hypothesis import strategies as st
 
 from feedloom.llm import pii
 from feedloom.llm.corpus import read_table
-from feedloom.llm.pii_examples import with_mentions
+from feedloom.llm.pii_examples import mailbox_owners, with_mentions
 from feedloom.llm.pii_patterns import passes_luhn, pattern_spans
-from feedloom.llm.skip_chain import CHAIN, SKIP, Graph, SkipChainField
+from feedloom.llm.skip_chain import CHAIN, EDGE_KINDS, SKIP, Graph, SkipChainField
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.labelled_texts import labelled_texts
 from tests.support import rows
 
 PLAIN_PATTERNS = {
@@ -40,7 +41,7 @@ def redacted(field, *texts):
 
 
 def without_skip_edges(field):
-    return replace(field, couplings=field.couplings * (np.arange(2) == CHAIN)[:, None, None])
+    return replace(field, couplings=field.couplings * (np.array(EDGE_KINDS) == CHAIN)[:, None, None])
 
 
 @settings(deadline=None, max_examples=500)
@@ -98,6 +99,30 @@ def test_skip_edges_improve_held_out_accuracy(spark, field, large_sample_dir):
     assert f_score(field) > max(0.9, f_score(without_skip_edges(field)) + 0.05)
 
 
+def test_names_and_secrets_in_texts_that_the_generator_did_not_write(field):
+    texts, labels = zip(*labelled_texts())
+    wanted = {(number, *span) for number, spans in enumerate(labels) for span in spans}
+
+    def recall_and_precision(field):
+        tagged = pii.find_personal_data(documents(list(enumerate(texts))), field).collect()
+        found = {(row.doc_id, *span) for row in tagged for span in row.spans if span.kind in ("name", "secret")}
+        return len(found & wanted) / len(wanted), len(found & wanted) / len(found)
+
+    recall, precision = recall_and_precision(field)
+    assert len(texts) >= 50 and recall >= 0.9 and precision >= 0.8
+    assert recall_and_precision(without_skip_edges(field))[0] < recall - 0.2
+
+
+def test_an_address_gives_away_the_name_that_it_spells(field):
+    text = "Ines Varga left. The rest is with ines.varga@mail.example and the.team@mail.example, not Vargas."
+    assert mailbox_owners(text, pattern_spans(text)) == [("name", 0, 4), ("name", 5, 10)]
+    assert redacted(field, text, "Ines Varga left.", "Dear Customer, welcome") == [
+        "<name> left. The rest is with <email> and <email>, not Vargas.",
+        "Ines Varga left.",
+        "Dear Customer, welcome",
+    ]
+
+
 def test_prose_without_digits_is_left_alone(spark, field, large_sample_dir):
     clean = read_table(spark, large_sample_dir, "documents").where("text NOT RLIKE '[0-9]{3}|@'")
     assert pii.find_personal_data(clean, field).where("size(spans) > size(proven)").count() <= 0.001 * clean.count()

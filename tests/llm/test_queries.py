@@ -49,6 +49,6 @@ def test_digests_of_pieces_and_personal_data(spark, tmp_path):
         (2, 0, digest(""), digest(""), 0),
     ]
     assert rows(queries.personal_data(spark, str(tmp_path))) == [
-        (1, 1, 0, 0, 1, digest("email:22:38,phone:2:17"), "email:22:38,phone:2:17", 0),
-        (2, 0, 0, 0, 0, digest(""), "", 0),
+        (1, 1, 0, 0, 1, digest("email:22:38,phone:2:17"), "email:22:38,phone:2:17", 0, True),
+        (2, 0, 0, 0, 0, digest(""), "", 0, False),
     ]
