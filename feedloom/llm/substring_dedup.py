@@ -39,7 +39,7 @@ _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(25
 _HASHED_BYTES = 16
 # How many cut radii a run is extended at most. Few chunks are that long.
 _REACH = 8
-_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 def gear_hashes(text: bytes) -> np.ndarray:
@@ -167,40 +167,44 @@ def _extended_runs(text: bytes, edges: list[dict]) -> list[tuple[int, int]]:
 
 def _true_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the ranges of true flags start and end."""
-    changes = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    (changes,) = (padded[1:] != padded[:-1]).nonzero()
     return changes[::2], changes[1::2]
 
 
 def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return _true_ranges(_IN_WORD.take(np.frombuffer(text, np.uint8)))
+    return _true_ranges(np.frombuffer(text.translate(_IN_WORD), bool))
 
 
 def _private_stretches(
-    text: bytes, cuts: list[int], shared_starts: list[int], radius: int
+    text: bytes, cuts: list[int], shared_starts: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of stretches that no other document has: unshared chunks with all that decides their cuts."""
-    inner_cuts, hashes = np.array(cuts[1:-1], np.int64), gear_hashes(text)
-    starts, ends = inner_cuts[:-1], inner_cuts[1:]
+    places, hashes, is_shared = np.array(cuts), gear_hashes(text), np.zeros(len(cuts), bool)
+    is_shared[places.searchsorted(shared_starts)] = True
+    starts, ends = places[1:-2], places[2:-1]
     # A cut that ties with a hash before it depends on earlier cuts, so another document may be cut elsewhere.
     is_certain = (hashes[starts[:, None] - np.arange(2, radius + 2)] > hashes[starts - 1, None]).all(axis=1)
-    is_private = is_certain & ~np.isin(starts, shared_starts)
+    is_private = is_certain & ~is_shared[1:-2]
     return starts[is_private] - radius - _HASHED_BYTES, ends[is_private] + radius
 
 
-def _settle_text(text: bytes, shared_starts: list[int], edges: list[dict], min_words: int, radius: int) -> tuple:
+def _settle_text(text: bytes, shared_starts: np.ndarray, edges: list[dict], min_words: int, radius: int) -> tuple:
     """A text's number of chunks, its passages' bounds, and its open windows' first words, lengths and digests."""
     cuts, (starts, ends) = cut_points(text, radius), _word_bounds(text)
     ends = ends[min_words - 1 :]
     starts = starts[: len(ends)]
-    private_starts, private_ends = _private_stretches(text, cuts, shared_starts, radius)
-    is_open = np.append(private_ends, len(text) + 1)[np.searchsorted(private_starts, starts)] > ends
-    bounds = []
+    is_open, bounds = np.ones(len(starts), bool), []
     for start, end in _extended_runs(text, edges):
         first, after = starts.searchsorted(start), ends.searchsorted(end, "right")
         if first < after:
             bounds += [first, after + min_words - 1]
             # Later documents needn't hear of these windows either: the holder has them.
             is_open[first:after] = False
+    if is_open.any():
+        private_starts, private_ends = _private_stretches(text, cuts, shared_starts, radius)
+        is_open &= np.append(private_ends, len(text) + 1)[private_starts.searchsorted(starts)] > ends
     words = np.flatnonzero(is_open).astype(np.int32)
     digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts[words].tolist(), ends[words].tolist())]
     lengths = (ends[words] - starts[words]).astype(np.int32)
@@ -209,8 +213,9 @@ def _settle_text(text: bytes, shared_starts: list[int], edges: list[dict], min_w
 
 def _settle(batches: Iterator[pa.RecordBatch], min_words: int, radius: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        rows = zip(utf8_texts(batch), batch["shared_starts"].to_pylist(), batch["edges"].to_pylist())
-        settled = (_settle_text(text, starts or [], edges or [], min_words, radius) for text, starts, edges in rows)
+        shared_starts = batch["shared_starts"].fill_null([]).to_numpy(zero_copy_only=False)
+        rows = zip(utf8_texts(batch), shared_starts, batch["edges"].to_pylist())
+        settled = (_settle_text(text, starts, edges or [], min_words, radius) for text, starts, edges in rows)
         counts, *lists = zip(*settled)
         yield pa.record_batch(
             [batch["doc_id"], pa.array(counts, pa.int64()), batch["repeated"].fill_null(0), *map(list_array, lists)],
