@@ -1,8 +1,8 @@
 """Finding personal data: patterns for what they can prove, and a skip-chain CRF for the rest.
 
-The field labels the words that could be personal, those with a digit, an '@' or a capital first letter; all
-others are fixed as not personal and serve as context. Mentions of one word, or of one number however it is
-written, are joined by skip edges. So a name introduced once as "Dr. Okafor" is found wherever else it stands in
+The field labels the words that could be personal: those with a digit or an '@', and capitalised ones that aren't
+common words. All others are fixed as not personal and serve as context. Mentions of one word, or of one number however
+it is written, are joined by skip edges. So a name introduced once as "Dr. Okafor" is found wherever else it stands in
 that document, as is the local form of a phone number or a key that was once assigned to `token`. An e-mail address is
 likewise joined to the words that it spells. Documents are tagged without a shuffle.
 """
@@ -59,9 +59,8 @@ def _describe(word: str) -> tuple[str, str, str] | None:
         return "issued key", "issued key", core
     if core.isalpha() or not _HAS_DIGIT_OR_AT(core):
         core = core.lstrip("(")
-        if not core[:1].isupper() or core.isupper():
-            return None
-        return ("Aa", "common", core) if word_class(core) == "common" else (f"Aa{min(len(core), 4)}", "word", core)
+        could_be_name = core[:1].isupper() and not core.isupper() and word_class(core) != "common"
+        return (f"Aa{min(len(core), 4)}", "word", core) if could_be_name else None
     digits, shape = digits_of(core), _LETTERS.sub("a", core).translate(_DIGITS_TO_NINE)
     if "@" in shape and "a" in shape:
         return shape, "address", core.lower()

@@ -1,8 +1,9 @@
 """Labelled examples of personal data for a corpus that has no labels.
 
-Patterns label what they can prove, and the corpus's own e-mail addresses the names that they spell. Generated mentions
-add the rest: names, secrets, and numbers written in other ways, each once with some evidence and then again without,
-beside look-alikes that are not personal. All of it is made up from random characters and the text's own words.
+Patterns label what they can prove. The corpus's own e-mail addresses label the names that they spell, and its
+assignments the long keys in them. Generated mentions add the rest: names, secrets, and numbers written in other ways,
+each once with some evidence and then again without, beside look-alikes that are not personal. These are made up from
+random characters and the text's own words.
 """
 
 import random
@@ -10,12 +11,13 @@ import re
 import string
 
 from feedloom.llm.pii_patterns import Span, passes_luhn, pattern_spans
-from feedloom.llm.pii_words import COMMON_WORDS, CUES, GIVEN_NAMES, KEY_PREFIXES, PERSON_VERBS, names_in_mailbox
+from feedloom.llm.pii_words import CUES, GIVEN_NAMES, KEY_PREFIXES, PERSON_VERBS, names_in_mailbox
 
 # How numbers that are not personal look; '#' is any digit.
 PLAIN_NUMBERS = ("##", "####", "##,###", "#.#", "#.#.#", "###-####", "###-###-####", "####-##-##", "#" * 16)
 
 _WORD = re.compile(r"[^\W\d_]{3,12}")
+_ASSIGNED_KEY = re.compile(rf"""(?i)(?:{"|".join(CUES["secret"])})["']? ?[=:] ?["']?((?=[a-z]*[0-9])\w{{16,}})""")
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 # One mention of an entity: what is written before it, the mention itself, what is written after it, and its kind.
@@ -32,7 +34,9 @@ class _Inventor:
         return "".join(self._pick(string.digits) if character == "#" else character for character in pattern)
 
     def _word(self) -> str:
-        return (self._pick(self._words)[:4] + self._pick(self._words)[-4:]).capitalize()[: self._pick((3, 5, 8, 8))]
+        # The stray letter keeps it from being one of the text's own words, which would then be labelled both ways.
+        word = self._pick(self._words)[:2] + self._pick(string.ascii_lowercase) + self._pick(self._words)[-4:]
+        return word.capitalize()[: self._pick((3, 5, 7, 7))]
 
     def _code(self, lengths: tuple[int, ...]) -> str:
         alphabet = self._pick((string.hexdigits[:16], _ALPHANUMERIC))
@@ -52,7 +56,7 @@ class _Inventor:
         given, family = self._pick(GIVEN_NAMES) if is_known else self._word(), self._word()
         is_full = evidence == "given" or self._chance.random() < 0.6
         forms = [f"{given} {family}", given, family] if is_full else [self._pick((given, family))]
-        before = self._cue("title", "person") if evidence == "cue" else self._pick(("", f"{self._pick(COMMON_WORDS)} "))
+        before = self._cue("title", "person") if evidence == "cue" else ""
         return self._mentions("name", before, forms, f" {self._pick(PERSON_VERBS)}" if evidence == "verb" else "")
 
     def mailbox_owner(self) -> list[Mention]:
@@ -93,17 +97,13 @@ class _Inventor:
         return self._mentions(None, self._pick((self._cue("identifier"),) * 3 + ("",)), [code])
 
     def plain_words(self) -> list[Mention]:
-        """Capitalised words that name no person, some of them where a name could stand."""
-        if self._chance.random() < 0.5:
-            forms = (self._word(), f"{self._word()} {self._word()}", self._pick(GIVEN_NAMES))
-            return self._mentions(None, self._pick(("", "", f"{self._pick(COMMON_WORDS)} ")), [self._pick(forms)])
-        before, after = self._pick(((self._cue("person"), ""), ("", f" {self._pick(PERSON_VERBS)}")))
-        return self._mentions(None, before, [self._pick(COMMON_WORDS)], after)
+        """Capitalised words that name no person."""
+        return self._mentions(None, "", [self._pick((self._word(), f"{self._word()} {self._word()}"))])
 
     def entity(self) -> list[Mention]:
         """The mentions of an entity of any kind."""
         kinds = (self.person, self.mailbox_owner, self.phone, self.card, self.secret, self.plain_code, self.plain_words)
-        return self._chance.choices(kinds, weights=(4, 1.5, 2, 1, 2, 4, 4))[0]()
+        return self._chance.choices(kinds, weights=(4, 1.5, 2, 1, 2, 4, 2))[0]()
 
 
 def mailbox_owners(text: str, proven: list[Span]) -> list[Span]:
@@ -132,4 +132,5 @@ def with_mentions(text: str, entities: int = 6) -> tuple[str, list[Span]]:
         written, done = f"{written}{form}{after}{chance.choice(('', '', ',', '.'))} ", gap
     written += " ".join(parts[done:])
     proven = pattern_spans(written)
+    spans += [("secret", *key.span(1)) for key in _ASSIGNED_KEY.finditer(written)]
     return written, [*sorted({*spans, *mailbox_owners(written, proven)}), *proven]

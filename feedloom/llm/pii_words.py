@@ -1,4 +1,4 @@
-"""Word lists that the field sees as features. How much each counts is learned."""
+"""Word lists for finding personal data. Common words are never names; how much the others count is learned."""
 
 import re
 
