@@ -151,6 +151,18 @@ def test_a_crowd_of_templated_lines_takes_few_comparisons_and_hides_no_variant(m
     assert sum(pairs.count() for pairs in compared) < 3 * line_dedup.DEFAULT_SIMILARITY.crowd * len(lines)
 
 
+def test_similar_lines_that_share_only_a_crowded_block_are_found(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE", 16)
+    # Made-up lines with a common start. A variant has a wrong letter at every ninth place behind it.
+    chance = random.Random(4)
+    lines = ["x" * 40 + "".join(chance.choices("abcdefghijklmnop", k=size)) for size in (50, 260) for _ in range(40)]
+    variants = [line[:40] + "".join(c if at % 9 else "0" for at, c in enumerate(line[40:])) for line in lines[::4]]
+    records = list(enumerate(lines + variants))
+    expected = list(brute_force(records))
+    assert [doc_id for doc_id, _, dropped, _ in expected if dropped] == list(range(len(lines), len(records)))
+    assert rows(line_dedup.remove_repeated_lines(documents(records))) == expected
+
+
 def test_lines_that_differ_in_one_word_are_all_found(results):
     assert results["variants"] == [(doc_id, [1]) for doc_id, _ in VARIANTS]
 
