@@ -70,7 +70,8 @@ def rolling_domains(
     def combine(rows: DataFrame, closed_until: Column) -> DataFrame:
         replaces = F.col("incoming") & (F.col("window_end") > closed_until)
         sums = (F.coalesce(F.sum(F.when(replaces, F.col(name))), F.sum(name)).alias(name) for name in totals)
-        return rows.groupBy("window_start", "window_end", "domain").agg(*sums)
+        # A key has at most two rows, so summing before the shuffle would only hold each file's rows in memory.
+        return rows.repartition("window_start", "domain").groupBy("window_start", "window_end", "domain").agg(*sums)
 
     stories = with_domain(story_content.where("content_type = 'story' AND posted_at IS NOT NULL"))
     shares = stories.selectExpr(

@@ -77,6 +77,9 @@ class WindowWriter(DataStreamWriter):
         self._length, self._delay_seconds = F.lit(timedelta(hours=windows.hours)), int(delay.total_seconds())
         columns, events = [*windows.keys, *windows.measures], events.where("event_time IS NOT NULL")
         self._measures_type = events.select(*windows.measures).schema.toNullable()
+        if windows.hours > 1:
+            # Each event becomes many windows, and a file holds millions of events. Deal them out before that.
+            events = events.select("event_time", *columns).repartition(F.to_date("event_time"), *windows.keys)
         on_time = events.withWatermark("event_time", f"{self._delay_seconds} seconds")
         closed = windows.aggregated(on_time, F.window("event_time", f"{windows.hours} hours", "1 hour"))
         both = closed.select("window.start", *columns).unionByName(

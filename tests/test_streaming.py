@@ -187,6 +187,20 @@ def test_window_totals_are_not_doubled_by_a_restart(warehouse, inbox, run_with_a
     assert windows == [(ago(hours=3), 1, 2), (ago(hours=2), 2, 7), (ago(hours=1), 1, 5)]
 
 
+def test_the_stories_of_one_file_are_dealt_out_before_they_become_windows(warehouse, inbox, writes, set_conf):
+    set_conf("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    landed = inbox("story_content")
+    landed.land(*(story(n, posted_at=ago(hours=n), url=f"{n}.example") for n in range(10)))
+    writer = totals.rolling_domains(warehouse, landed.stream)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    writer.store_open_windows()
+    before_windows = query._jsq.explainInternal(False).partition("Expand")[2]
+    assert "Exchange hashpartitioning" in before_windows
+    merges = [steps for steps, _ in writes if "Exchange hashpartitioning(window_start" in steps]
+    assert merges and not any("partial_sum" in steps.partition("hashpartitioning(window_start")[2] for steps in merges)
+
+
 def test_open_hours_live_in_the_state_store_and_a_closed_hour_is_written_once(warehouse, inbox):
     landed = inbox("metric_readings")
     writer = ingest.to_snapshots(warehouse, landed.stream, delay=timedelta(minutes=30))
