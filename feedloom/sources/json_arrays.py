@@ -4,71 +4,110 @@ Spark's JSON reader takes such a file whole, and rewrites its numbers. Here a fi
 between its commas. A comma separates elements if it lies outside all strings and inside one bracket, and members if
 inside two, which running sums of the quotes and brackets before it tell.
 
-No task sums over a whole file. A split can't know whether it starts inside a string, so it counts its brackets both
-ways, and a running sum over those totals, one row per split, gives each split the state that it starts in.
+No task sums over a whole file. Consecutive pieces are joined into chunks where they are read. A chunk can't know
+whether it starts inside a string, so it counts its brackets both ways, and a running sum over those totals, one row
+per chunk, gives each chunk the state that it starts in.
 """
 
+import re
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize
 
+# Executors get this module's functions with their tasks, so they don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEPARATOR = ","
 
 # Stands for the commas between members while an element is put together. JSON has no bare control characters.
 _MEMBER_BREAK = "\0"
-# Escapes, and all else that is neither a quote nor a bracket.
-_CONTENT = r'(?s)\\.?|[^"\\\[\]{}]++'
+_ESCAPE = re.compile(rb"\\[^,]")
+_IS_MARK = bytes(byte in b'",[]{}' for byte in range(256))
+_STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
 # Added to the depth where one value follows another without a comma, so that the file never balances.
 _UNBALANCED = 2**24
 
-
-def _depth_change(marks: Column) -> Column:
-    """What the brackets outside strings add to the depth, for quotes and brackets that start outside a string."""
-    brackets = F.regexp_replace(marks, '"[^"]*+"?', "")
-    opening = F.length(F.translate(brackets, "]}", ""))
-    return F.when(brackets.rlike(r"[\]}][\[{]"), _UNBALANCED).otherwise(2 * opening - F.length(brackets))
+_FILE = ["file_hash", "file_check"]
+_CHUNK = [*_FILE, "split", "place"]
+_CHUNK_DDL = "file_hash bigint, file_check int, split bigint, place bigint"
+
+
+def _marks(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and bytes of the commas, brackets and quotes that aren't escaped, and the quotes up to each."""
+    places = np.flatnonzero(np.frombuffer(_ESCAPE.sub(b"  ", text).translate(_IS_MARK), bool))
+    marks = np.frombuffer(text, np.uint8)[places]
+    return places, marks, np.cumsum(marks == ord('"'))
+
+
+def _depth_change(marks: np.ndarray, outside: np.ndarray) -> int:
+    """What the brackets that are `outside` strings add to the depth."""
+    steps = _STEPS[marks[outside & (marks != ord('"')) | (marks == ord(SEPARATOR))]]
+    return _UNBALANCED if np.any((steps[:-1] < 0) & (steps[1:] > 0)) else int(steps.sum())
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each batch's pieces of one split, and count their quotes and what they add to the depth either way."""
+    for batch in filter(len, batches):
+        changes = np.any([np.diff(batch[name].to_numpy()) != 0 for name in (*_FILE, "split")], axis=0)
+        starts, pieces = [0, *np.flatnonzero(changes) + 1], batch["text"].to_numpy(zero_copy_only=False)
+        texts = [b"".join(pieces[start:end]) for start, end in pairwise([*starts, len(batch)])]
+        totals = [
+            (int(quotes[-1]), _depth_change(marks, quotes % 2 == 0), _depth_change(marks, quotes % 2 == 1))
+            for _, marks, quotes in map(_marks, texts)
+        ]
+        columns = [*batch.select(_CHUNK).take(starts).columns, pa.array(texts), *map(pa.array, zip(*totals))]
+        yield pa.record_batch(columns, [*_CHUNK, "text", "quotes", "from_outside", "from_inside"])
+
+
+def _cut(text: bytes, first_quotes: int, first_depth: int) -> list[bytes]:
+    """A chunk cut before each element, with its members marked. The first part ends what an earlier chunk began."""
+    places, marks, quotes = _marks(text)
+    outside = (first_quotes + quotes) % 2 == 0
+    depths = first_depth + np.cumsum(_STEPS[marks] * outside)
+    commas, marked = outside & (marks == ord(SEPARATOR)), np.frombuffer(text, np.uint8).copy()
+    marked[places[commas & (depths <= 2)]] = ord(_MEMBER_BREAK)
+    text, cuts = marked.tobytes(), places[commas & (depths <= 1)].tolist()
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of each chunk by `number`, and if one `is_inner`. Of a file that isn't whole, no text is kept."""
+    for batch in filter(len, batches):
+        states = batch.select(["text", "first_quotes", "first_depth", "is_whole"]).to_pydict().values()
+        cut = [_cut(text, quotes, depth) if is_whole else [b""] for text, quotes, depth, is_whole in zip(*states)]
+        numbered = [
+            (row, number, 1 < number < len(parts) - 1, part)
+            for row, parts in enumerate(cut)
+            for number, part in enumerate(parts)
+        ]
+        rows, *columns = map(pa.array, zip(*numbered))
+        columns = [*batch.select(_CHUNK).take(rows).columns, *columns]
+        yield pa.record_batch(columns, [*_CHUNK, "number", "is_inner", "text"])
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
-def _with_depths(pieces: DataFrame, file: list[str]) -> DataFrame:
-    """Add each piece's `place` in its split, the `depth` before it (null in a string) and if its file `is_whole`."""
-    in_split, in_file = Window.partitionBy(*file, "split").orderBy("place"), Window.partitionBy(*file).orderBy("split")
-    counted = (
-        pieces.withColumns({"place": F.monotonically_increasing_id(), "marks": F.regexp_replace("text", _CONTENT, "")})
-        .withColumn("quotes", F.length("marks") - F.length(F.replace("marks", F.lit('"'))))
-        .withColumn("from_outside", _depth_change(F.col("marks")))
-        .withColumn("from_inside", _depth_change(F.concat(F.lit('"'), "marks")))
-        .withColumn("quotes_before", _sum_before(F.col("quotes"), in_split))
-    )
-
-    def change(quotes_before: str) -> Column:
-        return F.expr(f"IF(({quotes_before}) % 2 = 0, from_outside, from_inside)")
-
+def _with_states(chunks: DataFrame, in_file: WindowSpec) -> DataFrame:
+    """Add the quotes and the depth before each chunk, and if its file `is_whole`."""
+    change = F.expr("IF(first_quotes % 2 = 0, from_outside, from_inside)")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_whole = (F.sum(change("first_quotes")).over(whole_file) == 0) & (F.sum("quotes").over(whole_file) % 2 == 0)
-    starts = (
-        counted.groupBy(*file, "split")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.sum(change("quotes_before")).alias("from_outside"),
-            F.sum(change("quotes_before + 1")).alias("from_inside"),
-        )
+    is_whole = (F.sum(change).over(whole_file) == 0) & (F.sum("quotes").over(whole_file) % 2 == 0)
+    states = (
+        chunks.drop("text")
         .withColumn("first_quotes", _sum_before(F.col("quotes"), in_file))
-        .withColumns({"first_depth": _sum_before(change("first_quotes"), in_file), "is_whole": is_whole})
-        .drop("quotes", "from_outside", "from_inside")
+        .withColumns({"first_depth": _sum_before(change, in_file), "is_whole": is_whole})
     )
-    quotes = "first_quotes + quotes_before"
-    depth = F.col("first_depth") + _sum_before(change(quotes), in_split)
-    return counted.join(starts, [*file, "split"]).withColumn("depth", F.when(F.expr(quotes) % 2 == 0, depth))
-
-
-def _joined(order: str, text: Column) -> Column:
-    """An aggregate that joins texts in some order."""
-    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"])
+    return chunks.select(*_CHUNK, "text").join(states, _CHUNK)
 
 
 def array_objects(pieces: DataFrame) -> DataFrame:
@@ -79,26 +118,28 @@ def array_objects(pieces: DataFrame) -> DataFrame:
     no object has null members, and so has the only element of a file whose quotes and brackets don't pair up.
     """
     # A path is far longer than a piece, so the pieces travel under two hashes of their file's names.
-    names, file = pieces.drop("text", "split").columns, ["file_hash", "file_check"]
-    hashes = dict(zip(file, (F.xxhash64(*names), F.hash(*names))))
-    in_split, in_file = Window.partitionBy(*file, "split").orderBy("place"), Window.partitionBy(*file).orderBy("split")
-    starts_element = (F.col("is_whole") & (F.col("depth") <= 1)).eqNullSafe(True).cast("int")
-    comma = F.when(F.col("depth") <= 2, _MEMBER_BREAK).otherwise(SEPARATOR)
-    # A split's part number 0 is the rest of an element that an earlier split began.
+    names = pieces.drop("text", "split").columns
+    hashes = dict(zip(_FILE, (F.xxhash64(*names), F.hash(*names))))
+    in_file = Window.partitionBy(*_FILE).orderBy("split", "place")
+    text = F.concat(F.lit(SEPARATOR), "text").cast("binary")
+    chunks = materialize(
+        pieces.withColumns({**hashes, "place": F.monotonically_increasing_id(), "text": text})
+        .select(*_CHUNK, "text")
+        .mapInArrow(_chunks, f"{_CHUNK_DDL}, text binary, quotes bigint, from_outside bigint, from_inside bigint")
+    )
     parts = materialize(
-        _with_depths(pieces.withColumns(hashes).drop(*names), file)
-        .withColumn("number", _sum_before(starts_element, in_split) + starts_element)
-        .groupBy(*file, "split", "number")
-        .agg(_joined("place", F.when(F.col("is_whole"), F.concat(comma, "text"))).alias("text"))
+        _with_states(chunks, in_file).mapInArrow(_parts, f"{_CHUNK_DDL}, number bigint, is_inner boolean, text binary")
     )
-    begun = parts.groupBy(*file, "split").agg(F.max("number").alias("begun"))
-    earlier = begun.select(*file, "split", _sum_before(F.col("begun"), in_file).alias("earlier"))
-    splits = materialize(earlier.join(pieces.select(*names).distinct().withColumns(hashes), file))
-    elements = (
-        parts.join(splits, [*file, "split"])
-        .groupBy(*names, F.expr("greatest(earlier + number - 1, 0)").alias("position"))
-        .agg(_joined("split", F.col("text")).alias("text"))
+    begun = parts.groupBy(*_CHUNK).agg(F.max("number").alias("begun"))
+    earlier = begun.select(*_CHUNK, _sum_before(F.col("begun"), in_file).alias("earlier"))
+    named = materialize(earlier.join(pieces.select(*names).distinct().withColumns(hashes), _FILE))
+    placed = parts.join(named, _CHUNK).withColumns(
+        {"position": F.expr("greatest(earlier + number - 1, 0)"), "text": F.col("text").cast("string")}
     )
+    # An inner part is a whole element. Only a chunk's first and last can share their position with another part.
+    in_order = F.concat_ws("", F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"])
+    joined = placed.where("NOT is_inner").groupBy(*names, "position").agg(in_order.alias("text"))
+    elements = placed.where("is_inner").select(*joined.columns).union(joined)
 
     def inside_braces(opening: str) -> Column:
         pattern = rf"(?s)\A{_MEMBER_BREAK}\s*+{opening}\{{(.*)\}}\s*+\]?\s*+\z"

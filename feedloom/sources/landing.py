@@ -33,7 +33,7 @@ def write_landing(envelopes: DataFrame, folder: str, with_keys: bool = True) ->
     payload = F.col("payload")
     members = ["endpoint", "source_item_id", *(["payload_key"] if with_keys else [])]
     header = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    one_line = F.regexp_replace(payload, r"[\r\n]", " ")
+    one_line = F.replace(F.replace(payload, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
     with_payload = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"payload":'), one_line, F.lit("}"))
     element = F.when(F.col("parsed").isNotNull(), with_payload).otherwise(header)
     in_file = Window.partitionBy(*BATCH).orderBy("payload_key")

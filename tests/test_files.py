@@ -161,6 +161,16 @@ def test_envelopes_and_their_keys_are_the_same_wherever_a_file_is_split(spark, t
         assert rows(read_landing(spark, str(tmp_path)), "payload_key", "endpoint", "payload") == whole
 
 
+def test_the_pieces_between_commas_are_joined_before_any_shuffle(spark, tmp_path, set_conf, writes):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    batch, payloads = tmp_path / "source_name=stories" / "batch_id=b1", [json.dumps([n, "a,\\"] * n) for n in range(20)]
+    batch.mkdir(parents=True)
+    (batch / "batch.json").write_text("[" + ",".join(f'{{"payload":{text}}}' for text in payloads) + "]")
+    assert [text for _, text in rows(read_landing(spark, str(tmp_path)), "payload_key", "payload")] == payloads
+    first_step, _ = writes[0]
+    assert "FileScan text" in first_step and "Exchange" not in first_step
+
+
 def test_what_is_no_array_of_objects_shows_as_malformed_envelopes(spark, tmp_path):
     one = '{"endpoint": "e", "payload": 1}'
     texts = {"a": "<html>", "b": one, "c": f"[{one}][{one}]", "d": "[]", "e": f"[7, {one}, [{one}]]", "skipped": "[{}]"}
