@@ -127,7 +127,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _flow_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The `share` of a node's rank that goes to each `target`, with a busy node's edges dealt into slots."""
-    outgoing = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+    outgoing = edges.join(nodes.withColumnRenamed("node", "source").hint("merge"), "source").selectExpr(
         "source AS node",
         "pmod(xxhash64(target), slots) AS slot",
         "target",
@@ -143,7 +143,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slot:
 
     Returns `node`, `weight_out`, `weight_in` and `rank`. Ranks start out equal and add up to 1; a node
     without outgoing edges gives its rank to all nodes equally. The edges are partitioned once, evenly
-    even if one node has most of them, and each iteration moves only ranks.
+    even if one node has most of them, and each iteration moves only ranks. They go straight to the tasks
+    that need them: a broadcast would take all of them through the driver every time.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, NULL, target, NULL, weight) AS (node, sent, received)")
@@ -163,7 +164,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slot:
     slot = ["node", "slot"]
     with cached(materialize(_flow_shares(edges, nodes)).repartition(tasks, *slot).sortWithinPartitions(slot)) as shares:
         for _ in range(iterations):
-            flows = shares.join(ranks.selectExpr("node", "explode(sequence(0, slots - 1)) AS slot", "rank"), slot)
+            offered = ranks.selectExpr("node", "explode(sequence(0, slots - 1)) AS slot", "rank")
+            flows = shares.join(offered.hint("merge"), slot)
             inflows, totals = materialize_and_measure(
                 flows.groupBy("target").agg(F.expr("sum(share * rank) AS inflow"), F.expr("max(slots) AS slots")),
                 flowed=F.sum("inflow"),
@@ -171,4 +173,4 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_slot:
             # What didn't flow along an edge came from a node without any, or was damped; all nodes share it.
             common = (1 - damping * (totals["flowed"] or 0)) / size
             ranks = inflows.selectExpr("target AS node", "slots", f"{common!r}D + {damping!r}D * inflow AS rank")
-    return nodes.join(ranks, "node").select("node", "weight_out", "weight_in", "rank")
+    return nodes.join(ranks.hint("merge"), "node").select("node", "weight_out", "weight_in", "rank")

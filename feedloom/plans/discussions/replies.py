@@ -12,8 +12,9 @@ def reply_counts(story_content: DataFrame) -> DataFrame:
     """How often (`weight`) one author (`source`) answered a stored item of another (`target`)."""
     replies = story_content.where("content_type = 'comment'").selectExpr("parent_item_id", "author_username AS source")
     parents = story_content.selectExpr("source_item_id AS parent_item_id", "author_username AS target")
+    # Two columns of compressed files look small enough to broadcast long after they have ceased to be.
     return (
-        replies.join(parents, "parent_item_id")
+        replies.join(parents.hint("merge"), "parent_item_id")
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

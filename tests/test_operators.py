@@ -130,6 +130,12 @@ def test_page_rank_equals_the_textbook_iteration():
     assert dict(rows(found, "node", "rank")) == pytest.approx(ranks, rel=1e-12)
 
 
+def test_page_rank_sends_no_ranks_through_the_driver(writes):
+    edges = frame("source int, target int, weight bigint", [(node, (node * 3 + 1) % 20, 1) for node in range(20)])
+    found = graphs.page_rank(edges, iterations=2, damping=0.85)
+    assert not any("Broadcast" in steps for steps in [plan(found), *(written for written, _ in writes)])
+
+
 def test_columns_are_chosen_in_order_of_preference():
     choices = [
         columns.ColumnChoice("id", ("missing", "b", "a"), "string"),
