@@ -2,6 +2,9 @@
 
 The table of which title has which keyword is factorized into non-negative topics by alternating least
 squares. Every keyword of every title takes part, and the factors stay distributed.
+
+MLlib draws the random start and takes the first step. It would send every title's factors to all its keywords in
+each further step too, so `factorization` takes those, with sums that tasks make of their own titles.
 """
 
 from dataclasses import dataclass
@@ -15,6 +18,7 @@ from feedloom.functions.times import week_start
 from feedloom.operators.frames import materialize, materialize_and_measure
 from feedloom.operators.keyed import look_up, top_per_key
 from feedloom.operators.ordering import with_row_number
+from feedloom.plans.models import factorization
 from feedloom.plans.posts import count_by_source
 
 TERMS_PER_TOPIC = 8
@@ -51,14 +55,15 @@ def _numbered(rows: DataFrame, name: str, column: str) -> DataFrame:
 
 
 def _keyword_weights(titles: DataFrame, topics: int, iterations: int, seed: int) -> DataFrame:
-    uses = _numbered(titles, "title", "title_hash").select("title", F.explode("keywords").alias("keyword"))
-    vocabulary = _numbered(uses.select("keyword").distinct(), "id", "keyword")
+    named = _numbered(titles, "title", "title_hash").select("title", F.explode("keywords").alias("keyword"))
+    vocabulary = _numbered(named.select("keyword").distinct(), "id", "keyword")
+    uses, counts = materialize_and_measure(named.join(vocabulary, "keyword").select("title", "id"), uses=F.count("*"))
     blocks = titles.sparkSession.sparkContext.defaultParallelism
-    factorization = ALS(
+    start = ALS(
         userCol="title",
         itemCol="id",
         rank=topics,
-        maxIter=iterations,
+        maxIter=min(iterations, 1),
         regParam=PENALTY,
         implicitPrefs=True,
         alpha=0.0,
@@ -66,8 +71,9 @@ def _keyword_weights(titles: DataFrame, topics: int, iterations: int, seed: int)
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(uses.join(vocabulary, "keyword").withColumn("rating", F.lit(1.0)))
-    factors = factorization.itemFactors.join(vocabulary, "id")
+    ).fit(uses.withColumn("rating", F.lit(1.0)))
+    refined = factorization.refine(start.itemFactors, uses, counts["uses"], topics, PENALTY, iterations - 1)
+    factors = refined.join(vocabulary, "id")
     return materialize(factors.select("keyword", F.posexplode("features").alias("topic", "weight")).where("weight > 0"))
 
 

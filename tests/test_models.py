@@ -8,7 +8,7 @@ from statistics import fmean, median
 import pytest
 
 from feedloom import catalog
-from feedloom.plans.models import queries, tagging, topics, virality, volume
+from feedloom.plans.models import factorization, queries, tagging, topics, virality, volume
 from feedloom.plans.posts import all_posts, story_posts, valid_posts
 from feedloom.sources.dataset import Dataset
 from tests.support import ago, article, frame, reading, rows, run_sql, story
@@ -113,6 +113,23 @@ def test_topics_join_sources_that_use_different_words():
     ]
 
 
+def test_topics_are_those_of_mllib_though_it_takes_only_the_first_step(monkeypatch):
+    # Made-up titles, dealt into several blocks.
+    dice, vocabulary = random.Random(8), [f"word{n}" for n in range(30)]
+    titles = [" ".join(dice.sample(vocabulary[n % 3 * 8 :][:14], 2 + n % 4)) for n in range(300)]
+    posts = story_posts(frame("story_content", [story(n, title=title) for n, title in enumerate(titles)]))
+    als, asked = topics.ALS, []
+    monkeypatch.setattr(factorization, "_USES_PER_BLOCK", 400)
+    monkeypatch.setattr(topics, "ALS", lambda **options: asked.append(options["maxIter"]) or als(**options))
+    found = rows(topics.fit(posts, topics=3, iterations=3).weights)
+    assert asked == [1]
+
+    monkeypatch.setattr(topics, "ALS", lambda **options: als(**{**options, "maxIter": 3}))
+    expected = rows(topics.fit(posts, topics=3, iterations=1).weights)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-3)
+
+
 def test_a_topic_of_rare_keywords_that_stand_far_apart_is_found():
     # Made-up titles. Each of 2,100 ordinary keywords is used 12 times, and each of the topic's only 10 times.
     dice, ordinary, subject = random.Random(7), [f"word{n}" for n in range(2100)], [f"rare{n}" for n in range(8)]
