@@ -14,18 +14,24 @@ TAG_PAGES = 8
 MIN_LATEST_PAGES = 5
 MIN_DETAILS = 500
 
+# The columns of a verdict that tell when its batch landed.
+PERIOD = ("first_landed_at", "last_landed_at")
+
 
 def _flagged(envelopes: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
     """Each envelope once, with a flag for each kind. One that was read while half written is whole once read again."""
     is_malformed = F.col("endpoint").isNull() | F.col("payload").isNull()
     return envelopes.groupBy("batch_id", "payload_key").agg(
-        F.bool_and(is_malformed).alias("malformed"), *(F.bool_or(flag).alias(kind) for kind, flag in kinds.items())
+        F.min("ingested_at").alias("landed_at"),
+        F.bool_and(is_malformed).alias("malformed"),
+        *(F.bool_or(flag).alias(kind) for kind, flag in kinds.items()),
     )
 
 
 def _counted(flagged: DataFrame) -> DataFrame:
-    counts = (F.count_if(kind).alias(f"{kind}_count") for kind in flagged.columns[2:])
-    return flagged.groupBy("batch_id").agg(F.count("*").alias("response_count"), *counts)
+    counts = (F.count_if(kind).alias(f"{kind}_count") for kind in flagged.columns[3:])
+    period = (pick("landed_at").alias(name) for pick, name in zip((F.min, F.max), PERIOD))
+    return flagged.groupBy("batch_id").agg(F.count("*").alias("response_count"), *counts, *period)
 
 
 def _with_verdict(counts: DataFrame, failure: Column) -> DataFrame:

@@ -21,6 +21,8 @@ from feedloom.warehouse import Warehouse
 
 # Marks a bronze table that has been given batches of which the run audit knows nothing.
 _UNAUDITED = "unaudited"
+# Up to so many days, a file for each from every task costs less than shuffling all payloads again to gather them.
+_FEW_DAYS = 7
 
 
 class Appended(NamedTuple):
@@ -87,23 +89,35 @@ def read_batches(warehouse: Warehouse, source_name: str, batches: DataFrame) ->
     return _stored_batches(*open_tables(warehouse, source_name), batches)
 
 
-def insert(warehouse: Warehouse, source_name: str, envelopes: DataFrame, seen: DataFrame | None, **marks: int) -> int:
+def insert(
+    warehouse: Warehouse,
+    source_name: str,
+    envelopes: DataFrame,
+    seen: DataFrame | None,
+    days: int | None = None,
+    **marks: int,
+) -> int:
     """Add those whole envelopes that bronze doesn't hold yet, and return their number.
 
     An envelope is identified by its batch, endpoint and item. Of several new ones with one identity,
     the first to have landed stays; stored rows never change.
 
     `seen` has the `batch_id` of those batches that the run audit had accepted before. If it is None, all are new,
-    and neither bronze nor its index is read.
+    and neither bronze nor its index is read. `days` says over how many days the envelopes landed, if that is known;
+    it changes the cost and never the rows.
     """
     table, index = open_tables(warehouse, source_name)
     seen = envelopes if _UNAUDITED in table.progress else seen
     landed = envelopes.where(_is_whole()).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
-    new = first_per_key(table.conform(landed), table.spec.key, ["payload_key"])
+    landed, has_few_days = table.conform(landed), days and days <= _FEW_DAYS
+    if has_few_days and seen is None:
+        # A batch holds an item once. With its versions in one file, later layers shuffle only the latest.
+        landed = landed.repartition("endpoint", "item_key")
+    new = first_per_key(landed, table.spec.key, ["payload_key"])
     if seen is not None:
         new = new.join(_stored_batches(table, index, seen), list(table.spec.key), "left_anti")
     before = table.writes
-    inserted = table.append(new, marks)
+    inserted = table.swap([], table.labelled(new) if has_few_days else table.arrange(new), marks)
     _catch_up(table, index, [day for day, writes in table.writes.items() if writes != before.get(day)])
     return inserted
 

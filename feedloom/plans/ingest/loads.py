@@ -74,6 +74,7 @@ def _judged(audit: Table, load: Load, envelopes: DataFrame) -> tuple[DataFrame,
         unfinished=F.count_if(F.col("status").isin("rejected", "running")),
         rejected=F.count_if(~F.col("accepted")),
         spoiled=F.count_if(F.col("accepted") & (F.col("malformed_count") > 0)),
+        days=F.expr("datediff(max(IF(accepted, last_landed_at, NULL)), min(IF(accepted, first_landed_at, NULL))) + 1"),
     )
 
 
@@ -111,7 +112,7 @@ def land_batches(warehouse: Warehouse, load: Load, envelopes: DataFrame) -> bron
 
     inserted, set_aside, _ = run_together(
         warehouse.spark,
-        lambda: bronze.insert(warehouse, name, admitted, seen),
+        lambda: bronze.insert(warehouse, name, admitted, seen, counts["days"]),
         lambda: bronze.set_aside(warehouse, name, admitted) if counts["spoiled"] else 0,
         hold_back,
     )

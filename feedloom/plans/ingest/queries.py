@@ -22,12 +22,12 @@ from feedloom.warehouse import Warehouse
 
 def validate_story_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed story batch has both feeds and at least one item."""
-    return batches.story_verdicts(Dataset(spark, data_dir).story_payloads).drop("malformed_count")
+    return batches.story_verdicts(Dataset(spark, data_dir).story_payloads).drop("malformed_count", *batches.PERIOD)
 
 
 def validate_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed article batch is well formed and has all its list pages and enough details."""
-    return batches.article_verdicts(Dataset(spark, data_dir).article_payloads).drop("response_count")
+    return batches.article_verdicts(Dataset(spark, data_dir).article_payloads).drop("response_count", *batches.PERIOD)
 
 
 def bronze_insert_ignore(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

@@ -163,10 +163,13 @@ class Table:
         """The columns of `rows` that the table's files hold, in their order and types."""
         return rows.selectExpr(*self.spec.file_schema.names).to(self.spec.file_schema)
 
+    def labelled(self, rows: DataFrame, label: Column | None = None) -> DataFrame:
+        """The rows with their `part`, left in the tasks that have them."""
+        return self.conform(rows).withColumn("part", self.spec.partitioning.unit() if label is None else label)
+
     def arrange(self, rows: DataFrame, label: Column | None = None) -> DataFrame:
         """The rows with their `part`, dealt out so that tasks don't each write a small file into every partition."""
-        spec = self.spec
-        labelled = self.conform(rows).withColumn("part", spec.partitioning.unit() if label is None else label)
+        spec, labelled = self.spec, self.labelled(rows, label)
         if spec.buckets:
             bucket = F.pmod(F.hash(*spec.key), F.lit(spec.buckets))
             return labelled.withColumn("bucket", bucket).hint("rebalance", "part", "bucket").drop("bucket")

@@ -224,6 +224,14 @@ def test_a_load_scans_its_input_twice_and_parses_each_payload_once(spark, wareho
     assert sum(plan.count("parseJson") for plan, _ in writes) == 1
 
 
+@pytest.mark.parametrize(("days", "shuffles"), [(0, 1), (30, 2)])
+def test_payloads_are_shuffled_again_only_to_gather_many_days(spark, warehouse, tmp_path, writes, days, shuffles):
+    items = [item_envelope(1), item_envelope(2, ingested_at=later(days=days))]
+    data = Dataset(spark, write_dataset(tmp_path, story_payloads=story_batch("b1", items) * 2))
+    assert loads.land_batches(warehouse, loads.STORY_LOAD, data.story_payloads).inserted == 4
+    assert [plan.count("Exchange hashpartitioning") for plan, _ in writes if "item_key" in plan] == [shuffles]
+
+
 def test_reprocessing_corrects_a_batchs_own_rows_and_no_others(warehouse):
     faulty = replace(silver.ITEMS, versions=lambda rows: silver.ITEMS.versions(rows).withColumn("score", F.lit(-1)))
     envelopes = [*EARLY, item_envelope(8, {"score": 8}, batch_id="early"), *LATE, *INCOMPLETE]
