@@ -31,22 +31,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_by: str | None = None) -> DataFrame:
     """Write rows to the shared scratch folder and continue from the files.
 
     This cuts lineage in a way that survives the loss of executors, and it gives the optimizer the
-    true size of the rows, so that it broadcasts them exactly when they are small.
+    true size of the rows, so that it broadcasts them exactly when they are small. With `folder_by`,
+    that column comes last, and a filter on it reads only the rows that pass.
     """
     folder = scratch_dir(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=folder_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, folder_by: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and compute aggregates over the rows in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed, folder_by), observation.get
 
 
 def split_by_range(rows: DataFrame, position: Column, parts: int) -> list[DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.frames import materialize_and_measure, union_all
 from feedloom.operators.keyed import Order, last_per_key
-from feedloom.sources.partitioning import UNPARTITIONED, Placement
+from feedloom.sources.partitioning import UNPARTITIONED, HourRanges, Placement
 from feedloom.sources.table import ConcurrentWriteError, Table
 
 _RETRIES = 8
@@ -21,6 +21,8 @@ _RETRIES = 8
 _MAX_JOINS = 64
 # The appends after which a partition that is looked up in every load is rewritten as one.
 _MAX_APPENDS = 4
+# The column by which incoming rows are put into folders.
+_UNIT = "incoming_unit"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -52,6 +54,20 @@ def staged(table: Table, rows: DataFrame) -> tuple[DataFrame, Placement]:
     return rows, partitioning.place(found["units"], table.partitions)
 
 
+def _staged_apart(table: Table, rows: DataFrame) -> tuple[DataFrame, Placement, Column]:
+    """`staged`, and the rows' label as a column that filters without reading the rows of other partitions.
+
+    Otherwise each partition's join would scan all incoming rows. Only hour ranges don't know their labels so early.
+    """
+    partitioning = table.spec.partitioning
+    if not table.spec.buckets or len(table.partitions) < 2 or isinstance(partitioning, HourRanges):
+        rows, place = staged(table, rows)
+        return rows, place, place.label
+    labelled = rows.withColumn(_UNIT, partitioning.unit())
+    rows, found = materialize_and_measure(labelled, _UNIT, units=F.collect_set(_UNIT))
+    return rows, partitioning.place(found["units"], table.partitions), F.col(_UNIT)
+
+
 @redone_on_conflict
 def insert_absent(table: Table, rows: DataFrame) -> int:
     """Append the rows whose key the table lacks and return their number. Keys must not repeat."""
@@ -73,20 +89,21 @@ def _join_and_rewrite(table: Table, rows: DataFrame, resolve: Callable[[DataFram
     It sees the stored columns, `is_stored`, and the incoming columns other than the key as the struct `new`.
     """
     key = list(table.spec.key)
-    rows, place = staged(table, rows)
-    rows = rows.select(*key, F.struct(*(name for name in rows.columns if name not in key)).alias("new"))
+    new = F.struct(*(name for name in rows.columns if name not in key)).alias("new")
+    rows, place, label = _staged_apart(table, rows)
 
     def merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        incoming = incoming.select(*key, new)
         return resolve(stored.withColumn("is_stored", F.lit(True)).join(incoming.hint("merge"), key, "full"))
 
     def merged_in_place(partition: str) -> DataFrame:
         stored = table.conform(table.scan([partition], by_bucket=True))
-        return table.conform(merged(stored, rows.where(place.label == partition))).withColumn("part", F.lit(partition))
+        return table.conform(merged(stored, rows.where(label == partition))).withColumn("part", F.lit(partition))
 
     if table.spec.buckets and 0 < len(place.stored) <= _MAX_JOINS:
         parts = [*map(merged_in_place, place.stored)]
         if place.new:
-            parts.append(table.arrange(merged(table.read([]), rows.where(~place.label.isin(place.stored)))))
+            parts.append(table.arrange(merged(table.read([]), rows.where(~label.isin(place.stored)))))
         table.swap(place.stored, union_all(parts))
     else:
         table.swap(place.stored, table.arrange(merged(table.read(place.stored), rows), place.label))

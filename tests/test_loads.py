@@ -232,6 +232,17 @@ def test_payloads_are_shuffled_again_only_to_gather_many_days(spark, warehouse,
     assert [plan.count("Exchange hashpartitioning") for plan, _ in writes if "item_key" in plan] == [shuffles]
 
 
+def test_each_block_of_a_merge_reads_only_its_own_incoming_rows(warehouse, writes):
+    ids = [str(block * partitioning.IDS_PER_BLOCK) for block in range(4)]
+    silver.ITEMS.adopt(warehouse, frame("story_content", [story(item, score=1) for item in [*ids[:3], "odd"]]))
+    versions = silver.ITEMS.versions(frame("story_payloads", [item_envelope(int(n), {"score": 2}) for n in ids[1:]]))
+    silver.ITEMS.upsert(warehouse, versions)
+    assert re.findall(r"PartitionFilters: [^\]]*incoming_unit#\d+ = (\d+)", writes[-1][0]) == ["1", "2"]
+    assert dict(rows(warehouse.read(tables.STORY_CONTENT), "source_item_id", "score")) == {
+        ids[0]: 1, "odd": 1, **dict.fromkeys(ids[1:], 2)
+    }
+
+
 def test_reprocessing_corrects_a_batchs_own_rows_and_no_others(warehouse):
     faulty = replace(silver.ITEMS, versions=lambda rows: silver.ITEMS.versions(rows).withColumn("score", F.lit(-1)))
     envelopes = [*EARLY, item_envelope(8, {"score": 8}, batch_id="early"), *LATE, *INCOMPLETE]
