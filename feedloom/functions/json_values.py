@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import strip
 
 # Random, so that no payload can bring its own.
-_END_MARK = uuid.uuid4().hex
+END_MARK = uuid.uuid4().hex
 
 
-def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as the VARIANT column `name`, which is null unless the text is exactly one JSON value.
+def enclosed(text: Column) -> Column:
+    """The text parsed as the first element of a VARIANT array.
 
-    Spark's parser ignores whatever follows the first value. Here the text is parsed as the first
-    element of an array, so that anything after it breaks the array or displaces its second element.
+    Spark's parser ignores whatever follows the first value. Here anything after it breaks the array or
+    displaces its second element.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    ends_there = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def holds_one_value(pair: Column) -> Column:
+    """Whether an `enclosed` text was exactly one JSON value."""
+    return F.try_variant_get(pair, "$[1]", "string") == END_MARK
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the text as the VARIANT column `name`, which is null unless the text is exactly one JSON value."""
+    value = F.when(holds_one_value(F.col(name)), F.try_variant_get(name, "$[0]", "variant"))
     # Two steps, because a single expression would parse the text once for each element.
-    return rows.withColumn(name, pair).withColumn(name, F.when(ends_there, F.try_variant_get(name, "$[0]", "variant")))
+    return rows.withColumn(name, enclosed(text)).withColumn(name, value)
 
 
 def opens_object(text: Column) -> Column:

@@ -29,17 +29,20 @@ def empty_to_null(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """The stripped text, or null if nothing is left."""
-    return empty_to_null(strip(text))
+    # Trimming the end walks the whole text, so it is skipped where the last byte is a visible ASCII character.
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(ends_visibly, F.ltrim(text, F.lit(WHITE_SPACE))).otherwise(empty_to_null(strip(text)))
 
 
 def non_blank(text: Column) -> Column:
     """The text as it is, or null if it is all white space."""
-    return F.when(strip(text) != "", text)
+    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)) != "", text)
 
 
 def split_list(text: Column) -> Column:
     """The stripped, non-blank parts of a comma-separated list."""
-    return F.array_remove(F.transform(F.split(text, ","), strip), "")
+    edge = f"[^,{WHITE_SPACE}]"
+    return F.regexp_extract_all(text, F.lit(f"{edge}(?:[^,]*{edge})?"), 0)
 
 
 def words(text: Column) -> Column:

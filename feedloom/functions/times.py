@@ -6,6 +6,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.lambdas import with_value
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
@@ -21,6 +23,9 @@ _ISO_8601 = r"""(?x)
         (?<zone> Z | [+-]\d\d (?: :?\d\d )? )?
     )? \z"""
 
+# The usual form, which Spark's cast reads as it stands.
+_RFC_3339 = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+
 # Groups: year; dash, week and weekday, or month and day; time of day; and the offset's sign, hours and minutes.
 _ISO_8601_PARTS = r"""(?x)
     \A ((?!0000)\d{4}) (?: (-?) W(\d\d) (?: \2 ([1-7]) )? | (-?\d\d-?\d\d) )
@@ -60,11 +65,8 @@ def _from_calendar_text(text: Column) -> Column:
     return F.when(text.rlike(_ISO_8601), zero_filled.try_cast("timestamp"))
 
 
-def from_iso_text(text: Column) -> Column:
-    """An ISO-8601 date or date-time as an instant, else null; without a zone it is UTC.
-
-    Spark knows neither week dates nor offsets beyond 18 hours, so those rare texts are worked out from their parts.
-    """
+def _from_any_iso_text(text: Column) -> Column:
+    """Spark knows neither week dates nor offsets beyond 18 hours, so those texts are worked out from their parts."""
     year, week, weekday, month_and_day, clock, sign, hours, minutes = (
         F.regexp_extract(text, _ISO_8601_PARTS, group) for group in (1, 3, 4, 5, 6, 7, 8, 9)
     )
@@ -80,6 +82,11 @@ def from_iso_text(text: Column) -> Column:
     return F.coalesce(_from_calendar_text(text), _from_calendar_text(local) - F.make_dt_interval(mins=offset))
 
 
+def from_iso_text(text: Column) -> Column:
+    """An ISO-8601 date or date-time as an instant, else null; without a zone it is UTC."""
+    return F.coalesce(F.when(text.rlike(_RFC_3339), text.try_cast("timestamp")), with_value(text, _from_any_iso_text))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is earlier."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -4,6 +4,8 @@ An envelope is one landed response: `batch_id`, `payload_key` (its arrival numbe
 `source_item_id`, `payload` (JSON text) and `ingested_at`. It may be delivered more than once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,9 +70,9 @@ def why_unfit() -> Column:
     return F.when(F.col("body").isNull(), "unparsable").when(~json_values.opens_object(F.col("payload")), "not_object")
 
 
-def with_object_body(envelopes: DataFrame) -> DataFrame:
-    """The envelopes whose payload is a JSON object, with that object parsed as `body`."""
-    parsed = with_body(envelopes.where(json_values.opens_object(F.col("payload"))))
+def with_object_body(envelopes: DataFrame, parse: Callable[[DataFrame], DataFrame] = with_body) -> DataFrame:
+    """The envelopes whose payload is a JSON object, with the `body` that `parse` makes of that object."""
+    parsed = parse(envelopes.where(json_values.opens_object(F.col("payload"))))
     # A filter on `body` would be pushed below the projection and parse the payload again for every
     # field it mentions. Nothing is pushed below the output of a generator.
     return parsed.withColumn("body", F.explode(F.when(F.col("body").isNotNull(), F.array("body"))))

@@ -14,12 +14,13 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import as_integer, as_string, as_text, elements, is_present, member, non_empty
+from feedloom.functions import json_members
+from feedloom.functions.json_members import INTEGER, IS_PRESENT, LIST, NON_EMPTY_TEXT, STRING, TEXT, Reader
 from feedloom.functions.numbers import count_or_zero, int_or_zero
-from feedloom.functions.text import clean_text, non_blank, split_list
+from feedloom.functions.text import clean_text, non_blank
 from feedloom.functions.times import from_epoch_seconds, from_iso_text
 from feedloom.functions.urls import item_page
-from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, why_unfit, with_body, with_object_body
+from feedloom.plans.ingest.envelopes import is_article, is_item, is_user, why_unfit, with_object_body
 
 # The key under which stored tables hold a row whose payload had no id.
 MISSING_ID = "None"
@@ -35,19 +36,28 @@ def _applied(function: Callable[[Column], Column], name: str) -> Column:
     return _built(SparkContext.getOrCreate(), function, name)
 
 
-def _read(envelopes: DataFrame, keep_unfit: bool, **columns: tuple[str, Callable[[Column], Column]]) -> DataFrame:
+@cache
+def _reading(context: SparkContext, **fields: tuple[str, Reader]) -> tuple[Column, Column]:
+    payload = F.col("payload")
+    return json_members.scan(payload, fields), json_members.read(payload, F.col("body"), fields)
+
+
+def _read(envelopes: DataFrame, keep_unfit: bool, **columns: tuple[str, Reader]) -> DataFrame:
     """Read each column from the member at a path, with the given reader.
 
-    Finding a member is the costly part. It has a step of its own, as has each later transformation, so
+    Finding the members is the costly part. It has a step of its own, as has each later transformation, so
     that it happens once however often the result is used.
     """
-    slots = {path: f"member_{number}" for number, (path, _) in enumerate(columns.values())}
-    parsed = with_body(envelopes) if keep_unfit else with_object_body(envelopes)
-    members = parsed.withColumns({slot: member(F.col("body"), path) for path, slot in slots.items()})
-    values = [_applied(reader, slots[path]).alias(name) for name, (path, reader) in columns.items()]
+    scan, read = _reading(SparkContext.getOrCreate(), **columns)
+
+    def with_members(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("body", scan).withColumn("body", read)
+
+    parsed = with_members(envelopes) if keep_unfit else with_object_body(envelopes, with_members)
+    values = [F.col("body")[name].alias(name) for name in columns]
     if keep_unfit:
         values.append(why_unfit().alias("unfit"))
-    return members.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
+    return parsed.select("batch_id", F.col("ingested_at").alias("processed_at"), "payload_key", *values)
 
 
 def _each(function: Callable[[Column], Column], *names: str) -> dict[str, Column]:
@@ -67,17 +77,17 @@ def story_items(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     items = _read(
         envelopes.where(is_item()),
         keep_unfit,
-        source_item_id=("id", as_text),
-        content_type=("type", as_string),
-        parent_item_id=("parent", as_text),
-        author_username=("by", as_string),
-        title=("title", as_string),
-        text=("text", as_string),
-        url=("url", as_string),
-        posted_at=("time", as_integer),
-        has_time=("time", is_present),
-        score=("score", as_integer),
-        comments_count=("descendants", as_integer),
+        source_item_id=("id", TEXT),
+        content_type=("type", STRING),
+        parent_item_id=("parent", TEXT),
+        author_username=("by", STRING),
+        title=("title", STRING),
+        text=("text", STRING),
+        url=("url", STRING),
+        posted_at=("time", INTEGER),
+        has_time=("time", IS_PRESENT),
+        score=("score", INTEGER),
+        comments_count=("descendants", INTEGER),
     ).withColumns(
         {
             "content_type": F.coalesce(clean_text(F.col("content_type")), F.lit("story")),
@@ -103,11 +113,11 @@ def user_profiles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     profiles = _read(
         envelopes.where(is_user()),
         keep_unfit,
-        username=("id", as_string),
-        about=("about", as_string),
-        karma=("karma", as_integer),
-        account_created_at=("created", as_integer),
-        has_time=("created", is_present),
+        username=("id", STRING),
+        about=("about", STRING),
+        karma=("karma", INTEGER),
+        account_created_at=("created", INTEGER),
+        has_time=("created", IS_PRESENT),
     ).withColumns(
         {
             **_each(clean_text, "username", "about"),
@@ -119,30 +129,26 @@ def user_profiles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     return _validate(profiles, errors).drop("has_time")
 
 
-def _as_tags(value: Column) -> Column:
-    return F.coalesce(F.transform(elements(value), as_text), split_list(as_string(value)))
-
-
 def articles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
     """Article details. Text stays untrimmed, counts can't be negative, and tags may be a list or text."""
     given = _read(
         envelopes.where(is_article()),
         keep_unfit,
-        source_item_id=("id", as_text),
-        author_username=("user.username", as_string),
-        title=("title", as_string),
-        description=("description", as_text),
-        url=("url", as_string),
-        published_timestamp=("published_timestamp", non_empty),
-        published_at=("published_at", as_text),
-        comments_count=("comments_count", as_integer),
-        reactions_count=("public_reactions_count", as_integer),
-        reading_time=("reading_time_minutes", as_integer),
-        tag_list=("tag_list", non_empty),
-        tags=("tags", non_empty),
+        source_item_id=("id", TEXT),
+        author_username=("user.username", STRING),
+        title=("title", STRING),
+        description=("description", TEXT),
+        url=("url", STRING),
+        published_timestamp=("published_timestamp", NON_EMPTY_TEXT),
+        published_at=("published_at", TEXT),
+        comments_count=("comments_count", INTEGER),
+        reactions_count=("public_reactions_count", INTEGER),
+        reading_time=("reading_time_minutes", INTEGER),
+        tag_list=("tag_list", LIST),
+        tags=("tags", LIST),
     ).withColumns(
         {
-            "given_time": F.coalesce(_applied(as_text, "published_timestamp"), "published_at"),
+            "given_time": F.coalesce("published_timestamp", "published_at"),
             "given_tags": F.coalesce("tag_list", "tags"),
         }
     )
@@ -151,7 +157,7 @@ def articles(envelopes: DataFrame, keep_unfit: bool = False) -> DataFrame:
             **_each(non_blank, "author_username", "title", "url"),
             **_each(count_or_zero, "comments_count", "reactions_count", "reading_time"),
             "published_at": _applied(from_iso_text, "given_time"),
-            "tags": _applied(_as_tags, "given_tags"),
+            "tags": F.col("given_tags.items"),
         }
     )
     errors = {
