@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from feedloom.llm import line_dedup
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, components, documents, edited, prose, together, words
@@ -192,6 +193,30 @@ def test_shortcuts_never_change_the_verdict_of_the_edit_distance(monkeypatch, sh
     ]
 
 
+def proven_apart(cases):
+    given = frame("number int, one string, other string, edits int", [(n, *case) for n, case in enumerate(cases)])
+    apart = line_dedup._surely_apart(F.col("one"), F.col("other"), F.col("edits"))
+    return [verdict for _, verdict in rows(given.select("number", apart))]
+
+
+def test_long_lines_that_only_start_alike_are_told_apart_without_the_edit_distance():
+    # Made-up lines of random letters behind a common start.
+    chance = random.Random(5)
+    lines = ["x" * 60 + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=3000)) for _ in range(6)]
+    assert all(proven_apart([(one, other, len(one) // 5) for one, other in combinations(lines, 2)]))
+
+
+def test_lines_within_reach_are_never_proven_apart():
+    # Made-up lines of characters that hardly repeat, so that the bound is tight, with ends that are moved far.
+    chance, pairs = random.Random(6), []
+    for _ in range(400):
+        line = "".join(chr(chance.choice([0x4E00, 0x20000]) + chance.randrange(2000)) for _ in range(330))
+        start, end, pad, tail = (chance.choice([0, chance.randrange(30)]) for _ in range(4))
+        kept = "".join("x" if chance.random() < 0.05 else old for old in line[start : len(line) - end])
+        pairs += [(line, other := "y" * pad + kept + "z" * tail), (other, line)]
+    assert not any(proven_apart([(*pair, edit_distance(*pair)) for pair in pairs]))
+
+
 def test_very_long_lines_are_compared(results):
     assert results["long lines"] == [(1, []), (2, [0]), (3, []), (4, [0]), (5, [])]
 
