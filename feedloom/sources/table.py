@@ -43,7 +43,8 @@ class TableSpec:
     A column `revision` shows the version of the table that wrote the row. A table with `latest_by` is only appended
     to, and shows each key's last row by that order: for keys that no partitioning keeps together. With `buckets`,
     each partition is that many files, dealt and sorted by key. A table that is `looked_up` by the first column of its
-    key gets Bloom filters on it.
+    key gets Bloom filters on it. The `diverse` columns have values that hardly repeat, and are written without a
+    dictionary, which Parquet would otherwise build for every file and then mostly give up.
     """
 
     name: str
@@ -53,6 +54,7 @@ class TableSpec:
     latest_by: Callable[[], Order] | None = None
     buckets: int = 0
     looked_up: bool = False
+    diverse: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -63,10 +65,12 @@ class TableSpec:
         return StructType([field for field in self.schema if field.name != "revision"])
 
     def write_options(self) -> dict[str, str]:
-        """Small row groups, each with a filter so exact that even thousands of absent keys rarely open it."""
+        """For lookups, small row groups with a filter so exact that even thousands of absent keys rarely open one."""
+        encodings = {f"parquet.enable.dictionary#{name}": "false" for name in self.diverse}
         if not self.looked_up:
-            return {}
+            return encodings
         return {
+            **encodings,
             "parquet.block.row.count.limit": "65536",
             "parquet.page.row.count.limit": "1024",
             f"parquet.bloom.filter.enabled#{self.key[0]}": "true",

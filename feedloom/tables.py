@@ -27,6 +27,7 @@ ENVELOPES = _per_source(
     "revision bigint",
     key=("batch_id", "endpoint", "item_key"),
     partitioning=by_day("ingested_at"),
+    diverse=("endpoint", "item_key", "payload_key", "payload"),
 )
 BATCH_INDEX = _per_source(
     "bronze.{}_batch_index",
@@ -45,6 +46,7 @@ STORY_CONTENT = TableSpec(
     key=("source_item_id",),
     partitioning=by_id_block("source_item_id"),
     buckets=_BUCKETS_PER_BLOCK,
+    diverse=("source_item_id", "parent_item_id", "author_username", "title", "text", "url", "posted_at", "payload_key"),
 )
 ARTICLE_CONTENT = TableSpec(
     "silver.article_content",
@@ -52,6 +54,7 @@ ARTICLE_CONTENT = TableSpec(
     key=("source_item_id",),
     partitioning=by_id_block("source_item_id"),
     buckets=_BUCKETS_PER_BLOCK,
+    diverse=("source_item_id", "author_username", "title", "description", "url", "published_at", "payload_key"),
 )
 USER_PROFILES = TableSpec(
     "silver.user_profiles",
@@ -92,6 +95,7 @@ FACT_POST = TableSpec(
     key=("source_item_id", "source_name"),
     partitioning=by_id_block("source_item_id"),
     buckets=_BUCKETS_PER_BLOCK,
+    diverse=("source_item_id", "author_key", "payload_key"),
 )
 FACT_SNAPSHOT = TableSpec(
     "gold.fact_snapshot",
@@ -99,6 +103,7 @@ FACT_SNAPSHOT = TableSpec(
     "observed_at timestamp, reading_key bigint",
     key=("source_item_id", "source_name", "snapshot_at"),
     partitioning=by_hours("snapshot_at"),
+    diverse=("source_item_id", "reading_key"),
 )
 BRIDGE_POST_TAG = TableSpec(
     "gold.bridge_post_tag",

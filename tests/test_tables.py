@@ -4,6 +4,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,8 @@ from feedloom.operators.lookups import stored_rows
 from feedloom.sources.files import Folder
 from feedloom.sources.partitioning import IDS_PER_BLOCK, by_hours, by_id_block
 from feedloom.sources.table import ConcurrentWriteError, TableSpec
-from feedloom.tables import DIM_AUTHOR, DIM_TAG, USER_PROFILES
-from tests.support import Stopped, ago, at, frame, later, plan, profile, rows, rows_scanned, unreadable
+from feedloom.tables import DIM_AUTHOR, DIM_TAG, STORY_CONTENT, USER_PROFILES
+from tests.support import Stopped, ago, at, frame, later, plan, profile, rows, rows_scanned, story, unreadable
 
 SPEC = TableSpec("test.things", "id string, version int, value string", ("id",), by_id_block("id"), buckets=4)
 FAR_ID = str(IDS_PER_BLOCK + 1)
@@ -237,6 +238,17 @@ def test_stored_buckets_are_merged_in_one_scan_without_a_shuffle_or_a_sort(wareh
     assert rows(table.read(), "id", "version") == sorted(versions.items())
 
 
+def test_a_merge_builds_no_dictionary_for_diverse_columns(warehouse):
+    table = warehouse.table(STORY_CONTENT)
+    for score in (1, 2):
+        merge.upsert(table, frame(STORY_CONTENT.ddl, [story(n, score=score) for n in range(0, 400, score)]))
+    for file in table.read().inputFiles():
+        columns = pq.read_metadata(file.removeprefix("file://")).row_group(0).to_dict()["columns"]
+        has_dictionary = {column["path_in_schema"]: column["has_dictionary_page"] for column in columns}
+        assert [has_dictionary[name] for name in ("title", "url", "content_type")] == [False, False, True]
+    assert rows(table.read().groupBy("title", "score").count()) == [("A title", 1, 200), ("A title", 2, 200)]
+
+
 def test_a_merge_into_very_many_partitions_is_one_join(table, writes, monkeypatch):
     monkeypatch.setattr(merge, "_MAX_JOINS", 1)
     merge.upsert_latest(table, things(("1", 4, "older"), (FAR_ID, 7, None), ("new", 1, "new")), ["version"])
