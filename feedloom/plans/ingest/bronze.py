@@ -109,13 +109,15 @@ def insert(
     table, index = open_tables(warehouse, source_name)
     seen = envelopes if _UNAUDITED in table.progress else seen
     landed = envelopes.where(_is_whole()).withColumn("item_key", F.coalesce("source_item_id", F.lit("")))
-    landed, has_few_days = table.conform(landed), days and days <= _FEW_DAYS
-    if has_few_days and seen is None:
+    landed, has_few_days = table.conform(landed).withColumn("is_new", F.lit(True)), days and days <= _FEW_DAYS
+    if seen is not None:
+        # A stored identity comes first and so displaces its repeats. A join would need the payloads dealt by batch.
+        stored = _stored_batches(table, index, seen).select(*table.spec.key, F.lit(False).alias("is_new"))
+        landed = landed.unionByName(stored, allowMissingColumns=True)
+    if has_few_days:
         # A batch holds an item once. With its versions in one file, later layers shuffle only the latest.
         landed = landed.repartition("endpoint", "item_key")
-    new = first_per_key(landed, table.spec.key, ["payload_key"])
-    if seen is not None:
-        new = new.join(_stored_batches(table, index, seen), list(table.spec.key), "left_anti")
+    new = first_per_key(landed, table.spec.key, ["is_new", "payload_key"]).where("is_new")
     before = table.writes
     inserted = table.swap([], table.labelled(new) if has_few_days else table.arrange(new), marks)
     _catch_up(table, index, [day for day, writes in table.writes.items() if writes != before.get(day)])

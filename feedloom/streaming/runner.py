@@ -71,5 +71,5 @@ def replay_in_order(data: Dataset, table: str, position: str, increments: int) -
     """A stored table as a stream that grows by one range of `position` each time that it is yielded."""
     rows, folder = data.read(table), scratch_dir(data.spark, table)
     for part in split_by_range(rows, F.col(position), increments):
-        part.write.mode("append").parquet(folder)
+        part.write.mode("append").option("parquet.enable.dictionary", "false").parquet(folder)
         yield data.spark.readStream.schema(rows.schema).parquet(folder)

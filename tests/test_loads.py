@@ -232,6 +232,31 @@ def test_payloads_are_shuffled_again_only_to_gather_many_days(spark, warehouse,
     assert [plan.count("Exchange hashpartitioning") for plan, _ in writes if "item_key" in plan] == [shuffles]
 
 
+def test_payloads_are_dealt_by_item_even_if_a_batch_has_landed_before(warehouse, writes):
+    loads.land_batches(warehouse, loads.STORY_LOAD, frame("story_payloads", EARLY))
+    repeat = item_envelope(1, {"score": 6}, batch_id="early", payload_key=-1)
+    landed = frame("story_payloads", [repeat, item_envelope(5, batch_id="early"), *LATE])
+    assert loads.land_batches(warehouse, loads.STORY_LOAD, landed).inserted == 1 + len(LATE)
+    inserting = [plan for plan, _ in writes if "item_key" in plan][-1]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)[^)]*item_key", inserting) == ["endpoint"]
+    assert rows(warehouse.read(tables.ENVELOPES[STORIES]).where("payload_key = -1")) == []
+
+
+def test_only_batches_that_were_held_back_are_validated_a_second_time(warehouse):
+    validated = []
+
+    def verdicts(envelopes):
+        validated.append(rows(envelopes.groupBy("batch_id").count()))
+        return loads.STORY_LOAD.verdicts(envelopes)
+
+    load = replace(loads.STORY_LOAD, verdicts=verdicts)
+    loads.land_batches(warehouse, load, frame("story_payloads", INCOMPLETE))
+    landed = frame("story_payloads", [*story_batch("incomplete", []), *EARLY, item_envelope(9, batch_id="short")])
+    assert loads.land_batches(warehouse, load, landed).inserted == 3 + len(EARLY)
+    assert validated[2:] == [[("incomplete", 3)]]
+    assert rows(warehouse.read(tables.HELD_BACK[STORIES]), "batch_id") == [("short",)]
+
+
 def test_each_block_of_a_merge_reads_only_its_own_incoming_rows(warehouse, writes):
     ids = [str(block * partitioning.IDS_PER_BLOCK) for block in range(4)]
     silver.ITEMS.adopt(warehouse, frame("story_content", [story(item, score=1) for item in [*ids[:3], "odd"]]))
